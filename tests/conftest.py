@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from packlane.session import build_session
+from packlane.sources.raw_folder import RawFolder
 from packlane.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -36,3 +38,10 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> RawFolder:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return RawFolder(spark, str(folder))
