@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.functions.times import day_literal, hours_between, midnight
-from packlane.operators.joins import join_null_safe
+from packlane.operators.joins import lookup_null_safe
 from packlane.operators.ranking import rank_descending
 from packlane.operators.statistics import log_bin
 from packlane.quality.flow_checks import broken_flows
@@ -109,7 +109,7 @@ def _score(observations: DataFrame) -> DataFrame:
     oddest = F.max(F.struct("surprise", "context", "amount", "bin"))
     seen = F.coalesce(F.round(oddest["amount"], 1).cast("string"), oddest["bin"])
     return (
-        join_null_safe(observations, F.broadcast(model), cell)
+        lookup_null_safe(observations, F.broadcast(model), cell)
         .groupBy("order_id")
         .agg(
             F.round(sum(worst.values()), 2).alias("score"),

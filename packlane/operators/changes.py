@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlane.model import Entity
-from packlane.operators.joins import join_null_safe
-from packlane.operators.versions import PREVIOUS, loaded_after, loaded_through, takeovers, winners
+from packlane.operators.joins import lookup_null_safe
+from packlane.operators.versions import PREVIOUS, loaded_after, loaded_through, takeovers
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -34,7 +34,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     """The feed between two states of any table with one row per key, null matching null."""
     before = old.select(*key, F.struct(*new.columns).alias("old"))
     after = new.select(*key, F.struct(*new.columns).alias("new"))
-    return _feed(join_null_safe(before, after, list(key), "full"), F.col("old"), F.col("new"))
+    return _feed(lookup_null_safe(before, after, list(key), "full"), F.col("old"), F.col("new"))
 
 
 def takeover_changes(taken: DataFrame, entity: Entity) -> DataFrame:
@@ -45,10 +45,10 @@ def takeover_changes(taken: DataFrame, entity: Entity) -> DataFrame:
 def changes_since(raw: DataFrame, entity: Entity, day: date) -> DataFrame:
     """The feed of the clean table from its state on ``day`` to its state after all loads.
 
-    Each raw row is read once; the new state is never built in full.
+    Each raw row is read and shuffled once; the new state is never built in full.
     """
-    held = winners(loaded_through(raw, day), entity)
-    return takeover_changes(takeovers(held, loaded_after(raw, day), entity), entity)
+    taken = takeovers(loaded_through(raw, day), loaded_after(raw, day), entity)
+    return takeover_changes(taken, entity)
 
 
 def upserts(feed: DataFrame) -> DataFrame:

@@ -1,8 +1,15 @@
-"""Joins of many rows to few, in shapes that hold up under hot keys."""
+"""Joins of many rows to few, in shapes that hold up under hot keys.
+
+Spark broadcasts the smaller side if it measures it as small. Otherwise adaptive execution splits
+a hot partition over many tasks, but only in a join that has its shuffles to itself. A join that
+takes over the partitioning of a deduplication before it, or hands its own to an aggregate after
+it, leaves the hot key in one task without any warning. The joins here do neither.
+"""
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
@@ -11,7 +18,8 @@ from pyspark.sql import functions as F
 
 from packlane.session import cached
 
-MAX_BROADCAST_KEYS = 4_000_000
+# Keys are one or two numbers, so this many make a hash table of some 150 MB at most.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
@@ -21,26 +29,25 @@ def lookup(
 
     Null keys match nothing. ``where`` is a further condition over the columns of both sides.
     """
-    return join_null_safe(rows, table.filter(F.col(key).isNotNull()), [key], how, where)
+    other = f"_other_{key}"
+    # greatest(k, k) is k, but the planner doesn't take it for the column it partitioned by.
+    condition = F.expr(f"greatest({key}, {key}) = greatest({other}, {other})")
+    if how in ("inner", "left_semi"):
+        rows = rows.filter(f"{key} IS NOT NULL")
+    table = table.filter(f"{key} IS NOT NULL").withColumnRenamed(key, other)
+    return rows.join(table, condition if where is None else condition & where, how).drop(other)
 
 
-def join_null_safe(
+def lookup_null_safe(
     rows: DataFrame,
     table: DataFrame,
-    key: list[str],
+    key: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """As :func:`lookup`, but on several columns and with null matching null.
-
-    Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution splits a
-    hot partition of ``rows`` over many tasks, but only if both sides come straight out of a
-    shuffle. With a plain ``=``, a table that was just deduplicated or aggregated by the key is
-    not shuffled again, and the hot key silently lands in one task. ``<=>`` hashes differently,
-    so the join gets its own shuffles and stays splittable.
-    """
+    """As :func:`lookup`, but on several columns and with null matching null."""
     renamed = {name: f"_other_{name}" for name in key}
-    conditions = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    conditions = [F.expr(f"{name} <=> {other}") for name, other in renamed.items()]
     if where is not None:
         conditions.append(where)
     joined = rows.join(table.withColumnsRenamed(renamed), reduce(and_, conditions), how)
@@ -49,21 +56,20 @@ def join_null_safe(
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all of its columns, null matching null."""
-    return join_null_safe(rows, keys, keys.columns, "left_semi")
+    return lookup_null_safe(rows, keys, keys.columns, "left_semi")
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark ``keys`` for broadcast if ``count``, a counted bound on their number, allows it."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def key_set(keys: DataFrame, at_most: int) -> DataFrame:
+    """Make ``keys`` fit to pick rows out of a large table with :func:`among`.
 
-
-class KeySets(ExitStack):
-    """Sets of keys that pick rows out of large tables, cached until the block ends.
-
-    A set that is counted as small is broadcast, so that the large table is scanned but not
-    shuffled. A larger one goes through an ordinary shuffle join.
+    ``at_most`` is a counted bound on their rows. Few keys are broadcast, so that the table is
+    scanned but not shuffled. More go through a shuffle join, in which no key may repeat.
     """
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys.distinct()
+
 
-    def of(self, rows: DataFrame, *columns: str) -> DataFrame:
-        keys = self.enter_context(cached(rows.select(*columns).distinct()))
-        return broadcast_if_few(keys, keys.count())
+@contextmanager
+def counted_key_set(keys: DataFrame) -> Iterator[DataFrame]:
+    """The :func:`key_set` of keys whose number is not known, kept until the block ends."""
+    with cached(keys):
+        yield key_set(keys, keys.count())

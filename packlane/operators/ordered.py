@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from packlane.operators.joins import join_null_safe
+from packlane.operators.joins import lookup_null_safe
 
 ROWS_PER_SLICE = 100_000
 
@@ -26,54 +26,38 @@ _MAX_CUTS = 2**_SEARCH_STEPS - 1
 
 def position(order: Sequence[str]) -> Column:
     """One comparable value that sorts as the ``order`` columns do, with nulls last."""
-    return F.expr(f"struct({', '.join(f'{c} IS NULL AS no_{c}, {c}' for c in order)})")
+    return F.expr(f"struct({_sort_fields(order)})")
 
 
-def _entries(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    others = [name for name in rows.columns if name != group and name not in order]
-    return rows.select(group, F.struct(position(order).alias("at"), *others).alias("entry"))
-
+def in_slices(
+    rows: DataFrame, group: str, order: Sequence[str], rows_per_slice: int | None = None
+) -> DataFrame:
+    """Add ``slice``, which counts from 0 along a hot group and is null in all other groups."""
+    return _with_slice(rows, _cuts(rows, group, order, rows_per_slice), order, "left").drop("cuts")
 
-def _cuts(rows: DataFrame, group: str, order: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """Per hot group, the sorted entries that start a new slice.
 
-    There are at most ``_MAX_CUTS`` in all, which bounds the broadcast. In a table too large for
-    that many, the slices grow evenly instead.
-    """
-    draw = F.shiftrightunsigned(F.xxhash64(order[-1]), 1)
-    drawn = rows.filter(draw <= (2**63 - 1) // rows_per_slice).orderBy(draw).limit(_MAX_CUTS)
-    cuts = F.sort_array(F.collect_list("entry")).alias("cuts")
-    per_group = _entries(drawn, group, order).groupBy(group).agg(cuts)
-    return F.broadcast(per_group.filter(F.size("cuts") > 1))
-
-
-def _with_slice(entries: DataFrame) -> DataFrame:
-    """Add ``slice``, the number of cuts at or before each entry, found by binary search."""
-    sliced = entries.withColumn("slice", F.lit(0))
-    for step in (2**bit for bit in reversed(range(_SEARCH_STEPS))):
-        further = f"IF(get(cuts, slice + {step - 1}).at <= entry.at, slice + {step}, slice)"
-        sliced = sliced.withColumn("slice", F.expr(further))
-    return sliced
+def along_slice(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window that goes through each slice of each group in order."""
+    return Window.partitionBy(*group, "slice").orderBy(*map(F.asc_nulls_last, order))
 
 
 def with_next(
-    rows: DataFrame, group: str, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame, group: str, order: Sequence[str], rows_per_slice: int | None = None
 ) -> DataFrame:
-    """Add ``next_<column>`` with the values of the following row in the group, null at its end.
+    """Add ``slice``, and ``next_<column>`` with the values of the following row in the group.
 
-    The row after a slice's last one is the cut point itself, so one shuffle does it all.
+    These are null at the group's end. The row after a slice's last one is the cut point itself,
+    so one shuffle does it all.
     """
     cuts = _cuts(rows, group, order, rows_per_slice)
-    sliced = _with_slice(join_null_safe(_entries(rows, group, order), cuts, [group], "left"))
-    sliced = sliced.selectExpr(group, "slice", "entry", "get(cuts, slice) AS next_cut")
-    in_order = Window.partitionBy(group, "slice").orderBy("entry")
-    paired = sliced.withColumn("next", F.coalesce(F.lead("entry").over(in_order), "next_cut"))
-    paths = {c: f"at.{c}" if c in order else c for c in rows.columns if c != group}
-    return paired.selectExpr(
-        group,
-        *(f"entry.{path} AS {name}" for name, path in paths.items()),
-        *(f"next.{path} AS next_{name}" for name, path in paths.items()),
-    )
+    sliced = _with_slice(rows, cuts, order, "left").withColumn("next_cut", F.get("cuts", "slice"))
+
+    def following(name: str) -> Column:
+        lead = F.expr(f"lead({name}, 1, next_cut.{name})")
+        return lead.over(along_slice([group], order)).alias(f"next_{name}")
+
+    others = [name for name in rows.columns if name != group]
+    return sliced.select(*rows.columns, "slice", *map(following, others))
 
 
 def join_text(
@@ -82,7 +66,7 @@ def join_text(
     order: Sequence[str],
     text: str,
     separator: str,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """One row per group, with its ``text`` values joined in order.
 
@@ -90,14 +74,51 @@ def join_text(
     to become one value.
     """
 
-    def joined(entry: Column | str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(entry))[text], separator).alias(text)
+    def joined(by: Sequence[str]) -> Column:
+        entries = F.expr(f"sort_array(collect_list(struct({_sort_fields(by)}, {text})))")
+        return F.array_join(entries[text], separator).alias(text)
 
     rows = rows.select(group, *order, text)
-    entries, cuts = _entries(rows, group, order), _cuts(rows, group, order, rows_per_slice)
+    cuts = _cuts(rows, group, order, rows_per_slice)
     # Partial lists would be no smaller than the rows, so these are shuffled as they are.
-    ordinary = join_null_safe(entries, cuts, [group], "left_anti").repartition(group)
-    sliced = _with_slice(join_null_safe(entries, cuts, [group]))
-    pieces = sliced.groupBy(group, "slice").agg(joined("entry"))
-    hot = pieces.groupBy(group).agg(joined(F.struct("slice", text)))
-    return ordinary.groupBy(group).agg(joined("entry")).unionByName(hot)
+    ordinary = lookup_null_safe(rows, cuts, [group], "left_anti").repartition(group)
+    hot = _with_slice(rows, cuts, order, "inner").drop("cuts").repartition(group, "slice")
+    pieces = hot.groupBy(group, "slice").agg(joined(order))
+    whole = ordinary.groupBy(group).agg(joined(order))
+    return whole.unionByName(pieces.groupBy(group).agg(joined(["slice"])))
+
+
+def _sort_fields(order: Sequence[str]) -> str:
+    fields = (f"{name} IS NULL AS no_{n}, {name} AS by_{n}" for n, name in enumerate(order))
+    return ", ".join(fields)
+
+
+def _cuts(
+    rows: DataFrame, group: str, order: Sequence[str], rows_per_slice: int | None
+) -> DataFrame:
+    """Per hot group, the sorted rows that start a new slice, each with its position ``at``.
+
+    There are at most ``_MAX_CUTS`` in all, which bounds the broadcast. In a table too large for
+    that many, the slices grow evenly instead.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(order[-1]), 1)
+    drawn = rows.filter(draw <= (2**63 - 1) // (rows_per_slice or ROWS_PER_SLICE))
+    cut = F.struct(position(order).alias("at"), *rows.columns)
+    per_group = (
+        drawn.orderBy(draw)
+        .limit(_MAX_CUTS)
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+    )
+    return F.broadcast(per_group.filter("size(cuts) > 1"))
+
+
+def _with_slice(rows: DataFrame, cuts: DataFrame, order: Sequence[str], how: str) -> DataFrame:
+    """Join in the ``cuts``, and count those at or before each row by binary search."""
+    sliced = lookup_null_safe(rows, cuts, cuts.columns[:1], how).withColumns(
+        {"_at": position(order), "slice": F.expr("IF(cuts IS NULL, NULL, 0)")}
+    )
+    for step in (2**bit for bit in reversed(range(_SEARCH_STEPS))):
+        further = f"IF(get(cuts, slice + {step - 1}).at <= _at, slice + {step}, slice)"
+        sliced = sliced.withColumn("slice", F.expr(further))
+    return sliced.drop("_at")

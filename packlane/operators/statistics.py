@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.operators.joins import join_null_safe
+from packlane.operators.joins import lookup_null_safe
 
 _BINS_PER_DOUBLING = 1024
 
@@ -48,7 +48,7 @@ def summarize(rows: DataFrame, group: list[str], value: str) -> DataFrame:
 
     within_bin = Window.partitionBy(*group, "bin").orderBy(value)
     middle_values = (
-        join_null_safe(tallies, middle_bins, [*group, "bin"])
+        lookup_null_safe(tallies, middle_bins, [*group, "bin"])
         .withColumn("below", F.col("below_bin") + F.sum(tally).over(within_bin) - tally)
         .filter(_holds_middle(F.col("below"), tally))
     )

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from packlane.functions.times import day_literal, parse_day
 from packlane.model import LOAD_DATE, Entity
+from packlane.operators.ordered import position
 from packlane.operators.ranking import first_per_group
 
+NEW_KEY = "_new_key"
 PREVIOUS = "_previous"
 
 
@@ -36,20 +38,47 @@ def winners(raw: DataFrame, entity: Entity, *, by_calendar: bool = False) -> Dat
 
 
 def takeovers(held: DataFrame, arrivals: DataFrame, entity: Entity) -> DataFrame:
-    """The raw ``arrivals`` that win their key against the winners ``held`` so far.
+    """The raw ``arrivals`` that win their key against the versions ``held`` so far.
 
-    Column ``PREVIOUS`` holds the clean row that each one displaces; it is null if the key is new
-    or its old winner broke a rule. Rows may arrive in any order, and repeats never take over.
+    Column ``NEW_KEY`` tells whether no version of the key was held. ``PREVIOUS`` holds the clean
+    row that is displaced; it is null if the key is new or its old winner broke a rule. Rows may
+    arrive in any order, and repeats never take over.
     """
-    rivals = held.select(*entity.columns, LOAD_DATE, F.lit(False).alias("is_new")).unionByName(
-        winners(arrivals, entity).withColumn("is_new", F.lit(True))
-    )
-    best_first = Window.partitionBy(*entity.key).orderBy(*_precedence(entity), "is_new")
-    clean_row = F.when(entity.is_clean(), F.struct(*entity.columns))
-    compared = rivals.withColumns(
-        {"place": F.row_number().over(best_first), PREVIOUS: F.lead(clean_row).over(best_first)}
+    # With null-free stand-ins for the key, the join needs no shuffle or sort of its own.
+    key = {f"_{name}": F.expr(f"coalesce({name}, 0)") for name in entity.key}
+    key |= {f"_no_{name}": F.isnull(name) for name in entity.key}
+
+    def best(rows: DataFrame) -> DataFrame:
+        versions = rows.select(*entity.columns, LOAD_DATE).withColumns(key)
+        return first_per_group(versions, list(key), _precedence(entity))
+
+    holder = F.struct(*entity.columns, LOAD_DATE, entity.is_clean().alias("is_clean"))
+    held_row = F.struct(*(f"held.{name}" for name in entity.columns))
+    return (
+        best(arrivals)
+        .join(best(held).select(*key, holder.alias("held")), list(key), "left")
+        .filter(F.isnull("held") | _beats("held", entity))
+        .select(
+            *entity.columns,
+            LOAD_DATE,
+            F.isnull("held").alias(NEW_KEY),
+            F.when(F.col("held.is_clean"), held_row).alias(PREVIOUS),
+        )
     )
-    return compared.filter("place = 1 AND is_new").drop("place", "is_new")
+
+
+def _beats(rival: str, entity: Entity) -> Column:
+    """Whether a row comes strictly before the one in struct column ``rival`` by precedence."""
+
+    def recency(row: str) -> Column:
+        return position([f"{row}{entity.recency}", f"{row}{LOAD_DATE}"])
+
+    def values(row: str) -> Column:
+        return position([f"{row}{name}" for name in entity.columns])
+
+    own, other = "", f"{rival}."
+    is_tied = recency(own) == recency(other)
+    return (recency(own) > recency(other)) | (is_tied & (values(own) < values(other)))
 
 
 def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -62,7 +91,7 @@ def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
     versions = raw.select(*entity.columns, LOAD_DATE)
     best_of_load = first_per_group(versions, [*entity.key, LOAD_DATE], _precedence(entity))
     by_load = Window.partitionBy(*entity.key).orderBy(LOAD_DATE)
-    recency = F.struct(F.isnull(entity.recency).alias("is_null"), entity.recency)
+    recency = position([entity.recency])
     took_over = recency == F.max(recency).over(by_load)
     return (
         best_of_load.withColumn("took_over", took_over)
@@ -103,3 +132,8 @@ def load_dates(*raw: DataFrame) -> list[date]:
     """The days on which any of the raw tables was loaded, oldest first; one value per day."""
     days = reduce(DataFrame.union, (table.select(LOAD_DATE) for table in raw)).distinct()
     return sorted(day for (day,) in days.collect())
+
+
+def load_sizes(raw: DataFrame) -> dict[date, int]:
+    """The number of rows in each load of a raw table, oldest load first."""
+    return dict(sorted(raw.groupBy(LOAD_DATE).count().collect()))

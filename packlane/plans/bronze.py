@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.model import ENTITIES, Entity
-from packlane.operators.joins import KeySets, among, broadcast_if_few, join_null_safe
+from packlane.operators.joins import KeySets, among, broadcast_if_few, lookup_null_safe
 from packlane.session import run_together
 from packlane.sources.csv_records import LOAD_FAILED, LOADED, file_verdicts, raw_rows
 from packlane.sources.stage import Stage
@@ -49,7 +49,7 @@ def load_records(
             waiting = records
             if history.exists():
                 loaded = keys.of(history.read().filter(F.col("status") == LOADED), "file_name")
-                waiting = join_null_safe(records, loaded, ["file_name"], "left_anti")
+                waiting = lookup_null_safe(records, loaded, ["file_name"], "left_anti")
             history.append(file_verdicts(waiting, entities), label)
     _store_accepted_rows(warehouse, records, label)
     return history.written_by(label)

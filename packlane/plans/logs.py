@@ -13,7 +13,7 @@ from packlane.operators.versions import as_of, load_dates, timeline
 from packlane.plans.labels import run_label
 from packlane.quality.anomalies import find_anomalies
 from packlane.quality.exceptions import find_exceptions
-from packlane.quality.flow_checks import broken_flows
+from packlane.quality.flow_checks import broken_flow_timeline, broken_flows
 from packlane.quality.lineage import lineage_by_load
 from packlane.session import materialize, run_together
 from packlane.sources.warehouse import Warehouse
@@ -31,10 +31,7 @@ def detect_anomalies(
     run_time: datetime,
 ) -> str:
     """Run the three rules over clean tables, append all hits to the log and report completion."""
-    hits = find_anomalies(orders, inventory, broken_flows(events), run_time)
-    warehouse["anomaly_log"].append(hits, run_label(run_time))
-    logger.info(DETECTION_COMPLETED)
-    return DETECTION_COMPLETED
+    return _log_anomalies(warehouse, orders, inventory, broken_flows(events), run_time)
 
 
 def detect_after_each_load(
@@ -42,25 +39,39 @@ def detect_after_each_load(
 ) -> list[date]:
     """Make up the run of every load that has none yet, and return the days of all loads.
 
-    Each run sees the tables as they stood on its day. The raw rows are deduplicated once for all.
+    Each run sees the tables as they stood on its day. All those states are worked out in one
+    pass over the raw rows, after which a run only filters and appends.
     """
     days = load_dates(raw_orders, raw_inventory, raw_events)
     logged = set(warehouse["anomaly_log"].labels())
     run_times = (datetime.combine(day, time()) for day in days)
     due = [run_time for run_time in run_times if run_label(run_time) not in logged]
     if due:
-        histories = (
-            timeline(raw_orders, ORDERS.narrowed()),
-            timeline(raw_inventory, INVENTORY.narrowed()),
-            timeline(raw_events, EVENTS.narrowed()),
+        timelines = (
+            timeline(raw_orders, ORDERS.narrowed("promised_ship_date")),
+            timeline(raw_inventory, INVENTORY.narrowed("inventory_id", "reserved_qty")),
+            broken_flow_timeline(timeline(raw_events, EVENTS.narrowed("event_type")), days),
         )
-        histories = run_together(warehouse.spark, [partial(materialize, h) for h in histories])
+        stored = run_together(warehouse.spark, [partial(materialize, rows) for rows in timelines])
         for run_time in due:
-            orders, inventory, events = (as_of(history, run_time.date()) for history in histories)
-            detect_anomalies(warehouse, orders, inventory, events, run_time)
+            orders, inventory, flows = (as_of(rows, run_time.date()) for rows in stored)
+            _log_anomalies(warehouse, orders, inventory, flows, run_time)
     return days
 
 
+def _log_anomalies(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    inventory: DataFrame,
+    flows: DataFrame,
+    run_time: datetime,
+) -> str:
+    hits = find_anomalies(orders, inventory, flows, run_time)
+    warehouse["anomaly_log"].append(hits, run_label(run_time))
+    logger.info(DETECTION_COMPLETED)
+    return DETECTION_COMPLETED
+
+
 def log_exceptions(
     warehouse: Warehouse, latest_orders: DataFrame, customers: DataFrame, run_time: datetime
 ) -> None:

@@ -1,18 +1,25 @@
 """Whether each order went through pick, pack, qc and ship, in that order.
 
-A flow is sound exactly if the first pack after the first pick comes before the last check that
-precedes the last ship. That takes only minima and maxima, which are combined ahead of each
-shuffle, so an order's events are never gathered or sorted in one place.
+Count an order's quality checks along its events. The flow is sound exactly if that count is
+higher at the last ship than at the first pack that follows a pick. Such counts can be taken slice
+by slice and added up afterwards, so the events of a huge order never meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packlane.functions.times import days_literal
 from packlane.model import EVENT_ORDER, REQUIRED_STEPS
-from packlane.operators.joins import join_null_safe
-from packlane.operators.ordered import position
+from packlane.operators.ordered import along_slice, in_slices
+from packlane.operators.versions import covers
+
+# The two verdicts on a flow, and the event types that each accepts as its quality check.
+_CHECKS = {"is_sound": ["qc"], "is_checked": ["qc", "qc_failed"]}
 
 
 def flow_verdicts(events: DataFrame) -> DataFrame:
@@ -21,31 +28,8 @@ def flow_verdicts(events: DataFrame) -> DataFrame:
     ``has_<step>`` tells which required steps occur. ``is_sound`` is true if all occur in order,
     with anything in between. ``is_checked`` is the same, but accepts a failed check for the qc.
     """
-    at, step = F.col("at"), F.col("event_type")
-    steps = events.select("order_id", "event_type", position(EVENT_ORDER).alias("at"))
-    spans = (
-        steps.filter(step.isin("pick", "ship"))
-        .groupBy("order_id")
-        .agg(
-            F.min(F.when(step == "pick", at)).alias("first_pick"),
-            F.max(F.when(step == "ship", at)).alias("last_ship"),
-        )
-    )
-
-    def is_packed_before(*checks: str) -> Column:
-        packed = F.min(F.when((step == "pack") & (at > F.col("first_pick")), at))
-        checked = F.max(F.when(step.isin(*checks) & (at < F.col("last_ship")), at))
-        return F.coalesce(packed < checked, F.lit(False))
-
-    return (
-        join_null_safe(steps, spans, ["order_id"], "left")
-        .groupBy("order_id")
-        .agg(
-            *(F.bool_or(step == name).alias(f"has_{name}") for name in REQUIRED_STEPS),
-            is_packed_before("qc").alias("is_sound"),
-            is_packed_before("qc", "qc_failed").alias("is_checked"),
-        )
-    )
+    steps = events.select("order_id", *EVENT_ORDER, "event_type")
+    return _judge(in_slices(steps, "order_id", EVENT_ORDER), ["order_id"])
 
 
 def broken_flows(events: DataFrame) -> DataFrame:
@@ -53,6 +37,28 @@ def broken_flows(events: DataFrame) -> DataFrame:
     return flow_verdicts(events).filter("NOT is_checked").select("order_id")
 
 
+def broken_flow_timeline(events: DataFrame, loads: Sequence[date]) -> DataFrame:
+    """The :func:`broken_flows` after each of the ``loads``, from and as a timeline.
+
+    An order is judged once for each load that changed its events, so the work doesn't multiply
+    with the number of loads. Only a hot order, whose slices can't see each other, is judged for
+    every load.
+    """
+    steps = events.select("order_id", *EVENT_ORDER, "event_type", "valid_from", "valid_to")
+    own = Window.partitionBy("order_id", "slice")
+    changes = F.array_union(*(F.collect_set(day).over(own) for day in ("valid_from", "valid_to")))
+    days = F.when(F.isnull("slice"), F.sort_array(changes)).otherwise(days_literal(loads))
+    states = (
+        in_slices(steps, "order_id", EVENT_ORDER)
+        .withColumn("days", days)
+        .select("*", F.posexplode("days").alias("place", "state_from"))
+        .filter(covers(F.col("state_from"), F.col("valid_from"), F.col("valid_to")))
+        .withColumn("state_to", F.expr("get(days, place + 1)"))
+    )
+    broken = _judge(states, ["order_id", "state_from", "state_to"]).filter("NOT is_checked")
+    return broken.selectExpr("order_id", "state_from AS valid_from", "state_to AS valid_to")
+
+
 def flow_faults(events: DataFrame) -> DataFrame:
     """For each order whose flow is not sound, the ``cause`` and the ``missing_steps``.
 
@@ -71,3 +77,39 @@ def flow_faults(events: DataFrame) -> DataFrame:
         missing.alias("missing_steps"),
         (~F.col("is_checked")).alias("logged"),
     )
+
+
+def _judge(steps: DataFrame, flow: Sequence[str]) -> DataFrame:
+    """Put together the summaries of the slices of each ``flow``."""
+    earlier = Window.partitionBy(*flow).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {"picked_earlier": F.bool_or("has_pick").over(earlier)}
+    verdicts = [F.bool_or(f"has_{name}").alias(f"has_{name}") for name in REQUIRED_STEPS]
+    for name in _CHECKS:
+        carried[f"{name}_before"] = F.coalesce(F.sum(f"{name}_at_end").over(earlier), F.lit(0))
+        at_pack = f"IF(picked_earlier, {name}_at_pack, {name}_at_picked_pack)"
+        grew = f"min({name}_before + {at_pack}) < max({name}_before + {name}_at_ship)"
+        verdicts.append(F.expr(f"({grew}) IS TRUE").alias(name))
+    return _summarize_slices(steps, flow).withColumns(carried).groupBy(*flow).agg(*verdicts)
+
+
+def _summarize_slices(steps: DataFrame, flow: Sequence[str]) -> DataFrame:
+    """Per slice, the steps that occur and the number of checks so far at the deciding ones."""
+    step = F.col("event_type")
+    so_far = along_slice(flow, EVENT_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    counts = {name: F.count_if(step.isin(types)).over(so_far) for name, types in _CHECKS.items()}
+    counted = steps.withColumns({"picked": F.bool_or(step == "pick").over(so_far), **counts})
+
+    def milestones(name: str) -> list[Column]:
+        return [
+            F.expr(f"min({name}) FILTER (WHERE event_type = 'pack') AS {name}_at_pack"),
+            F.expr(f"min({name}) FILTER (WHERE event_type = 'pack' AND picked)").alias(
+                f"{name}_at_picked_pack"
+            ),
+            F.expr(f"max({name}) FILTER (WHERE event_type = 'ship') AS {name}_at_ship"),
+            F.expr(f"max({name}) AS {name}_at_end"),
+        ]
+
+    return counted.groupBy(*flow, "slice").agg(
+        *(F.bool_or(step == name).alias(f"has_{name}") for name in REQUIRED_STEPS),
+        *(milestone for name in _CHECKS for milestone in milestones(name)),
+    )

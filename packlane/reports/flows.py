@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.functions.times import seconds_between
 from packlane.model import EVENT_ORDER, EVENT_TYPES
-from packlane.operators.joins import lookup
-from packlane.operators.ordered import join_text, position, with_next
+from packlane.operators.ordered import along_slice, join_text, with_next
 from packlane.operators.ranking import rank_descending
 from packlane.operators.statistics import summarize
-from packlane.reports.shipping import is_shipment
 
 STEP_SEPARATOR = " -> "
 
@@ -52,6 +50,7 @@ def moves(events: DataFrame) -> DataFrame:
     steps = events.filter("order_id IS NOT NULL").select("order_id", *EVENT_ORDER, "event_type")
     return with_next(steps, "order_id", EVENT_ORDER).select(
         "order_id",
+        "slice",
         *EVENT_ORDER,
         F.col("event_type").alias("from_type"),
         F.col("next_event_type").alias("to_type"),
@@ -61,8 +60,8 @@ def moves(events: DataFrame) -> DataFrame:
 
 def step_waiting_times(events: DataFrame) -> DataFrame:
     """The mean, exact median and longest wait between each pair of consecutive steps."""
-    waits = summarize(moves(events.filter("event_time IS NOT NULL")), ["from_type", "to_type"], "wait")
-    return waits.withColumnsRenamed(
+    timed = moves(events.filter("event_time IS NOT NULL"))
+    return summarize(timed, ["from_type", "to_type"], "wait").withColumnsRenamed(
         {"count": "moves", "mean": "mean_seconds", "median": "median_seconds", "max": "max_seconds"}
     )
 
@@ -74,20 +73,31 @@ def step_ship_chance(events: DataFrame) -> DataFrame:
     in a shipment or where the order's events stop. Spark counts the moves. What is left is a
     linear system with one equation per known event type.
     """
-    events = events.filter(F.col("event_type").isin(*EVENT_TYPES))
-    first_ships = (
-        events.filter(is_shipment())
-        .groupBy("order_id")
-        .agg(F.min(position(EVENT_ORDER)).alias("first_ship"))
+    tallies = _moves_until_shipment(events.filter(F.col("event_type").isin(*EVENT_TYPES)))
+    counts = {(origin, target): count for origin, target, count in tallies.collect()}
+    return events.sparkSession.createDataFrame(_solve_chain(counts))
+
+
+def _moves_until_shipment(events: DataFrame) -> DataFrame:
+    """How often each step is followed by each other one, up to the orders' first shipments."""
+    leaves_ship = F.col("from_type") == "ship"
+    earlier = along_slice(["order_id"], EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    hot_order = F.when(F.isnotnull("slice"), F.col("order_id")).alias("hot_order")
+    by_slice = (
+        moves(events)
+        .withColumn("earlier_ships", F.count_if(leaves_ship).over(earlier))
+        .filter("earlier_ships = 0")
+        .groupBy(hot_order, "slice", "from_type", "to_type")
+        .count()
     )
-    tallies = (
-        lookup(moves(events), first_ships, "order_id", "left")
-        .filter(F.isnull("first_ship") | (position(EVENT_ORDER) < F.col("first_ship")))
+    # Of a hot order, only the slices up to the first one with a shipment count.
+    shipped_in = F.min(F.when(leaves_ship, F.col("slice"))).over(Window.partitionBy("hot_order"))
+    return (
+        by_slice.withColumn("shipped_in", shipped_in)
+        .filter(~leaves_ship & F.expr("shipped_in IS NULL OR slice <= shipped_in"))
         .groupBy("from_type", "to_type")
-        .count()
+        .sum("count")
     )
-    counts = {(origin, target): count for origin, target, count in tallies.collect()}
-    return events.sparkSession.createDataFrame(_solve_chain(counts))
 
 
 def _solve_chain(counts: dict[tuple[str, str | None], int]) -> pa.Table:

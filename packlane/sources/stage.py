@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from packlane.functions.csv_fields import ends_inside_quotes
-from packlane.operators.joins import join_null_safe
+from packlane.operators.joins import lookup_null_safe
 from packlane.session import cached
 from packlane.sources import files
 
@@ -126,7 +126,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         .select("file_name", "block", "starts_inside", "ends_before_block")
     )
     record_no = F.col("ends_before_block") + ends + is_open.cast("long")
-    return join_null_safe(lines, blocks, ["file_name", "block"]).withColumn("record_no", record_no)
+    return lookup_null_safe(lines, blocks, ["file_name", "block"]).withColumn("record_no", record_no)
 
 
 def _carry_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packlane.operators.joins import among, join_null_safe
+from packlane.operators.joins import among, lookup_null_safe
 from packlane.operators.ranking import first_per_group
 from packlane.sources import files
 
@@ -87,7 +87,7 @@ class Table:
         if matching is not None and set(matching.columns) <= set(self.key):
             upserted = among(upserted, matching)
         is_later = F.col("_upserted") > F.col(_WRITE_NO)
-        return join_null_safe(rows, upserted, self.key, "left_anti", is_later)
+        return lookup_null_safe(rows, upserted, self.key, "left_anti", is_later)
 
     def written_by(self, *labels: str) -> DataFrame:
         """Exactly the rows that the writes with these labels stored."""
