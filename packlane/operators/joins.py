@@ -8,8 +8,8 @@ it, leaves the hot key in one task without any warning. The joins here do neithe
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 from operator import and_
 
@@ -68,8 +68,9 @@ def key_set(keys: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
-@contextmanager
-def counted_key_set(keys: DataFrame) -> Iterator[DataFrame]:
-    """The :func:`key_set` of keys whose number is not known, kept until the block ends."""
-    with cached(keys):
-        yield key_set(keys, keys.count())
+class KeySets(ExitStack):
+    """Makes a :func:`key_set` of keys whose number is not known, kept until the block ends."""
+
+    def of(self, rows: DataFrame, *columns: str) -> DataFrame:
+        keys = self.enter_context(cached(rows.select(*columns).distinct()))
+        return key_set(keys, keys.count())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.model import ENTITIES, Entity
-from packlane.operators.joins import KeySets, among, broadcast_if_few, lookup_null_safe
+from packlane.operators.joins import among, key_set, lookup
 from packlane.session import run_together
 from packlane.sources.csv_records import LOAD_FAILED, LOADED, file_verdicts, raw_rows
 from packlane.sources.stage import Stage
@@ -45,12 +45,9 @@ def load_records(
     """Load the whole files in ``records`` under ``label``, skipping those loaded before."""
     history = warehouse["load_history"]
     if not history.has(label):
-        with KeySets() as keys:
-            waiting = records
-            if history.exists():
-                loaded = keys.of(history.read().filter(F.col("status") == LOADED), "file_name")
-                waiting = lookup_null_safe(records, loaded, ["file_name"], "left_anti")
-            history.append(file_verdicts(waiting, entities), label)
+        loaded = history.read().filter(F.col("status") == LOADED).select("file_name")
+        waiting = lookup(records, loaded, "file_name", "left_anti")
+        history.append(file_verdicts(waiting, entities), label)
     _store_accepted_rows(warehouse, records, label)
     return history.written_by(label)
 
@@ -71,7 +68,7 @@ def _store_accepted_rows(
     def store(entity: Entity) -> None:
         table = warehouse[entity.raw_table]
         names = accepted.filter(F.col("target_table") == entity.raw_table).select("file_name")
-        names = broadcast_if_few(names, file_counts.get(entity.raw_table, 0))
+        names = key_set(names, file_counts.get(entity.raw_table, 0))
         write = table.replace if replacing else table.append
         write(raw_rows(among(records, names), entity), label)
 

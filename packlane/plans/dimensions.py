@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from packlane.functions.differences import differs_beyond_blanks, differs_where_known
 from packlane.model import DIM_CUSTOMERS, Dimension
-from packlane.operators.joins import KeySets, among
+from packlane.operators.joins import among, key_set
 from packlane.operators.scd2 import (
     MergePolicy,
     first_versions,
@@ -17,7 +17,7 @@ from packlane.operators.scd2 import (
     version_history,
     with_surrogate_keys,
 )
-from packlane.operators.versions import load_dates, loaded_on, loaded_through
+from packlane.operators.versions import load_sizes, loaded_on, loaded_through
 from packlane.plans.labels import applied_loads, load_label
 from packlane.quality.cleaning import clean
 from packlane.sources.warehouse import Warehouse
@@ -69,15 +69,14 @@ def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -
     A new dimension gets its whole history in one pass. After that, each further load is merged
     in on its own, and only the keys that it mentions are looked at.
     """
-    table, days = warehouse[dimension.table], load_dates(raw)
-    if days and not table.exists():
+    table, loads = warehouse[dimension.table], load_sizes(raw)
+    if loads and not table.exists():
         history = with_surrogate_keys(version_history(raw, dimension), dimension)
-        table.replace(history, load_label(days[-1]))
+        table.replace(history, load_label(max(loads)))
     last_applied = max(applied_loads(table), default=None) or table.greatest("start_date")
     raw = raw.filter(F.isnotnull(dimension.key))
-    for day in days:
+    for day, size in loads.items():
         if last_applied is None or day > last_applied:
-            with KeySets() as keys:
-                ids = keys.of(loaded_on(raw, day), dimension.key)
-                rows = clean(among(loaded_through(raw, day), ids), dimension.entity)
-                merge_dimension(warehouse, dimension, rows, day, label=load_label(day), ids=ids)
+            ids = key_set(loaded_on(raw, day).select(dimension.key), size)
+            rows = clean(among(loaded_through(raw, day), ids), dimension.entity)
+            merge_dimension(warehouse, dimension, rows, day, label=load_label(day), ids=ids)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from packlane.functions.times import days_literal
 from packlane.model import LOAD_DATE, Entity
 from packlane.operators.changes import takeover_changes
-from packlane.operators.joins import broadcast_if_few
-from packlane.operators.versions import PREVIOUS, loaded_on, takeovers, winners
+from packlane.operators.joins import key_set
+from packlane.operators.versions import PREVIOUS, load_sizes, loaded_on, takeovers, winners
 from packlane.plans.labels import applied_loads, load_label
 from packlane.quality.cleaning import timely_events, valid_events, valid_orders
 from packlane.session import run_together
@@ -115,7 +115,7 @@ def merge_raw(
     if row_count == 0:
         return warehouse[entity.feed_table].empty()
     if not table.has(label):
-        keys = broadcast_if_few(arrivals.select(*entity.key).distinct(), row_count)
+        keys = key_set(arrivals.select(*entity.key), row_count)
         taken = takeovers(stored_winners(warehouse, entity, keys), arrivals, entity)
         table.upsert(_as_stored(taken, entity), label)
     return takeover_changes(table.written_by(label), entity)
@@ -136,10 +136,10 @@ def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> Data
 def _refresh(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> DataFrame:
     table = warehouse[entity.clean_table]
     rows_before = table.read().count() if table.exists() else 0
-    load_sizes = dict(raw.groupBy(LOAD_DATE).count().collect())
-    due = sorted(set(load_sizes) - set(applied_loads(table)))
+    sizes = load_sizes(raw)
+    due = sorted(set(sizes) - set(applied_loads(table)))
     for day in due:
-        merge_raw(warehouse, entity, loaded_on(raw, day), load_sizes[day], load_label(day))
+        merge_raw(warehouse, entity, loaded_on(raw, day), sizes[day], load_label(day))
     return _effects(warehouse, entity, due).withColumns(
         {"table_name": F.lit(entity.clean_table), "rows_before": F.lit(rows_before).cast("long")}
     )

@@ -19,7 +19,7 @@ from packlane.model import (
     Entity,
 )
 from packlane.operators.changes import upserts
-from packlane.operators.joins import broadcast_if_few
+from packlane.operators.joins import key_set
 from packlane.operators.scd2 import MergePolicy
 from packlane.plans.dimensions import FULL_HISTORY, SEGMENT_MOVES, merge_dimension
 from packlane.quality.anomalies import find_anomalies
@@ -87,7 +87,7 @@ def dimension_history(dimension: Dimension, policy: MergePolicy = FULL_HISTORY)
     def merge(warehouse: Warehouse, batch: Batch) -> None:
         if warehouse[dimension.table].exists():
             rows = upserts(batch.changes[entity])
-            ids = broadcast_if_few(rows.select(dimension.key), batch.sizes[entity])
+            ids = key_set(rows.select(dimension.key), batch.sizes[entity])
         else:
             rows, ids = warehouse.read(entity.clean_table), None
         known = rows.filter(F.isnotnull(dimension.key))
