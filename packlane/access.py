@@ -30,8 +30,8 @@ def mask_emails(rows: DataFrame, role: str) -> DataFrame:
 
 def mask_emails_for_each(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     """``rows`` once per ``viewer_role``, as that role sees them."""
-    views = (mask_emails(rows, role).select(F.lit(role).alias("viewer_role"), "*") for role in roles)
-    return reduce(DataFrame.unionByName, views)
+    views = (mask_emails(rows, role).withColumn("viewer_role", F.lit(role)) for role in roles)
+    return reduce(DataFrame.unionByName, views).select("viewer_role", *rows.columns)
 
 
 def restrict_to_hubs(rows: DataFrame, role_map: DataFrame, role: str) -> DataFrame:

@@ -43,9 +43,8 @@ def files(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def validate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Store the stage's bad records in ingest_rejects, without loading anything."""
-    stage = open_stage(warehouse.spark, options.stage)
-    with stage.held(stage.records()) as records:
-        return warehouse.store("ingest_rejects", bad_records(records))
+    records = open_stage(warehouse.spark, options.stage).records()
+    return warehouse.store("ingest_rejects", bad_records(records))
 
 
 def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:

@@ -31,7 +31,7 @@ def hub_forecast(
     horizon = day_literal(history_end + timedelta(days=horizon_days))
     day = F.col("day")
     daily = (
-        throughput.select("hub_id", F.col("event_hour").cast("date").alias("day"), "events_per_hour")
+        throughput.withColumn("day", F.col("event_hour").cast("date"))
         .filter(F.isnotnull("hub_id") & day.between(first, horizon))
         .groupBy("hub_id", "day")
         .agg(F.sum("events_per_hour").alias("events"))

@@ -70,8 +70,9 @@ def _observations(orders: DataFrame, events: DataFrame) -> DataFrame:
         return F.concat(*(F.lit(part) for part in parts))
 
     origin, target = F.col("from_type"), F.col("to_type")
+    next_step = F.coalesce(target, F.lit("none"))
     of_moves = F.array(
-        observed("step", text("step after ", origin), F.coalesce(target, F.lit("none")), F.lit(None)),
+        observed("step", text("step after ", origin), next_step, F.lit(None)),
         measured("wait", text("minutes from ", origin, " to ", target), F.col("wait") / 60),
     )
 

@@ -16,10 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packlane.functions.text import folded
 from packlane.functions.times import day_literal
 from packlane.operators.statistics import log_bin
 from packlane.reports.shipping import ON_TIME, lead_hours, sla_status
-from packlane.session import cached, materialize
+from packlane.session import materialize
 
 _HASHED_FEATURES = 1024
 _LONGEST_DISTINCT_PROMISE_DAYS = 10
@@ -28,7 +29,7 @@ _RIDGE = 0.01
 
 def _traits() -> dict[str, Column]:
     return {
-        "channel": F.lower(F.trim("order_channel")),
+        "channel": folded(F.col("order_channel")),
         "priority": F.col("priority_flag").cast("string"),
         "weekday": F.weekday("order_date").cast("string"),
         "log_items": log_bin(F.col("item_count"), 8) / 8,
@@ -48,7 +49,9 @@ def _promise_traits() -> dict[str, Column]:
     return {**traits, **crossed, "days": days.cast("string"), "log_items_per_day": pressure}
 
 
-def _split(orders: DataFrame, traits: dict[str, Column], label: Column, cutoff: date):
+def _split(
+    orders: DataFrame, traits: dict[str, Column], label: Column, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
     """Labelled orders placed before the cutoff and those placed on or after it."""
     is_past = F.col("order_date") < day_literal(cutoff)
     columns = [trait.alias(name) for name, trait in traits.items()]
@@ -73,14 +76,14 @@ def late_shipment_risk(shipped: DataFrame, cutoff: date) -> DataFrame:
     missed = (F.col("sla_status") != ON_TIME).alias("missed")
     past, later = _split(sla_status(shipped), traits, missed, cutoff)
     # Orders that look alike become one weighted example, so iterating costs next to nothing.
-    alike = past.groupBy(*traits, F.col("missed").cast("double").alias("label")).count()
-    with cached(alike):
-        outcomes = dict(alike.groupBy("label").sum("count").collect())
-        if len(outcomes) < 2:
-            smoothed_share = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
-            return later.select("order_id", "missed", F.lit(smoothed_share).alias("risk"))
-        learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-4)
-        model = learner.fit(_hashed(alike, traits))
+    label = F.col("missed").cast("double").alias("label")
+    alike = materialize(past.groupBy(*traits, label).count())
+    outcomes = dict(alike.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        smoothed_share = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
+        return later.select("order_id", "missed", F.lit(smoothed_share).alias("risk"))
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-4)
+    model = learner.fit(_hashed(alike, traits))
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
     return model.transform(_hashed(later, traits)).select("order_id", "missed", risk)
 
@@ -93,18 +96,17 @@ def lead_time_estimate(shipped: DataFrame, cutoff: date) -> DataFrame:
     """
     traits = _traits()
     past, later = _split(shipped, traits, lead_hours().alias("actual_hours"), cutoff)
-    alike = (
+    alike = materialize(
         past.filter("actual_hours IS NOT NULL")
         .groupBy(*traits)
         .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("count"))
     )
-    with cached(alike):
-        lowest, highest = alike.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            scored = later.withColumn("prediction", F.lit(highest or 0.0))
-        else:
-            learner = LinearRegression(weightCol="count", regParam=_RIDGE, solver="normal")
-            scored = learner.fit(_hashed(alike, traits)).transform(_hashed(later, traits))
+    lowest, highest = alike.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        scored = later.withColumn("prediction", F.lit(highest or 0.0))
+    else:
+        learner = LinearRegression(weightCol="count", regParam=_RIDGE, solver="normal")
+        scored = learner.fit(_hashed(alike, traits)).transform(_hashed(later, traits))
     within_experience = F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))
     predicted = F.expm1(within_experience).alias("predicted_hours")
     return scored.select("order_id", "actual_hours", predicted)

@@ -84,6 +84,10 @@ class Entity:
         conditions = " AND ".join(f"({rule.condition})" for rule in self.rules)
         return F.expr(f"({conditions or 'TRUE'}) IS TRUE")
 
+    def row_if_clean(self) -> Column:
+        """All columns as one struct, or null if the row breaks a rule."""
+        return F.when(self.is_clean(), F.expr(f"struct({', '.join(self.columns)})"))
+
     def narrowed(self, *wanted: str) -> Entity:
         """This entity with only the columns that decide the winner's ``wanted`` values.
 

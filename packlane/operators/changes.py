@@ -23,9 +23,9 @@ DELETE = "DELETE"
 
 def _feed(pairs: DataFrame, old: Column, new: Column) -> DataFrame:
     changed = pairs.select(old.alias("old"), new.alias("new")).filter("NOT (old <=> new)")
-    images = changed.select(
-        F.stack(F.lit(2), F.lit(DELETE), "old", F.lit(INSERT), "new").alias("action", "image"),
-        (F.isnotnull("old") & F.isnotnull("new")).alias("is_update"),
+    images = changed.selectExpr(
+        f"stack(2, '{DELETE}', old, '{INSERT}', new) AS (action, image)",
+        "old IS NOT NULL AND new IS NOT NULL AS is_update",
     )
     return images.filter("image IS NOT NULL").select("image.*", "action", "is_update")
 
@@ -39,7 +39,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
 
 def takeover_changes(taken: DataFrame, entity: Entity) -> DataFrame:
     """The feed that :func:`~packlane.operators.versions.takeovers` cause in the clean table."""
-    return _feed(taken, F.col(PREVIOUS), F.when(entity.is_clean(), F.struct(*entity.columns)))
+    return _feed(taken, F.col(PREVIOUS), entity.row_if_clean())
 
 
 def changes_since(raw: DataFrame, entity: Entity, day: date) -> DataFrame:

@@ -9,17 +9,17 @@ it, leaves the hot key in one task without any warning. The joins here do neithe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlane.session import cached
+MAX_BROADCAST_BYTES = 128 * 2**20
 
-# Keys are one or two numbers, so this many make a hash table of some 150 MB at most.
-MAX_BROADCAST_KEYS = 2_000_000
+# What a row of a few numbers takes in a broadcast hash table.
+_BYTES_PER_ROW = 80
 
 
 def lookup(
@@ -54,23 +54,41 @@ def lookup_null_safe(
     return joined.drop(*renamed.values())
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all of its columns, null matching null."""
-    return lookup_null_safe(rows, keys, keys.columns, "left_semi")
+def broadcast_if_small(rows: DataFrame, at_most: int, text_bytes: int = 0) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if their counted number and the size of their text allow.
 
+    Left to itself, Spark only finds out that they are few after it has shuffled the other side.
+    """
+    return F.broadcast(rows) if _is_small(at_most, text_bytes) else rows
 
-def key_set(keys: DataFrame, at_most: int) -> DataFrame:
-    """Make ``keys`` fit to pick rows out of a large table with :func:`among`.
 
-    ``at_most`` is a counted bound on their rows. Few keys are broadcast, so that the table is
-    scanned but not shuffled. More go through a shuffle join, in which no key may repeat.
-    """
-    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys.distinct()
+def _is_small(rows: int, text_bytes: int = 0) -> bool:
+    return rows * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES
 
 
-class KeySets(ExitStack):
-    """Makes a :func:`key_set` of keys whose number is not known, kept until the block ends."""
+@dataclass(frozen=True)
+class KeySet:
+    """Numeric ``keys`` that pick rows out of a large table. They may repeat.
+
+    ``at_most`` is a counted bound on their number. Few keys are broadcast, so that the table is
+    scanned but not shuffled; more go through a shuffle join. ``span`` is the range of their first
+    column, if known. Where ids grow with time, it lets the scan skip the older Parquet files.
+    """
 
-    def of(self, rows: DataFrame, *columns: str) -> DataFrame:
-        keys = self.enter_context(cached(rows.select(*columns).distinct()))
-        return key_set(keys, keys.count())
+    keys: DataFrame
+    at_most: int
+    span: tuple[int, int] | None = None
+
+    def union(self, other: KeySet) -> KeySet:
+        return KeySet(self.keys.unionByName(other.keys), self.at_most + other.at_most)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that agree with a key in all of its columns, null matching null."""
+        if self.at_most == 0:
+            return rows.limit(0)
+        columns = self.keys.columns
+        if self.span:
+            first, (low, high) = columns[0], self.span
+            rows = rows.filter(f"{first} IS NULL OR {first} >= {low} AND {first} <= {high}")
+        keys = F.broadcast(self.keys) if _is_small(self.at_most) else self.keys.distinct()
+        return lookup_null_safe(rows, keys, columns, "left_semi")

@@ -13,20 +13,18 @@ NUMBERING_LANES = 8192
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``place`` from 1.
+    """The first ``count`` rows of each group by the SQL sort items in ``order``, with ``place``.
 
     Spark plans this as a partial ``WindowGroupLimit`` ahead of the shuffle, so each task sends on
     at most ``count`` rows per group, however large the group is.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).filter(F.col("place") <= count)
+    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
+    return rows.withColumn("place", F.expr(place)).filter(f"place <= {count}")
 
 
-def first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     return top_per_group(rows, group, order, 1).drop("place")
 
 

@@ -7,7 +7,7 @@ A version holds from ``start_date`` until just before ``end_date``. The current
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -40,6 +40,9 @@ class MergePolicy:
     differs: Callable[[Column, Column, DataType], Column] = differs_exactly
     opens_successor: bool = True
 
+    def closing_only(self) -> MergePolicy:
+        return replace(self, opens_successor=False)
+
 
 def _validity(start: Column, end: Column | None = None) -> list[Column]:
     end = F.lit(None).cast("date") if end is None else end

@@ -13,15 +13,17 @@ from packlane.model import LOAD_DATE, Entity
 from packlane.operators.ordered import position
 from packlane.operators.ranking import first_per_group
 
-NEW_KEY = "_new_key"
+IS_NEW = "_is_new"
 PREVIOUS = "_previous"
 
 
-def _precedence(entity: Entity, by_calendar: bool = False) -> list[Column]:
-    recency = F.col(entity.recency)
-    latest = parse_day(recency).desc_nulls_last() if by_calendar else recency.desc_nulls_first()
-    smallest = [F.asc_nulls_last(name) for name in entity.columns if name not in entity.key]
-    return [latest, F.desc(LOAD_DATE), *smallest]
+def _precedence(entity: Entity) -> list[str]:
+    return [f"{entity.recency} DESC NULLS FIRST", *_tie_breaks(entity)]
+
+
+def _tie_breaks(entity: Entity) -> list[str]:
+    smallest = (f"{name} ASC NULLS LAST" for name in entity.columns if name not in entity.key)
+    return [f"{LOAD_DATE} DESC", *smallest]
 
 
 def winners(raw: DataFrame, entity: Entity, *, by_calendar: bool = False) -> DataFrame:
@@ -34,53 +36,45 @@ def winners(raw: DataFrame, entity: Entity, *, by_calendar: bool = False) -> Dat
     then the latest real day wins, and null or unreadable dates lose.
     """
     versions = raw.select(*entity.columns, LOAD_DATE)
-    return first_per_group(versions, entity.key, _precedence(entity, by_calendar))
+    if not by_calendar:
+        return first_per_group(versions, entity.key, _precedence(entity))
+    dated = versions.withColumn("day", parse_day(F.col(entity.recency)))
+    latest_first = ["day DESC NULLS LAST", *_tie_breaks(entity)]
+    return first_per_group(dated, entity.key, latest_first).drop("day")
 
 
 def takeovers(held: DataFrame, arrivals: DataFrame, entity: Entity) -> DataFrame:
     """The raw ``arrivals`` that win their key against the versions ``held`` so far.
 
-    Column ``NEW_KEY`` tells whether no version of the key was held. ``PREVIOUS`` holds the clean
+    Column ``IS_NEW`` tells whether no version of the key was held. ``PREVIOUS`` holds the clean
     row that is displaced; it is null if the key is new or its old winner broke a rule. Rows may
     arrive in any order, and repeats never take over.
     """
     # With null-free stand-ins for the key, the join needs no shuffle or sort of its own.
-    key = {f"_{name}": F.expr(f"coalesce({name}, 0)") for name in entity.key}
-    key |= {f"_no_{name}": F.isnull(name) for name in entity.key}
+    key = {f"_{name}": f"coalesce({name}, 0)" for name in entity.key}
+    key |= {f"_no_{name}": f"{name} IS NULL" for name in entity.key}
+    stand_ins = [f"{value} AS {name}" for name, value in key.items()]
 
     def best(rows: DataFrame) -> DataFrame:
-        versions = rows.select(*entity.columns, LOAD_DATE).withColumns(key)
+        versions = rows.selectExpr(*entity.columns, LOAD_DATE, *stand_ins)
         return first_per_group(versions, list(key), _precedence(entity))
 
-    holder = F.struct(*entity.columns, LOAD_DATE, entity.is_clean().alias("is_clean"))
-    held_row = F.struct(*(f"held.{name}" for name in entity.columns))
+    recency, values = position([entity.recency, LOAD_DATE]), position(entity.columns)
+    holders = best(held).select(
+        *key,
+        recency.alias("held_recency"),
+        values.alias("held_values"),
+        entity.row_if_clean().alias(PREVIOUS),
+    )
+    wins_tie = (recency == F.col("held_recency")) & (values < F.col("held_values"))
     return (
         best(arrivals)
-        .join(best(held).select(*key, holder.alias("held")), list(key), "left")
-        .filter(F.isnull("held") | _beats("held", entity))
-        .select(
-            *entity.columns,
-            LOAD_DATE,
-            F.isnull("held").alias(NEW_KEY),
-            F.when(F.col("held.is_clean"), held_row).alias(PREVIOUS),
-        )
+        .join(holders, list(key), "left")
+        .filter(F.isnull("held_recency") | (recency > F.col("held_recency")) | wins_tie)
+        .selectExpr(*entity.columns, LOAD_DATE, f"held_recency IS NULL AS {IS_NEW}", PREVIOUS)
     )
 
 
-def _beats(rival: str, entity: Entity) -> Column:
-    """Whether a row comes strictly before the one in struct column ``rival`` by precedence."""
-
-    def recency(row: str) -> Column:
-        return position([f"{row}{entity.recency}", f"{row}{LOAD_DATE}"])
-
-    def values(row: str) -> Column:
-        return position([f"{row}{name}" for name in entity.columns])
-
-    own, other = "", f"{rival}."
-    is_tied = recency(own) == recency(other)
-    return (recency(own) > recency(other)) | (is_tied & (values(own) < values(other)))
-
-
 def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every row that the clean table has ever held, with the loads between which it did.
 
@@ -132,8 +126,3 @@ def load_dates(*raw: DataFrame) -> list[date]:
     """The days on which any of the raw tables was loaded, oldest first; one value per day."""
     days = reduce(DataFrame.union, (table.select(LOAD_DATE) for table in raw)).distinct()
     return sorted(day for (day,) in days.collect())
-
-
-def load_sizes(raw: DataFrame) -> dict[date, int]:
-    """The number of rows in each load of a raw table, oldest load first."""
-    return dict(sorted(raw.groupBy(LOAD_DATE).count().collect()))

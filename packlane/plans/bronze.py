@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.model import ENTITIES, Entity
-from packlane.operators.joins import among, key_set, lookup
+from packlane.operators.joins import broadcast_if_small, lookup
 from packlane.session import run_together
-from packlane.sources.csv_records import LOAD_FAILED, LOADED, file_verdicts, raw_rows
+from packlane.sources.csv_records import LOAD_FAILED, LOADED, file_verdicts, is_file_of, raw_rows
 from packlane.sources.stage import Stage
+from packlane.sources.tables import Table
 from packlane.sources.warehouse import Warehouse
 
 
@@ -27,52 +28,81 @@ def create_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIE
     run_together(warehouse.spark, [warehouse[entity.raw_table].create for entity in entities])
 
 
-def load_stage(
-    warehouse: Warehouse, stage: Stage, entities: Sequence[Entity] = ENTITIES
-) -> DataFrame:
-    """Load the staged files that have not been loaded before, and return the verdict on each."""
-    create_raw_tables(warehouse, entities)
-    earlier = warehouse["load_history"].labels()
-    with stage.held(stage.records()) as records:
-        if earlier:
-            _store_accepted_rows(warehouse, records, earlier[-1])
-        return load_records(warehouse, records, f"files-{len(earlier) + 1}", entities)
-
+def load_stage(warehouse: Warehouse, stage: Stage, only: Entity | None = None) -> DataFrame:
+    """Load the staged files that have not been loaded before, and return the verdict on each.
 
-def load_records(
-    warehouse: Warehouse, records: DataFrame, label: str, entities: Sequence[Entity] = ENTITIES
+    With ``only``, just that entity's files are looked at.
+    """
+    entities = [only] if only else ENTITIES
+    create_raw_tables(warehouse, entities)
+    content, earlier = stage.content(), warehouse["load_history"].labels()
+    if earlier:
+        load_files(warehouse, stage, content, earlier[-1])
+    if only:
+        content = content.filter(is_file_of(only))
+    return load_files(warehouse, stage, content, f"files-{len(earlier) + 1}", entities)
+
+
+def load_files(
+    warehouse: Warehouse,
+    stage: Stage,
+    content: DataFrame,
+    label: str,
+    entities: Sequence[Entity] = ENTITIES,
 ) -> DataFrame:
-    """Load the whole files in ``records`` under ``label``, skipping those loaded before."""
+    """Load the new files in a stage's ``content``, or finish the load that ``label`` began."""
     history = warehouse["load_history"]
-    if not history.has(label):
+    if history.has(label):
+        content = _judged_under(label, history, content)
+    elif history.exists():
         loaded = history.read().filter(F.col("status") == LOADED).select("file_name")
-        waiting = lookup(records, loaded, "file_name", "left_anti")
-        history.append(file_verdicts(waiting, entities), label)
-    _store_accepted_rows(warehouse, records, label)
+        content = lookup(content, loaded, "file_name", "left_anti")
+    with stage.held_records(content) as records:
+        history.append(file_verdicts(records, entities), label)
+        _store_accepted_rows(warehouse, records, label)
     return history.written_by(label)
 
 
 def reload_stage(warehouse: Warehouse, stage: Stage, label: str) -> None:
     """Replace the raw tables and the load history with what the stage holds now."""
-    with stage.held(stage.records()) as records:
-        warehouse["load_history"].replace(file_verdicts(records), label)
+    history, content = warehouse["load_history"], stage.content()
+    if history.has(label):
+        content = _judged_under(label, history, content)
+    with stage.held_records(content) as records:
+        history.replace(file_verdicts(records), label)
         _store_accepted_rows(warehouse, records, label, replacing=True)
 
 
+def _judged_under(label: str, history: Table, content: DataFrame) -> DataFrame:
+    """Leave out the files that have arrived since a stopped load passed its verdicts."""
+    return lookup(content, history.written_by(label).select("file_name"), "file_name", "left_semi")
+
+
 def _store_accepted_rows(
     warehouse: Warehouse, records: DataFrame, label: str, replacing: bool = False
 ) -> None:
-    accepted = warehouse["load_history"].written_by(label).filter("rows_loaded > 0")
-    file_counts = dict(accepted.groupBy("target_table").count().collect())
+    """Write the ``records`` that were judged under ``label``, less those of refused files.
+
+    Refused files are few as a rule, so the records go from the stage to their tables unshuffled.
+    """
+    verdicts = warehouse["load_history"].written_by(label)
+    is_refused = F.col("status") == LOAD_FAILED
+    owed, refusals, name_bytes = verdicts.agg(
+        F.collect_set(F.when(F.col("rows_loaded") > 0, F.col("target_table"))),
+        F.count_if(is_refused),
+        F.sum(F.when(is_refused, F.octet_length("file_name"))),
+    ).first()
+    if refusals:
+        refused = verdicts.filter(is_refused).select("file_name")
+        refused = broadcast_if_small(refused, refusals, name_bytes)
+        records = lookup(records, refused, "file_name", "left_anti")
 
     def store(entity: Entity) -> None:
         table = warehouse[entity.raw_table]
-        names = accepted.filter(F.col("target_table") == entity.raw_table).select("file_name")
-        names = key_set(names, file_counts.get(entity.raw_table, 0))
         write = table.replace if replacing else table.append
-        write(raw_rows(among(records, names), entity), label)
+        write(raw_rows(records, entity), label)
 
-    due = [entity for entity in ENTITIES if replacing or entity.raw_table in file_counts]
+    due = [entity for entity in ENTITIES if replacing or entity.raw_table in owed]
     run_together(warehouse.spark, [partial(store, entity) for entity in due])
 
 

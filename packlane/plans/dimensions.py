@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.functions.differences import differs_beyond_blanks, differs_where_known
+from packlane.functions.times import day_literal
 from packlane.model import DIM_CUSTOMERS, Dimension
-from packlane.operators.joins import among, key_set
+from packlane.operators.arrivals import load_by_load
+from packlane.operators.joins import KeySet, lookup
 from packlane.operators.scd2 import (
     MergePolicy,
     first_versions,
@@ -17,9 +19,10 @@ from packlane.operators.scd2 import (
     version_history,
     with_surrogate_keys,
 )
-from packlane.operators.versions import load_sizes, loaded_on, loaded_through
-from packlane.plans.labels import applied_loads, load_label
+from packlane.operators.versions import loaded_through
+from packlane.plans.labels import last_applied_load, load_label
 from packlane.quality.cleaning import clean
+from packlane.sources.tables import NEW_KEY
 from packlane.sources.warehouse import Warehouse
 
 # Any change in a tracked column, to or from null included, closes a version and opens the next.
@@ -49,7 +52,7 @@ def merge_dimension(
     day: date,
     policy: MergePolicy = FULL_HISTORY,
     label: str = "",
-    ids: DataFrame | None = None,
+    ids: KeySet | None = None,
 ) -> None:
     """Merge clean ``rows`` into the stored dimension.
 
@@ -60,7 +63,22 @@ def merge_dimension(
     if table.has(label):
         return
     last_key = table.greatest(dimension.surrogate_key) or 0
-    table.upsert(merge_changes(table.read(ids), rows, dimension, day, policy, last_key), label)
+    changes = merge_changes(table.read(ids), rows, dimension, day, policy, last_key)
+    table.upsert(changes.withColumn(NEW_KEY, F.isnull("end_date")), label)
+
+
+def add_successors(
+    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, day: date, label: str = ""
+) -> None:
+    """Give the keys that were closed on ``day`` without a successor their version from ``rows``.
+
+    A key that has a current version is left alone, so doing this twice adds nothing.
+    """
+    is_current, closed_then = F.isnull("end_date"), F.col("end_date") == day_literal(day)
+    versions = warehouse.read(dimension.table).filter(is_current | closed_then)
+    keys = versions.groupBy(dimension.key).agg(F.bool_or(is_current).alias("has_current"))
+    successors = lookup(rows, keys.filter("NOT has_current"), dimension.key, "left_semi")
+    merge_dimension(warehouse, dimension, successors, day, label=label)
 
 
 def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -> None:
@@ -69,14 +87,15 @@ def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -
     A new dimension gets its whole history in one pass. After that, each further load is merged
     in on its own, and only the keys that it mentions are looked at.
     """
-    table, loads = warehouse[dimension.table], load_sizes(raw)
+    table, loads = warehouse[dimension.table], load_by_load(raw, dimension.entity)
+    labels = {day: load_label(day, load) for day, load in loads.items()}
     if loads and not table.exists():
         history = with_surrogate_keys(version_history(raw, dimension), dimension)
-        table.replace(history, load_label(max(loads)))
-    last_applied = max(applied_loads(table), default=None) or table.greatest("start_date")
-    raw = raw.filter(F.isnotnull(dimension.key))
-    for day, size in loads.items():
-        if last_applied is None or day > last_applied:
-            ids = key_set(loaded_on(raw, day).select(dimension.key), size)
-            rows = clean(among(loaded_through(raw, day), ids), dimension.entity)
-            merge_dimension(warehouse, dimension, rows, day, label=load_label(day), ids=ids)
+        table.replace(history, labels[max(loads)])
+    reached = last_applied_load(table) or table.greatest("start_date") or date.min
+    known = raw.filter(F.isnotnull(dimension.key))
+    for day, load in loads.items():
+        if day >= reached and not table.has(labels[day]):
+            ids = load.keys()
+            rows = clean(ids.pick(loaded_through(known, day)), dimension.entity)
+            merge_dimension(warehouse, dimension, rows, day, label=labels[day], ids=ids)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
+from packlane.operators.arrivals import Arrivals
 from packlane.sources.tables import Table
 
-_LOAD = "load-"
+_LOAD_LABEL = re.compile(r"load-([\d-]+)\.rows-\d+")
 
 
 def run_label(run_time: datetime) -> str:
     return f"run-{run_time.isoformat().replace(':', '')}"
 
 
-def load_label(day: date) -> str:
-    return f"{_LOAD}{day.isoformat()}"
+def load_label(day: date, load: Arrivals) -> str:
+    """It holds the load's size, so that a day to which more rows are delivered is due again."""
+    return f"load-{day.isoformat()}.rows-{load.count}"
 
 
-def applied_loads(table: Table) -> list[date]:
-    """The days of the loads that were written to a table under :func:`load_label`."""
-    days = (label.removeprefix(_LOAD) for label in table.labels() if label.startswith(_LOAD))
-    return [date.fromisoformat(day) for day in days]
+def last_applied_load(table: Table) -> date | None:
+    """The day of the latest load that was written to a table under its :func:`load_label`."""
+    found = map(_LOAD_LABEL.fullmatch, table.labels())
+    return max((date.fromisoformat(label[1]) for label in found if label), default=None)

@@ -7,8 +7,7 @@ late, older version loses even against a winner that readers don't see.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -16,13 +15,13 @@ from pyspark.sql import functions as F
 
 from packlane.functions.times import days_literal
 from packlane.model import LOAD_DATE, Entity
+from packlane.operators.arrivals import Arrivals, load_by_load
 from packlane.operators.changes import takeover_changes
-from packlane.operators.joins import key_set
-from packlane.operators.versions import PREVIOUS, load_sizes, loaded_on, takeovers, winners
-from packlane.plans.labels import applied_loads, load_label
+from packlane.operators.versions import IS_NEW, PREVIOUS, takeovers, winners
+from packlane.plans.labels import load_label
 from packlane.quality.cleaning import timely_events, valid_events, valid_orders
 from packlane.session import run_together
-from packlane.sources.tables import DELETED
+from packlane.sources.tables import DELETED, NEW_KEY
 from packlane.sources.warehouse import Warehouse
 
 _HIDDEN_LOAD_DATE = f"_{LOAD_DATE}"
@@ -36,16 +35,17 @@ VALIDATED_FROM = {
 
 
 def _as_stored(latest: DataFrame, entity: Entity) -> DataFrame:
-    hidden = latest.withColumnRenamed(LOAD_DATE, _HIDDEN_LOAD_DATE)
+    hidden = latest.withColumnsRenamed({LOAD_DATE: _HIDDEN_LOAD_DATE, IS_NEW: NEW_KEY})
     return hidden.withColumn(DELETED, ~entity.is_clean())
 
 
-def stored_winners(
-    warehouse: Warehouse, entity: Entity, matching: DataFrame | None = None
-) -> DataFrame:
+def _as_raw(stored: DataFrame, entity: Entity) -> DataFrame:
+    return stored.selectExpr(*entity.columns, f"{_HIDDEN_LOAD_DATE} AS {LOAD_DATE}")
+
+
+def stored_winners(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The winning versions behind a stored clean table, those that broke a rule included."""
-    stored = warehouse[entity.clean_table].read_with_bookkeeping(matching)
-    return stored.select(*entity.columns, F.col(_HIDDEN_LOAD_DATE).alias(LOAD_DATE))
+    return _as_raw(warehouse[entity.clean_table].read_with_bookkeeping(), entity)
 
 
 def rebuild_clean(warehouse: Warehouse, entity: Entity, raw: DataFrame, label: str = "") -> None:
@@ -74,7 +74,8 @@ def build_silver(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataF
     rebuild_validated(warehouse)
 
     funnels = {
-        entity.clean_table: (rows, stored_winners(warehouse, entity)) for entity, rows in raw.items()
+        entity.clean_table: (rows, stored_winners(warehouse, entity))
+        for entity, rows in raw.items()
     }
     for table, source in VALIDATED_FROM.items():
         funnels[table] = (warehouse.read(source), warehouse.read(source))
@@ -103,22 +104,19 @@ def _account_for(funnels: Mapping[str, tuple[DataFrame, DataFrame, DataFrame]])
     )
 
 
-def merge_raw(
-    warehouse: Warehouse, entity: Entity, arrivals: DataFrame, row_count: int, label: str
-) -> DataFrame:
-    """Upsert new raw rows, ``row_count`` at most, into the clean table; return its change feed.
-
-    Only keys whose winner changes are written. The feed is read from that same write, so it is
-    the same when a label is applied a second time.
-    """
+def merge_raw(warehouse: Warehouse, arrivals: Arrivals, label: str) -> None:
+    """Upsert new raw rows into their clean table. Only keys whose winner changes are written."""
+    entity = arrivals.entity
     table = warehouse[entity.clean_table]
-    if row_count == 0:
-        return warehouse[entity.feed_table].empty()
-    if not table.has(label):
-        keys = key_set(arrivals.select(*entity.key), row_count)
-        taken = takeovers(stored_winners(warehouse, entity, keys), arrivals, entity)
-        table.upsert(_as_stored(taken, entity), label)
-    return takeover_changes(table.written_by(label), entity)
+    if arrivals.count and not table.has(label):
+        # A replaced version loses against its successor anyway, so it need not be sorted out.
+        held = _as_raw(arrivals.keys().pick(table.read_with_replaced()), entity)
+        table.upsert(_as_stored(takeovers(held, arrivals.rows, entity), entity), label)
+
+
+def merged_changes(warehouse: Warehouse, entity: Entity, label: str) -> DataFrame:
+    """The change feed of one :func:`merge_raw`. It is read from that write, so it never changes."""
+    return takeover_changes(warehouse[entity.clean_table].written_by(label), entity)
 
 
 def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -134,29 +132,21 @@ def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> Data
 
 
 def _refresh(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> DataFrame:
+    """Apply the due loads. Returns each written row's ``effect``, and a row with none per load."""
     table = warehouse[entity.clean_table]
     rows_before = table.read().count() if table.exists() else 0
-    sizes = load_sizes(raw)
-    due = sorted(set(sizes) - set(applied_loads(table)))
-    for day in due:
-        merge_raw(warehouse, entity, loaded_on(raw, day), sizes[day], load_label(day))
-    return _effects(warehouse, entity, due).withColumns(
-        {"table_name": F.lit(entity.clean_table), "rows_before": F.lit(rows_before).cast("long")}
-    )
-
-
-def _effects(warehouse: Warehouse, entity: Entity, days: Sequence[date]) -> DataFrame:
-    """The ``effect`` of each row that the loads stored, and a row with none for every load."""
+    done, applied = set(table.labels()), {}
+    for day, load in load_by_load(raw, entity).items():
+        if (label := load_label(day, load)) not in done:
+            merge_raw(warehouse, load, label)
+            applied[day] = label
+
+    old, new = F.col(PREVIOUS), entity.row_if_clean()
+    effect = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    changes = table.written_by(*applied.values()).filter(~old.eqNullSafe(new))
     loads = warehouse.spark.range(1, numPartitions=1).select(
-        F.explode(days_literal(days)).alias(LOAD_DATE), F.lit(None).cast("string").alias("effect")
+        F.explode(days_literal(list(applied))).alias(LOAD_DATE), F.lit(None).alias("effect")
     )
-    if not days:
-        return loads
-    previous, is_gone = F.col(PREVIOUS), F.col(DELETED)
-    effect = (
-        F.when(previous.isNull(), F.when(~is_gone, "inserted"))
-        .when(is_gone, "deleted")
-        .when(previous != F.struct(*entity.columns), "updated")
+    return loads.union(changes.select(_HIDDEN_LOAD_DATE, effect)).withColumns(
+        {"table_name": F.lit(entity.clean_table), "rows_before": F.lit(rows_before).cast("long")}
     )
-    stored = warehouse[entity.clean_table].written_by(*map(load_label, days))
-    return loads.union(stored.select(_HIDDEN_LOAD_DATE, effect))

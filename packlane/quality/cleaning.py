@@ -51,17 +51,23 @@ def rejected_orders(latest: DataFrame, customers: DataFrame) -> DataFrame:
 
 def rejected_events(latest: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
     """The winning event rows that don't become final events, each with its first ``reason``."""
+    reason = F.coalesce(EVENTS.broken_rule(), "reason").alias("reason")
+    checked = with_failed_check(latest, orders, employees)
+    return checked.select(*EVENTS.columns, reason).filter("reason IS NOT NULL")
+
+
+def with_failed_check(events: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add the ``reason`` why an event's references or time are not valid, null if they are."""
     known = employees.select("employee_id", F.lit(True).alias("has_employee"))
-    failed_check = (
+    reason = (
         F.when(F.isnull(_ORDER_DATE), "UNKNOWN_ORDER")
         .when(F.isnull("has_employee"), "UNKNOWN_EMPLOYEE")
         .when(F.isnull("event_time"), "NO_TIME")
         .when(_precedes_order(), "BEFORE_ORDER")
     )
-    reason = F.coalesce(EVENTS.broken_rule(), failed_check)
-    checked = lookup(latest, known, "employee_id", "left")
+    checked = lookup(events, known, "employee_id", "left")
     checked = lookup(checked, _order_dates(orders), "order_id", "left")
-    return checked.select(*EVENTS.columns, reason.alias("reason")).filter("reason IS NOT NULL")
+    return checked.select(*events.columns, reason.alias("reason"))
 
 
 def _order_dates(orders: DataFrame) -> DataFrame:

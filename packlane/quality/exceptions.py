@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlane.functions.times import time_literal
@@ -25,19 +25,27 @@ def find_exceptions(latest: DataFrame, customers: DataFrame, run_time: datetime)
     ``latest`` holds the winning order rows before any rule is applied, because cleaning drops
     every order with a timeline error.
     """
-    known = customers.select("customer_id", F.lit(True).alias("has_customer"))
-    is_backdated = F.col("promised_ship_date") < F.col("order_date")
-    is_orphan = ORDERS.is_clean() & F.isnull("has_customer")
-    error_type = F.when(is_backdated, TIMELINE_ERROR).when(is_orphan, MISSING_CUSTOMER)
+    suspects = latest.filter(_is_backdated() | ORDERS.is_clean())
+    known = customers.select("customer_id")
+    return _entries(lookup(suspects, known, "customer_id", "left_anti", ~_is_backdated()), run_time)
+
+
+def timeline_errors(latest: DataFrame, run_time: datetime) -> DataFrame:
+    """Only the log rows for orders promised before they were placed, which need no customers."""
+    return _entries(latest.filter(_is_backdated()), run_time)
+
+
+def _is_backdated() -> Column:
+    return F.col("promised_ship_date") < F.col("order_date")
+
+
+def _entries(orders: DataFrame, run_time: datetime) -> DataFrame:
+    error_type = F.when(_is_backdated(), TIMELINE_ERROR).otherwise(MISSING_CUSTOMER)
     messages = F.map_from_arrays(F.lit(list(MESSAGES)), F.lit(list(MESSAGES.values())))
-    return (
-        lookup(latest, known, "customer_id", "left")
-        .filter(is_backdated | is_orphan)
-        .select(
-            F.lit(LOGGED_TABLE).alias("table_name"),
-            F.col("order_id").cast("string").alias("record_id"),
-            error_type.alias("error_type"),
-            messages[error_type].alias("error_message"),
-            time_literal(run_time).alias("created_at"),
-        )
+    return orders.select(
+        F.lit(LOGGED_TABLE).alias("table_name"),
+        F.col("order_id").cast("string").alias("record_id"),
+        error_type.alias("error_type"),
+        messages[error_type].alias("error_message"),
+        time_literal(run_time).alias("created_at"),
     )

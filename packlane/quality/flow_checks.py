@@ -22,19 +22,20 @@ from packlane.operators.versions import covers
 _CHECKS = {"is_sound": ["qc"], "is_checked": ["qc", "qc_failed"]}
 
 
-def flow_verdicts(events: DataFrame) -> DataFrame:
+def flow_verdicts(events: DataFrame, failing: str | None = None) -> DataFrame:
     """One row per order id, null included, that describes its flow.
 
     ``has_<step>`` tells which required steps occur. ``is_sound`` is true if all occur in order,
     with anything in between. ``is_checked`` is the same, but accepts a failed check for the qc.
+    Name one of these two as ``failing`` to get only the flows that fail it.
     """
     steps = events.select("order_id", *EVENT_ORDER, "event_type")
-    return _judge(in_slices(steps, "order_id", EVENT_ORDER), ["order_id"])
+    return _judge(in_slices(steps, "order_id", EVENT_ORDER), ["order_id"], failing)
 
 
 def broken_flows(events: DataFrame) -> DataFrame:
     """The ids of the orders for which the anomaly log gets a sequence error."""
-    return flow_verdicts(events).filter("NOT is_checked").select("order_id")
+    return flow_verdicts(events, failing="is_checked").select("order_id")
 
 
 def broken_flow_timeline(events: DataFrame, loads: Sequence[date]) -> DataFrame:
@@ -55,7 +56,7 @@ def broken_flow_timeline(events: DataFrame, loads: Sequence[date]) -> DataFrame:
         .filter(covers(F.col("state_from"), F.col("valid_from"), F.col("valid_to")))
         .withColumn("state_to", F.expr("get(days, place + 1)"))
     )
-    broken = _judge(states, ["order_id", "state_from", "state_to"]).filter("NOT is_checked")
+    broken = _judge(states, ["order_id", "state_from", "state_to"], failing="is_checked")
     return broken.selectExpr("order_id", "state_from AS valid_from", "state_to AS valid_to")
 
 
@@ -70,7 +71,7 @@ def flow_faults(events: DataFrame) -> DataFrame:
         .when(missing != "", "SKIPPED_STEP")
         .otherwise("OUT_OF_ORDER")
     )
-    unsound = flow_verdicts(events.filter("order_id IS NOT NULL")).filter("NOT is_sound")
+    unsound = flow_verdicts(events.filter("order_id IS NOT NULL"), failing="is_sound")
     return unsound.select(
         "order_id",
         cause.alias("cause"),
@@ -79,7 +80,7 @@ def flow_faults(events: DataFrame) -> DataFrame:
     )
 
 
-def _judge(steps: DataFrame, flow: Sequence[str]) -> DataFrame:
+def _judge(steps: DataFrame, flow: Sequence[str], failing: str | None) -> DataFrame:
     """Put together the summaries of the slices of each ``flow``."""
     earlier = Window.partitionBy(*flow).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {"picked_earlier": F.bool_or("has_pick").over(earlier)}
@@ -89,7 +90,14 @@ def _judge(steps: DataFrame, flow: Sequence[str]) -> DataFrame:
         at_pack = f"IF(picked_earlier, {name}_at_pack, {name}_at_picked_pack)"
         grew = f"min({name}_before + {at_pack}) < max({name}_before + {name}_at_ship)"
         verdicts.append(F.expr(f"({grew}) IS TRUE").alias(name))
-    return _summarize_slices(steps, flow).withColumns(carried).groupBy(*flow).agg(*verdicts)
+
+    slices = _summarize_slices(steps, flow)
+    if failing:
+        # Most flows are uncut and pass on their own, so they need not be shuffled again.
+        passes = f"slice IS NULL AND {failing}_at_picked_pack < {failing}_at_ship"
+        slices = slices.filter(f"({passes}) IS NOT TRUE")
+    judged = slices.withColumns(carried).groupBy(*flow).agg(*verdicts)
+    return judged.filter(f"NOT {failing}") if failing else judged
 
 
 def _summarize_slices(steps: DataFrame, flow: Sequence[str]) -> DataFrame:

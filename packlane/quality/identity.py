@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packlane.functions.text import folded
 from packlane.operators.components import connected_components
 from packlane.operators.joins import lookup
 
@@ -31,8 +30,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 
 def _links(customers: DataFrame) -> DataFrame:
     """Link each customer to the first holder of each of its contacts: two links at most."""
-    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    phone = F.col("phone")
+    email, phone = folded(F.col("email")), F.col("phone")
     # An email holds '@' and a phone doesn't, so the two kinds never collide.
     usable = F.array(F.when(email.contains("@"), email), F.when(phone > 0, phone.cast("string")))
     contacts = customers.select("customer_id", F.explode(usable).alias("contact"))

@@ -5,7 +5,6 @@ The single merges start a dimension from its state at ``MID_PERIOD`` and merge o
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from packlane.plans.dimensions import (
     FULL_HISTORY,
     SEGMENT_MOVES,
     SNAPSHOT_MERGE,
+    add_successors,
     merge_dimension,
     start_dimension,
     update_history,
@@ -26,7 +26,9 @@ from packlane.plans.dimensions import (
 from packlane.queries.changes import cdc_customer_upserts
 from packlane.queries.defaults import EVE_OF_RUN, MID_PERIOD, RUN_DATE
 from packlane.reports import history
+from packlane.session import materialize
 from packlane.sources.raw_folder import RawFolder
+from packlane.sources.tables import without_bookkeeping
 from packlane.sources.warehouse import Warehouse
 
 
@@ -46,10 +48,14 @@ def dim_employees_init(spark: SparkSession, data_dir: str, day: date = RUN_DATE)
     return _started(RawFolder(spark, data_dir), DIM_EMPLOYEES, day).read(DIM_EMPLOYEES.table)
 
 
+def _started_earlier(spark: SparkSession, data_dir: str, dimension: Dimension) -> Warehouse:
+    return _started(RawFolder(spark, data_dir, through=MID_PERIOD), dimension, MID_PERIOD)
+
+
 def _merged(
     spark: SparkSession, data_dir: str, dimension: Dimension, rows: DataFrame, policy: MergePolicy
 ) -> DataFrame:
-    warehouse = _started(RawFolder(spark, data_dir, through=MID_PERIOD), dimension, MID_PERIOD)
+    warehouse = _started_earlier(spark, data_dir, dimension)
     merge_dimension(warehouse, dimension, rows, RUN_DATE, policy)
     return warehouse.read(dimension.table)
 
@@ -69,8 +75,7 @@ def scd2_merge_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_merge_segment_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`scd2_merge_customers`, but only a move to another segment closes a row."""
     snapshot = RawFolder(spark, data_dir).clean(CUSTOMERS)
-    policy = replace(SEGMENT_MOVES, opens_successor=False)
-    return _merged(spark, data_dir, DIM_CUSTOMERS, snapshot, policy)
+    return _merged(spark, data_dir, DIM_CUSTOMERS, snapshot, SEGMENT_MOVES.closing_only())
 
 
 def scd2_customers_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,21 @@ def scd2_customers_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, DIM_CUSTOMERS, feed, CUSTOMER_FEED)
 
 
+def scd2_merge_customers_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer change feed once: close changed rows and add newcomers, no successors."""
+    feed = cdc_customer_upserts(spark, data_dir)
+    return _merged(spark, data_dir, DIM_CUSTOMERS, feed, CUSTOMER_FEED.closing_only())
+
+
+def scd2_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successors that a second step adds after :func:`scd2_merge_customers_cdc`."""
+    feed = materialize(cdc_customer_upserts(spark, data_dir))
+    warehouse = _started_earlier(spark, data_dir, DIM_CUSTOMERS)
+    merge_dimension(warehouse, DIM_CUSTOMERS, feed, RUN_DATE, CUSTOMER_FEED.closing_only())
+    add_successors(warehouse, DIM_CUSTOMERS, feed, RUN_DATE, label="successors")
+    return without_bookkeeping(warehouse[DIM_CUSTOMERS.table].written_by("successors"))
+
+
 def scd2_apply_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer snapshot so that each customer ends with exactly one current version."""
     snapshot = RawFolder(spark, data_dir).clean(CUSTOMERS).filter(F.isnotnull("customer_id"))

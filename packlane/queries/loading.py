@@ -29,7 +29,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    load_stage(warehouse, RawFolder(spark, data_dir).stage(), [entity])
+    load_stage(warehouse, RawFolder(spark, data_dir).stage(), entity)
     return warehouse.read(entity.raw_table).select(*entity.columns)
 
 

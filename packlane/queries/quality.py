@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from packlane.model import CUSTOMERS, EVENTS, INVENTORY, ORDERS
 from packlane.operators.versions import winners
 from packlane.plans import logs
-from packlane.quality import anomalies
+from packlane.quality import anomalies, exceptions
 from packlane.quality.flow_checks import broken_flows, flow_faults
 from packlane.quality.identity import identity_groups
 from packlane.quality.profile import profile_columns
@@ -91,6 +91,23 @@ def exception_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     return warehouse.read("exception_log")
 
 
+def exception_missing_customer(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """A dry run of the check for clean orders without a known customer; nothing is logged."""
+    folder = RawFolder(spark, data_dir)
+    orders = folder.clean(ORDERS, "customer_id")
+    return exceptions.find_exceptions(orders, folder.ids(CUSTOMERS), run_time)
+
+
+def exception_timeline(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """A dry run of the check for orders promised before they were placed; nothing is logged."""
+    latest = winners(RawFolder(spark, data_dir).raw(ORDERS), ORDERS.narrowed())
+    return exceptions.timeline_errors(latest, run_time)
+
+
 def data_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record how many rows the clean orders table held after each load."""
     warehouse = Warehouse.temporary(spark)

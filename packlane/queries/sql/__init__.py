@@ -20,7 +20,9 @@ OPEN_COLUMNS = {
     "scd2_apply_customers": ("customer_sk",),
     "scd2_customers_from_feed": ("customer_sk",),
     "scd2_merge_customers": ("customer_sk",),
+    "scd2_merge_customers_cdc": ("customer_sk",),
     "scd2_merge_segment_only": ("customer_sk",),
+    "scd2_new_versions": ("customer_sk",),
     "dim_employees_init": ("employee_sk",),
     "dim_employees_history": ("employee_sk",),
     "scd2_apply_employees": ("employee_sk",),

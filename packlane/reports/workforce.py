@@ -66,8 +66,9 @@ def employee_productivity(employees: DataFrame, events: DataFrame) -> DataFrame:
 
 def top_employees(employees: DataFrame, events: DataFrame, places: int = 3) -> DataFrame:
     """The most productive employees of each job role in each hub."""
-    rated = with_productivity(employees, events).filter("employee_id IS NOT NULL AND shift_hours > 0")
-    best_first = [F.desc("productivity_index"), "employee_id"]
+    rated = with_productivity(employees, events)
+    rated = rated.filter("employee_id IS NOT NULL AND shift_hours > 0")
+    best_first = ["productivity_index DESC", "employee_id"]
     return top_per_group(rated, ["hub_id", "role"], best_first, places).select(
         "hub_id", "role", "place", "employee_id", "total_events", "productivity_index"
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +25,16 @@ def list_files(records: DataFrame) -> DataFrame:
     )
 
 
+def is_file_of(entity: Entity) -> Column:
+    return F.col("file_name").endswith(entity.file_suffix)
+
+
 def raw_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """The typed rows in an entity's files, which must be free of bad records."""
-    values = [typed_value(F.col(name), kind).alias(name) for name, kind in entity.types.items()]
+    values = [typed_value(text, kind).alias(name) for name, kind, text in _fields(entity)]
     load_date = F.col("staged_at").cast("date").alias(LOAD_DATE)
-    data = records.filter(F.col("record_no") != HEADER_RECORD_NO)
-    return _with_field_texts(data, entity).select(*values, load_date)
+    data = records.filter(is_file_of(entity) & _is_data())
+    return _with_texts(data, F.col("record_text")).select(*values, load_date)
 
 
 def bad_records(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -40,76 +43,71 @@ def bad_records(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Da
     ``error_type`` is BAD_SHAPE for broken quoting or a wrong number of fields. Otherwise it is
     BAD_VALUE, and ``column_name`` is the first column that can't be read as its type.
     """
-    return _validated(records, entities).filter(F.isnotnull("error_type"))
+    bad = _validated(records, entities).filter("error_type IS NOT NULL")
+    return bad.select(
+        "file_name", "record_no", "target_table", "error_type", "column_name", "record_text"
+    )
 
 
 def file_verdicts(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per file: LOADED, LOAD_FAILED if any record is bad, or IGNORED if it has no table."""
-    has_table = F.isnotnull("target_table")
-    strays = records.select("file_name", _target_table(entities)).filter(~has_table)
     tallies = (
         _validated(records, entities)
-        .unionByName(strays, allowMissingColumns=True)
         .groupBy("file_name", "target_table")
-        .agg(
-            F.count_if(F.col("record_no") != HEADER_RECORD_NO).alias("rows_parsed"),
-            F.count("error_type").alias("errors_seen"),
-        )
+        .agg(F.count_if("is_row").alias("rows_parsed"), F.count("error_type").alias("errors_seen"))
     )
     is_sound = F.col("errors_seen") == 0
+    status = F.when(F.isnull("target_table"), IGNORED).when(is_sound, LOADED).otherwise(LOAD_FAILED)
     return tallies.select(
         "file_name",
         "target_table",
-        F.when(~has_table, IGNORED).when(is_sound, LOADED).otherwise(LOAD_FAILED).alias("status"),
+        status.alias("status"),
         "rows_parsed",
         "errors_seen",
         F.when(is_sound, F.col("rows_parsed")).otherwise(0).alias("rows_loaded"),
     )
 
 
-def _is_file_of(entity: Entity) -> Column:
-    return F.col("file_name").endswith(entity.file_suffix)
-
-
-def _target_table(entities: Sequence[Entity]) -> Column:
-    routes = (F.when(_is_file_of(entity), entity.raw_table) for entity in entities)
-    return F.coalesce(*routes).alias("target_table")
+def _is_data() -> Column:
+    return F.col("record_no") != HEADER_RECORD_NO
 
 
-def _with_field_texts(records: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's records, with the array ``fields`` and one text column per entity column."""
-    texts = {name: field_text(F.get("fields", place)) for place, name in enumerate(entity.columns)}
-    own = records.filter(_is_file_of(entity))
+def _with_texts(records: DataFrame, record: Column) -> DataFrame:
+    """Add the array ``texts`` of each record's fields; it is null if the quoting is broken."""
+    texts = F.transform(split_fields(record), field_text)
     # Exploding a single value keeps later filters from splitting the record again per column.
-    fields = F.explode(F.array(split_fields(F.col("record_text"))))
-    return own.withColumn("fields", fields).withColumns(texts)
+    return records.withColumn("texts", F.explode(F.array(texts)))
 
 
-def _validated(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (_validate(records, entity) for entity in entities))
+def _fields(entity: Entity) -> list[tuple[str, str, Column]]:
+    """Each of an entity's columns with its type and its text."""
+    places = enumerate(entity.types.items())
+    return [(name, kind, F.expr(f"get(texts, {place})")) for place, (name, kind) in places]
 
 
-def _validate(records: DataFrame, entity: Entity) -> DataFrame:
-    unreadable = [
-        F.when(F.isnotnull(name) & typed_value(F.col(name), kind).isNull(), name)
-        for name, kind in entity.types.items()
+def _first_unreadable(entity: Entity) -> Column:
+    checks = (
+        F.when(text.isNotNull() & typed_value(text, kind).isNull(), name)
+        for name, kind, text in _fields(entity)
         if kind != "string"
-    ]
-    has_shape = F.size("fields").eqNullSafe(len(entity.columns))
-    error_type = (
-        F.when(F.col("record_no") == HEADER_RECORD_NO, None)
-        .when(~has_shape, BAD_SHAPE)
-        .when(F.isnotnull("column_name"), BAD_VALUE)
     )
+    return F.coalesce(*checks)
+
+
+def _validated(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Check the records of all entities in one scan. Headers and stray files are not parsed."""
+    routes = {entity: is_file_of(entity) for entity in entities}
+
+    def by_entity(value: Callable[[Entity], object]) -> Column:
+        return F.coalesce(*(F.when(is_own, value(entity)) for entity, is_own in routes.items()))
+
+    table = by_entity(lambda entity: entity.raw_table)
+    routed = records.withColumns({"target_table": table, "is_row": table.isNotNull() & _is_data()})
+    is_row = F.col("is_row")
+    has_shape = F.size("texts").eqNullSafe(by_entity(lambda entity: len(entity.columns)))
+    error_type = F.when(is_row & ~has_shape, BAD_SHAPE).when(F.isnotnull("column_name"), BAD_VALUE)
     return (
-        _with_field_texts(records, entity)
-        .withColumn("column_name", F.when(has_shape, F.coalesce(*unreadable)))
-        .select(
-            "file_name",
-            "record_no",
-            F.lit(entity.raw_table).alias("target_table"),
-            error_type.alias("error_type"),
-            "column_name",
-            "record_text",
-        )
+        _with_texts(routed, F.when(is_row, F.col("record_text")))
+        .withColumn("column_name", F.when(has_shape, by_entity(_first_unreadable)))
+        .withColumn("error_type", error_type)
     )

@@ -13,10 +13,16 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it doesn't exist."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:

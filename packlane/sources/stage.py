@@ -29,18 +29,22 @@ class Stage(ABC):
 
     @abstractmethod
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The stage's content as it is stored, through a batch or a stream reader."""
+        """The stage's rows as they are stored, through a batch or a stream reader."""
 
     @abstractmethod
     def to_records(self, content: DataFrame) -> DataFrame:
-        """The records in scanned ``content``, which must consist of whole files."""
+        """The records in some :meth:`content`, which must consist of whole files."""
+
+    def content(self, batch: DataFrame | None = None) -> DataFrame:
+        """All that is staged, or a stream's ``batch`` of it, fit to be filtered by file name."""
+        return self.scan(self.spark.read) if batch is None else batch
 
     def records(self) -> DataFrame:
-        return self.to_records(self.scan(self.spark.read))
+        return self.to_records(self.content())
 
-    def held(self, records: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Make ``records`` cheap to read several times within a block."""
-        return nullcontext(records)
+    def held_records(self, content: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The records in ``content``, made cheap to read several times within a block."""
+        return nullcontext(self.to_records(content))
 
 
 class RecordStage(Stage):
@@ -63,12 +67,14 @@ class FileStage(Stage):
         return reader.text(self.location, lineSep="\n", recursiveFileLookup=True).select(
             F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
-            # Only orders the lines within one block, which every scan reads in the same order.
-            F.monotonically_increasing_id().alias("line_order"),
             F.col("value").alias("line"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("staged_at"),
         )
 
+    def content(self, batch: DataFrame | None = None) -> DataFrame:
+        # Only orders the lines within one block, which every scan reads in the same order.
+        return super().content(batch).withColumn("line_order", F.monotonically_increasing_id())
+
     def to_records(self, content: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
         text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
@@ -78,8 +84,8 @@ class FileStage(Stage):
             .agg(text.alias("record_text"), F.max("staged_at").alias("staged_at"))
         )
 
-    def held(self, records: DataFrame) -> AbstractContextManager[DataFrame]:
-        return cached(records)
+    def held_records(self, content: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(self.to_records(content))
 
 
 def open_stage(spark: SparkSession, location: str) -> Stage:
@@ -126,7 +132,8 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         .select("file_name", "block", "starts_inside", "ends_before_block")
     )
     record_no = F.col("ends_before_block") + ends + is_open.cast("long")
-    return lookup_null_safe(lines, blocks, ["file_name", "block"]).withColumn("record_no", record_no)
+    placed = lookup_null_safe(lines, blocks, ["file_name", "block"])
+    return placed.withColumn("record_no", record_no)
 
 
 def _carry_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -17,17 +17,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packlane.operators.joins import among, lookup_null_safe
+from packlane.operators.joins import KeySet, broadcast_if_small, lookup_null_safe
 from packlane.operators.ranking import first_per_group
 from packlane.sources import files
 
 DELETED = "_deleted"
+NEW_KEY = "_new_key"
 UPSERTS_BEFORE_COMPACTION = 64
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -46,7 +48,8 @@ class Table:
     """A stored table. With a ``key`` it holds one row per key and takes upserts.
 
     Columns whose names start with an underscore are bookkeeping, which :meth:`read` hides. A
-    table with a declared ``schema`` reads as empty until it is first written.
+    table with a declared ``schema`` reads as empty until it is first written. Rows are cast to
+    that schema by name, and columns that they lack read as null.
     """
 
     def __init__(
@@ -56,6 +59,7 @@ class Table:
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self._complete: set[_Write] = set()
         self._folder_schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
@@ -66,28 +70,32 @@ class Table:
         return [write.label for write in _since_last(self._writes(), "replace") if write.label]
 
     def has(self, label: str) -> bool:
-        return label in self.labels()
+        return bool(label) and label in self.labels()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or just those that agree with a row of ``matching``."""
-        rows = self.read_with_bookkeeping(matching)
-        if DELETED in rows.columns:
-            rows = rows.filter(~F.col(DELETED))
-        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+    def read(self, matching: KeySet | None = None, skipping: str | None = None) -> DataFrame:
+        """The table's rows; only those ``matching`` some keys, or ``skipping`` a label's rows."""
+        return without_bookkeeping(self.read_with_bookkeeping(matching, skipping))
 
-    def read_with_bookkeeping(self, matching: DataFrame | None = None) -> DataFrame:
+    def read_with_bookkeeping(
+        self, matching: KeySet | None = None, skipping: str | None = None
+    ) -> DataFrame:
         """As :meth:`read`, but with hidden columns and with the last rows of deleted keys."""
         writes = self._current_writes()
-        rows = self._scan(writes)
-        if matching is not None:
-            rows = among(rows, matching)
+        rows = self._scan([write for write in writes if write.label != skipping])
+        if matching:
+            rows = matching.pick(rows)
         if not self.key or len(writes) < 2:
             return rows
-        upserted = self._scan(writes[1:]).select(*self.key, F.col(_WRITE_NO).alias("_upserted"))
-        if matching is not None and set(matching.columns) <= set(self.key):
-            upserted = among(upserted, matching)
-        is_later = F.col("_upserted") > F.col(_WRITE_NO)
-        return lookup_null_safe(rows, upserted, self.key, "left_anti", is_later)
+        corrections = self._scan(writes[1:]).filter(f"NOT {NEW_KEY}")
+        corrections = corrections.selectExpr(*self.key, f"{_WRITE_NO} AS _corrected_in")
+        if not matching:
+            corrections = broadcast_if_small(corrections, corrections.count())
+        is_later = F.expr(f"_corrected_in > {_WRITE_NO}")
+        return lookup_null_safe(rows, corrections, self.key, "left_anti", is_later)
+
+    def read_with_replaced(self) -> DataFrame:
+        """All stored rows, also those that upserts have replaced: a plain scan, with no join."""
+        return self._scan(self._current_writes())
 
     def written_by(self, *labels: str) -> DataFrame:
         """Exactly the rows that the writes with these labels stored."""
@@ -96,15 +104,12 @@ class Table:
 
     def greatest(self, column: str) -> object:
         """The greatest value of a column, also among rows that upserts have since replaced."""
-        return self._scan(self._current_writes()).agg(F.max(column)).first()[0]
+        return self.read_with_replaced().agg(F.max(column)).first()[0] if self.exists() else None
 
     def empty(self) -> DataFrame:
         """No rows, with the declared schema."""
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        fields = StructType.fromDDL(self.schema)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-        return self.spark.range(1).select(*nulls).limit(0)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._declared)
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def create(self) -> None:
         """Store the table empty, with its declared schema, unless it exists."""
@@ -116,25 +121,21 @@ class Table:
         self._write(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, cast by name to the declared schema; missing columns become null."""
+        """Add ``rows`` to the content."""
         if self.key:
             raise ValueError(f"{self.path} has a key: upsert instead of appending.")
-        if self.schema:
-            declared = self.empty()
-            if unknown := set(rows.columns) - set(declared.columns):
-                raise ValueError(f"{self.path} has no columns {sorted(unknown)}.")
-            rows = rows.to(declared.schema)
         self._write(rows, "append", label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Store ``rows``, one per key, in place of their keys' rows.
 
-        A row whose column ``DELETED`` is true removes its key. Only ``rows`` are written, and
-        readers leave out what they replace, until enough upserts have piled up to compact.
+        Only ``rows`` are written, and readers leave out what they replace, until enough upserts
+        have piled up to compact. A row whose column ``DELETED`` is true removes its key. One
+        whose ``NEW_KEY`` is true is known to replace nothing, which saves readers the search.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by.")
-        if len(self._current_writes()) > UPSERTS_BEFORE_COMPACTION:
+        if len(self._current_writes()) > UPSERTS_BEFORE_COMPACTION and not self.has(label):
             self.compact()
         self._write(rows, "upsert", label)
 
@@ -146,28 +147,44 @@ class Table:
 
     def compact(self) -> None:
         """Write the present content to one folder, which makes later reads plain scans."""
-        self._write(self.read_with_bookkeeping(), "compact", "")
+        if len(self._current_writes()) > 1:
+            self._write(self.read_with_bookkeeping(), "compact", "")
 
     def unused_folders(self) -> list[str]:
         """Older folders whose Parquet files new readers don't open, for a retention job."""
-        current = self._current_writes()
-        newest = current[-1].number if current else 0
-        older = (write for write in self._list("") if write.number < newest)
+        current = set(self._current_writes())
+        newest = max((write.number for write in current), default=0)
+        older = (write for write in self._attempts() if write.number < newest)
         return [write.folder for write in older if write not in current]
 
+    @cached_property
+    def _declared(self) -> StructType:
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        bookkeeping = f", {DELETED} boolean, {NEW_KEY} boolean, {_WRITE_NO} int"
+        return StructType.fromDDL(self.schema + (bookkeeping if self.key else ""))
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and self.has(label):
+        if self.has(label):
             return
-        number = max((write.number for write in self._list("")), default=0) + 1
+        number = max((write.number for write in self._attempts()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold letters, digits, '.', '_' and '-': {label!r}")
         if self.key:
-            if DELETED not in rows.columns:
-                rows = rows.withColumn(DELETED, F.lit(False))
-            rows = rows.withColumn(_WRITE_NO, F.lit(number))
+            unset = {flag: F.lit(False) for flag in (DELETED, NEW_KEY) if flag not in rows.columns}
+            rows = rows.withColumns({**unset, _WRITE_NO: F.lit(number)})
+        if self.schema:
+            rows = self._as_declared(rows)
+        else:
+            self._folder_schemas = {number: rows.schema}
         self._save(rows, f"{self.path}/{name}")
-        self._folder_schemas = {number: rows.schema}
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        given = set(rows.columns)
+        if unknown := given - set(self._declared.names):
+            raise ValueError(f"{self.path} has no columns {sorted(unknown)}.")
+        return rows.to(StructType([field for field in self._declared if field.name in given]))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(folder)
@@ -175,25 +192,29 @@ class Table:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             return self.empty()
-        newest = writes[-1]
-        if newest.number not in self._folder_schemas:
-            self._folder_schemas[newest.number] = self.spark.read.parquet(newest.folder).schema
-        reader = self.spark.read.schema(self._folder_schemas[newest.number])
+        schema = self._declared if self.schema else self._folder_schemas.get(writes[-1].number)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(write.folder for write in writes))
 
     def _current_writes(self) -> list[_Write]:
         return _since_last(self._writes(), "replace", "compact")
 
     def _writes(self) -> list[_Write]:
-        return self._list("/_SUCCESS")
-
-    def _list(self, marker: str) -> list[_Write]:
-        writes = []
-        for path in files.glob(self.spark, f"{self.path}/*{marker}"):
-            folder = path.removesuffix(marker)
-            if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
-                writes.append(_Write(int(name[1]), name[2], name[3], folder))
-        return writes
+        attempts = self._attempts()
+        for write in set(attempts) - self._complete:
+            if files.exists(self.spark, f"{write.folder}/_SUCCESS"):
+                self._complete.add(write)
+        return [write for write in attempts if write in self._complete]
+
+    def _attempts(self) -> list[_Write]:
+        names = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
+        return [_Write(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
+
+
+def without_bookkeeping(stored: DataFrame) -> DataFrame:
+    """Stored rows as readers see them: no deleted keys and no hidden columns."""
+    hidden = [name for name in stored.columns if name.startswith("_")]
+    return (stored.filter(f"NOT {DELETED}") if DELETED in hidden else stored).drop(*hidden)
 
 
 def _since_last(writes: list[_Write], *kinds: str) -> list[_Write]:

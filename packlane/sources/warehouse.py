@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlane.model import DIMENSIONS, ENTITIES, EVENTS, LOAD_DATE, ORDERS
+from packlane.model import DIMENSIONS, ENTITIES, EVENTS, LOAD_DATE, ORDERS, Entity
+from packlane.operators.versions import PREVIOUS
 from packlane.session import scratch_folder
 from packlane.sources.tables import Table
 
@@ -21,6 +22,16 @@ class TableSpec(NamedTuple):
     schema: str | None = None
 
 
+def _clean_table(entity: Entity) -> TableSpec:
+    hidden = f"_{LOAD_DATE} date, {PREVIOUS} struct<{entity.schema}>"
+    return TableSpec(SILVER, entity.key, f"{entity.schema}, {hidden}")
+
+
+def _feed_table(entity: Entity) -> TableSpec:
+    change = "action string, is_update boolean"
+    return TableSpec(SILVER, schema=f"{LOAD_DATE} date, {entity.schema}, {change}")
+
+
 TABLES = {
     **{entity.raw_table: TableSpec(BRONZE, schema=entity.raw_schema) for entity in ENTITIES},
     "load_history": TableSpec(
@@ -29,18 +40,10 @@ TABLES = {
         "errors_seen bigint, rows_loaded bigint",
     ),
     "ingest_rejects": TableSpec(BRONZE),
-    **{
-        entity.clean_table: TableSpec(SILVER, entity.key, f"{entity.schema}, _{LOAD_DATE} date")
-        for entity in ENTITIES
-    },
-    **{
-        entity.feed_table: TableSpec(
-            SILVER, schema=f"{LOAD_DATE} date, {entity.schema}, action string, is_update boolean"
-        )
-        for entity in ENTITIES
-    },
+    **{entity.clean_table: _clean_table(entity) for entity in ENTITIES},
+    **{entity.feed_table: _feed_table(entity) for entity in ENTITIES},
     "orders_valid": TableSpec(SILVER, schema=ORDERS.schema),
-    "events_valid": TableSpec(SILVER, schema=EVENTS.schema),
+    "events_valid": TableSpec(SILVER, schema=f"{EVENTS.schema}, _order_date date"),
     "events_final": TableSpec(SILVER, EVENTS.key, EVENTS.schema),
     "orders_quarantine": TableSpec(SILVER),
     "events_quarantine": TableSpec(SILVER),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from packlane.plans.bronze import create_raw_tables, load_records
+from packlane.plans.bronze import create_raw_tables, load_files
 from packlane.sources.stage import Stage
 from packlane.sources.warehouse import Warehouse
 from packlane.streaming.runner import start_stream, stream_reader
@@ -21,9 +21,8 @@ def start_ingest(
     records appear between two batches, or in a single Parquet file.
     """
 
-    def load(content: DataFrame, label: str) -> None:
-        with stage.held(stage.to_records(content)) as records:
-            load_records(warehouse, records, label)
+    def load(batch: DataFrame, label: str) -> None:
+        load_files(warehouse, stage, stage.content(batch), label)
 
     create_raw_tables(warehouse)
     arriving = stage.scan(stream_reader(warehouse, max_files))

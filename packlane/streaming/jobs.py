@@ -19,11 +19,9 @@ from packlane.model import (
     Entity,
 )
 from packlane.operators.changes import upserts
-from packlane.operators.joins import key_set
 from packlane.operators.scd2 import MergePolicy
 from packlane.plans.dimensions import FULL_HISTORY, SEGMENT_MOVES, merge_dimension
 from packlane.quality.anomalies import find_anomalies
-from packlane.sources.warehouse import Warehouse
 from packlane.streaming import upkeep
 from packlane.streaming.runner import Batch, Job
 
@@ -58,9 +56,9 @@ def hourly_throughput() -> Job:
 def change_feed(entity: Entity) -> Job:
     """Append the changes that each load makes in a clean table to the entity's feed table."""
 
-    def append_changes(warehouse: Warehouse, batch: Batch) -> None:
-        dated = batch.changes[entity].withColumn(LOAD_DATE, day_literal(batch.load_date))
-        warehouse[entity.feed_table].append(dated, batch.label)
+    def append_changes(batch: Batch) -> None:
+        dated = batch.changes(entity).withColumn(LOAD_DATE, day_literal(batch.load_date))
+        batch.warehouse[entity.feed_table].append(dated, batch.label)
 
     return Job((entity,), append_changes, load_by_load=True)
 
@@ -71,11 +69,11 @@ def anomaly_detection(today: date | None = None) -> Job:
     Promises are held against ``today``, by default the day of each run in UTC.
     """
 
-    def detect(warehouse: Warehouse, batch: Batch) -> None:
-        upkeep.update_broken_flows(warehouse, batch)
-        tables = map(warehouse.read, ("orders_clean", "inventory_clean", "broken_flows"))
+    def detect(batch: Batch) -> None:
+        upkeep.update_broken_flows(batch)
+        tables = map(batch.warehouse.read, ("orders_clean", "inventory_clean", "broken_flows"))
         now = datetime.now(UTC).replace(tzinfo=None)
-        warehouse["anomaly_log"].append(find_anomalies(*tables, now, today), batch.label)
+        batch.warehouse["anomaly_log"].append(find_anomalies(*tables, now, today), batch.label)
 
     return Job((ORDERS, INVENTORY, EVENTS), detect, ANOMALY_MINUTES)
 
@@ -84,10 +82,10 @@ def dimension_history(dimension: Dimension, policy: MergePolicy = FULL_HISTORY)
     """Merge each load's new and changed rows into a dimension, every five minutes."""
     entity = dimension.entity
 
-    def merge(warehouse: Warehouse, batch: Batch) -> None:
+    def merge(batch: Batch) -> None:
+        warehouse = batch.warehouse
         if warehouse[dimension.table].exists():
-            rows = upserts(batch.changes[entity])
-            ids = key_set(rows.select(dimension.key), batch.sizes[entity])
+            rows, ids = upserts(batch.changes(entity)), batch.changed(entity, dimension.key)
         else:
             rows, ids = warehouse.read(entity.clean_table), None
         known = rows.filter(F.isnotnull(dimension.key))

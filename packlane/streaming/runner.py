@@ -14,31 +14,44 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from packlane.model import ENTITIES, LOAD_DATE, Entity
-from packlane.operators.versions import loaded_on
-from packlane.plans.silver import merge_raw
+from packlane.model import ENTITIES, Entity
+from packlane.operators.arrivals import Arrivals, all_at_once, load_by_load
+from packlane.operators.joins import KeySet
+from packlane.plans.silver import merge_raw, merged_changes
 from packlane.session import cached, run_together
 from packlane.sources.warehouse import Warehouse
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Batch:
     """What a job is told once a batch is in the clean tables.
 
-    ``changes`` holds the change feed of each entity, and ``sizes`` a counted bound on the keys in
-    it. ``load_date`` is set when the stream goes load by load.
+    ``sizes`` holds the number of raw rows of each entity that has any. ``load_date`` is set when
+    the stream goes load by load.
     """
 
+    warehouse: Warehouse
     label: str
-    changes: Mapping[Entity, DataFrame]
     sizes: Mapping[Entity, int]
     load_date: date | None = None
 
+    def changes(self, entity: Entity) -> DataFrame:
+        """The change feed of the entity's clean table."""
+        return merged_changes(self.warehouse, entity, self.label)
+
+    def changed(self, entity: Entity, column: str, where: Column | str = "TRUE") -> KeySet:
+        """The values of an id column in the feed, which has at most two rows per raw row."""
+        ids = self.changes(entity).filter(where).select(column)
+        return KeySet(ids, 2 * self.sizes.get(entity, 0))
+
 
 @dataclass(frozen=True)
 class Job:
@@ -49,7 +62,7 @@ class Job:
     """
 
     reads: tuple[Entity, ...]
-    apply: Callable[[Warehouse, Batch], None] | None = None
+    apply: Callable[[Batch], None] | None = None
     minutes: int = 1
     load_by_load: bool = False
 
@@ -72,7 +85,7 @@ def start_jobs(
         stream_reader(warehouse, max_files)
         .schema(entity.raw_schema)
         .parquet(f"{warehouse[entity.raw_table].path}/*")
-        .select(LOAD_DATE, F.struct(*entity.columns).alias(entity.name))
+        .withColumn("entity", F.lit(entity.name))
         for entity in entities
     ]
     return start_stream(
@@ -120,31 +133,28 @@ def _apply_batch(
     rows: DataFrame,
     label: str,
 ) -> None:
+    def for_each_entity(measure: Callable[[DataFrame, Entity], T]) -> list[T]:
+        own = (partial(measure, rows.filter(F.col("entity") == e.name), e) for e in entities)
+        return run_together(warehouse.spark, own)
+
     with cached(rows):
-        tallies = [F.count(entity.name).alias(entity.name) for entity in entities]
-        loads = sorted(rows.groupBy(LOAD_DATE).agg(*tallies).collect())
         if any(job.load_by_load for job in jobs):
-            for load in loads:
-                day, sizes = load[LOAD_DATE], {entity: load[entity.name] for entity in entities}
-                _merge_and_serve(warehouse, jobs, loaded_on(rows, day), sizes, f"{label}-{day}", day)
-        elif loads:
-            sizes = {entity: sum(load[entity.name] for load in loads) for entity in entities}
-            _merge_and_serve(warehouse, jobs, rows, sizes, label)
+            loads = for_each_entity(load_by_load)
+            for day in sorted(set().union(*loads)):
+                arrived = [by_day[day] for by_day in loads if day in by_day]
+                _merge_and_serve(warehouse, jobs, arrived, f"{label}-{day}", day)
+        else:
+            _merge_and_serve(warehouse, jobs, for_each_entity(all_at_once), label)
 
 
 def _merge_and_serve(
     warehouse: Warehouse,
     jobs: Sequence[Job],
-    rows: DataFrame,
-    sizes: Mapping[Entity, int],
+    arrived: Sequence[Arrivals],
     label: str,
     day: date | None = None,
 ) -> None:
-    def merge(entity: Entity) -> DataFrame:
-        own = rows.filter(F.isnotnull(entity.name)).select(f"{entity.name}.*", LOAD_DATE)
-        return merge_raw(warehouse, entity, own, sizes[entity], label)
-
-    feeds = run_together(warehouse.spark, [partial(merge, entity) for entity in sizes])
-    batch = Batch(label, dict(zip(sizes, feeds, strict=True)), sizes, day)
-    followers = [partial(job.apply, warehouse, batch) for job in jobs if job.apply]
-    run_together(warehouse.spark, followers)
+    run_together(warehouse.spark, [partial(merge_raw, warehouse, rows, label) for rows in arrived])
+    if sizes := {rows.entity: rows.count for rows in arrived if rows.count}:
+        batch = Batch(warehouse, label, sizes, day)
+        run_together(warehouse.spark, [partial(job.apply, batch) for job in jobs if job.apply])

@@ -15,116 +15,120 @@ from pyspark.sql import functions as F
 from packlane.functions.times import cut_to_hour
 from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packlane.operators.changes import net_counts
-from packlane.operators.joins import KeySets, lookup
-from packlane.quality.cleaning import timely_events, valid_events, valid_orders
+from packlane.operators.joins import KeySet, lookup
+from packlane.quality import cleaning
 from packlane.quality.flow_checks import broken_flows
 from packlane.reports import shipping, workforce
-from packlane.sources.tables import DELETED, Table
+from packlane.session import cached
+from packlane.sources.tables import DELETED, NEW_KEY, Table
 from packlane.sources.warehouse import Warehouse
 from packlane.streaming.runner import Batch
 
 
-def _update(
-    table: Table,
-    label: str,
-    find_affected: Callable[[KeySets], DataFrame],
-    compute: Callable[[DataFrame | None, KeySets], DataFrame],
+def _restate(
+    table: Table, label: str, affected: KeySet, compute: Callable[[KeySet | None], DataFrame]
 ) -> None:
     """Compute the affected keys' rows anew; ``compute`` gets None in their place for all rows."""
-    with KeySets() as keys:
-        if not table.exists():
-            table.replace(compute(None, keys), label)
-        elif not table.has(label):
-            affected = keys.of(find_affected(keys), *table.key)
-            table.restate(affected, compute(affected, keys), label)
+    if table.exists():
+        table.restate(affected.keys, compute(affected), label)
+    else:
+        table.replace(compute(None), label)
 
 
-def update_sla_status(warehouse: Warehouse, batch: Batch) -> None:
+def update_sla_status(batch: Batch) -> None:
     """Restate the orders that changed, and those that gained or lost a ship event."""
 
-    def find_affected(keys: KeySets) -> DataFrame:
-        shipments = batch.changes[EVENTS].filter(shipping.is_shipment())
-        return batch.changes[ORDERS].select("order_id").union(shipments.select("order_id"))
-
-    def compute(affected: DataFrame | None, keys: KeySets) -> DataFrame:
-        orders = warehouse["orders_clean"].read(affected)
-        events = warehouse["events_clean"].read(affected)
+    def compute(affected: KeySet | None) -> DataFrame:
+        orders = batch.warehouse["orders_clean"].read(affected)
+        events = batch.warehouse["events_clean"].read(affected)
         return shipping.sla_status(shipping.ship_times(shipping.with_ship_time(orders, events)))
 
-    _update(warehouse["vw_sla_status"], batch.label, find_affected, compute)
+    reshipped = batch.changed(EVENTS, "order_id", shipping.is_shipment())
+    affected = batch.changed(ORDERS, "order_id").union(reshipped)
+    _restate(batch.warehouse["vw_sla_status"], batch.label, affected, compute)
 
 
-def update_broken_flows(warehouse: Warehouse, batch: Batch) -> None:
+def update_broken_flows(batch: Batch) -> None:
     """Check the flow of each order that gained or lost an event."""
-    _update(
-        warehouse["broken_flows"],
-        batch.label,
-        lambda keys: batch.changes[EVENTS],
-        lambda affected, keys: broken_flows(warehouse["events_clean"].read(affected)),
-    )
 
+    def compute(affected: KeySet | None) -> DataFrame:
+        return broken_flows(batch.warehouse["events_clean"].read(affected))
+
+    affected = batch.changed(EVENTS, "order_id")
+    _restate(batch.warehouse["broken_flows"], batch.label, affected, compute)
 
-def update_final_events(warehouse: Warehouse, batch: Batch) -> None:
+
+def update_final_events(batch: Batch) -> None:
     """Validate the events that changed, and those whose order, customer or employee did."""
-    events, orders = warehouse["events_clean"], warehouse["orders_clean"]
+    table, read = batch.warehouse["events_final"], batch.warehouse.read
+    if not table.exists():
+        orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
+        valid = cleaning.valid_events(read("events_clean"), orders, read("employees_clean"))
+        table.replace(cleaning.timely_events(valid), batch.label)
+    elif not table.has(batch.label):
+        with cached(_events_to_validate(batch)) as events:
+            outcomes = (
+                _with_reasons(batch.warehouse, events)
+                .withColumn(DELETED, F.expr(f"{DELETED} OR reason IS NOT NULL"))
+                .filter(f"NOT ({DELETED} AND {NEW_KEY})")
+            )
+            table.upsert(outcomes.drop("reason"), batch.label)
 
-    def find_affected(keys: KeySets) -> DataFrame:
-        def ids(rows: DataFrame, column: str) -> DataFrame:
-            return keys.of(rows.filter(F.isnotnull(column)), column)
 
-        new_customers = ids(batch.changes[CUSTOMERS].filter("NOT is_update"), "customer_id")
-        new_employees = ids(batch.changes[EMPLOYEES].filter("NOT is_update"), "employee_id")
-        moved = net_counts(batch.changes[ORDERS], "order_id", "customer_id", "order_date")
-        touched = moved.select("order_id").union(orders.read(new_customers).select("order_id"))
-        waiting = events.read(ids(touched, "order_id")).union(events.read(new_employees))
-        return batch.changes[EVENTS].select("event_id").union(waiting.select("event_id"))
+def _events_to_validate(batch: Batch) -> DataFrame:
+    """The events that the batch wrote, and the earlier ones whose references it touched."""
+    buyers = batch.changed(CUSTOMERS, "customer_id", "NOT is_update")
+    their_orders = batch.warehouse["orders_clean"].read(buyers).select("order_id")
+    orders = batch.changed(ORDERS, "order_id").union(KeySet(their_orders, their_orders.count()))
+    staff = batch.changed(EMPLOYEES, "employee_id", "NOT is_update")
 
-    def compute(affected: DataFrame | None, keys: KeySets) -> DataFrame:
-        def named_in(rows: DataFrame, column: str) -> DataFrame | None:
-            return None if affected is None else keys.of(rows, column)
+    stored = batch.warehouse["events_clean"]
+    earlier = stored.read(orders, batch.label).union(stored.read(staff, batch.label)).distinct()
+    written = stored.written_by(batch.label).select(*EVENTS.columns, DELETED, NEW_KEY)
+    return written.unionByName(earlier.withColumns(dict.fromkeys((DELETED, NEW_KEY), F.lit(False))))
 
-        scans = events.read(affected)
-        placed = orders.read(named_in(scans, "order_id"))
-        buyers = warehouse["customers_clean"].read(named_in(placed, "customer_id"))
-        staff = warehouse["employees_clean"].read(named_in(scans, "employee_id"))
-        return timely_events(valid_events(scans, valid_orders(placed, buyers), staff))
 
-    _update(warehouse["events_final"], batch.label, find_affected, compute)
+def _with_reasons(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Check ``events`` against just the stored rows that they refer to."""
+    count = events.count()
+    placed = warehouse["orders_clean"].read(KeySet(events.select("order_id"), count))
+    buyers = warehouse["customers_clean"].read(KeySet(placed.select("customer_id"), count))
+    staff = warehouse["employees_clean"].read(KeySet(events.select("employee_id"), count))
+    return cleaning.with_failed_check(events, cleaning.valid_orders(placed, buyers), staff)
 
 
-def update_throughput(warehouse: Warehouse, batch: Batch) -> None:
+def update_throughput(batch: Batch) -> None:
     """Add the batch's gains and losses to the hourly counts, and remove those that reach 0."""
-    table = warehouse["kpi_throughput_rate"]
+    table = batch.warehouse["kpi_throughput_rate"]
     if not table.exists():
-        events, employees = warehouse.read("events_clean"), warehouse.read("employees_clean")
+        employees, events = map(batch.warehouse.read, ("employees_clean", "events_clean"))
         table.replace(workforce.hourly_throughput(employees, events), batch.label)
     elif not table.has(batch.label):
-        with KeySets() as keys:
-            counts = (
-                _throughput_gains(warehouse, batch, keys)
-                .unionByName(table.read(), allowMissingColumns=True)
-                .groupBy(*table.key)
-                .agg(F.sum("gain").alias("gain"), F.sum("events_per_hour").alias("before"))
-                .filter("gain != 0")
-                .selectExpr(*table.key, "coalesce(before, 0) + gain AS events_per_hour")
-            )
-            table.upsert(counts.withColumn(DELETED, F.col("events_per_hour") == 0), batch.label)
-
-
-def _throughput_gains(warehouse: Warehouse, batch: Batch, keys: KeySets) -> DataFrame:
+        counts = (
+            _throughput_gains(batch)
+            .unionByName(table.read(), allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(F.sum("gain").alias("gain"), F.sum("events_per_hour").alias("before"))
+            .filter("gain != 0")
+            .selectExpr(*table.key, "coalesce(before, 0) + gain AS events_per_hour")
+        )
+        table.upsert(counts.withColumn(DELETED, F.col("events_per_hour") == 0), batch.label)
+
+
+def _throughput_gains(batch: Batch) -> DataFrame:
     """Changed events count for their employee's hub; earlier ones follow an employee who moves."""
     hour = cut_to_hour(F.col("event_time")).alias("event_hour")
-    changed = net_counts(batch.changes[EVENTS], "employee_id", hour)
-    staff = warehouse["employees_clean"].read(keys.of(batch.changes[EVENTS], "employee_id"))
-    gains = lookup(changed, staff, "employee_id").selectExpr("hub_id", "event_hour", "weight AS gain")
-    if batch.sizes[EMPLOYEES] == 0:
+    changed = net_counts(batch.changes(EVENTS), "employee_id", hour)
+    staff = batch.warehouse["employees_clean"].read(batch.changed(EVENTS, "employee_id"))
+    placed = lookup(changed, staff, "employee_id")
+    gains = placed.selectExpr("hub_id", "event_hour", "weight AS gain")
+    if not batch.sizes.get(EMPLOYEES):
         return gains
 
-    moves = net_counts(batch.changes[EMPLOYEES], "employee_id", "hub_id")
-    moves = moves.filter("employee_id IS NOT NULL").withColumnRenamed("weight", "direction")
-    movers = warehouse["events_clean"].read(keys.of(moves, "employee_id"))
+    moves = net_counts(batch.changes(EMPLOYEES), "employee_id", "hub_id")
+    movers = batch.warehouse["events_clean"].read(batch.changed(EMPLOYEES, "employee_id"))
     earlier = movers.select("employee_id", hour, F.lit(1).alias("weight")).unionByName(
         changed.withColumn("weight", -F.col("weight"))
     )
-    moved = lookup(earlier, moves, "employee_id")
+    moved = lookup(earlier, moves.withColumnRenamed("weight", "direction"), "employee_id")
     return gains.union(moved.selectExpr("hub_id", "event_hour", "weight * direction"))

@@ -34,10 +34,12 @@ def at(number: int, hours: float = 0) -> datetime:
     return datetime(2023, 12, 31) + timedelta(days=number, hours=hours)
 
 
+_SINCE = "01-01-2020"
+
 # A clean row of each entity, which tests vary in the columns that they are about.
 USUAL = {
-    CUSTOMERS: (1, "Ona", "ona@test.example", Decimal(5550), "Alder", "North", "Retail", "01-01-2020"),
-    EMPLOYEES: (1, "Ivo", "picker", "01-01-2024 08:00", "01-01-2024 16:00", 1, "01-01-2020", "active"),
+    CUSTOMERS: (1, "Ona", "ona@test.example", Decimal(5550), "Alder", "North", "Retail", _SINCE),
+    EMPLOYEES: (1, "Ivo", "picker", "01-01-2024 08:00", "01-01-2024 16:00", 1, _SINCE, "active"),
     ORDERS: (1, 1, day(1), day(3), Decimal("10.00"), 1, "web", 0, "placed"),
     INVENTORY: (1, 1, "Lamp", "Home", 10, 2, 5, day(1), 1),
     EVENTS: (1, 1, 1, "pick", at(1, 9), None),
@@ -52,7 +54,7 @@ def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def raw(spark: SparkSession, entity: Entity, *variations: Mapping[str, object]) -> DataFrame:

@@ -15,6 +15,8 @@ from tests.odd_tables import write_odd_tables
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    # Test data is too small to repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     # Clocks there skip an hour within the test data's period; no result may depend on that.
     "spark.sql.session.timeZone": "America/New_York",

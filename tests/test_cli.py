@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
@@ -41,9 +42,10 @@ def deliver(folder, tables, uploaded):
 
 def test_from_files_to_figures(run, tmp_path):
     stage, grants = tmp_path / "stage", tmp_path / "grants.csv"
+    ask = partial(run, "sql", "--role", "ANALYST")
     deliver(stage / "first", FIRST, at(5, 12))
     assert "|orders_clean|2|" in run("build", stage, "--run-time", "2024-01-05T13:00")
-    assert "|50.0|" in run("sql", "--role", "ANALYST", "SELECT * FROM kpi_sla_score")
+    assert "|50.0|" in ask("SELECT * FROM kpi_sla_score")
 
     deliver(stage / "second", SECOND, at(6, 12))
     assert run("load", stage).count("LOADED") == 2
@@ -53,6 +55,6 @@ def test_from_files_to_figures(run, tmp_path):
 
     grants.write_text("role_name,hub_id\nANALYST,7\n")
     run("grant", grants)
-    assert "|7|2024-01-0209:00:00|2|" in run("sql", "--role", "ANALYST", "TABLE kpi_throughput_rate")
-    history = run("sql", "--role", "ANALYST", "SELECT email, segment, current_flag FROM dim_customers")
+    assert "|7|2024-01-0209:00:00|2|" in ask("TABLE kpi_throughput_rate")
+    history = ask("SELECT email, segment, current_flag FROM dim_customers")
     assert "|masked@email.com|Retail|N|" in history and "|masked@email.com|Trade|Y|" in history

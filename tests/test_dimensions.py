@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 
 from packlane.model import CUSTOMERS, DIM_CUSTOMERS, DIM_EMPLOYEES, EMPLOYEES
@@ -12,6 +10,7 @@ from packlane.plans.dimensions import (
     FULL_HISTORY,
     SEGMENT_MOVES,
     SNAPSHOT_MERGE,
+    add_successors,
     merge_dimension,
     start_dimension,
     update_history,
@@ -68,7 +67,7 @@ def test_policies_decide_what_closes_and_opens(spark, started, policy, closed, o
 
 
 def test_a_second_closing_merge_adds_the_successors_and_a_third_nothing(spark, started):
-    closing_only = replace(FULL_HISTORY, opens_successor=False)
+    closing_only = FULL_HISTORY.closing_only()
     for _ in range(3):
         merge_dimension(started, DIM_CUSTOMERS, customers(spark, AFTER), day(2), closing_only)
     versions = started.read("dim_customers")
@@ -76,6 +75,14 @@ def test_a_second_closing_merge_adds_the_successors_and_a_third_nothing(spark, s
     assert ids(versions, "current_flag = 'N'") == [2, 3, 4, 5]
 
 
+def test_successors_are_added_once_and_only_for_keys_closed_that_day(spark, started):
+    merge_dimension(started, DIM_CUSTOMERS, customers(spark, {2: AFTER[2]}), day(2), SNAPSHOT_MERGE)
+    merge_dimension(started, DIM_CUSTOMERS, customers(spark, {3: AFTER[3]}), day(3), SNAPSHOT_MERGE)
+    for _ in range(2):
+        add_successors(started, DIM_CUSTOMERS, customers(spark, AFTER), day(3))
+    assert ids(started.read("dim_customers"), "start_date > '2024-01-01'") == [3]
+
+
 def test_a_stopped_merge_leaves_the_dimension_as_it_was(spark, started):
     before = rows_of(started.read("dim_customers"))
     with stopped_at(started["dim_customers"]), pytest.raises(Stopped):

@@ -21,9 +21,9 @@ def check(spark, function, cases):
 
 
 def test_days_must_be_real_and_written_in_full(spark):
-    unreadable = ["29-02-2023", "1-3-2021", "2024-01-05", " 01-01-2024", "01-01-2024\n", "01-01-0000"]
+    unreadable = ["29-02-2023", "1-3-2021", "2024-01-05", " 01-01-2024", "01-01-2024\n"]
     readable = {"29-02-2024": date(2024, 2, 29), "10-10-1582": date(1582, 10, 10)}
-    check(spark, times.parse_day, readable | dict.fromkeys([*unreadable, "", None]))
+    check(spark, times.parse_day, readable | dict.fromkeys([*unreadable, "01-01-0000", "", None]))
 
 
 def test_shifts_are_read_in_three_forms_only(spark):

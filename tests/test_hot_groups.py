@@ -8,14 +8,15 @@ import statistics
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
+from packlane.operators import ordered
 from packlane.operators.components import connected_components
-from packlane.operators.ordered import join_text, with_next
+from packlane.operators.ordered import in_slices, join_text, with_next
 from packlane.operators.ranking import NUMBERING_LANES, rank_descending, unique_number
 from packlane.operators.statistics import summarize
+from packlane.queries import flows, quality, sql
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 STEP_SCHEMA = "flow int, time int, id int, step string"
 ORDER = ("time", "id")
@@ -58,7 +59,30 @@ def test_next_rows_are_the_same_wherever_the_cuts_fall(spark, steps, rows_per_sl
         for rows in in_order(steps).values()
         for row, following in itertools.pairwise([*rows, (None,) * 4])
     ]
-    assert sorted(rows_of(paired), key=str) == sorted(expected, key=str)
+    assert sorted(rows_of(paired.drop("slice")), key=str) == sorted(expected, key=str)
+
+
+def test_a_hot_group_is_cut_into_small_slices_even_if_all_its_times_are_equal(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id DIV 5) AS flow", "1 AS time", "id")
+    sizes = in_slices(rows, "flow", ORDER, rows_per_slice=1000).groupBy("flow", "slice").count()
+    assert rows_of(sizes.selectExpr("sum(count)", "max(count) < 10000")) == [(300_000, True)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        flows.step_ship_chance,
+        flows.step_waiting_times,
+        flows.vw_event_sequence,
+        quality.anomaly_log_repeated_runs,
+        quality.anomaly_sequence_error,
+        quality.sequence_error_causes,
+    ],
+)
+def test_queries_give_the_same_when_most_orders_are_cut(spark, odd_folder, monkeypatch, query):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 2)
+    expected = run_sql(sql.statement(query.__name__), odd_folder.path)
+    assert_same_rows(query(spark, odd_folder.path), expected)
 
 
 def test_medians_are_exact(spark):

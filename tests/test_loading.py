@@ -58,14 +58,14 @@ def test_a_file_is_read_by_many_tasks_although_records_span_their_blocks(spark,
     ]
     put(stage, "a+b %41/ü.csv", *records)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        assert stage.scan(spark.read).rdd.getNumPartitions() > 50
+        assert stage.content().rdd.getNumPartitions() > 50
         found = rows_of(stage.records().drop("staged_at"))
     assert found == [("a+b %41/ü.csv", n, text) for n, text in enumerate(records, start=1)]
 
 
 def test_windows_line_ends_are_not_data_outside_quotes(warehouse, stage):
     put(stage, EVENTS.file_suffix, "header", scan(1), scan(2, '"a\r\nb"'), line_end="\r\n")
-    load_stage(warehouse, stage, [EVENTS])
+    load_stage(warehouse, stage, only=EVENTS)
     loaded = warehouse.read("raw_events").select("event_id", "event_time", "remarks")
     assert rows_of(loaded) == [(1, at(1, 9), None), (2, at(1, 9), "a\r\nb")]
 
@@ -73,7 +73,8 @@ def test_windows_line_ends_are_not_data_outside_quotes(warehouse, stage):
 def test_bad_records_name_their_first_fault(stage):
     records = [scan(1), "x,y,1,pick,,", scan(3) + ",", "4,1,1,pick,01-01-2024,", scan(5, '"cut')]
     put(stage, EVENTS.file_suffix, "only,two", *records)
-    assert rows_of(bad_records(stage.records()).select("record_no", "error_type", "column_name")) == [
+    faults = bad_records(stage.records()).select("record_no", "error_type", "column_name")
+    assert rows_of(faults) == [
         (3, "BAD_VALUE", "event_id"),
         (4, "BAD_SHAPE", None),
         (5, "BAD_VALUE", "event_time"),

@@ -4,25 +4,33 @@ import itertools
 import re
 from decimal import Decimal
 
+import pytest
+
 from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, INVENTORY, ORDERS
+from packlane.operators import ordered
 from packlane.plans import logs
 from packlane.quality import cleaning
 from packlane.quality.anomalies import anomaly_rate
 from packlane.quality.exceptions import find_exceptions
-from packlane.quality.flow_checks import flow_faults, flow_verdicts
+from packlane.quality.flow_checks import broken_flows, flow_faults, flow_verdicts
 from packlane.quality.identity import identity_groups
+from packlane.session import materialize
 from tests.building import at, cleaned, day, flows, raw
 from tests.comparing import rows_of
 
 
-def test_flow_verdicts_agree_with_pattern_matching_on_all_short_paths(spark):
+@pytest.mark.parametrize("rows_per_slice", [2, 10**9])
+def test_flow_verdicts_agree_with_patterns_on_all_short_paths(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows_per_slice)
     steps = ("pick", "pack", "qc", "ship", "qc_failed")
     paths = [" ".join(path) for n in range(1, 7) for path in itertools.product(steps, repeat=n)]
-    verdicts = flow_verdicts(flows(spark, dict(enumerate(paths))))
-    assert rows_of(verdicts.select("order_id", "is_sound", "is_checked")) == [
+    events = materialize(flows(spark, dict(enumerate(paths))))
+    expected = [
         (order, *(bool(re.search(f"pick.*pack.*{qc}.*ship", path)) for qc in ("qc ", "qc")))
         for order, path in enumerate(paths)
     ]
+    assert rows_of(flow_verdicts(events).select("order_id", "is_sound", "is_checked")) == expected
+    assert rows_of(broken_flows(events)) == [row[:1] for row in expected if not row[2]]
 
 
 def test_flow_faults_explain_themselves(spark):

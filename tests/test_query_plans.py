@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlane.model import EVENTS
-from packlane.operators import joins
-from packlane.operators.joins import KeySets, lookup
+from packlane.operators.arrivals import all_at_once
+from packlane.operators.joins import KeySet, lookup
 from packlane.quality.flow_checks import broken_flows
 from packlane.queries import changes, flows, shipping, stock, workforce
-from tests.building import settings
+from packlane.sources.csv_records import file_verdicts
+from tests.building import cleaned, raw, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,8 +57,9 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, skewed_event
 def test_the_flow_check_never_gathers_an_order(spark, skewed_events, plan_of):
     with settings(spark, SMALL_PARTITIONS):
         plan = plan_of(broken_flows(skewed_events))
-    assert "skew=true" in plan
-    assert not re.search("collect_list|listagg|Window", plan)
+    of_summaries, of_events = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert "slice" in of_events
+    assert "HashAggregate" in plan[plan.index(of_summaries) : plan.rindex(of_events)]
 
 
 def test_deduplication_thins_out_rows_ahead_of_its_only_shuffle(odd_folder, plan_of):
@@ -90,10 +92,27 @@ def test_plans_have_no_nested_loops_and_no_python(spark, odd_folder, plan_of, qu
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_key_sets_are_broadcast_only_up_to_the_limit(spark, plan_of, monkeypatch, limit, join):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    with settings(spark, NO_BROADCAST), KeySets() as keys:
-        picked = joins.among(spark.range(100), keys.of(spark.range(10), "id"))
+@pytest.mark.parametrize(("bound", "join"), [(10, "BroadcastHashJoin"), (10**7, "SortMergeJoin")])
+def test_key_sets_are_broadcast_only_up_to_the_limit(spark, plan_of, bound, join):
+    with settings(spark, NO_BROADCAST):
+        picked = KeySet(spark.range(10), bound).pick(spark.range(100))
         assert join in plan_of(picked)
         assert picked.count() == 10
+
+
+def test_the_span_of_arriving_keys_reaches_the_scan(spark, odd_folder, plan_of):
+    arrivals = all_at_once(raw(spark, EVENTS, *({"event_id": n} for n in (7, 9, None))), EVENTS)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(arrivals.keys().pick(odd_folder.raw(EVENTS)))
+    assert "GreaterThanOrEqual(event_id,7),LessThanOrEqual(event_id,9)" in plan
+
+
+def test_reading_a_table_with_few_corrections_does_not_shuffle_it(spark, warehouse, plan_of):
+    for order_id in (1, 2):
+        warehouse["events_final"].upsert(cleaned(spark, EVENTS, {"order_id": order_id}))
+    with settings(spark, NO_BROADCAST):
+        assert "hashpartitioning" not in plan_of(warehouse.read("events_final"))
+
+
+def test_all_staged_files_are_validated_in_one_scan(odd_folder, plan_of):
+    assert plan_of(file_verdicts(odd_folder.stage().records())).count("FileScan") == 1

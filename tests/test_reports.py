@@ -50,8 +50,8 @@ def test_simultaneous_events_follow_their_ids_and_untimed_ones_come_last(spark):
 
 
 def test_ship_chance_follows_loops_and_ignores_what_comes_after_shipping(spark):
-    chances = step_ship_chance(flows(spark, {1: "pick pick ship pack", 2: "pick", 3: "qc pick ship"}))
-    assert rows_of(chances) == [
+    events = flows(spark, {1: "pick pick ship pack", 2: "pick", 3: "qc pick ship"})
+    assert rows_of(step_ship_chance(events)) == [
         ("pick", 4, pytest.approx(2 / 3), pytest.approx(4 / 3)),
         ("qc", 1, pytest.approx(2 / 3), pytest.approx(7 / 3)),
     ]
@@ -59,7 +59,8 @@ def test_ship_chance_follows_loops_and_ignores_what_comes_after_shipping(spark):
 
 def test_productivity_with_overnight_empty_and_unreadable_shifts(spark):
     ends = {1: "01-01-2024 16:00", 2: "01-01-2024", 3: "01-01-2024 08:59", 4: "tbd"}
-    staff = cleaned(spark, EMPLOYEES, *({"employee_id": k, "shift_end": v} for k, v in ends.items()))
+    shifts = ({"employee_id": key, "shift_end": end} for key, end in ends.items())
+    staff = cleaned(spark, EMPLOYEES, *shifts)
     events = cleaned(spark, EVENTS, {"event_id": None}, *({"employee_id": k} for k in (1, 2, 3)))
     assert rows_of(workforce.employee_productivity(staff, events)) == [
         (1, 1, 8, 0.13),

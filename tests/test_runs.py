@@ -88,6 +88,13 @@ def test_a_refresh_goes_on_with_the_first_unapplied_load(warehouse, odd_folder):
     assert_same_rows(warehouse.read("orders_clean"), odd_folder.clean(ORDERS))
 
 
+def test_a_second_delivery_on_the_same_day_is_not_lost(spark, warehouse):
+    deliveries = [{"order_id": 1}, {"order_id": 2}]
+    refresh_clean(warehouse, {ORDERS: raw(spark, ORDERS, deliveries[0])})
+    report = refresh_clean(warehouse, {ORDERS: raw(spark, ORDERS, *deliveries)})
+    assert rows_of(report) == [("orders_clean", day(1), 1, 0, 0, 2)]
+
+
 def test_a_rebuilt_table_can_be_refreshed(warehouse, odd_folder):
     loads = odd_folder.raw(ORDERS)
     rebuild_clean(warehouse, ORDERS, loaded_through(loads, LOADS[2]))

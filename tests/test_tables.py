@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from packlane.operators.joins import KeySet
 from packlane.session import materialize, scratch_folder
 from packlane.sources import tables
 from packlane.sources.tables import DELETED, Table
@@ -72,8 +73,11 @@ def test_upserts_replace_add_and_delete(spark, keyed):
 
     reopened = Table(spark, keyed.path, keyed.key)
     assert rows_of(reopened.read()) == [(1, "b"), (2, "c"), (3, "a"), (None, "b")]
-    assert rows_of(reopened.read(frame(spark, "id int", [(4,), (None,)]))) == [(None, "b")]
-    assert rows_of(reopened.read(frame(spark, "value string", [("a",)]))) == [(3, "a")]
+    by_key = KeySet(frame(spark, "id int", [(4,), (None,)]), at_most=2, span=(4, 4))
+    by_value = KeySet(frame(spark, "value string", [("a",)]), at_most=1)
+    assert rows_of(reopened.read(by_key)) == [(None, "b")]
+    assert rows_of(reopened.read(by_value)) == [(3, "a")]
+    assert rows_of(reopened.read(skipping="start")) == [(1, "b"), (2, "c"), (None, "b")]
 
 
 def test_compaction_keeps_content_and_labels(spark, keyed, monkeypatch):
