@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from packlane import access
 from packlane.model import DIM_EMPLOYEES, DIMENSIONS, ENTITIES, EVENTS, ORDERS
-from packlane.plans import bronze, dimensions, elt, gold, logs, silver
+from packlane.plans import bronze, dimensions, elt, gold, logs, reporting, silver
+from packlane.reports.history import order_facts
 from packlane.session import build_session
 from packlane.sources.csv_records import bad_records, list_files
 from packlane.sources.stage import open_stage
@@ -60,6 +61,12 @@ def refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return silver.refresh_clean(warehouse, raw)
 
 
+def revalidate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Compute the validated tables and the quarantines anew from the clean tables."""
+    silver.rebuild_validated(warehouse)
+    silver.rebuild_quarantines(warehouse)
+
+
 def rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Rebuild silver from the raw tables, and continue the logs and dimensions."""
     raw = {entity: warehouse.read(entity.raw_table) for entity in ENTITIES}
@@ -78,6 +85,21 @@ def publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return gold.headline_figures(warehouse.spark)
 
 
+def facts(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Store fact_orders: each order with its milestones and its customer's surrogate key."""
+    tables = map(warehouse.read, ("orders_clean", "events_clean", "dim_customers"))
+    return warehouse.store("fact_orders", order_facts(*tables))
+
+
+def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Compute a report or prediction from the stored tables, and save it if asked to."""
+    rows = reporting.compute_report(warehouse, options.name, options.today)
+    if options.output:
+        rows.write.parquet(options.output)
+        return warehouse.spark.read.parquet(options.output)
+    return rows
+
+
 def grant(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Replace the role map with a CSV file of role_name and hub_id that has a header."""
     reader = warehouse.spark.read.schema(warehouse["employee_role_map"].schema)
@@ -120,9 +142,12 @@ def _parser() -> argparse.ArgumentParser:
             "default": now,
             "help": "ISO time, by default now in UTC; repeat a stopped run's time to resume it",
         },
-        "role_map": {},
-        "query": {},
-        "--role": {"required": True},
+        "name": {"choices": reporting.REPORTS},
+        "--today": {"type": date.fromisoformat, "default": now.date(), "help": "ISO day"},
+        "--output": {"help": "a new folder to which all rows are written as Parquet"},
+        "role_map": {"help": "the CSV file"},
+        "query": {"help": "Spark SQL"},
+        "--role": {"required": True, "help": "the reader's access role"},
         "jobs": {"nargs": "+", "choices": STREAM_JOBS},
         "--once": {"action": "store_true", "help": "take in what is waiting, then stop"},
     }
@@ -132,9 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         validate: ("stage",),
         load: ("stage",),
         refresh: (),
+        revalidate: (),
         rebuild: ("--run-time",),
         detect: ("--run-time",),
         publish: (),
+        facts: (),
+        report: ("name", "--today", "--output"),
         grant: ("role_map",),
         sql: ("--role", "query"),
         watch: ("stage", "--once"),

@@ -38,12 +38,14 @@ def unusual_orders(
     ``score`` adds up an order's greatest surprise in each aspect, and ``reason`` describes its
     most surprising observation.
     """
-    events = materialize(events.filter("order_id IS NOT NULL"))
+    # Moves are stored order by order, so aggregates per order shrink ahead of their shuffle.
+    steps = materialize(moves(events))
+    events = steps.withColumnRenamed("from_type", "event_type")
     flagged = broken_flows(events).union(overdue_orders(orders, events, today).select("order_id"))
     promise_passed = (F.col("promised_ship_date") < day_literal(today)).alias("promise_passed")
     unflagged = orders.select("order_id", promise_passed).join(flagged, "order_id", "left_anti")
 
-    scores = _score(materialize(_observations(orders, events)))
+    scores = _score(_observations(orders, steps))
     ranked = rank_descending(materialize(scores.join(unflagged, "order_id")), "score")
     is_unusual = (F.col("rank") <= F.ceil(F.col("all_rows") * share)) & (F.col("score") > 0)
     surprises = (f"{aspect}_surprise" for aspect in ASPECTS)
@@ -52,7 +54,7 @@ def unusual_orders(
     )
 
 
-def _observations(orders: DataFrame, events: DataFrame) -> DataFrame:
+def _observations(orders: DataFrame, steps: DataFrame) -> DataFrame:
     """Rows of ``order_id``, ``aspect``, ``context``, the ``bin`` and the ``amount`` behind it."""
 
     def measured(aspect: str, context: Column, amount: Column) -> Column:
@@ -76,7 +78,7 @@ def _observations(orders: DataFrame, events: DataFrame) -> DataFrame:
         measured("wait", text("minutes from ", origin, " to ", target), F.col("wait") / 60),
     )
 
-    activity = events.groupBy("order_id").agg(
+    activity = steps.groupBy("order_id").agg(
         F.count("*").alias("scans"), F.min("event_time").alias("first_scan")
     )
     fewest = F.pow(2, F.floor(F.log2("item_count"))).cast("long")
@@ -88,8 +90,7 @@ def _observations(orders: DataFrame, events: DataFrame) -> DataFrame:
         measured("value", text("value", size), F.col("order_value")),
     )
     return (
-        moves(events)
-        .select("order_id", F.inline(of_moves))
+        steps.select("order_id", F.inline(of_moves))
         .union(orders.join(activity, "order_id").select("order_id", F.inline(of_orders)))
         .filter("bin IS NOT NULL")
     )

@@ -85,8 +85,9 @@ def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
     versions = raw.select(*entity.columns, LOAD_DATE)
     best_of_load = first_per_group(versions, [*entity.key, LOAD_DATE], _precedence(entity))
     by_load = Window.partitionBy(*entity.key).orderBy(LOAD_DATE)
-    recency = position([entity.recency])
-    took_over = recency == F.max(recency).over(by_load)
+    recency = F.col(entity.recency)
+    null_seen = F.bool_or(recency.isNull()).over(by_load)
+    took_over = recency.isNull() | (~null_seen & (recency == F.max(recency).over(by_load)))
     return (
         best_of_load.withColumn("took_over", took_over)
         .filter("took_over")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from packlane.functions.differences import differs_beyond_blanks, differs_where_known
 from packlane.functions.times import day_literal
-from packlane.model import DIM_CUSTOMERS, Dimension
+from packlane.model import DIM_CUSTOMERS, LOAD_DATE, Dimension
 from packlane.operators.arrivals import load_by_load
 from packlane.operators.joins import KeySet, lookup
 from packlane.operators.scd2 import (
@@ -87,15 +87,20 @@ def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -
     A new dimension gets its whole history in one pass. After that, each further load is merged
     in on its own, and only the keys that it mentions are looked at.
     """
-    table, loads = warehouse[dimension.table], load_by_load(raw, dimension.entity)
-    labels = {day: load_label(day, load) for day, load in loads.items()}
-    if loads and not table.exists():
+    table = warehouse[dimension.table]
+    if table.exists():
+        _merge_later_loads(warehouse, dimension, raw)
+    elif loads := raw.groupBy(LOAD_DATE).count().collect():
         history = with_surrogate_keys(version_history(raw, dimension), dimension)
-        table.replace(history, labels[max(loads)])
+        table.replace(history, load_label(*max(loads)))
+
+
+def _merge_later_loads(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -> None:
+    table, entity = warehouse[dimension.table], dimension.entity
     reached = last_applied_load(table) or table.greatest("start_date") or date.min
+    recent = raw.filter(F.col(LOAD_DATE) >= day_literal(reached))
     known = raw.filter(F.isnotnull(dimension.key))
-    for day, load in loads.items():
-        if day >= reached and not table.has(labels[day]):
-            ids = load.keys()
-            rows = clean(ids.pick(loaded_through(known, day)), dimension.entity)
-            merge_dimension(warehouse, dimension, rows, day, label=labels[day], ids=ids)
+    for day, load in load_by_load(recent, entity).items():
+        if not table.has(label := load_label(day, load.count)):
+            rows = clean(load.keys().pick(loaded_through(known, day)), entity)
+            merge_dimension(warehouse, dimension, rows, day, label=label, ids=load.keys())

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from datetime import date, datetime
 
-from packlane.operators.arrivals import Arrivals
 from packlane.sources.tables import Table
 
 _LOAD_LABEL = re.compile(r"load-([\d-]+)\.rows-\d+")
@@ -15,9 +14,9 @@ def run_label(run_time: datetime) -> str:
     return f"run-{run_time.isoformat().replace(':', '')}"
 
 
-def load_label(day: date, load: Arrivals) -> str:
+def load_label(day: date, rows: int) -> str:
     """It holds the load's size, so that a day to which more rows are delivered is due again."""
-    return f"load-{day.isoformat()}.rows-{load.count}"
+    return f"load-{day.isoformat()}.rows-{rows}"
 
 
 def last_applied_load(table: Table) -> date | None:

@@ -13,13 +13,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.functions.times import days_literal
-from packlane.model import LOAD_DATE, Entity
+from packlane.functions.times import day_literal, days_literal
+from packlane.model import EVENTS, LOAD_DATE, ORDERS, Entity
 from packlane.operators.arrivals import Arrivals, load_by_load
 from packlane.operators.changes import takeover_changes
 from packlane.operators.versions import IS_NEW, PREVIOUS, takeovers, winners
 from packlane.plans.labels import load_label
-from packlane.quality.cleaning import timely_events, valid_events, valid_orders
+from packlane.quality import cleaning
 from packlane.session import run_together
 from packlane.sources.tables import DELETED, NEW_KEY
 from packlane.sources.warehouse import Warehouse
@@ -56,12 +56,22 @@ def rebuild_clean(warehouse: Warehouse, entity: Entity, raw: DataFrame, label: s
 def rebuild_validated(warehouse: Warehouse, label: str = "") -> None:
     """Replace the three validated tables with those that the stored clean tables give."""
     read = warehouse.read
-    orders = valid_orders(read("orders_clean"), read("customers_clean"))
+    orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
     warehouse["orders_valid"].replace(orders, label)
-    events = valid_events(read("events_clean"), read("orders_valid"), read("employees_clean"))
+    events = cleaning.valid_events(*map(read, ("events_clean", "orders_valid", "employees_clean")))
     warehouse["events_valid"].replace(events, label)
     dated = warehouse["events_valid"].read_with_bookkeeping()
-    warehouse["events_final"].replace(timely_events(dated), label)
+    warehouse["events_final"].replace(cleaning.timely_events(dated), label)
+
+
+def rebuild_quarantines(warehouse: Warehouse) -> None:
+    """Store the orders and events that the validated tables lack, each with the reason."""
+    read = warehouse.read
+    orders, events = stored_winners(warehouse, ORDERS), stored_winners(warehouse, EVENTS)
+    bad_orders = cleaning.rejected_orders(orders, read("customers_clean"))
+    bad_events = cleaning.rejected_events(events, read("orders_valid"), read("employees_clean"))
+    warehouse["orders_quarantine"].replace(bad_orders)
+    warehouse["events_quarantine"].replace(bad_events)
 
 
 def build_silver(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -131,15 +141,23 @@ def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> Data
     return tallies.withColumn("row_count", F.col("rows_before") + growth).drop("rows_before")
 
 
+def _unapplied(raw: DataFrame, labels: set[str]) -> DataFrame:
+    """The rows of the loads that are not among ``labels``. Finding these reads only load dates."""
+    if not labels:
+        return raw
+    sizes = raw.groupBy(LOAD_DATE).count().collect()
+    due = (day for day, rows in sizes if load_label(day, rows) not in labels)
+    return raw.filter(F.col(LOAD_DATE).isin(*map(day_literal, due)))
+
+
 def _refresh(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> DataFrame:
     """Apply the due loads. Returns each written row's ``effect``, and a row with none per load."""
     table = warehouse[entity.clean_table]
     rows_before = table.read().count() if table.exists() else 0
-    done, applied = set(table.labels()), {}
-    for day, load in load_by_load(raw, entity).items():
-        if (label := load_label(day, load)) not in done:
-            merge_raw(warehouse, load, label)
-            applied[day] = label
+    applied = {}
+    for day, load in load_by_load(_unapplied(raw, set(table.labels())), entity).items():
+        applied[day] = load_label(day, load.count)
+        merge_raw(warehouse, load, applied[day])
 
     old, new = F.col(PREVIOUS), entity.row_if_clean()
     effect = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")

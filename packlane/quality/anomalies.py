@@ -82,6 +82,24 @@ def anomaly_rate(orders: DataFrame, log: DataFrame, *, order_rules_only: bool =
     return ids.filter("is_order AND id IS NOT NULL").agg(rate)
 
 
+def finding_ages(log: DataFrame, last_run: date) -> DataFrame:
+    """One row per type and id in the log, which itself repeats a finding with every run.
+
+    A finding ``is_open`` if it was still logged on the day of the ``last_run``.
+    """
+    first, last = (extreme("created_at").cast("date") for extreme in (F.min, F.max))
+    return (
+        log.filter("id IS NOT NULL")
+        .groupBy("anomaly_type", "id")
+        .agg(
+            first.alias("first_logged"),
+            last.alias("last_logged"),
+            F.datediff(last, first).alias("age_days"),
+            (last >= day_literal(last_run)).alias("is_open"),
+        )
+    )
+
+
 def log_growth(log: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Per run date and type: the rows appended, the ids new to the log, and the log's size."""
     entries = log.select("id", "anomaly_type", F.col("created_at").cast("date").alias("run_date"))

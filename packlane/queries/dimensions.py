@@ -128,6 +128,15 @@ def dim_employees_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir, DIM_EMPLOYEES)
 
 
+def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each order with its milestones and the key of its customer's version at the time."""
+    folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
+    update_history(warehouse, DIM_CUSTOMERS, folder.raw(CUSTOMERS))
+    versions = warehouse.read(DIM_CUSTOMERS.table)
+    facts = history.order_facts(folder.clean(ORDERS), folder.scans(), versions)
+    return warehouse.store("fact_orders", facts)
+
+
 def orders_by_segment_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders and value by the segment that each customer had when ordering."""
     folder = RawFolder(spark, data_dir)

@@ -51,11 +51,21 @@ def anomaly_sequence_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.sequence_errors(broken_flows(RawFolder(spark, data_dir).scans()))
 
 
-def anomaly_log_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the rules after every load into one log, and tell new findings from repeated ones."""
+def _log_of_every_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
     folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
     days = logs.detect_after_each_load(warehouse, *map(folder.raw, (ORDERS, INVENTORY, EVENTS)))
-    return anomalies.log_growth(warehouse.read("anomaly_log"), days)
+    return warehouse.read("anomaly_log"), days
+
+
+def anomaly_log_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rules after every load into one log, and tell new findings from repeated ones."""
+    return anomalies.log_growth(*_log_of_every_load(spark, data_dir))
+
+
+def anomaly_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finding once: when it was first and last logged, and whether it is still open."""
+    log, days = _log_of_every_load(spark, data_dir)
+    return anomalies.finding_ages(log, max(days, default=RUN_DATE))
 
 
 def _anomaly_rate(folder: RawFolder, run_time: datetime, order_rules_only: bool) -> DataFrame:

@@ -6,9 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlane.model import CUSTOMERS, EVENTS, ORDERS
+from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packlane.operators.versions import load_dates, timeline
-from packlane.quality.cleaning import timely_events
 from packlane.queries.defaults import RUN_DATE
 from packlane.reports import history, shipping
 from packlane.sources.raw_folder import RawFolder
@@ -58,11 +57,9 @@ def kpi_shipped_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def sla_on_validated_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time figures from the clean tables next to those from the fully validated ones."""
     folder = RawFolder(spark, data_dir)
-    orders = folder.valid_orders("promised_ship_date")
-    validated = shipping.with_ship_time(orders, timely_events(folder.valid_events("event_type")))
-    return shipping.sla_by_basis(
-        {"clean": vw_sla_status(spark, data_dir), "validated": shipping.sla_status(validated)}
-    )
+    orders = folder.clean(ORDERS, "customer_id", "promised_ship_date")
+    customers, employees = folder.ids(CUSTOMERS), folder.ids(EMPLOYEES)
+    return shipping.sla_by_basis(orders, folder.scans(), customers, employees)
 
 
 def sla_by_segment_and_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,6 @@
-WITH runs AS (
-    SELECT load_date AS as_of,
-        unnest(['SLA_BREACH', 'INVENTORY_MISMATCH', 'SEQUENCE_ERROR']) AS anomaly_type
-    FROM (
-        SELECT load_date FROM raw_orders
-        UNION SELECT load_date FROM raw_inventory
-        UNION SELECT load_date FROM raw_events
-    )
-), hits AS (
-    SELECT as_of, 'SLA_BREACH' AS anomaly_type, order_id AS id, TRUE AS hit
-    FROM orders_by_load WHERE is_clean AND promised_ship_date < as_of
-    UNION ALL
-    SELECT as_of, 'INVENTORY_MISMATCH', inventory_id, TRUE
-    FROM inventory_by_load WHERE is_clean AND on_hand_qty < reserved_qty
-    UNION ALL
-    SELECT as_of, 'SEQUENCE_ERROR', order_id, TRUE
-    FROM paths_by_load WHERE NOT regexp_matches(path, 'pick.*pack.*qc.*ship')
-), logged AS (
+WITH logged AS (
     SELECT *, min(as_of) OVER (PARTITION BY anomaly_type, id) AS first_run
-    FROM runs LEFT JOIN hits USING (as_of, anomaly_type)
+    FROM anomaly_runs LEFT JOIN anomalies_by_load USING (as_of, anomaly_type)
 )
 SELECT as_of AS run_date, anomaly_type, count(hit) AS rows_appended,
     count(DISTINCT id) FILTER (as_of = first_run) AS new_ids,

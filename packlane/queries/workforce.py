@@ -40,6 +40,11 @@ def top_employees_per_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.top_employees(*_staff_and_scans(spark, data_dir))
 
 
+def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each packer's orders that passed the quality check at the first try."""
+    return workforce.first_pass_yield(*_staff_and_scans(spark, data_dir))
+
+
 def hub_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hubs compared on staff, volume, failed quality checks and on-time shipments."""
     orders = RawFolder(spark, data_dir).clean(ORDERS, "promised_ship_date")

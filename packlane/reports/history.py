@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from packlane.functions.ratios import percentage
 from packlane.functions.times import days_literal, week_start
+from packlane.model import REQUIRED_STEPS
 from packlane.operators.scd2 import join_version_at
 from packlane.operators.versions import covers
-from packlane.reports.shipping import MONEY_TOTAL, is_shipment, keeps_promise
+from packlane.reports.shipping import MONEY_TOTAL, is_shipment, keeps_promise, sla_status
 
 
 def sla_score_by_load(orders: DataFrame, events: DataFrame, loads: Sequence[date]) -> DataFrame:
@@ -59,6 +60,23 @@ def sla_score_by_load(orders: DataFrame, events: DataFrame, loads: Sequence[date
     )
 
 
+def order_facts(orders: DataFrame, events: DataFrame, customer_versions: DataFrame) -> DataFrame:
+    """The fact table to the customer dimension: one row per order, with its milestones.
+
+    ``customer_sk`` points to the version that held on the order date, and is null if none did.
+    Each ``<step>_time`` is when the order first reached that step.
+    """
+    step, time = F.col("event_type"), F.col("event_time")
+    milestones = events.groupBy("order_id").agg(
+        *(F.min(F.when(step == name, time)).alias(f"{name}_time") for name in REQUIRED_STEPS),
+        F.count_if(step == "qc_failed").alias("failed_checks"),
+    )
+    facts = sla_status(orders.join(milestones, "order_id", "left").fillna({"failed_checks": 0}))
+    versions = customer_versions.select("customer_id", "customer_sk", "start_date", "end_date")
+    keyed = join_version_at(facts, versions, "customer_id", "order_date", "left")
+    return keyed.drop("start_date", "end_date")
+
+
 def orders_by_segment(orders: DataFrame, customer_versions: DataFrame) -> DataFrame:
     """Monthly orders, buyers and value, by the segment that each buyer had on the order date."""
     versions = customer_versions.select("customer_id", "segment", "start_date", "end_date")
@@ -87,13 +105,14 @@ def daily_throughput_by_hub(events: DataFrame, employee_versions: DataFrame) ->
     versions = employee_versions.select(
         "employee_id", "hub_id", "start_date", "end_date", has_moved.alias("has_moved")
     )
-    scans = events.select("employee_id", F.col("event_time").cast("date").alias("event_date"))
+    day = F.col("event_time").cast("date").alias("event_date")
+    workdays = events.groupBy("employee_id", day).agg(F.count("*").alias("events"))
     return (
-        join_version_at(scans, versions, "employee_id", "event_date")
+        join_version_at(workdays, versions, "employee_id", "event_date")
         .groupBy("hub_id", "event_date")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("employee_id").alias("employee_count"),
-            F.count_if("has_moved").alias("moved_events"),
+            F.sum("events").alias("event_count"),
+            F.count("*").alias("employee_count"),
+            F.sum(F.when(F.col("has_moved"), F.col("events")).otherwise(0)).alias("moved_events"),
         )
     )

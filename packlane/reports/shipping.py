@@ -12,9 +12,7 @@ one and a bulk order weighs no more in them than any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from packlane.functions.times import day_literal, hours_between, midnight
 from packlane.model import EVENT_ORDER
 from packlane.operators.joins import lookup
 from packlane.operators.ordered import position
+from packlane.quality.cleaning import with_failed_check
 
 ON_TIME, LATE, NOT_SHIPPED = "ON TIME", "LATE", "NOT SHIPPED"
 
@@ -96,13 +95,28 @@ def sla_breakdown(statuses: DataFrame) -> DataFrame:
     return statuses.agg(*_status_tallies()).select("total_orders", "on_time_orders")
 
 
-def sla_by_basis(statuses: Mapping[str, DataFrame]) -> DataFrame:
-    """On-time figures side by side for several named selections of the data."""
-    tallies = (
-        rows.agg(F.lit(basis).alias("basis"), *_status_tallies())
-        for basis, rows in statuses.items()
+def sla_by_basis(
+    orders: DataFrame, events: DataFrame, customers: DataFrame, employees: DataFrame
+) -> DataFrame:
+    """On-time figures from the 'clean' tables, and from those of their rows that are 'validated'.
+
+    Rows are marked as valid instead of being filtered, so one pass serves both.
+    """
+    buyers = customers.select("customer_id", F.lit(True).alias("has_customer"))
+    checked = with_failed_check(events.filter(is_shipment()), orders, employees)
+    shipments = checked.groupBy("order_id").agg(
+        F.min("event_time").alias("any_time"),
+        F.min(F.when(F.isnull("reason"), F.col("event_time"))).alias("valid_time"),
+    )
+    by_basis = (
+        lookup(orders.join(shipments, "order_id", "left"), buyers, "customer_id", "left")
+        .selectExpr("*", "stack(2, 'clean', any_time, 'validated', valid_time) (basis, ship_time)")
+        .filter("basis = 'clean' OR has_customer")
     )
-    return reduce(DataFrame.unionByName, tallies)
+    tallies = sla_status(by_basis).groupBy("basis").agg(*_status_tallies())
+    bases = orders.sparkSession.sql("VALUES 'clean', 'validated'").toDF("basis")
+    counts = [name for name in tallies.columns if name.endswith("_orders")]
+    return bases.join(tallies, "basis", "left").fillna(0, counts)
 
 
 def sla_by_segment_and_channel(statuses: DataFrame, customers: DataFrame) -> DataFrame:

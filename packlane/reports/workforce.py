@@ -10,17 +10,22 @@ from packlane.functions.sketches import distinct_sketch
 from packlane.functions.times import cut_to_hour, hour_marks_between, parse_shift, week_start
 from packlane.model import EVENT_ORDER
 from packlane.operators.joins import lookup
-from packlane.operators.ordered import position
+from packlane.operators.ordered import position, with_next
 from packlane.operators.ranking import top_per_group
 from packlane.reports.shipping import is_shipment, keeps_promise
 
 
 def hourly_throughput(employees: DataFrame, events: DataFrame) -> DataFrame:
-    """The events of known employees per hub and hour. Hours without events are absent."""
+    """The events of known employees per hub and hour. Hours without events are absent.
+
+    Events are counted before the join, so a shared login brings one row per hour into it.
+    """
+    hour = cut_to_hour(F.col("event_time")).alias("event_hour")
+    worked = events.groupBy("employee_id", hour).count()
     return (
-        lookup(events, employees.select("employee_id", "hub_id"), "employee_id")
-        .groupBy("hub_id", cut_to_hour(F.col("event_time")).alias("event_hour"))
-        .agg(F.count("*").alias("events_per_hour"))
+        lookup(worked, employees.select("employee_id", "hub_id"), "employee_id")
+        .groupBy("hub_id", "event_hour")
+        .agg(F.sum("count").alias("events_per_hour"))
     )
 
 
@@ -74,6 +79,27 @@ def top_employees(employees: DataFrame, events: DataFrame, places: int = 3) -> D
     )
 
 
+def first_pass_yield(employees: DataFrame, events: DataFrame) -> DataFrame:
+    """Per known employee, how many of their packs passed the quality check that came next.
+
+    This charges a failed check to whoever packed the order, not to the inspector who found it.
+    """
+    timed = events.dropna(subset=["order_id", "event_time"])
+    steps = timed.select("order_id", *EVENT_ORDER, "event_type", "employee_id")
+    checked, passed = F.count("*"), F.count_if(F.col("next_event_type") == "qc")
+    yields = (
+        with_next(steps, "order_id", EVENT_ORDER)
+        .filter("event_type = 'pack' AND next_event_type IN ('qc', 'qc_failed')")
+        .groupBy("employee_id")
+        .agg(
+            checked.alias("checked_packs"),
+            passed.alias("passed_packs"),
+            percentage(passed, checked).alias("yield_percentage"),
+        )
+    )
+    return employees.select("employee_id", "hub_id").join(yields, "employee_id")
+
+
 def hub_scorecard(employees: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
     """Per hub: staff, events, failed quality checks, and the orders that it shipped first."""
     step = F.col("event_type")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -21,8 +25,13 @@ def exists(spark: SparkSession, location: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else ()
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not file_system.exists(path):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    # Thousands of paths leave the JVM much faster as one text, "{path,path}", than one by one.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString() if paths else folder
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:

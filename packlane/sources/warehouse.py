@@ -63,6 +63,7 @@ TABLES = {
     "run_journal": TableSpec(GOLD, schema="run string, attempt int, table_name string"),
     "employee_role_map": TableSpec(GOLD, schema="role_name string, hub_id bigint"),
     **{dim.table: TableSpec(GOLD, (dim.key, dim.surrogate_key), dim.schema) for dim in DIMENSIONS},
+    "fact_orders": TableSpec(GOLD),
     "kpi_sla_score": TableSpec(GOLD),
     "kpi_throughput_rate": TableSpec(GOLD, ("hub_id", "event_hour")),
     "kpi_employee_productivity": TableSpec(GOLD),

@@ -11,6 +11,7 @@ were finished are skipped, so nothing is lost or doubled.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -137,7 +138,8 @@ def _apply_batch(
         own = (partial(measure, rows.filter(F.col("entity") == e.name), e) for e in entities)
         return run_together(warehouse.spark, own)
 
-    with cached(rows):
+    # Spark can't push a filter into a batch, so each entity would read the files of all.
+    with cached(rows) if len(entities) > 1 else nullcontext():
         if any(job.load_by_load for job in jobs):
             loads = for_each_entity(load_by_load)
             for day in sorted(set().union(*loads)):

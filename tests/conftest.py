@@ -14,6 +14,7 @@ from tests.odd_tables import write_odd_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
     "spark.driver.memory": "6g",
     # Test data is too small to repay the optimizing compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -50,6 +50,9 @@ def test_from_files_to_figures(run, tmp_path):
     deliver(stage / "second", SECOND, at(6, 12))
     assert run("load", stage).count("LOADED") == 2
     run("refresh")
+    run("revalidate")
+    assert run("facts").count("ONTIME") == 2
+    assert "|ship|2|1.0|1|" in run("report", "paths", "--output", tmp_path / "paths")
     assert "COMPLETED" in run("detect")
     assert "|100.0|" in run("publish")
 

@@ -53,8 +53,8 @@ def results(spark, data_dir):
     return futures
 
 
-def test_only_the_outlier_ranking_has_no_sql():
-    assert set(QUERIES) - set(WITH_SQL) == {"unusual_order_flows"}
+def test_queries_without_sql_of_their_name_are_those_with_tests_of_their_own():
+    assert set(QUERIES) - set(WITH_SQL) == {"fact_orders", "unusual_order_flows"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -85,6 +85,13 @@ def test_lead_percentiles_are_within_half_a_percent_of_rank(results, data_dir):
             assert low - 1e-9 <= estimate <= high + 1e-9
 
 
+def test_facts_point_to_the_customer_version_of_their_order_date(results, data_dir):
+    versions = results["dim_customers_masked"].result().group_by(["customer_sk", "start_date"])
+    facts = results["fact_orders"].result().join(versions.aggregate([]), "customer_sk")
+    expected = run_sql(sql.statement("orders_with_milestones"), data_dir)
+    assert_same_rows(facts, expected, ignoring=["customer_sk"])
+
+
 def test_unusual_orders_are_ranked_and_not_already_flagged(results):
     unusual = results["unusual_order_flows"].result().to_pylist()
     flagged = set(results["anomaly_sequence_error"].result()["id"].to_pylist())

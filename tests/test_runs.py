@@ -2,22 +2,48 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from packlane.model import ORDERS
 from packlane.operators.versions import loaded_through
 from packlane.plans.elt import DERIVED_TABLES, run_from_raw, run_from_stage
-from packlane.plans.silver import rebuild_clean, refresh_clean
+from packlane.plans.reporting import REPORTS, compute_report
+from packlane.plans.silver import rebuild_clean, rebuild_quarantines, refresh_clean
+from packlane.queries import sql
+from packlane.session import run_together
 from packlane.sources.warehouse import Warehouse
 from tests.building import at, day, raw
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import LOADS
 from tests.stopping import Stopped, stopped_at
 
 
-def test_a_resumed_run_equals_an_unbroken_one(spark, warehouse, odd_folder):
-    tables, unbroken = odd_folder.all_raw(), Warehouse.temporary(spark)
-    run_from_raw(unbroken, tables, at(85))
+@pytest.fixture(scope="module")
+def unbroken(spark, odd_folder):
+    warehouse = Warehouse.temporary(spark)
+    run_from_raw(warehouse, odd_folder.all_raw(), at(85))
+    return warehouse
+
+
+def test_quarantines_come_from_the_stored_tables_alone(unbroken, odd_folder):
+    rebuild_quarantines(unbroken)
+    for name in ("orders_quarantine", "events_quarantine"):
+        assert_same_rows(unbroken.read(name), run_sql(sql.statement(name), odd_folder.path))
+
+
+def test_all_reports_run_on_the_stored_tables(spark, unbroken, odd_folder):
+    def compute(name):
+        return name, compute_report(unbroken, name, day(85)).toArrow()
+
+    reports = dict(run_together(spark, [partial(compute, name) for name in REPORTS]))
+    for name, statement in {"overdue": "overdue_orders", "hubs": "hub_scorecard"}.items():
+        assert_same_rows(reports[name], run_sql(sql.statement(statement), odd_folder.path))
+
+
+def test_a_resumed_run_equals_an_unbroken_one(spark, warehouse, unbroken, odd_folder):
+    tables = odd_folder.all_raw()
     with stopped_at(warehouse["exception_log"]), pytest.raises(Stopped):
         run_from_raw(warehouse, tables, at(85), at_once=1)
     assert warehouse.read("exception_log").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from packlane.operators.joins import KeySet
 from packlane.session import materialize, scratch_folder
-from packlane.sources import tables
+from packlane.sources import files, tables
 from packlane.sources.tables import DELETED, Table
 from tests.building import frame
 from tests.comparing import rows_of
@@ -89,6 +89,24 @@ def test_compaction_keeps_content_and_labels(spark, keyed, monkeypatch):
     assert len(keyed.unused_folders()) == 3
 
 
+def test_readers_never_open_unused_folders(spark, keyed):
+    keyed.upsert(frame(spark, SCHEMA, [(1, "b")]))
+    keyed.compact()
+    opened = {Path(file).parent.name for file in keyed.read().inputFiles()}
+    assert opened == {"00000003-compact-"}
+    assert [Path(folder).name[:8] for folder in keyed.unused_folders()] == ["00000001", "00000002"]
+
+
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "a, {b} %41 é", [",", "plain", "x,y}"]
+    assert files.names_in(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.names_in(spark, str(folder)) == []
+    for name in names:
+        (folder / name).mkdir()
+    assert files.names_in(spark, f"{folder}/") == names
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, log):
     with pytest.raises(ValueError, match="label"):
         log.append(log.empty(), "../elsewhere")
