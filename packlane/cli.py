@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -183,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("packlane").setLevel(logging.INFO)
     result = options.command(Warehouse(build_session(), options.warehouse), options)
     if result is not None:
         result.show(options.rows, truncate=False)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from packlane.model import LOAD_DATE, Entity
-from packlane.operators.joins import KeySet
+from packlane.operators.key_sets import KeySet
 from packlane.operators.versions import loaded_on
 
 

@@ -24,7 +24,7 @@ DELETE = "DELETE"
 def _feed(pairs: DataFrame, old: Column, new: Column) -> DataFrame:
     changed = pairs.select(old.alias("old"), new.alias("new")).filter("NOT (old <=> new)")
     images = changed.selectExpr(
-        f"stack(2, '{DELETE}', old, '{INSERT}', new) AS (action, image)",
+        f"explode(map('{DELETE}', old, '{INSERT}', new)) AS (action, image)",
         "old IS NOT NULL AND new IS NOT NULL AS is_update",
     )
     return images.filter("image IS NOT NULL").select("image.*", "action", "is_update")

@@ -9,7 +9,6 @@ it, leaves the hot key in one task without any warning. The joins here do neithe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -59,36 +58,5 @@ def broadcast_if_small(rows: DataFrame, at_most: int, text_bytes: int = 0) -> Da
 
     Left to itself, Spark only finds out that they are few after it has shuffled the other side.
     """
-    return F.broadcast(rows) if _is_small(at_most, text_bytes) else rows
-
-
-def _is_small(rows: int, text_bytes: int = 0) -> bool:
-    return rows * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES
-
-
-@dataclass(frozen=True)
-class KeySet:
-    """Numeric ``keys`` that pick rows out of a large table. They may repeat.
-
-    ``at_most`` is a counted bound on their number. Few keys are broadcast, so that the table is
-    scanned but not shuffled; more go through a shuffle join. ``span`` is the range of their first
-    column, if known. Where ids grow with time, it lets the scan skip the older Parquet files.
-    """
-
-    keys: DataFrame
-    at_most: int
-    span: tuple[int, int] | None = None
-
-    def union(self, other: KeySet) -> KeySet:
-        return KeySet(self.keys.unionByName(other.keys), self.at_most + other.at_most)
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows that agree with a key in all of its columns, null matching null."""
-        if self.at_most == 0:
-            return rows.limit(0)
-        columns = self.keys.columns
-        if self.span:
-            first, (low, high) = columns[0], self.span
-            rows = rows.filter(f"{first} IS NULL OR {first} >= {low} AND {first} <= {high}")
-        keys = F.broadcast(self.keys) if _is_small(self.at_most) else self.keys.distinct()
-        return lookup_null_safe(rows, keys, columns, "left_semi")
+    is_small = at_most * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows

@@ -11,7 +11,8 @@ from packlane.functions.differences import differs_beyond_blanks, differs_where_
 from packlane.functions.times import day_literal
 from packlane.model import DIM_CUSTOMERS, LOAD_DATE, Dimension
 from packlane.operators.arrivals import load_by_load
-from packlane.operators.joins import KeySet, lookup
+from packlane.operators.joins import lookup
+from packlane.operators.key_sets import KeySet
 from packlane.operators.scd2 import (
     MergePolicy,
     first_versions,
@@ -57,7 +58,7 @@ def merge_dimension(
     """Merge clean ``rows`` into the stored dimension.
 
     Closed and opened versions go into one write, so readers see all of the merge or none. If the
-    rows are few, pass their ``ids``, and only those keys' versions are taken from the dimension.
+    rows are few, pass their ``ids``, and the rest of the dimension is not shuffled.
     """
     table = warehouse[dimension.table]
     if table.has(label):
@@ -102,5 +103,6 @@ def _merge_later_loads(warehouse: Warehouse, dimension: Dimension, raw: DataFram
     known = raw.filter(F.isnotnull(dimension.key))
     for day, load in load_by_load(recent, entity).items():
         if not table.has(label := load_label(day, load.count)):
-            rows = clean(load.keys().pick(loaded_through(known, day)), entity)
-            merge_dimension(warehouse, dimension, rows, day, label=label, ids=load.keys())
+            ids = load.keys()
+            rows = clean(ids.pick(ids.narrow(loaded_through(known, day))), entity)
+            merge_dimension(warehouse, dimension, rows, day, label=label, ids=ids)

@@ -120,7 +120,7 @@ def merge_raw(warehouse: Warehouse, arrivals: Arrivals, label: str) -> None:
     table = warehouse[entity.clean_table]
     if arrivals.count and not table.has(label):
         # A replaced version loses against its successor anyway, so it need not be sorted out.
-        held = _as_raw(arrivals.keys().pick(table.read_with_replaced()), entity)
+        held = _as_raw(table.read_with_replaced(arrivals.keys()), entity)
         table.upsert(_as_stored(takeovers(held, arrivals.rows, entity), entity), label)
 
 

@@ -18,7 +18,11 @@ WITH cells AS (
     SELECT 'raw_events' AS table_name, *
     FROM (SELECT COLUMNS(* EXCLUDE (load_date))::VARCHAR FROM raw_events)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+), delivered AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE starts_with(table_name, 'raw_') AND column_name <> 'load_date'
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-    count(DISTINCT cell) AS distinct_estimate
-FROM cells GROUP BY ALL
+SELECT table_name, column_name, count(cells.column_name) AS row_count,
+    row_count - count(cell) AS null_count, count(DISTINCT cell) AS distinct_estimate
+FROM delivered LEFT JOIN cells USING (table_name, column_name)
+GROUP BY table_name, column_name

@@ -15,6 +15,7 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import cached_property
@@ -22,17 +23,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from packlane.operators.joins import KeySet, broadcast_if_small, lookup_null_safe
-from packlane.operators.ranking import first_per_group
+from packlane.operators.changes import DELETE, snapshot_changes
+from packlane.operators.joins import broadcast_if_small, lookup_null_safe
+from packlane.operators.key_sets import KeySet
 from packlane.sources import files
 
+logger = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 NEW_KEY = "_new_key"
 UPSERTS_BEFORE_COMPACTION = 64
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Files of this size need no count: by default, Spark broadcasts them of its own accord.
+_PLAINLY_SMALL_BYTES = 10 * 2**20
+
 _WRITE_NO = "_write_no"
 _FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)-([\w.-]*)")
 
@@ -60,6 +68,7 @@ class Table:
         self.key = list(key)
         self.schema = schema
         self._complete: set[_Write] = set()
+        self._sizes: dict[_Write, int] = {}
         self._folder_schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
@@ -72,30 +81,45 @@ class Table:
     def has(self, label: str) -> bool:
         return bool(label) and label in self.labels()
 
-    def read(self, matching: KeySet | None = None, skipping: str | None = None) -> DataFrame:
-        """The table's rows; only those ``matching`` some keys, or ``skipping`` a label's rows."""
-        return without_bookkeeping(self.read_with_bookkeeping(matching, skipping))
+    def read(self, near: KeySet | None = None, skipping: str | None = None) -> DataFrame:
+        """The table's rows, less those stored under the label ``skipping``.
+
+        With ``near``, most rows of other keys are left out, which makes a later join cheap.
+        """
+        return without_bookkeeping(self.read_with_bookkeeping(near, skipping))
+
+    def read_matching(self, keys: KeySet | None, skipping: str | None = None) -> DataFrame:
+        """As :meth:`read`, but exactly the rows of ``keys``; all rows if these are None."""
+        rows = self.read(keys, skipping)
+        return keys.pick(rows) if keys else rows
 
     def read_with_bookkeeping(
-        self, matching: KeySet | None = None, skipping: str | None = None
+        self, near: KeySet | None = None, skipping: str | None = None
     ) -> DataFrame:
         """As :meth:`read`, but with hidden columns and with the last rows of deleted keys."""
         writes = self._current_writes()
-        rows = self._scan([write for write in writes if write.label != skipping])
-        if matching:
-            rows = matching.pick(rows)
+        rows = self._scan([write for write in writes if write.label != skipping], near)
         if not self.key or len(writes) < 2:
             return rows
         corrections = self._scan(writes[1:]).filter(f"NOT {NEW_KEY}")
         corrections = corrections.selectExpr(*self.key, f"{_WRITE_NO} AS _corrected_in")
-        if not matching:
+        if self._bytes(writes[1:]) > _PLAINLY_SMALL_BYTES:
             corrections = broadcast_if_small(corrections, corrections.count())
         is_later = F.expr(f"_corrected_in > {_WRITE_NO}")
         return lookup_null_safe(rows, corrections, self.key, "left_anti", is_later)
 
-    def read_with_replaced(self) -> DataFrame:
-        """All stored rows, also those that upserts have replaced: a plain scan, with no join."""
-        return self._scan(self._current_writes())
+    def read_with_replaced(self, near: KeySet | None = None) -> DataFrame:
+        """As :meth:`read_with_bookkeeping`, but without the join that drops replaced rows."""
+        return self._scan(self._current_writes(), near)
+
+    def read_stream(self, reader: DataStreamReader) -> DataFrame:
+        """The present rows of a declared table without a key, then those that are appended.
+
+        The stream doesn't wait for markers, so the rows of a retried write can come twice.
+        """
+        first = min((write.number for write in self._current_writes()), default=0)
+        is_current = F.substring_index("_metadata.file_path", "/", -2) >= f"{first:08d}"
+        return reader.schema(self._declared).parquet(f"{self.path}/*").filter(is_current)
 
     def written_by(self, *labels: str) -> DataFrame:
         """Exactly the rows that the writes with these labels stored."""
@@ -139,11 +163,13 @@ class Table:
             self.compact()
         self._write(rows, "upsert", label)
 
-    def restate(self, keys: DataFrame, rows: DataFrame, label: str = "") -> None:
-        """Upsert ``rows``, and delete those of the ``keys`` that have no row among them."""
-        removals = keys.withColumn(DELETED, F.lit(True))
-        both = rows.withColumn(DELETED, F.lit(False)).unionByName(removals, True)
-        self.upsert(first_per_group(both, self.key, [DELETED]), label)
+    def restate(self, keys: KeySet, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` all that the table holds for ``keys``, writing only what differs."""
+        feed = snapshot_changes(self.read_matching(keys), rows, self.key)
+        is_gone, is_update = F.col("action") == DELETE, F.col("is_update")
+        flags = {DELETED: is_gone, NEW_KEY: ~is_gone & ~is_update}
+        outcomes = feed.filter(~(is_gone & is_update)).withColumns(flags)
+        self.upsert(outcomes.drop("action", "is_update"), label)
 
     def compact(self) -> None:
         """Write the present content to one folder, which makes later reads plain scans."""
@@ -179,6 +205,7 @@ class Table:
         else:
             self._folder_schemas = {number: rows.schema}
         self._save(rows, f"{self.path}/{name}")
+        logger.info("Wrote %s/%s", self.path, name)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -189,12 +216,18 @@ class Table:
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(folder)
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[_Write], near: KeySet | None = None) -> DataFrame:
         if not writes:
             return self.empty()
         schema = self._declared if self.schema else self._folder_schemas.get(writes[-1].number)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(write.folder for write in writes))
+        rows = reader.parquet(*(write.folder for write in writes))
+        return near.narrow(rows, self._bytes(writes)) if near else rows
+
+    def _bytes(self, writes: list[_Write]) -> int:
+        for write in set(writes) - set(self._sizes):
+            self._sizes[write] = files.size(self.spark, write.folder)
+        return sum(self._sizes[write] for write in writes)
 
     def _current_writes(self) -> list[_Write]:
         return _since_last(self._writes(), "replace", "compact")

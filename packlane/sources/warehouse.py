@@ -47,7 +47,7 @@ TABLES = {
     "events_final": TableSpec(SILVER, EVENTS.key, EVENTS.schema),
     "orders_quarantine": TableSpec(SILVER),
     "events_quarantine": TableSpec(SILVER),
-    "broken_flows": TableSpec(SILVER, ORDERS.key),
+    "broken_flows": TableSpec(SILVER, ORDERS.key, "order_id bigint"),
     "anomaly_log": TableSpec(
         SILVER,
         schema="id string, anomaly_type string, description string, created_at timestamp_ntz",
@@ -65,12 +65,20 @@ TABLES = {
     **{dim.table: TableSpec(GOLD, (dim.key, dim.surrogate_key), dim.schema) for dim in DIMENSIONS},
     "fact_orders": TableSpec(GOLD),
     "kpi_sla_score": TableSpec(GOLD),
-    "kpi_throughput_rate": TableSpec(GOLD, ("hub_id", "event_hour")),
+    "kpi_throughput_rate": TableSpec(
+        GOLD,
+        ("hub_id", "event_hour"),
+        "hub_id bigint, event_hour timestamp_ntz, events_per_hour bigint",
+    ),
     "kpi_employee_productivity": TableSpec(GOLD),
     "kpi_inventory_availability": TableSpec(GOLD),
     "kpi_anomaly_rate": TableSpec(GOLD),
     "vw_ship_time_per_order": TableSpec(GOLD),
-    "vw_sla_status": TableSpec(GOLD, ORDERS.key),
+    "vw_sla_status": TableSpec(
+        GOLD,
+        ORDERS.key,
+        "order_id bigint, ship_time timestamp_ntz, promised_ship_date date, sla_status string",
+    ),
     "vw_event_sequence": TableSpec(GOLD),
     "vw_event_count": TableSpec(GOLD),
     "vw_missing_shipments": TableSpec(GOLD),

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from packlane.model import ENTITIES, Entity
+from packlane.model import ENTITIES, LOAD_DATE, Entity
 from packlane.operators.arrivals import Arrivals, all_at_once, load_by_load
-from packlane.operators.joins import KeySet
+from packlane.operators.key_sets import KeySet
 from packlane.plans.silver import merge_raw, merged_changes
 from packlane.session import cached, run_together
+from packlane.sources.tables import Table
 from packlane.sources.warehouse import Warehouse
 
 T = TypeVar("T")
@@ -44,6 +45,11 @@ class Batch:
     sizes: Mapping[Entity, int]
     load_date: date | None = None
 
+    def continues(self, table: Table) -> bool:
+        """Whether this stream has kept ``table`` so far, so that it lacks only this batch."""
+        stream = self.label.partition(".")[0]
+        return any(label.startswith(stream) for label in table.labels())
+
     def changes(self, entity: Entity) -> DataFrame:
         """The change feed of the entity's clean table."""
         return merged_changes(self.warehouse, entity, self.label)
@@ -83,10 +89,9 @@ def start_jobs(
     if max_files and any(job.load_by_load for job in jobs):
         raise ValueError("max_files would cut loads apart, which these jobs need whole.")
     streams = [
-        stream_reader(warehouse, max_files)
-        .schema(entity.raw_schema)
-        .parquet(f"{warehouse[entity.raw_table].path}/*")
-        .withColumn("entity", F.lit(entity.name))
+        warehouse[entity.raw_table]
+        .read_stream(stream_reader(warehouse, max_files))
+        .select(F.struct(*entity.columns, LOAD_DATE).alias(entity.name))
         for entity in entities
     ]
     return start_stream(
@@ -116,7 +121,7 @@ def start_stream(
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint never reuses an old one's labels.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"stream-{stream_id}-{batch_no}")
+        apply(batch, f"stream-{stream_id}.batch-{batch_no}")
 
     trigger = {"processingTime": f"{minutes} minutes"} if minutes else {"availableNow": True}
     return (
@@ -134,9 +139,12 @@ def _apply_batch(
     rows: DataFrame,
     label: str,
 ) -> None:
+    def rows_of(entity: Entity) -> DataFrame:
+        return rows.filter(F.isnotnull(entity.name)).select(f"{entity.name}.*")
+
     def for_each_entity(measure: Callable[[DataFrame, Entity], T]) -> list[T]:
-        own = (partial(measure, rows.filter(F.col("entity") == e.name), e) for e in entities)
-        return run_together(warehouse.spark, own)
+        measurings = [partial(measure, rows_of(entity), entity) for entity in entities]
+        return run_together(warehouse.spark, measurings)
 
     # Spark can't push a filter into a batch, so each entity would read the files of all.
     with cached(rows) if len(entities) > 1 else nullcontext():
@@ -144,7 +152,7 @@ def _apply_batch(
             loads = for_each_entity(load_by_load)
             for day in sorted(set().union(*loads)):
                 arrived = [by_day[day] for by_day in loads if day in by_day]
-                _merge_and_serve(warehouse, jobs, arrived, f"{label}-{day}", day)
+                _merge_and_serve(warehouse, jobs, arrived, f"{label}.{day}", day)
         else:
             _merge_and_serve(warehouse, jobs, for_each_entity(all_at_once), label)
 

@@ -1,13 +1,14 @@
 """Updating derived tables from the change feeds of a batch.
 
-Each function computes its table in full the first time. After that it works out which keys the
-batch can have affected, runs the batch logic on just their rows and upserts the outcome. Stored
-tables are scanned for those rows, but only the rows found are shuffled and written.
+Each function computes its table in full when a stream takes it over. After that it works out which
+keys the batch can have affected, runs the batch logic on just their rows and upserts the outcome.
+Stored tables are scanned for those rows, but neither shuffled nor rewritten for a small batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,92 +16,93 @@ from pyspark.sql import functions as F
 from packlane.functions.times import cut_to_hour
 from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packlane.operators.changes import net_counts
-from packlane.operators.joins import KeySet, lookup
+from packlane.operators.joins import lookup
+from packlane.operators.key_sets import KeySet
 from packlane.quality import cleaning
 from packlane.quality.flow_checks import broken_flows
 from packlane.reports import shipping, workforce
 from packlane.session import cached
-from packlane.sources.tables import DELETED, NEW_KEY, Table
+from packlane.sources.tables import DELETED, NEW_KEY
 from packlane.sources.warehouse import Warehouse
 from packlane.streaming.runner import Batch
 
 
 def _restate(
-    table: Table, label: str, affected: KeySet, compute: Callable[[KeySet | None], DataFrame]
+    batch: Batch, name: str, affected: KeySet, compute: Callable[[KeySet | None], DataFrame]
 ) -> None:
     """Compute the affected keys' rows anew; ``compute`` gets None in their place for all rows."""
-    if table.exists():
-        table.restate(affected.keys, compute(affected), label)
+    table = batch.warehouse[name]
+    if batch.continues(table):
+        table.restate(affected, compute(affected), batch.label)
     else:
-        table.replace(compute(None), label)
+        table.replace(compute(None), batch.label)
 
 
 def update_sla_status(batch: Batch) -> None:
     """Restate the orders that changed, and those that gained or lost a ship event."""
 
     def compute(affected: KeySet | None) -> DataFrame:
-        orders = batch.warehouse["orders_clean"].read(affected)
-        events = batch.warehouse["events_clean"].read(affected)
+        orders = batch.warehouse["orders_clean"].read_matching(affected)
+        events = batch.warehouse["events_clean"].read_matching(affected)
         return shipping.sla_status(shipping.ship_times(shipping.with_ship_time(orders, events)))
 
     reshipped = batch.changed(EVENTS, "order_id", shipping.is_shipment())
     affected = batch.changed(ORDERS, "order_id").union(reshipped)
-    _restate(batch.warehouse["vw_sla_status"], batch.label, affected, compute)
+    _restate(batch, "vw_sla_status", affected, compute)
 
 
 def update_broken_flows(batch: Batch) -> None:
     """Check the flow of each order that gained or lost an event."""
 
     def compute(affected: KeySet | None) -> DataFrame:
-        return broken_flows(batch.warehouse["events_clean"].read(affected))
+        return broken_flows(batch.warehouse["events_clean"].read_matching(affected))
 
-    affected = batch.changed(EVENTS, "order_id")
-    _restate(batch.warehouse["broken_flows"], batch.label, affected, compute)
+    _restate(batch, "broken_flows", batch.changed(EVENTS, "order_id"), compute)
 
 
 def update_final_events(batch: Batch) -> None:
     """Validate the events that changed, and those whose order, customer or employee did."""
     table, read = batch.warehouse["events_final"], batch.warehouse.read
-    if not table.exists():
+    if not batch.continues(table):
         orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
         valid = cleaning.valid_events(read("events_clean"), orders, read("employees_clean"))
         table.replace(cleaning.timely_events(valid), batch.label)
     elif not table.has(batch.label):
-        with cached(_events_to_validate(batch)) as events:
+        with cached(_events_to_check_again(batch)) as earlier:
+            written = batch.warehouse["events_clean"].written_by(batch.label)
+            events = written.select(*earlier.columns).union(earlier)
             outcomes = (
-                _with_reasons(batch.warehouse, events)
+                _with_reasons(batch.warehouse, events, batch.sizes.get(EVENTS, 0) + earlier.count())
                 .withColumn(DELETED, F.expr(f"{DELETED} OR reason IS NOT NULL"))
                 .filter(f"NOT ({DELETED} AND {NEW_KEY})")
             )
             table.upsert(outcomes.drop("reason"), batch.label)
 
 
-def _events_to_validate(batch: Batch) -> DataFrame:
-    """The events that the batch wrote, and the earlier ones whose references it touched."""
+def _events_to_check_again(batch: Batch) -> DataFrame:
+    """The events of earlier batches whose order changed, or whose customer or employee is new."""
     buyers = batch.changed(CUSTOMERS, "customer_id", "NOT is_update")
-    their_orders = batch.warehouse["orders_clean"].read(buyers).select("order_id")
+    their_orders = batch.warehouse["orders_clean"].read_matching(buyers).select("order_id")
     orders = batch.changed(ORDERS, "order_id").union(KeySet(their_orders, their_orders.count()))
     staff = batch.changed(EMPLOYEES, "employee_id", "NOT is_update")
 
-    stored = batch.warehouse["events_clean"]
-    earlier = stored.read(orders, batch.label).union(stored.read(staff, batch.label)).distinct()
-    written = stored.written_by(batch.label).select(*EVENTS.columns, DELETED, NEW_KEY)
-    return written.unionByName(earlier.withColumns(dict.fromkeys((DELETED, NEW_KEY), F.lit(False))))
+    earlier = partial(batch.warehouse["events_clean"].read_matching, skipping=batch.label)
+    events = earlier(orders).union(earlier(staff)).distinct()
+    return events.withColumns({DELETED: F.lit(False), NEW_KEY: F.lit(False)})
 
 
-def _with_reasons(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+def _with_reasons(warehouse: Warehouse, events: DataFrame, at_most: int) -> DataFrame:
     """Check ``events`` against just the stored rows that they refer to."""
-    count = events.count()
-    placed = warehouse["orders_clean"].read(KeySet(events.select("order_id"), count))
-    buyers = warehouse["customers_clean"].read(KeySet(placed.select("customer_id"), count))
-    staff = warehouse["employees_clean"].read(KeySet(events.select("employee_id"), count))
+    placed = warehouse["orders_clean"].read_matching(KeySet(events.select("order_id"), at_most))
+    buyers = warehouse["customers_clean"].read(KeySet(placed.select("customer_id"), at_most))
+    staff = warehouse["employees_clean"].read(KeySet(events.select("employee_id"), at_most))
     return cleaning.with_failed_check(events, cleaning.valid_orders(placed, buyers), staff)
 
 
 def update_throughput(batch: Batch) -> None:
     """Add the batch's gains and losses to the hourly counts, and remove those that reach 0."""
     table = batch.warehouse["kpi_throughput_rate"]
-    if not table.exists():
+    if not batch.continues(table):
         employees, events = map(batch.warehouse.read, ("employees_clean", "events_clean"))
         table.replace(workforce.hourly_throughput(employees, events), batch.label)
     elif not table.has(batch.label):

@@ -67,7 +67,11 @@ def test_query_equals_its_sql(results, data_dir, name):
         values = actual[column].to_pylist()
         assert all(value is not None and math.isfinite(value) and value >= 0 for value in values)
         if column.endswith("_sk"):
-            assert len(set(values)) == len(values)
+            # One key per version, and the same one for every role that sees the version.
+            version = [column.replace("_sk", "_id"), "start_date"]
+            keyed_versions = set(rows_of(actual.select([*version, column])))
+            assert len(set(values)) == len(keyed_versions)
+            assert len(set(rows_of(actual.select(version)))) == len(keyed_versions)
 
 
 @pytest.mark.parametrize("name", ["approx_orders_per_hub", "approx_raw_profile"])

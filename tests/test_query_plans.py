@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlane.model import EVENTS
+from packlane.operators import key_sets
 from packlane.operators.arrivals import all_at_once
-from packlane.operators.joins import KeySet, lookup
+from packlane.operators.joins import lookup
+from packlane.operators.key_sets import KeySet
 from packlane.quality.flow_checks import broken_flows
 from packlane.queries import changes, flows, shipping, stock, workforce
+from packlane.sources import tables
 from packlane.sources.csv_records import file_verdicts
 from tests.building import cleaned, raw, settings
+from tests.comparing import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -100,14 +104,25 @@ def test_key_sets_are_broadcast_only_up_to_the_limit(spark, plan_of, bound, join
         assert picked.count() == 10
 
 
+def test_a_bloom_filter_keeps_all_matches_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(key_sets, "MAX_BROADCAST_KEYS", 100)
+    table = spark.range(100_000).selectExpr("nullif(id DIV 2, 0) AS a", "nullif(id % 2, 0) AS b")
+    wanted = table.filter("a IS NULL OR a % 50 = 0")
+    keys = KeySet(wanted, at_most=2000)
+    assert_same_rows(keys.pick(keys.narrow(table)), wanted)
+    assert keys.narrow(table).count() < 2000 + 0.04 * 100_000
+    assert keys.narrow(table, table_bytes=1000) is table
+
+
 def test_the_span_of_arriving_keys_reaches_the_scan(spark, odd_folder, plan_of):
     arrivals = all_at_once(raw(spark, EVENTS, *({"event_id": n} for n in (7, 9, None))), EVENTS)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(arrivals.keys().pick(odd_folder.raw(EVENTS)))
+        plan = plan_of(arrivals.keys().narrow(odd_folder.raw(EVENTS)))
     assert "GreaterThanOrEqual(event_id,7),LessThanOrEqual(event_id,9)" in plan
 
 
-def test_reading_a_table_with_few_corrections_does_not_shuffle_it(spark, warehouse, plan_of):
+def test_few_corrections_do_not_make_readers_shuffle(spark, warehouse, plan_of, monkeypatch):
+    monkeypatch.setattr(tables, "_PLAINLY_SMALL_BYTES", 0)
     for order_id in (1, 2):
         warehouse["events_final"].upsert(cleaned(spark, EVENTS, {"order_id": order_id}))
     with settings(spark, NO_BROADCAST):

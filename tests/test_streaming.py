@@ -12,7 +12,7 @@ from packlane.queries.defaults import RUN_DATE
 from packlane.sources.warehouse import Warehouse
 from packlane.streaming import jobs
 from packlane.streaming.runner import start_jobs
-from tests.building import day, raw
+from tests.building import day, frame, raw
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import LOADS
 from tests.stopping import stopped_at
@@ -103,6 +103,14 @@ def test_an_event_waits_for_its_customer_and_leaves_when_its_order_is_redated(sp
     assert final_after((ORDERS, {"order_date": day(2)})) == []
 
 
+def test_a_new_stream_trusts_neither_replaced_raw_rows_nor_an_old_view(spark, warehouse):
+    for order_id in (1, 2):
+        warehouse.store("raw_orders", raw(spark, ORDERS, {"order_id": order_id}))
+    warehouse.store("vw_sla_status", frame(spark, "order_id bigint", [(3,)]))
+    start_jobs(warehouse, jobs.sla_status()).awaitTermination()
+    assert rows_of(warehouse.read("vw_sla_status")) == [(2, None, day(3), "NOT SHIPPED")]
+
+
 def test_a_running_stream_takes_in_what_waits_and_stays_up(spark, warehouse):
     warehouse["raw_events"].append(raw(spark, EVENTS, {}))
     stream = start_jobs(warehouse, jobs.clean_table(EVENTS), keep_running=True)

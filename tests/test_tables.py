@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from packlane.operators.joins import KeySet
+from packlane.operators.key_sets import KeySet
 from packlane.session import materialize, scratch_folder
 from packlane.sources import files, tables
 from packlane.sources.tables import DELETED, Table
@@ -69,14 +69,16 @@ def test_readers_keep_their_state_when_the_table_is_replaced_from_itself(keyed):
 def test_upserts_replace_add_and_delete(spark, keyed):
     changes = [(1, "b", False), (2, "b", True), (4, "b", False), (None, "b", False)]
     keyed.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", changes))
-    keyed.restate(frame(spark, "id int", [(2,), (4,)]), frame(spark, SCHEMA, [(2, "c")]))
+    restated = KeySet(frame(spark, "id int", [(2,), (3,), (4,)]), at_most=3)
+    keyed.restate(restated, frame(spark, SCHEMA, [(2, "c"), (3, "a")]), "restated")
+    assert rows_of(keyed.written_by("restated").select("id", DELETED)) == [(2, False), (4, True)]
 
     reopened = Table(spark, keyed.path, keyed.key)
     assert rows_of(reopened.read()) == [(1, "b"), (2, "c"), (3, "a"), (None, "b")]
     by_key = KeySet(frame(spark, "id int", [(4,), (None,)]), at_most=2, span=(4, 4))
     by_value = KeySet(frame(spark, "value string", [("a",)]), at_most=1)
-    assert rows_of(reopened.read(by_key)) == [(None, "b")]
-    assert rows_of(reopened.read(by_value)) == [(3, "a")]
+    assert rows_of(reopened.read_matching(by_key)) == [(None, "b")]
+    assert rows_of(reopened.read_matching(by_value)) == [(3, "a")]
     assert rows_of(reopened.read(skipping="start")) == [(1, "b"), (2, "c"), (None, "b")]
 
 
