@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # 2**14 registers: 16 KB per sketch and a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
+# One task merges all partial sketches of a group. Where groups are few, input partitions are
+# coalesced to this many, which bounds what that task reads.
+MAX_PARTIAL_SKETCHES = 8192
+
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate the non-null values of any type into a HyperLogLog sketch.

@@ -95,10 +95,11 @@ def merge_changes(
     A row with no current version opens one; a null id never has one. Closed versions keep their
     surrogate keys, and new ones get keys above ``last_key``.
     """
-    surrogate, today = dimension.surrogate_key, day_literal(day)
+    surrogate, held = dimension.surrogate_key, F.col("held")
+    # A load that comes out of order must not end a version before it began.
+    today = F.greatest(day_literal(day), held["start_date"])
     source = clean.select(*dimension.values())
     current = versions.filter(F.col("current_flag") == CURRENT)
-    held = F.col("held")
     paired = source.join(
         current.select(dimension.key, F.struct("*").alias("held")), dimension.key, "left"
     )

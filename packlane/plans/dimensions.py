@@ -86,7 +86,8 @@ def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -
     """Bring a dimension up to the last load in ``raw``, with one version per tracked change.
 
     A new dimension gets its whole history in one pass. After that, each further load is merged
-    in on its own, and only the keys that it mentions are looked at.
+    in on its own, and only the keys that it mentions are looked at. History is never rewritten:
+    rows dated before the last applied load take effect when a later one mentions their key.
     """
     table = warehouse[dimension.table]
     if table.exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,25 +24,29 @@ def publish_gold(warehouse: Warehouse, label: str = "") -> None:
     """
     orders, events = warehouse.read("orders_clean"), warehouse.read("events_clean")
     employees, inventory = warehouse.read("employees_clean"), warehouse.read("inventory_clean")
+    log = warehouse.read("anomaly_log")
+
+    def store(name: str, view: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        warehouse[name].replace(view(*inputs), label)
+
     promises = orders.select("order_id", "promised_ship_date")
     with cached(shipping.with_ship_time(promises, events)) as shipped:
         ship_times = shipping.ship_times(shipped)
         statuses = shipping.sla_status(ship_times)
-        views = {
-            "vw_event_sequence": flows.event_sequences(events),
-            "vw_event_count": flows.event_counts(events),
-            "kpi_throughput_rate": workforce.hourly_throughput(employees, events),
-            "kpi_employee_productivity": workforce.employee_productivity(employees, events),
-            "kpi_inventory_availability": stock.availability_score(inventory),
-            "kpi_anomaly_rate": anomaly_rate(orders, warehouse.read("anomaly_log")),
-            "kpi_sla_score": shipping.sla_score(statuses),
-            "vw_ship_time_per_order": ship_times,
-            "vw_sla_status": statuses,
-            "vw_missing_shipments": shipping.missing_shipments(shipped),
-            "vw_sla_breakdown": shipping.sla_breakdown(statuses),
-        }
-        writes = [partial(warehouse[name].replace, rows, label) for name, rows in views.items()]
-        run_together(warehouse.spark, writes)
+        views = [
+            ("vw_event_sequence", flows.event_sequences, events),
+            ("vw_ship_time_per_order", shipping.ship_times, shipped),
+            ("vw_event_count", flows.event_counts, events),
+            ("kpi_throughput_rate", workforce.hourly_throughput, employees, events),
+            ("kpi_employee_productivity", workforce.employee_productivity, employees, events),
+            ("kpi_anomaly_rate", anomaly_rate, orders, log),
+            ("kpi_inventory_availability", stock.availability_score, inventory),
+            ("vw_sla_status", shipping.sla_status, ship_times),
+            ("vw_missing_shipments", shipping.missing_shipments, shipped),
+            ("kpi_sla_score", shipping.sla_score, statuses),
+            ("vw_sla_breakdown", shipping.sla_breakdown, statuses),
+        ]
+        run_together(warehouse.spark, [partial(store, *view) for view in views])
     for name in VIEWS:
         warehouse.read(name).createOrReplaceTempView(name)
 

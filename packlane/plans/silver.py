@@ -20,6 +20,7 @@ from packlane.operators.changes import takeover_changes
 from packlane.operators.versions import IS_NEW, PREVIOUS, takeovers, winners
 from packlane.plans.labels import load_label
 from packlane.quality import cleaning
+from packlane.quality.lineage import Funnel, row_accounts
 from packlane.session import run_together
 from packlane.sources.tables import DELETED, NEW_KEY
 from packlane.sources.warehouse import Warehouse
@@ -83,35 +84,13 @@ def build_silver(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataF
     run_together(warehouse.spark, rebuilds)
     rebuild_validated(warehouse)
 
-    funnels = {
-        entity.clean_table: (rows, stored_winners(warehouse, entity))
-        for entity, rows in raw.items()
-    }
+    read, funnels = warehouse.read, {}
+    for entity, rows in raw.items():
+        table = entity.clean_table
+        funnels[table] = Funnel(rows, stored_winners(warehouse, entity), read(table))
     for table, source in VALIDATED_FROM.items():
-        funnels[table] = (warehouse.read(source), warehouse.read(source))
-    return _account_for(
-        {table: (*funnel, warehouse.read(table)) for table, funnel in funnels.items()}
-    )
-
-
-def _account_for(funnels: Mapping[str, tuple[DataFrame, DataFrame, DataFrame]]) -> DataFrame:
-    """Count each table's rows as they came in, as they faced the checks, and as they came out."""
-    tagged = []
-    for table, funnel in funnels.items():
-        no_rows = funnel[0].sparkSession.range(1, numPartitions=1)
-        for step, rows in zip(("in", "checked", "out", "none"), (*funnel, no_rows), strict=True):
-            tagged.append(rows.select(F.lit(table).alias("table_name"), F.lit(step).alias("step")))
-    came_in, checked, came_out = (F.count_if(F.col("step") == s) for s in ("in", "checked", "out"))
-    return (
-        reduce(DataFrame.union, tagged)
-        .groupBy("table_name")
-        .agg(
-            came_in.alias("rows_in"),
-            (came_in - checked).alias("rows_superseded"),
-            (checked - came_out).alias("rows_rejected"),
-            came_out.alias("rows_out"),
-        )
-    )
+        funnels[table] = Funnel(read(source), read(source), read(table))
+    return row_accounts(funnels)
 
 
 def merge_raw(warehouse: Warehouse, arrivals: Arrivals, label: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +15,45 @@ from packlane.model import LOAD_DATE, Entity
 from packlane.operators.versions import timeline
 
 
+class Funnel(NamedTuple):
+    """A table's rows as they came in, as they faced its checks, and as they came out."""
+
+    delivered: DataFrame
+    checked: DataFrame
+    kept: DataFrame
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``table_name`` with its ``row_count``, 0 for an empty table."""
-    counts = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+    return _counts({name: {"row_count": rows} for name, rows in tables.items()})
+
+
+def row_accounts(funnels: Mapping[str, Funnel]) -> DataFrame:
+    """Per table, ``rows_in`` split into ``rows_superseded``, ``rows_rejected`` and ``rows_out``."""
+    return _counts({name: funnel._asdict() for name, funnel in funnels.items()}).selectExpr(
+        "table_name",
+        "delivered AS rows_in",
+        "delivered - checked AS rows_superseded",
+        "checked - kept AS rows_rejected",
+        "kept AS rows_out",
+    )
+
+
+def _counts(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Count the rows behind each table's measures, which become columns, all in one stage."""
+    tagged = [
+        rows.select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure"))
+        for name, parts in tables.items()
+        for measure, rows in parts.items()
+    ]
+    one_row = tagged[0].sparkSession.range(1, numPartitions=1)
+    every_table = one_row.select(F.explode(F.lit(list(tables))), F.lit(None))
+    measures = dict.fromkeys(measure for parts in tables.values() for measure in parts)
+    return (
+        reduce(DataFrame.union, [*tagged, every_table])
+        .groupBy("table_name")
+        .agg(*(F.count_if(F.col("measure") == measure).alias(measure) for measure in measures))
     )
-    return reduce(DataFrame.unionByName, counts)
 
 
 def lineage_entry(table_name: str, rows: DataFrame, load_time: datetime) -> DataFrame:

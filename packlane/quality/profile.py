@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlane.functions.sketches import distinct_sketch
+from packlane.functions.sketches import MAX_PARTIAL_SKETCHES, distinct_sketch
 
 
 def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
@@ -13,14 +13,18 @@ def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
 
     It takes one scan, and each task sends on one fixed-size sketch per column.
     """
-    profiles = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("distinct_estimate"),
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    columns = [F.col(name) for name in rows.columns]
+    totals = rows.coalesce(MAX_PARTIAL_SKETCHES).agg(
+        F.count("*").alias("row_count"),
+        F.lit(rows.columns).alias("column_name"),
+        F.array(*map(F.count, columns)).alias("filled"),
+        F.array(*map(distinct_sketch, columns)).alias("sketch"),
+    )
+    per_column = totals.selectExpr("row_count", "inline(arrays_zip(column_name, filled, sketch))")
+    return per_column.select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "row_count",
+        (F.col("row_count") - F.col("filled")).alias("null_count"),
+        F.hll_sketch_estimate("sketch").alias("distinct_estimate"),
+    )

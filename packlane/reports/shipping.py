@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.functions.ratios import percentage
+from packlane.functions.sketches import MAX_PARTIAL_SKETCHES
 from packlane.functions.times import day_literal, hours_between, midnight
 from packlane.model import EVENT_ORDER
 from packlane.operators.joins import lookup
@@ -189,6 +190,7 @@ def lead_time_percentiles(shipped: DataFrame) -> DataFrame:
     return (
         shipped.select("order_channel", lead_hours().alias("hours"))
         .filter("hours IS NOT NULL")
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy("order_channel")
         .agg(
             F.count("*").alias("shipped_orders"),

@@ -10,12 +10,11 @@ from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from packlane.functions.csv_fields import ends_inside_quotes
-from packlane.operators.joins import lookup_null_safe
 from packlane.session import cached
 from packlane.sources import files
 
@@ -76,13 +75,17 @@ class FileStage(Stage):
         return super().content(batch).withColumn("line_order", F.monotonically_increasing_id())
 
     def to_records(self, content: DataFrame) -> DataFrame:
+        lines = _with_record_numbers(content)
+        # Nearly all records are one line. Only the others are shuffled to be put together.
+        whole = lines.filter("is_whole").select("file_name", "record_no", "line", "staged_at")
         in_order = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
-        text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-        return (
-            _with_record_numbers(content)
+        joined = (
+            lines.filter("NOT is_whole")
             .groupBy("file_name", "record_no")
-            .agg(text.alias("record_text"), F.max("staged_at").alias("staged_at"))
+            .agg(F.array_join(in_order["line"], "\n"), F.max("staged_at"))
         )
+        text = F.regexp_replace("line", r"\r\z", "").alias("record_text")
+        return whole.union(joined).select("file_name", "record_no", text, "staged_at")
 
     def held_records(self, content: DataFrame) -> AbstractContextManager[DataFrame]:
         return cached(self.to_records(content))
@@ -95,45 +98,48 @@ def open_stage(spark: SparkSession, location: str) -> Stage:
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add the ``record_no`` to which each line belongs.
+    """Add the ``record_no`` to which each line belongs, and whether it ``is_whole`` by itself.
 
     A line ends a record unless it ends inside a quoted field, and that depends on all earlier
     lines. Each block is therefore worked through for both cases, starting outside and starting
     inside quotes. A pass over one summary row per block then settles which case is the real one.
     """
-    line = F.col("line")
-    lines = lines.withColumns(
+    line, block = F.col("line"), ["file_name", "staged_at", "block"]
+    # Every later step needs all columns of this shuffle, so they share it and its one scan.
+    lines = lines.repartition(*block).withColumns(
         {
             "open_if_outside": ends_inside_quotes(line),
-            "open_if_inside": ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "open_if_inside": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
         }
     )
-    by_line = Window.partitionBy("file_name", "block").orderBy("line_order")
-    lines = _carry_quote_state(lines, by_line).withColumns(
+    by_line = Window.partitionBy(*block).orderBy("line_order")
+    so_far = by_line.rowsBetween(Window.unboundedPreceding, 0)
+    lines = _carry_quote_state(lines, so_far).withColumns(
         {
-            "ends_if_outside": F.count_if(~F.col("open_if_outside")).over(by_line),
-            "ends_if_inside": F.count_if(~F.col("open_if_inside")).over(by_line),
+            "ends_if_outside": F.count_if(~F.col("open_if_outside")).over(so_far),
+            "ends_if_inside": F.count_if(~F.col("open_if_inside")).over(so_far),
+            "was_open_if_outside": F.lag("open_if_outside", default=False).over(by_line),
+            "was_open_if_inside": F.lag("open_if_inside", default=True).over(by_line),
+            "is_last": F.lead("line_order").over(by_line).isNull(),
         }
     )
 
-    starts_inside = F.col("starts_inside")
-    ends = F.when(starts_inside, F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    is_open = F.when(starts_inside, F.col("open_if_inside")).otherwise(F.col("open_if_outside"))
+    def actual(name: str) -> Column:
+        return F.expr(f"IF(starts_inside, {name}_if_inside, {name}_if_outside)")
 
-    outcomes = ("open_if_outside", "open_if_inside", "ends_if_outside", "ends_if_inside")
-    blocks = lines.groupBy("file_name", "block").agg(
-        *(F.max_by(name, "line_order").alias(name) for name in outcomes)
-    )
     by_block = Window.partitionBy("file_name").orderBy("block")
     blocks = (
-        _carry_quote_state(blocks, by_block)
+        _carry_quote_state(lines.filter("is_last"), by_block)
         .withColumn("starts_inside", F.lag("open_if_outside", default=False).over(by_block))
-        .withColumn("ends_before_block", F.sum(ends).over(by_block) - ends)
-        .select("file_name", "block", "starts_inside", "ends_before_block")
+        .withColumn("ends_before_block", F.sum(actual("ends")).over(by_block) - actual("ends"))
+        .select(*block, "starts_inside", "ends_before_block")
+    )
+    return lines.join(blocks, block).withColumns(
+        {
+            "record_no": F.col("ends_before_block") + actual("ends") + actual("open").cast("long"),
+            "is_whole": ~actual("was_open") & ~actual("open"),
+        }
     )
-    record_no = F.col("ends_before_block") + ends + is_open.cast("long")
-    placed = lookup_null_safe(lines, blocks, ["file_name", "block"])
-    return placed.withColumn("record_no", record_no)
 
 
 def _carry_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:

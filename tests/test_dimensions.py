@@ -83,6 +83,12 @@ def test_successors_are_added_once_and_only_for_keys_closed_that_day(spark, star
     assert ids(started.read("dim_customers"), "start_date > '2024-01-01'") == [3]
 
 
+def test_a_version_never_ends_before_it_starts(spark, started):
+    merge_dimension(started, DIM_CUSTOMERS, customers(spark, {2: AFTER[2]}), day(0))
+    spans = started.read("dim_customers").filter("customer_id = 2").select("start_date", "end_date")
+    assert rows_of(spans) == [(day(1), day(1)), (day(1), None)]
+
+
 def test_a_stopped_merge_leaves_the_dimension_as_it_was(spark, started):
     before = rows_of(started.read("dim_customers"))
     with stopped_at(started["dim_customers"]), pytest.raises(Stopped):

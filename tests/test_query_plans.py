@@ -16,6 +16,7 @@ from packlane.quality.flow_checks import broken_flows
 from packlane.queries import changes, flows, shipping, stock, workforce
 from packlane.sources import tables
 from packlane.sources.csv_records import file_verdicts
+from packlane.sources.stage import FileStage
 from tests.building import cleaned, raw, settings
 from tests.comparing import assert_same_rows
 
@@ -129,5 +130,10 @@ def test_few_corrections_do_not_make_readers_shuffle(spark, warehouse, plan_of,
         assert "hashpartitioning" not in plan_of(warehouse.read("events_final"))
 
 
+def test_csv_files_are_cut_into_records_in_one_scan(spark, tmp_path, plan_of):
+    (tmp_path / "lines.csv").write_text('one\n"two\nlines"\n')
+    assert plan_of(FileStage(spark, str(tmp_path)).records()).count("FileScan") == 1
+
+
 def test_all_staged_files_are_validated_in_one_scan(odd_folder, plan_of):
     assert plan_of(file_verdicts(odd_folder.stage().records())).count("FileScan") == 1
