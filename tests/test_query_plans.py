@@ -7,15 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from packlane.model import EVENTS
+from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packlane.operators import key_sets
 from packlane.operators.arrivals import all_at_once
 from packlane.operators.joins import lookup
 from packlane.operators.key_sets import KeySet
 from packlane.quality.flow_checks import broken_flows
-from packlane.queries import changes, flows, shipping, stock, workforce
+from packlane.queries import changes, dimensions, flows, quality, shipping, stock, workforce
 from packlane.sources import tables
 from packlane.sources.csv_records import file_verdicts
+from packlane.sources.raw_folder import RawFolder
 from packlane.sources.stage import FileStage
 from tests.building import cleaned, raw, settings
 from tests.comparing import assert_same_rows
@@ -28,6 +29,7 @@ SMALL_PARTITIONS = NO_BROADCAST | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
 }
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -59,6 +61,47 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, skewed_event
         assert "skew=true" in plan_of(spans.agg(F.max("span")))
 
 
+@pytest.fixture(scope="module")
+def skewed_folder(spark, tmp_path_factory):
+    """Raw tables in which one customer, one order and one login each hold a third of the rows."""
+    folder = tmp_path_factory.mktemp("skewed")
+    hot = "IF(id % 3 = 0, 0, id DIV 5)"
+    varying = {
+        CUSTOMERS: {},
+        EMPLOYEES: {},
+        ORDERS: {"customer_id": hot, "order_value": "CAST(id AS DECIMAL(10, 2))"},
+        EVENTS: {
+            "order_id": hot,
+            "employee_id": hot,
+            "event_type": "'ship'",
+            "event_time": "CAST(timestamp_seconds(1710000000 + id) AS TIMESTAMP_NTZ)",
+        },
+    }
+    for entity, columns in varying.items():
+        usual = raw(spark, entity, {}).withColumn("id", F.expr("explode(sequence(0L, 90000L))"))
+        values = {name: F.expr(value) for name, value in {entity.key[0]: "id", **columns}.items()}
+        path = str(folder / f"{entity.raw_table}.parquet")
+        usual.withColumns(values).drop("id").write.parquet(path)
+    return RawFolder(spark, str(folder))
+
+
+@pytest.mark.parametrize(
+    ("query", "hot_joins"),
+    [
+        (lambda spark, path: RawFolder(spark, path).valid_events(), 3),
+        (dimensions.orders_by_segment_at_order_date, 1),
+        (quality.exception_missing_customer, 1),
+        (shipping.sla_by_segment_and_channel, 1),
+        (shipping.sla_on_validated_data, 3),
+        (workforce.approx_orders_per_hub, 1),
+    ],
+)
+def test_every_join_that_meets_a_hot_key_splits_it(spark, skewed_folder, plan_of, query, hot_joins):
+    with settings(spark, SMALL_PARTITIONS | UNMERGED_PARTITIONS):
+        plan = plan_of(query(spark, skewed_folder.path))
+    assert plan.count("skew=true") == hot_joins
+
+
 def test_the_flow_check_never_gathers_an_order(spark, skewed_events, plan_of):
     with settings(spark, SMALL_PARTITIONS):
         plan = plan_of(broken_flows(skewed_events))
