@@ -1,14 +1,9 @@
 """Parquet tables whose writes happen wholly or not at all, and at most once.
 
-Each write is an ordinary Spark write to a new numbered folder of the table::
-
-    orders_clean/00000001-replace-run-1/
-    orders_clean/00000002-upsert-load-2024-01-29/
-
-A folder counts once Spark has put its ``_SUCCESS`` marker there, so readers never see a write
-that is under way or has failed. The label at the end of the name says which unit of work the
-write belongs to, and a write whose label is already there is skipped. That makes retries safe.
-Nothing is overwritten or deleted, so a DataFrame keeps reading the state that it was made from.
+Plain Parquet has neither MERGE nor an atomic overwrite, so each write is an ordinary Spark write
+to a new folder; see :mod:`packlane.sources.write_folders`. Its label says which unit of work it
+belongs to, and a write whose label is already there is skipped. That makes retries safe. Nothing
+is overwritten, so a DataFrame keeps reading the state that it was made from.
 
 A table takes one writer at a time.
 """
@@ -16,10 +11,8 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +22,7 @@ from pyspark.sql.types import StructType
 from packlane.operators.changes import DELETE, snapshot_changes
 from packlane.operators.joins import broadcast_if_small, lookup_null_safe
 from packlane.operators.key_sets import KeySet
-from packlane.sources import files
+from packlane.sources.write_folders import APPEND, COMPACT, REPLACE, UPSERT, Write, WriteFolders
 
 logger = logging.getLogger(__name__)
 
@@ -42,14 +35,6 @@ SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PLAINLY_SMALL_BYTES = 10 * 2**20
 
 _WRITE_NO = "_write_no"
-_FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)-([\w.-]*)")
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    folder: str
 
 
 class Table:
@@ -67,16 +52,15 @@ class Table:
         self.path = path
         self.key = list(key)
         self.schema = schema
-        self._complete: set[_Write] = set()
-        self._sizes: dict[_Write, int] = {}
-        self._folder_schemas: dict[int, StructType] = {}
+        self._folders = WriteFolders(spark, path)
+        self._written_schemas: dict[Write, StructType] = {}
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return bool(self._folders.history())
 
     def labels(self) -> list[str]:
         """The labels of the writes that went into the present content, oldest first."""
-        return [write.label for write in _since_last(self._writes(), "replace") if write.label]
+        return [write.label for write in self._folders.history() if write.label]
 
     def has(self, label: str) -> bool:
         return bool(label) and label in self.labels()
@@ -97,34 +81,33 @@ class Table:
         self, near: KeySet | None = None, skipping: str | None = None
     ) -> DataFrame:
         """As :meth:`read`, but with hidden columns and with the last rows of deleted keys."""
-        writes = self._current_writes()
+        writes = self._folders.current()
         rows = self._scan([write for write in writes if write.label != skipping], near)
         if not self.key or len(writes) < 2:
             return rows
         corrections = self._scan(writes[1:]).filter(f"NOT {NEW_KEY}")
         corrections = corrections.selectExpr(*self.key, f"{_WRITE_NO} AS _corrected_in")
-        if self._bytes(writes[1:]) > _PLAINLY_SMALL_BYTES:
+        if self._folders.size(writes[1:]) > _PLAINLY_SMALL_BYTES:
             corrections = broadcast_if_small(corrections, corrections.count())
         is_later = F.expr(f"_corrected_in > {_WRITE_NO}")
         return lookup_null_safe(rows, corrections, self.key, "left_anti", is_later)
 
     def read_with_replaced(self, near: KeySet | None = None) -> DataFrame:
         """As :meth:`read_with_bookkeeping`, but without the join that drops replaced rows."""
-        return self._scan(self._current_writes(), near)
+        return self._scan(self._folders.current(), near)
 
     def read_stream(self, reader: DataStreamReader) -> DataFrame:
         """The present rows of a declared table without a key, then those that are appended.
 
         The stream doesn't wait for markers, so the rows of a retried write can come twice.
         """
-        first = min((write.number for write in self._current_writes()), default=0)
+        first = min((write.number for write in self._folders.current()), default=0)
         is_current = F.substring_index("_metadata.file_path", "/", -2) >= f"{first:08d}"
         return reader.schema(self._declared).parquet(f"{self.path}/*").filter(is_current)
 
     def written_by(self, *labels: str) -> DataFrame:
         """Exactly the rows that the writes with these labels stored."""
-        writes = _since_last(self._writes(), "replace")
-        return self._scan([write for write in writes if write.label in labels])
+        return self._scan([write for write in self._folders.history() if write.label in labels])
 
     def greatest(self, column: str) -> object:
         """The greatest value of a column, also among rows that upserts have since replaced."""
@@ -142,13 +125,13 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, "replace", label)
+        self._write(rows, REPLACE, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the content."""
         if self.key:
             raise ValueError(f"{self.path} has a key: upsert instead of appending.")
-        self._write(rows, "append", label)
+        self._write(rows, APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Store ``rows``, one per key, in place of their keys' rows.
@@ -159,9 +142,9 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by.")
-        if len(self._current_writes()) > UPSERTS_BEFORE_COMPACTION and not self.has(label):
+        if len(self._folders.current()) > UPSERTS_BEFORE_COMPACTION and not self.has(label):
             self.compact()
-        self._write(rows, "upsert", label)
+        self._write(rows, UPSERT, label)
 
     def restate(self, keys: KeySet, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` all that the table holds for ``keys``, writing only what differs."""
@@ -173,15 +156,12 @@ class Table:
 
     def compact(self) -> None:
         """Write the present content to one folder, which makes later reads plain scans."""
-        if len(self._current_writes()) > 1:
-            self._write(self.read_with_bookkeeping(), "compact", "")
+        if len(self._folders.current()) > 1:
+            self._write(self.read_with_bookkeeping(), COMPACT, "")
 
     def unused_folders(self) -> list[str]:
         """Older folders whose Parquet files new readers don't open, for a retention job."""
-        current = set(self._current_writes())
-        newest = max((write.number for write in current), default=0)
-        older = (write for write in self._attempts() if write.number < newest)
-        return [write.folder for write in older if write not in current]
+        return [write.folder for write in self._folders.unused()]
 
     @cached_property
     def _declared(self) -> StructType:
@@ -193,19 +173,16 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if self.has(label):
             return
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        name = f"{number:08d}-{kind}-{label}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold letters, digits, '.', '_' and '-': {label!r}")
+        write = self._folders.next(kind, label)
         if self.key:
             unset = {flag: F.lit(False) for flag in (DELETED, NEW_KEY) if flag not in rows.columns}
-            rows = rows.withColumns({**unset, _WRITE_NO: F.lit(number)})
+            rows = rows.withColumns({**unset, _WRITE_NO: F.lit(write.number)})
         if self.schema:
             rows = self._as_declared(rows)
         else:
-            self._folder_schemas = {number: rows.schema}
-        self._save(rows, f"{self.path}/{name}")
-        logger.info("Wrote %s/%s", self.path, name)
+            self._written_schemas = {write: rows.schema}
+        self._save(rows, write.folder)
+        logger.info("Wrote %s", write.folder)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -216,40 +193,16 @@ class Table:
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(folder)
 
-    def _scan(self, writes: list[_Write], near: KeySet | None = None) -> DataFrame:
+    def _scan(self, writes: list[Write], near: KeySet | None = None) -> DataFrame:
         if not writes:
             return self.empty()
-        schema = self._declared if self.schema else self._folder_schemas.get(writes[-1].number)
+        schema = self._declared if self.schema else self._written_schemas.get(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(*(write.folder for write in writes))
-        return near.narrow(rows, self._bytes(writes)) if near else rows
-
-    def _bytes(self, writes: list[_Write]) -> int:
-        for write in set(writes) - set(self._sizes):
-            self._sizes[write] = files.size(self.spark, write.folder)
-        return sum(self._sizes[write] for write in writes)
-
-    def _current_writes(self) -> list[_Write]:
-        return _since_last(self._writes(), "replace", "compact")
-
-    def _writes(self) -> list[_Write]:
-        attempts = self._attempts()
-        for write in set(attempts) - self._complete:
-            if files.exists(self.spark, f"{write.folder}/_SUCCESS"):
-                self._complete.add(write)
-        return [write for write in attempts if write in self._complete]
-
-    def _attempts(self) -> list[_Write]:
-        names = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [_Write(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
+        return near.narrow(rows, self._folders.size(writes)) if near else rows
 
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:
     """Stored rows as readers see them: no deleted keys and no hidden columns."""
     hidden = [name for name in stored.columns if name.startswith("_")]
     return (stored.filter(f"NOT {DELETED}") if DELETED in hidden else stored).drop(*hidden)
-
-
-def _since_last(writes: list[_Write], *kinds: str) -> list[_Write]:
-    start = max((index for index, write in enumerate(writes) if write.kind in kinds), default=0)
-    return writes[start:]
