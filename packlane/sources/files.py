@@ -46,6 +46,16 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name in ``parent``. It goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/packlane-{uuid.uuid4().hex}"
