@@ -81,6 +81,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The same report in DuckDB's SQL, which tries every window at every word.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, FALSE AS is_item, text FROM documents
+          UNION ALL SELECT item_id, TRUE, text FROM benchmark)
+), sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT id, is_item, size, len(words) AS n_words, unnest(range(1, len(words) - size + 2)) AS first,
+        unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)])
+            AS run
+    FROM texts, sizes
+), hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.first, doc.first + doc.size)) AS word
+    FROM runs doc JOIN runs item USING (run)
+    WHERE NOT doc.is_item AND item.is_item AND item.size = least(item.n_words, 10)
+)
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id, len(words)
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learnt from three quarters of the labels."""
     return score_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
