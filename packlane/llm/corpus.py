@@ -57,6 +57,15 @@ def stored(rows: DataFrame) -> DataFrame:
             settings.set(_FREE_SHUFFLES, before)
 
 
+def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to ``findings``, which have at most one row per ``doc_id``.
+
+    Findings grow with the corpus, so they are never broadcast. Each partition hashes its share of
+    them, which spares it from sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlane.llm import linking, ragged, repeats
-from packlane.llm.corpus import identified_texts, let, stored
+from packlane.llm.corpus import attach, identified_texts, let, stored
 from packlane.llm.tasks import Columns, map_blocks
 from packlane.operators.joins import lookup
 from packlane.operators.ranking import unique_number
@@ -128,7 +128,7 @@ def remove_similar_lines(
         .groupBy("doc_id")
         .agg(F.expr(f"sort_array(collect_list({removal})) AS removed"))
     )
-    return _without_lines(docs.join(stored(removals), "doc_id", "left"))
+    return _without_lines(attach(docs, stored(removals), "left"))
 
 
 def _suspect_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -139,7 +139,7 @@ def _suspect_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
         numbers = F.col("places").cast("array<int>")
         return F.transform(numbers, lambda n: F.struct(n.alias("line"), lines[n].alias("text")))
 
-    placed = docs.join(stored(shared.drop("counts")), "doc_id")
+    placed = attach(docs, stored(shared.drop("counts")))
     lines = placed.select("doc_id", F.inline(let(F.split("text", "\n"), chosen)))
     return lines.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
