@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlane.llm.corpus import identified_texts, let, stored
+from packlane.llm.corpus import attach, identified_texts, let, stored
 from packlane.operators.joins import broadcast_if_small, lookup
 from packlane.operators.ranking import first_per_group
 
@@ -155,7 +155,7 @@ def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         return F.filter("candidates", occurs)
 
     occurrences = let(_words(F.col("text")), occurring).alias("occurrences")
-    return docs.join(candidates, "doc_id").select("doc_id", occurrences)
+    return attach(docs, candidates).select("doc_id", occurrences)
 
 
 def _hit_words(occurrences: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from packlane.llm import ragged
 from packlane.llm.anchors import Anchors
-from packlane.llm.corpus import identified_texts, stored
+from packlane.llm.corpus import attach, identified_texts, stored
 from packlane.llm.repeats import repeated_places
 from packlane.llm.suffix_buckets import repeated_suffixes
 from packlane.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_groups, map_tasks
@@ -50,12 +50,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     docs, anchors = identified_texts(docs), Anchors(length)
     shared = stored(repeated_places(docs, anchors.pieces, BLOCK_BYTES).drop("counts"))
     schema = f"{_SPAN_SCHEMA}, key long, anchor int, piece binary"
-    cut = stored(map_tasks(docs.join(shared, "doc_id"), partial(_cut_pieces, anchors), schema))
+    cut = stored(map_tasks(attach(docs, shared), partial(_cut_pieces, anchors), schema))
 
     known = cut.filter("key IS NULL").select("doc_id", "begin", "end")
     spans = reduce(DataFrame.union, _repeated_spans(cut.filter("key IS NOT NULL"), length), known)
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.array("begin", "end")).alias("spans"))
-    marked = docs.join(stored(by_document), "doc_id", "left")
+    marked = attach(docs, stored(by_document), "left")
     marked = marked.withColumn("spans", F.coalesce(F.flatten("spans"), F.array()))
     schema = "doc_id long, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary"
     return map_blocks(marked, _remove_spans, schema)
