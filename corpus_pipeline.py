@@ -18,6 +18,7 @@ from packlane.llm.corpus import stored, whole_documents
 from packlane.llm.decontamination import find_contamination
 from packlane.llm.jaccard_join import near_duplicate_components
 from packlane.llm.mixing import apply_mix, plan_mix
+from packlane.operators.joins import broadcast_if_small
 from packlane.session import build_session, scratch_folder
 
 
@@ -82,7 +83,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = stored(rejected.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    is_rejected = docs["doc_id"] == ids["doc_id"]
+    return docs.join(broadcast_if_small(ids, ids.count()), is_rejected, "left_anti")
 
 
 def main() -> None:
