@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.llm import linking, ragged, repeats
-from packlane.llm.corpus import identified_texts, stored
+from packlane.llm.corpus import attach, identified_texts, stored
 from packlane.llm.linking import LISTED, PROBES, Jaccard
 from packlane.llm.segments import Segments, allocate
 from packlane.llm.tasks import Columns, cut_into_blocks, table_maker
@@ -56,7 +56,7 @@ def near_duplicate_components(
     docs = identified_texts(docs)
     screened = stored(join.screen(docs))
 
-    suspects = docs.join(screened.filter("is_suspect"), "doc_id", "left_semi")
+    suspects = attach(docs, screened.filter("is_suspect"), "left_semi")
     suspects = stored(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
     firsts = suspects.groupBy("digest").agg(F.min("doc_id").alias("id"))
     distinct = suspects.selectExpr("doc_id AS id", "text").join(firsts, "id", "left_semi")
