@@ -8,8 +8,8 @@ two ends aren't known to be connected.
    dozens of buckets.
 2. Each member visits the circle with which it shares most buckets. A large circle is cut into
    overlapping lanes, which takes linear work and connects the bulk of a group of any size.
-3. In circles that still hold several components, every member outside the largest one meets all
-   other members. Thus no link between two components is left untried.
+3. In circles that still hold several components, every member meets all that it might still
+   be united with. Thus no link between two components is left untried.
 """
 
 from __future__ import annotations
@@ -143,21 +143,38 @@ def _home_tiles(circles: DataFrame) -> DataFrame:
 
 
 def _open_tiles(labelled: DataFrame) -> DataFrame:
-    """Pair each open lane with all lanes; the largest component's lanes come after the open ones.
+    """Let all members of a circle meet that could still unite two components.
 
+    A small circle is one lane. A large one has lanes of three kinds, in this order: *passive* for
+    members that only are listed, *active* for those that probe, and *settled* for its largest
+    component, if that outgrows a lane. Passive lanes don't meet each other, nor do settled ones.
     In a tile of two lanes, ``side`` is -1 or 1. It is 0 where a lane meets itself.
     """
-    parts = labelled.groupBy("circle", "component").agg(F.sum("weight").alias("weight"))
-    mixed = parts.groupBy("circle").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        _lanes_for(F.sum("weight") - F.max("weight")).alias("open"),
-        _lanes_for(F.max("weight")).alias("settled"),
+    probes = f"role & {PROBES} > 0"
+    parts = labelled.groupBy("circle", "component").agg(
+        F.sum("weight").alias("weight"), F.expr(f"sum(IF({probes}, weight, 0)) AS probing")
     )
-    lane = "IF(component = largest, open + pmod(xxhash64(id), settled), pmod(xxhash64(id), open))"
+    is_large = F.col("weight") > LANE_ELEMENTS
+    largest = F.max(F.when(is_large, F.struct("weight", "probing", "component")))
+    total, settled = F.sum("weight"), F.zeroifnull(largest["weight"])
+    probing = F.sum("probing") - F.zeroifnull(largest["probing"])
+    active = F.when(total > LANE_ELEMENTS, probing).otherwise(total)
+    circles = parts.groupBy("circle").agg(
+        F.count("*").alias("components"),
+        largest["component"].alias("largest"),
+        _lanes_for(total - active - settled).alias("passive"),
+        _lanes_for(active).alias("active"),
+        _lanes_for(settled).alias("settled"),
+    )
+    lane = f"""CASE WHEN component = largest THEN passive + active + pmod(xxhash64(id), settled)
+        WHEN {probes} OR passive = 0 THEN passive + pmod(xxhash64(id), active)
+        ELSE pmod(xxhash64(id), passive) END"""
+    first_met = "IF(lane < passive, passive, 0)"
+    last_met = "passive + active - 1 + IF(lane < passive + active, settled, 0)"
     return (
-        lookup(labelled, mixed.filter("open > 0"), "circle")
+        lookup(labelled, circles.filter("components > 1"), "circle")
         .withColumn("lane", F.expr(lane))
-        .withColumn("met", F.expr("explode(sequence(0, open - 1 + IF(lane < open, settled, 0)))"))
+        .withColumn("met", F.expr(f"explode(sequence({first_met}, {last_met}))"))
         .selectExpr(
             "xxhash64(circle, least(lane, met), greatest(lane, met)) AS tile",
             "id",
