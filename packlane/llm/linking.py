@@ -42,6 +42,7 @@ MEMBER_SCHEMA = (
 LANE_ELEMENTS = 2**21
 _LEAST_ELEMENTS = 2**11
 
+# The length of the shortest sketch, to which all are folded for a first look.
 _SKETCH_BITS = 1024
 
 
@@ -69,14 +70,16 @@ class Jaccard:
 def sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each set of hashes a bitmap in which every element flips one bit.
 
-    Two sets differ in at least as many elements as their bitmaps do in bits.
+    Two sets differ in at least as many elements as their bitmaps do in bits. A bitmap's length is a
+    power of two above its set's size, and folding it gives the bitmap of any shorter such length.
     """
-    count = len(offsets) - 1
-    bits = ragged.owners(np.diff(offsets)) * _SKETCH_BITS
-    bits += (hashes % np.uint64(_SKETCH_BITS)).astype(np.int64)
-    flips = np.zeros(count * _SKETCH_BITS, np.uint8)
+    sizes = np.diff(offsets)
+    lengths = np.maximum(np.int64(1) << np.frexp(sizes)[1], _SKETCH_BITS)
+    starts = ragged.offsets_of(lengths)
+    bits = (hashes.view(np.int64) & np.repeat(lengths - 1, sizes)) + np.repeat(starts[:-1], sizes)
+    flips = np.zeros(starts[-1], np.uint8)
     np.add.at(flips, bits, np.uint8(1))
-    return ragged.to_binary(np.packbits(flips & 1), np.arange(count + 1) * (_SKETCH_BITS // 8))
+    return ragged.to_binary(np.packbits(flips & 1), starts // 8)
 
 
 def linked_components(members: DataFrame, measure: Jaccard) -> DataFrame:
@@ -204,7 +207,10 @@ class _Tiles:
         self._size, self._role, self._side = (block[n].to_numpy() for n in ("size", "role", "side"))
         self._listed = self._role & LISTED > 0
         self._component = block["component"].to_numpy().copy()
-        self._sketch = ragged.from_binary(block["sketch"], np.uint64)[0].reshape(len(block), -1)
+        self._words, self._bounds = ragged.from_binary(block["sketch"], np.uint64)
+        width = _SKETCH_BITS // 64
+        folds = self._words.reshape(-1, width)
+        self._short_sketch = np.bitwise_xor.reduceat(folds, self._bounds[:-1] // width)
 
     def links(self, start: int, end: int) -> Iterator[tuple[int, int]]:
         """The pairs of components that verified links unite in one tile."""
@@ -215,12 +221,20 @@ class _Tiles:
             candidates = self._candidates(start, row)
             while len(candidates):
                 other, candidates = int(candidates[0]), candidates[1:]
-                if self._measure.links(self._elements(row), self._elements(other)):
+                if self._are_linked(row, other):
                     yield component[row], component[other]
                     tile = component[start:end]
                     tile[tile == component[row]] = component[other]
                     candidates = candidates[component[candidates] != component[row]]
 
+    def _are_linked(self, row: int, smaller: int) -> bool:
+        """Compare the sketches at full length, and only then the sets themselves."""
+        own, other = (self._words[self._bounds[n] : self._bounds[n + 1]] for n in (row, smaller))
+        flipped = np.bitwise_count(np.bitwise_xor.reduce(own.reshape(-1, len(other))) ^ other).sum()
+        if flipped > self._measure.most_differing(self._size[row], self._size[smaller]):
+            return False
+        return self._measure.links(self._elements(row), self._elements(smaller))
+
     def _candidates(self, start: int, row: int) -> np.ndarray:
         """The earlier rows that neither size nor sketch rules out, the most promising first."""
         earlier, size = slice(start, row), self._size[row]
@@ -231,7 +245,7 @@ class _Tiles:
             & (self._side[earlier] == -self._side[row])
             & (size - self._size[earlier] <= allowed)
         )
-        flipped = np.bitwise_count(self._sketch[earlier][open_rows] ^ self._sketch[row])
+        flipped = np.bitwise_count(self._short_sketch[earlier][open_rows] ^ self._short_sketch[row])
         excess = flipped.sum(axis=1, dtype=np.int64) - allowed[open_rows]
         possible = excess <= 0
         return start + open_rows[possible][np.argsort(excess[possible])]
