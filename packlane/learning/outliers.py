@@ -14,10 +14,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.functions.times import day_literal, hours_between, midnight
+from packlane.functions.times import hours_between, midnight
 from packlane.operators.joins import lookup_null_safe
 from packlane.operators.ranking import rank_descending
 from packlane.operators.statistics import log_bin
+from packlane.quality.anomalies import promise_passed
 from packlane.quality.flow_checks import broken_flows
 from packlane.reports.flows import moves
 from packlane.reports.shipping import overdue_orders
@@ -25,33 +26,41 @@ from packlane.session import materialize
 
 ASPECTS = ("step", "wait", "scans", "value")
 
+# An order with this score is about a thousand times less likely than the most ordinary one.
+UNUSUAL_SCORE = 10.0
+
 
 def unusual_orders(
-    orders: DataFrame, events: DataFrame, today: date, share: float = 0.02
+    orders: DataFrame,
+    events: DataFrame,
+    today: date,
+    threshold: float = UNUSUAL_SCORE,
+    *,
+    with_kept_promises: bool = False,
 ) -> DataFrame:
-    """Rank the most unusual ``share`` of the orders that the anomaly rules don't single out.
-
-    Orders with a broken flow and truly overdue ones are left out. An order that the log lists
-    only because its promised day has gone by, as in time every order's does, stays in and is
-    marked ``promise_passed``.
+    """Score and rank every order that the anomaly rules don't log, having learnt from all orders.
 
     ``score`` adds up an order's greatest surprise in each aspect, and ``reason`` describes its
-    most surprising observation.
+    most surprising observation. An order ``is_unusual`` if its score reaches the ``threshold``.
+
+    In time the rules log every order, because its promised day goes by. ``with_kept_promises``
+    also ranks the orders that are logged for that alone and were not really overdue.
     """
     # Moves are stored order by order, so aggregates per order shrink ahead of their shuffle.
     steps = materialize(moves(events))
     events = steps.withColumnRenamed("from_type", "event_type")
-    flagged = broken_flows(events).union(overdue_orders(orders, events, today).select("order_id"))
-    promise_passed = (F.col("promised_ship_date") < day_literal(today)).alias("promise_passed")
-    unflagged = orders.select("order_id", promise_passed).join(flagged, "order_id", "left_anti")
+    if with_kept_promises:
+        late = overdue_orders(orders, events, today)
+    else:
+        late = orders.filter(promise_passed(today))
+    flagged = broken_flows(events).union(late.select("order_id"))
+    unflagged = orders.select("order_id").join(flagged, "order_id", "left_anti")
 
     scores = _score(_observations(orders, steps))
     ranked = rank_descending(materialize(scores.join(unflagged, "order_id")), "score")
-    is_unusual = (F.col("rank") <= F.ceil(F.col("all_rows") * share)) & (F.col("score") > 0)
+    is_unusual = (F.col("score") >= threshold).alias("is_unusual")
     surprises = (f"{aspect}_surprise" for aspect in ASPECTS)
-    return ranked.filter(is_unusual).select(
-        "order_id", "rank", "score", "reason", *surprises, "promise_passed"
-    )
+    return ranked.select("order_id", "rank", "score", is_unusual, "reason", *surprises)
 
 
 def _observations(orders: DataFrame, steps: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def _observations(orders: DataFrame, steps: DataFrame) -> DataFrame:
     )
     return (
         steps.select("order_id", F.inline(of_moves))
-        .union(orders.join(activity, "order_id").select("order_id", F.inline(of_orders)))
+        .union(orders.join(activity, "order_id", "left").select("order_id", F.inline(of_orders)))
         .filter("bin IS NOT NULL")
     )
 

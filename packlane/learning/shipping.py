@@ -23,7 +23,7 @@ from packlane.reports.shipping import ON_TIME, lead_hours, sla_status
 from packlane.session import materialize
 
 _HASHED_FEATURES = 1024
-_LONGEST_DISTINCT_PROMISE_DAYS = 10
+_DAYS_TOLD_APART = 10
 _RIDGE = 0.01
 
 
@@ -37,16 +37,20 @@ def _traits() -> dict[str, Column]:
 
 
 def _promise_traits() -> dict[str, Column]:
-    """What the days until the promise are worth depends on whether a weekend lies among them."""
+    """What the days until the promise are worth depends on whether a weekend lies among them.
+
+    The first days have a bin each. Beyond them, bins double in width.
+    """
     days = F.datediff("promised_ship_date", "order_date")
-    days = F.least(days, F.lit(_LONGEST_DISTINCT_PROMISE_DAYS))
+    beyond = days - _DAYS_TOLD_APART
+    days_bin = F.when(beyond > 0, _DAYS_TOLD_APART + log_bin(beyond, 1)).otherwise(days)
     traits = _traits()
     crossed = {
-        f"days_and_{name}": F.concat_ws("/", days, traits[name])
+        f"days_and_{name}": F.concat_ws("/", days_bin, traits[name])
         for name in ("channel", "priority", "weekday")
     }
     pressure = traits["log_items"] / (days + 1)
-    return {**traits, **crossed, "days": days.cast("string"), "log_items_per_day": pressure}
+    return {**traits, **crossed, "days": days_bin.cast("string"), "log_items_per_day": pressure}
 
 
 def _split(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.functions.ratios import percentage
@@ -31,10 +31,13 @@ def _hits(rows: DataFrame, id_column: str, anomaly_type: str) -> DataFrame:
     )
 
 
+def promise_passed(today: date) -> Column:
+    return F.col("promised_ship_date") < day_literal(today)
+
+
 def sla_breaches(orders: DataFrame, today: date) -> DataFrame:
     """Orders whose promised day has passed, whether or not they were shipped."""
-    passed = orders.filter(F.col("promised_ship_date") < day_literal(today))
-    return _hits(passed, "order_id", SLA_BREACH)
+    return _hits(orders.filter(promise_passed(today)), "order_id", SLA_BREACH)
 
 
 def inventory_mismatches(inventory: DataFrame) -> DataFrame:
@@ -82,10 +85,10 @@ def anomaly_rate(orders: DataFrame, log: DataFrame, *, order_rules_only: bool =
     return ids.filter("is_order AND id IS NOT NULL").agg(rate)
 
 
-def finding_ages(log: DataFrame, last_run: date) -> DataFrame:
+def finding_ages(log: DataFrame, last_run: datetime) -> DataFrame:
     """One row per type and id in the log, which itself repeats a finding with every run.
 
-    A finding ``is_open`` if it was still logged on the day of the ``last_run``.
+    A finding ``is_open`` if the ``last_run`` still logged it.
     """
     first, last = (extreme("created_at").cast("date") for extreme in (F.min, F.max))
     return (
@@ -95,7 +98,7 @@ def finding_ages(log: DataFrame, last_run: date) -> DataFrame:
             first.alias("first_logged"),
             last.alias("last_logged"),
             F.datediff(last, first).alias("age_days"),
-            (last >= day_literal(last_run)).alias("is_open"),
+            (F.max("created_at") >= time_literal(last_run)).alias("is_open"),
         )
     )
 

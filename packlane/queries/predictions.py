@@ -40,8 +40,19 @@ def hub_throughput_forecast(
     return forecast.hub_forecast(kpi_throughput_rate(spark, data_dir), start, end)
 
 
-def unusual_order_flows(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
-    """Orders with unusual steps, waits or value that the anomaly rules miss, most unusual first."""
+def unusual_order_flows(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = RUN_DATE,
+    threshold: float = outliers.UNUSUAL_SCORE,
+    with_kept_promises: bool = False,
+) -> DataFrame:
+    """All orders that the anomaly rules miss, ranked by how unusual their steps, waits or value are.
+
+    See :func:`packlane.learning.outliers.unusual_orders` for the parameters.
+    """
     folder = RawFolder(spark, data_dir)
     orders = folder.clean(ORDERS, "order_value", "item_count")
-    return outliers.unusual_orders(orders, folder.scans(), today)
+    return outliers.unusual_orders(
+        orders, folder.scans(), today, threshold, with_kept_promises=with_kept_promises
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,7 @@ def anomaly_log_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finding once: when it was first and last logged, and whether it is still open."""
     log, days = _log_of_every_load(spark, data_dir)
-    return anomalies.finding_ages(log, max(days, default=RUN_DATE))
+    return anomalies.finding_ages(log, datetime.combine(max(days, default=RUN_DATE), time()))
 
 
 def _anomaly_rate(folder: RawFolder, run_time: datetime, order_rules_only: bool) -> DataFrame:

@@ -76,25 +76,53 @@ def test_forecast_follows_weekdays_and_shrugs_off_a_promotion(spark):
     ]
 
 
-def test_planted_oddities_rank_first_and_say_why(spark):
-    chance = random.Random(2)
-    paths = dict.fromkeys(range(200), "pick pack qc ship")
-    paths |= {1: "pick pack qc ship rework ship", 4: "rework ship"}
-    scans = []
+def test_long_promises_are_told_apart(spark):
+    def order(key, days, placed):
+        shipped = at(placed, 24 * 20)
+        return (key, day(placed), day(placed + days), 1, "web", 0, shipped)
+
+    rows = [order(key, days, 1 if key < 200 else 60) for key, days in enumerate([12, 400] * 101)]
+    schema = (
+        "order_id bigint, order_date date, promised_ship_date date, item_count int, "
+        "order_channel string, priority_flag int, ship_time timestamp_ntz"
+    )
+    risks = shipping.late_shipment_risk(frame(spark, schema, rows), day(50))
+    (_, _, soon), (_, _, far_off) = rows_of(risks)
+    assert soon > 0.9 > 0.1 > far_off
+
+
+def planted(spark, paths, stalled):
+    """Orders promised for day 9, and their scans; the ``stalled`` ones wait 90 hours for the qc."""
+    chance, scans = random.Random(2), []
     for order, path in paths.items():
         hours = 8.0
         for step in path.split():
-            hours += 90 if (order, step) == (2, "qc") else chance.uniform(1, 3)
+            hours += 90 if order in stalled and step == "qc" else chance.uniform(1, 3)
             scan = {"order_id": order, "event_type": step, "event_time": at(1, hours)}
             scans.append(scan | {"event_id": len(scans)})
     placed = [{"order_id": order, "promised_ship_date": day(9)} for order in paths]
     placed[3]["order_value"] = Decimal("50000.00")
+    return cleaned(spark, ORDERS, *placed), cleaned(spark, EVENTS, *scans)
+
 
-    tables = cleaned(spark, ORDERS, *placed), cleaned(spark, EVENTS, *scans)
-    found = outliers.unusual_orders(*tables, day(30), share=0.015)
-    reasons = dict(rows_of(found.select("order_id", "reason")))
+USUAL_PATHS = dict.fromkeys(range(200), "pick pack qc ship")
+
+
+def test_planted_oddities_rank_first_and_say_why(spark):
+    paths = USUAL_PATHS | {1: "pick pack qc ship rework ship", 4: "rework ship"}
+    tables = planted(spark, paths, stalled={2})
+    found = outliers.unusual_orders(*tables, day(30), with_kept_promises=True)
+    reasons = dict(rows_of(found.filter("rank <= 3").select("order_id", "reason")))
     assert reasons == {
         1: "step after ship: rework",
         2: "minutes from pack to qc: 5400.0",
         3: "value for 1 to 1 items: 50000.0",
     }
+    assert outliers.unusual_orders(*tables, day(30)).isEmpty()
+
+
+def test_there_is_no_quota_on_unusual_orders(spark):
+    stalled = range(0, 20)
+    found = outliers.unusual_orders(*planted(spark, USUAL_PATHS, stalled), day(9), threshold=2)
+    assert found.count() == len(USUAL_PATHS)
+    assert rows_of(found.filter("is_unusual").select("order_id")) == [(key,) for key in stalled]
