@@ -98,19 +98,22 @@ def _cuts(
 ) -> DataFrame:
     """Per hot group, the sorted rows that start a new slice, each with its position ``at``.
 
-    There are at most ``_MAX_CUTS`` in all, which bounds the broadcast. In a table too large for
-    that many, the slices grow evenly instead.
+    Only groups in which several rows were drawn get cuts, so ordinary groups use none of them up.
+    There are at most ``_MAX_CUTS`` in all, which bounds the broadcast. If the hot groups are too
+    large for that many, their slices grow evenly instead.
     """
     draw = F.shiftrightunsigned(F.xxhash64(order[-1]), 1)
     drawn = rows.filter(draw <= (2**63 - 1) // (rows_per_slice or ROWS_PER_SLICE))
     cut = F.struct(position(order).alias("at"), *rows.columns)
     per_group = (
-        drawn.orderBy(draw)
+        drawn.withColumn("_drawn", F.count("*").over(Window.partitionBy(group)))
+        .filter("_drawn > 1")
+        .orderBy(draw)
         .limit(_MAX_CUTS)
         .groupBy(group)
         .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     )
-    return F.broadcast(per_group.filter("size(cuts) > 1"))
+    return F.broadcast(per_group)
 
 
 def _with_slice(rows: DataFrame, cuts: DataFrame, order: Sequence[str], how: str) -> DataFrame:
