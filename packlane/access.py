@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.operators.joins import lookup
+from packlane.plans.gold import VIEWS, current_view
 from packlane.sources.warehouse import Warehouse
 
 # The one role that sees emails, and what all others see in their place.
@@ -59,14 +60,14 @@ def throughput_by_role(throughput: DataFrame, role_map: DataFrame) -> DataFrame:
 
 
 def read_as(warehouse: Warehouse, table: str, role: str) -> DataFrame:
-    """A warehouse table as ``role`` may see it.
+    """A warehouse table or view as ``role`` may see it.
 
     Policies go by column, so they also hold for raw, historical and derived tables: every
     ``email`` is masked, and every table with a ``hub_id`` is cut to the role's hubs.
     """
     if table in ADMIN_ONLY_TABLES and role != ADMIN_ROLE:
         raise PermissionError(f"Only {ADMIN_ROLE} may read {table}.")
-    rows = warehouse.read(table)
+    rows = current_view(warehouse, table) if table in VIEWS else warehouse.read(table)
     if "email" in rows.columns:
         rows = mask_emails(rows, role)
     if "hub_id" in rows.columns:
@@ -78,11 +79,11 @@ def read_as(warehouse: Warehouse, table: str, role: str) -> DataFrame:
 
 
 def open_views(warehouse: Warehouse, role: str) -> list[str]:
-    """Make the stored tables readable by name in Spark SQL, as ``role`` may see them."""
+    """Make the stored tables and all views readable by name, as ``role`` may see them now."""
     withheld = () if role == ADMIN_ROLE else ADMIN_ONLY_TABLES
     for name in withheld:
         warehouse.spark.catalog.dropTempView(name)
-    stored = [name for name, table in warehouse.tables.items() if table.exists()]
+    stored = [name for name, table in warehouse.tables.items() if name in VIEWS or table.exists()]
     names = [name for name in stored if name not in withheld]
     for name in names:
         read_as(warehouse, name, role).createOrReplaceTempView(name)

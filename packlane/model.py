@@ -70,6 +70,10 @@ class Entity:
     def feed_table(self) -> str:
         return f"{self.name}_changes"
 
+    @property
+    def withdrawn_table(self) -> str:
+        return f"withdrawn_{self.name}"
+
     @property
     def file_suffix(self) -> str:
         return f"{self.name}_master.csv"

@@ -10,31 +10,53 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.model import Entity
+from packlane.model import LOAD_DATE, Entity
 from packlane.operators.joins import lookup_null_safe
-from packlane.operators.versions import PREVIOUS, loaded_after, loaded_through, takeovers
+from packlane.operators.versions import (
+    PREVIOUS,
+    loaded_after,
+    loaded_through,
+    successive_winners,
+    takeovers,
+)
 
 INSERT = "INSERT"
 DELETE = "DELETE"
 
 
-def _feed(pairs: DataFrame, old: Column, new: Column) -> DataFrame:
-    changed = pairs.select(old.alias("old"), new.alias("new")).filter("NOT (old <=> new)")
+def _feed(pairs: DataFrame, old: Column, new: Column, *kept: str) -> DataFrame:
+    changed = pairs.select(*kept, old.alias("old"), new.alias("new")).filter("NOT (old <=> new)")
     images = changed.selectExpr(
+        *kept,
         f"explode(map('{DELETE}', old, '{INSERT}', new)) AS (action, image)",
         "old IS NOT NULL AND new IS NOT NULL AS is_update",
     )
-    return images.filter("image IS NOT NULL").select("image.*", "action", "is_update")
+    return images.filter("image IS NOT NULL").select(*kept, "image.*", "action", "is_update")
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The feed between two states of any table with one row per key, null matching null."""
+def changed_pairs(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``old`` and ``new`` row of each key that differs between two states; null if absent.
+
+    Both states have one row per key, and null matches null.
+    """
     before = old.select(*key, F.struct(*new.columns).alias("old"))
     after = new.select(*key, F.struct(*new.columns).alias("new"))
-    return _feed(lookup_null_safe(before, after, list(key), "full"), F.col("old"), F.col("new"))
+    pairs = lookup_null_safe(before, after, list(key), "full")
+    return pairs.select("old", "new").filter("NOT (old <=> new)")
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The feed between two states of any table with one row per key, null matching null."""
+    return _feed(changed_pairs(old, new, key), F.col("old"), F.col("new"))
+
+
+def changes_by_load(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The feed that each load causes in the clean table, with its ``load_date``, in one pass."""
+    row, by_load = entity.row_if_clean(), Window.partitionBy(*entity.key).orderBy(LOAD_DATE)
+    return _feed(successive_winners(raw, entity), F.lag(row).over(by_load), row, LOAD_DATE)
 
 
 def takeover_changes(taken: DataFrame, entity: Entity) -> DataFrame:

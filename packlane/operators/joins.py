@@ -53,10 +53,14 @@ def lookup_null_safe(
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(at_most: int, text_bytes: int = 0) -> bool:
+    """Whether so many narrow rows, with so much text in all, are small enough to broadcast."""
+    return at_most * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int, text_bytes: int = 0) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if their counted number and the size of their text allow.
 
     Left to itself, Spark only finds out that they are few after it has shuffled the other side.
     """
-    is_small = at_most * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if fits_broadcast(at_most, text_bytes) else rows

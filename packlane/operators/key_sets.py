@@ -1,24 +1,15 @@
-"""Picking the rows of some keys out of a large table without shuffling that table."""
+"""Picking the rows of some keys out of a large table, by a range filter and a semi-join."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import inf
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlane.operators.joins import lookup_null_safe
-
-MAX_BROADCAST_KEYS = 500_000
-MAX_FILTER_WORDS = 2_000_000
-
-# A Bloom filter with this many keys per 64-bit word lets 3% of other rows pass; a full one, half.
-_KEYS_PER_WORD = 7
-_KEYS_PER_FULL_WORD = 32
-
-# Filtering by a key costs about as much as shuffling this many bytes of Parquet.
-_TABLE_BYTES_PER_KEY = 50
+from packlane.operators.joins import fits_broadcast, lookup_null_safe
 
 
 @dataclass(frozen=True)
@@ -26,44 +17,46 @@ class KeySet:
     """``keys`` may repeat, and must have the types that their columns have in the table.
 
     ``at_most`` is a counted bound on their number. ``span`` is the range of their first column,
-    if known. Where ids grow with time, it lets the scan skip the older Parquet files.
+    if known. Where ids grow with time, it lets the scan skip the older Parquet row groups.
     """
 
     keys: DataFrame
     at_most: int
     span: tuple[int, int] | None = None
 
-    def union(self, other: KeySet) -> KeySet:
-        return KeySet(self.keys.unionByName(other.keys), self.at_most + other.at_most)
+    @classmethod
+    def measured(cls, keys: DataFrame) -> KeySet:
+        """Count ``keys`` and find their span, in one aggregate."""
+        first = keys.columns[0]
+        count, low, high = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+        return cls(keys, count, None if low is None else (low, high))
+
+    def in_span(self) -> Column:
+        """A condition that all rows of these keys meet, and that Spark pushes into the scan."""
+        if not self.span:
+            return F.lit(self.at_most > 0)
+        first = F.col(self.keys.columns[0])
+        return first.isNull() | first.between(*self.span)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that agree with a key in all of its columns, null matching null."""
-        are_few = self.at_most <= MAX_BROADCAST_KEYS
-        keys = F.broadcast(self.keys) if are_few else self.keys.distinct()
-        return lookup_null_safe(rows, keys, self.keys.columns, "left_semi")
-
-    def narrow(self, rows: DataFrame, table_bytes: float = inf) -> DataFrame:
-        """All rows that :meth:`pick` would keep, less as many others as go without a shuffle.
-
-        Few keys are broadcast as they are, and more as a Bloom filter of bounded size. Neither
-        pays if the keys are too many for that filter, or if the table is hardly larger than they.
-        """
-        if self.at_most == 0:
-            return rows.limit(0)
-        if self.span:
-            first, (low, high) = self.keys.columns[0], self.span
-            rows = rows.filter(f"{first} IS NULL OR {first} >= {low} AND {first} <= {high}")
-        most_keys = min(table_bytes / _TABLE_BYTES_PER_KEY, MAX_FILTER_WORDS * _KEYS_PER_FULL_WORD)
-        if self.at_most > most_keys:
-            return rows
-        return self.pick(rows) if self.at_most <= MAX_BROADCAST_KEYS else self._likely_matches(rows)
-
-    def _likely_matches(self, rows: DataFrame) -> DataFrame:
-        """Each key sets three bits in one word; a row passes if its own three bits are set."""
-        words = min(self.at_most // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-        hashed = f"xxhash64({', '.join(self.keys.columns)})"
-        word = F.expr(f"pmod({hashed}, {words})")
-        bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {n}) & 63))" for n in (46, 52, 58)))
-        bloom = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(bloom), passes, "left_semi")
+        return self._join(rows.filter(self.in_span()), "left_semi")
+
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        """All rows but those that :meth:`pick` takes."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self.keys) if fits_broadcast(self.at_most) else self.keys.distinct()
+        return lookup_null_safe(rows, keys, keys.columns, how)
+
+
+def pick_any(rows: DataFrame, *key_sets: KeySet) -> DataFrame:
+    """The rows that at least one of the key sets would pick, each once, from a single scan."""
+    marked = rows.filter(reduce(or_, (keys.in_span() for keys in key_sets)))
+    marks = [f"_in_set_{number}" for number in range(len(key_sets))]
+    for keys, mark in zip(key_sets, marks):
+        members = keys.keys.distinct().withColumn(mark, F.lit(True))
+        members = F.broadcast(members) if fits_broadcast(keys.at_most) else members
+        marked = lookup_null_safe(marked, members, keys.keys.columns, "left")
+    return marked.filter(F.coalesce(*marks, F.lit(False))).drop(*marks)

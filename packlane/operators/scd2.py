@@ -1,7 +1,8 @@
 """Type-2 slowly changing dimensions: one row per version of a business key.
 
 A version holds from ``start_date`` until just before ``end_date``. The current one has no end and
-``current_flag`` 'Y'; closed ones have 'N'. Its values and surrogate key never change.
+``current_flag`` 'Y'; closed ones have 'N'. Its surrogate key never changes, and its values only
+if more rows arrive for its first day.
 """
 
 from __future__ import annotations
@@ -61,20 +62,31 @@ def first_versions(clean: DataFrame, dimension: Dimension, day: date) -> DataFra
     return with_surrogate_keys(versions, dimension)
 
 
+def load_states(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each non-null id's values as they stood from load ``valid_from`` until ``valid_to``."""
+    entity = dimension.entity.narrowed(*dimension.attributes)
+    states = timeline(raw.filter(F.isnotnull(dimension.key)), entity)
+    return states.select(*dimension.values(), "valid_from", "valid_to")
+
+
+def snapshot_states(clean: DataFrame, dimension: Dimension, day: date) -> DataFrame:
+    """As :func:`load_states`, for a clean table that is taken to hold from ``day`` on."""
+    known = clean.filter(F.isnotnull(dimension.key)).select(*dimension.values())
+    return known.withColumns({"valid_from": day_literal(day), "valid_to": F.lit(None).cast("date")})
+
+
 def version_history(raw: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that merging load after load would give, from one pass over all loads.
 
     A version opens when a key first appears and whenever a tracked value changes, null equalling
     only null. Rows without an id have no history. No surrogate keys are assigned.
     """
-    entity = dimension.entity.narrowed(*dimension.attributes)
-    states = timeline(raw.filter(F.isnotnull(dimension.key)), entity)
-    states = states.select(*dimension.values(), "valid_from")
     by_load = Window.partitionBy(dimension.key).orderBy("valid_from")
     tracked = F.struct(*dimension.tracked)
     opens = ~tracked.eqNullSafe(F.lag(tracked).over(by_load))
     return (
-        states.withColumn("opens", opens)
+        load_states(raw, dimension)
+        .withColumn("opens", opens)
         .filter("opens")
         .withColumn("valid_to", F.lead("valid_from").over(by_load))
         .select(*dimension.columns, *_validity(F.col("valid_from"), F.col("valid_to")))
@@ -124,6 +136,90 @@ def merge_changes(
     )
 
 
+def history_changes(
+    versions: DataFrame, states: DataFrame, dimension: Dimension, policy: MergePolicy, last_key: int
+) -> DataFrame:
+    """The versions that following each id's ``states`` in turn opens, alters or takes back.
+
+    History before an id's current version is never rewritten, so older states count as of that
+    version's first day. A state of that very day restates it: the version gets the new values, or
+    ``is_gone`` if it no longer differs from the one before. So an id has one version a day at most,
+    and following the same states again changes nothing. A version that ``is_new`` gets a surrogate
+    key above ``last_key``.
+    """
+    key, surrogate = dimension.key, dimension.surrogate_key
+
+    def differ(old: Column, new: Column) -> Column:
+        names = policy.tracked or dimension.tracked
+        pairs = ((old["values"][n], new["values"][n], states.schema[n].dataType) for n in names)
+        return reduce(or_, (policy.differs(*pair) for pair in pairs))
+
+    def follow(held: Column, state: Column) -> Column:
+        last, before = (F.get(held, F.size(held) - back) for back in (1, 2))
+        earlier = F.slice(held, 1, F.size(held) - 1)
+        extended = F.when(differ(last, state), F.array_append(held, state)).otherwise(held)
+        return (
+            F.when(last.isNull(), F.array(state))
+            .when(last["start"] < state["start"], extended)
+            .when(last["values"].eqNullSafe(state["values"]), held)
+            .when(before.isNotNull() & ~differ(before, state), earlier)
+            .otherwise(F.array_append(earlier, last.withField("values", state["values"])))
+        )
+
+    def with_end(version: Column, place: Column) -> Column:
+        return version.withField("end", F.get("followed", place + 1)["start"])
+
+    by_id = (
+        _held_and_arriving(versions, states, dimension)
+        .withColumn("followed", F.aggregate("arriving", "held", follow))
+        .withColumn("wanted", F.transform("followed", with_end))
+    )
+    gone = "filter(held, v -> NOT exists(wanted, w -> w.number <=> v.number))"
+    changes = by_id.selectExpr(
+        key, f"explode(map(FALSE, array_except(wanted, held), TRUE, {gone})) AS (is_gone, some)"
+    ).select(key, "is_gone", F.inline("some"))
+    return changes.select(
+        F.coalesce("number", unique_number([key, "start", "is_gone"], last_key)).alias(surrogate),
+        key,
+        "values.*",
+        *_validity(F.col("start"), F.col("end")),
+        F.isnull("number").alias("is_new"),
+        "is_gone",
+    )
+
+
+def _held_and_arriving(versions: DataFrame, states: DataFrame, dimension: Dimension) -> DataFrame:
+    """Per id of the states, two lists of ``start``, surrogate ``number``, ``end`` and ``values``.
+
+    ``held`` has the current version and the one that it closed. ``arriving`` has the states from
+    its first day on. No list is longer than there are days.
+    """
+    values = f"struct({', '.join(dimension.attributes)}) AS values"
+
+    def listed(start: str, number: str, end: str) -> Column:
+        fields = f"{start} AS start, {number} AS number, {end} AS end, {values}"
+        return F.expr(f"sort_array(collect_list(struct({fields})))")
+
+    held = versions.groupBy(dimension.key).agg(
+        listed("start_date", dimension.surrogate_key, "end_date").alias("held"),
+        F.expr("max(coalesce(end_date, start_date)) AS since"),
+        F.expr("bool_or(end_date IS NULL) AS is_open"),
+    )
+    arriving = listed("valid_from", "bigint(NULL)", "valid_to").alias("arriving")
+    still_due = F.expr("filter(arriving, state -> (state.end <= since) IS NOT TRUE)")
+    return (
+        states.groupBy(dimension.key)
+        .agg(arriving)
+        .join(held, dimension.key, "left")
+        .select(
+            dimension.key,
+            F.expr("coalesce(filter(held, v -> is_open AND nvl(v.end, since) = since), array())"),
+            F.transform(still_due, lambda s: s.withField("start", F.greatest(s["start"], "since"))),
+        )
+        .toDF(dimension.key, "held", "arriving")
+    )
+
+
 def join_version_at(
     facts: DataFrame, versions: DataFrame, key: str, day: str, how: str = "inner"
 ) -> DataFrame:

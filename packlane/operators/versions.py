@@ -75,12 +75,11 @@ def takeovers(held: DataFrame, arrivals: DataFrame, entity: Entity) -> DataFrame
     )
 
 
-def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Every row that the clean table has ever held, with the loads between which it did.
+def successive_winners(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The raw rows that won their key on the day of their load, before any rule is applied.
 
-    A row is in the table from load ``valid_from`` until just before load ``valid_to``, which is
-    null if it still is. All past states come from one pass over the raw rows. These are first cut
-    to one per key and load, so the windows see no more rows per key than there are loads.
+    The rows are first cut to one per key and load, so the window sees no more rows per key than
+    there are loads.
     """
     versions = raw.select(*entity.columns, LOAD_DATE)
     best_of_load = first_per_group(versions, [*entity.key, LOAD_DATE], _precedence(entity))
@@ -88,9 +87,18 @@ def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
     recency = F.col(entity.recency)
     null_seen = F.bool_or(recency.isNull()).over(by_load)
     took_over = recency.isNull() | (~null_seen & (recency == F.max(recency).over(by_load)))
+    return best_of_load.withColumn("took_over", took_over).filter("took_over").drop("took_over")
+
+
+def timeline(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Every row that the clean table has ever held, with the loads between which it did.
+
+    A row is in the table from load ``valid_from`` until just before load ``valid_to``, which is
+    null if it still is. All past states come from one pass over the raw rows.
+    """
+    by_load = Window.partitionBy(*entity.key).orderBy(LOAD_DATE)
     return (
-        best_of_load.withColumn("took_over", took_over)
-        .filter("took_over")
+        successive_winners(raw, entity)
         .select(
             *entity.columns,
             F.col(LOAD_DATE).alias("valid_from"),
@@ -123,6 +131,10 @@ def loaded_after(raw: DataFrame, day: date) -> DataFrame:
     return raw.filter(F.col(LOAD_DATE) > day_literal(day))
 
 
+def loaded_since(raw: DataFrame, day: date) -> DataFrame:
+    return raw.filter(F.col(LOAD_DATE) >= day_literal(day))
+
+
 def load_dates(*raw: DataFrame) -> list[date]:
     """The days on which any of the raw tables was loaded, oldest first; one value per day."""
     days = reduce(DataFrame.union, (table.select(LOAD_DATE) for table in raw)).distinct()

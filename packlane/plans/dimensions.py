@@ -9,23 +9,27 @@ from pyspark.sql import functions as F
 
 from packlane.functions.differences import differs_beyond_blanks, differs_where_known
 from packlane.functions.times import day_literal
-from packlane.model import DIM_CUSTOMERS, LOAD_DATE, Dimension
-from packlane.operators.arrivals import load_by_load
+from packlane.model import DIM_CUSTOMERS, Dimension
 from packlane.operators.joins import lookup
 from packlane.operators.key_sets import KeySet
 from packlane.operators.scd2 import (
     MergePolicy,
     first_versions,
+    history_changes,
+    load_states,
     merge_changes,
+    snapshot_states,
     version_history,
     with_surrogate_keys,
 )
-from packlane.operators.versions import loaded_through
-from packlane.plans.labels import last_applied_load, load_label
-from packlane.quality.cleaning import clean
-from packlane.sources.tables import NEW_KEY
+from packlane.operators.versions import loaded_since
+from packlane.plans.labels import due_loads
+from packlane.sources.tables import DELETED, NEW_KEY, Table
 from packlane.sources.warehouse import Warehouse
 
+# Each write hands out surrogate keys from a range of its own, so none has to look for the last key.
+_KEYS_PER_WRITE = 2**38
+
 # Any change in a tracked column, to or from null included, closes a version and opens the next.
 FULL_HISTORY = MergePolicy()
 
@@ -53,21 +57,20 @@ def merge_dimension(
     day: date,
     policy: MergePolicy = FULL_HISTORY,
     label: str = "",
-    ids: KeySet | None = None,
 ) -> None:
-    """Merge clean ``rows`` into the stored dimension.
+    """Merge clean ``rows`` into the stored dimension, as one SQL ``MERGE`` or a pair of them would.
 
-    Closed and opened versions go into one write, so readers see all of the merge or none. If the
-    rows are few, pass their ``ids``, and the rest of the dimension is not shuffled.
+    Closed and opened versions go into one write, so readers see all of the merge or none.
     """
     table = warehouse[dimension.table]
-    if table.has(label):
-        return
-    last_key = table.greatest(dimension.surrogate_key) or 0
-    changes = merge_changes(table.read(ids), rows, dimension, day, policy, last_key)
+    changes = merge_changes(table.read(), rows, dimension, day, policy, _keys_used(table))
     table.upsert(changes.withColumn(NEW_KEY, F.isnull("end_date")), label)
 
 
+def _keys_used(table: Table) -> int:
+    return table.version() * _KEYS_PER_WRITE
+
+
 def add_successors(
     warehouse: Warehouse, dimension: Dimension, rows: DataFrame, day: date, label: str = ""
 ) -> None:
@@ -82,28 +85,43 @@ def add_successors(
     merge_dimension(warehouse, dimension, successors, day, label=label)
 
 
+def record_states(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    states: DataFrame,
+    policy: MergePolicy = FULL_HISTORY,
+    label: str = "",
+    ids: KeySet | None = None,
+) -> None:
+    """Continue the stored history with ``states``, however many days they span, in one write.
+
+    If they are few, pass their ``ids``, and only that range of the dimension is read.
+    """
+    table = warehouse[dimension.table]
+    changes = history_changes(table.read(ids), states, dimension, policy, _keys_used(table))
+    table.upsert(changes.withColumnsRenamed({"is_new": NEW_KEY, "is_gone": DELETED}), label)
+
+
+def record_snapshot(warehouse: Warehouse, dimension: Dimension, day: date, label: str = "") -> None:
+    """Continue the stored history with the stored clean table, as the state of ``day``."""
+    states = snapshot_states(warehouse.read(dimension.entity.clean_table), dimension, day)
+    record_states(warehouse, dimension, states, label=label)
+
+
 def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -> None:
     """Bring a dimension up to the last load in ``raw``, with one version per tracked change.
 
-    A new dimension gets its whole history in one pass. After that, each further load is merged
-    in on its own, and only the keys that it mentions are looked at. History is never rewritten:
-    rows dated before the last applied load take effect when a later one mentions their key.
+    A new dimension gets its whole history in one pass. After that, only the keys that the further
+    loads mention are looked at. Rows dated before a key's current version take effect on that
+    version's first day.
     """
     table = warehouse[dimension.table]
+    if not (due := due_loads(raw, table)):
+        return
+    label = due[max(due)]
     if table.exists():
-        _merge_later_loads(warehouse, dimension, raw)
-    elif loads := raw.groupBy(LOAD_DATE).count().collect():
-        history = with_surrogate_keys(version_history(raw, dimension), dimension)
-        table.replace(history, load_label(*max(loads)))
-
-
-def _merge_later_loads(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -> None:
-    table, entity = warehouse[dimension.table], dimension.entity
-    reached = last_applied_load(table) or table.greatest("start_date") or date.min
-    recent = raw.filter(F.col(LOAD_DATE) >= day_literal(reached))
-    known = raw.filter(F.isnotnull(dimension.key))
-    for day, load in load_by_load(recent, entity).items():
-        if not table.has(label := load_label(day, load.count)):
-            ids = load.keys()
-            rows = clean(ids.pick(ids.narrow(loaded_through(known, day))), entity)
-            merge_dimension(warehouse, dimension, rows, day, label=label, ids=ids)
+        ids = KeySet.measured(loaded_since(raw, min(due)).select(dimension.key))
+        states = load_states(ids.pick(raw), dimension)
+        record_states(warehouse, dimension, states, label=label, ids=ids)
+    else:
+        table.replace(with_surrogate_keys(version_history(raw, dimension), dimension), label)

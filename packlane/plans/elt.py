@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlane.model import DIMENSIONS, ENTITIES, ORDERS, Dimension, Entity
-from packlane.plans import bronze, dimensions, gold, silver
+from packlane.plans import bronze, dimensions, gold, logs, silver
 from packlane.plans.labels import run_label
 from packlane.quality.anomalies import find_anomalies
 from packlane.quality.exceptions import find_exceptions
@@ -27,8 +27,7 @@ from packlane.sources.warehouse import TABLES, Warehouse
 
 RAW_TABLES = tuple(entity.raw_table for entity in ENTITIES)
 DERIVED_TABLES = (
-    *(entity.clean_table for entity in ENTITIES),
-    *silver.VALIDATED_FROM,
+    *silver.KEYS,
     "anomaly_log",
     "exception_log",
     "data_lineage",
@@ -51,10 +50,10 @@ def run_from_stage(
     run = _Run(warehouse, run_time, f"{run_label(run_time)}-build-{builds_done + 1}", afresh=True)
     names = (*RAW_TABLES, *DERIVED_TABLES, *gold.VIEWS)
 
-    run.begin_attempt(names)
+    run.begin_attempt((*RAW_TABLES, *DERIVED_TABLES))
     bronze.reload_stage(warehouse, open_stage(spark, stage_location), run.label)
     run.write_derived_tables({entity: warehouse.read(entity.raw_table) for entity in ENTITIES})
-    gold.publish_gold(warehouse, run.label)
+    gold.publish_gold(warehouse)
     journal.append(journal.empty(), run.label + _DONE)
 
     layers = F.map_from_arrays(F.lit(list(names)), F.lit([TABLES[name].layer for name in names]))
@@ -139,15 +138,14 @@ class _Run:
         self._log("data_lineage", lineage_entry(ORDERS.clean_table, orders, self.time))
 
     def _log(self, name: str, entries: DataFrame) -> None:
-        table = self.warehouse[name]
-        write = table.replace if self.afresh else table.append
-        write(entries, self.label)
+        if self.afresh:
+            self.warehouse[name].replace(entries, self.label)
+        else:
+            logs.append_once(self.warehouse[name], entries, self.time)
 
     def _write_dimension(self, dimension: Dimension) -> None:
         rows, day = self.warehouse.read(dimension.entity.clean_table), self.time.date()
         if self.afresh or not self.warehouse[dimension.table].exists():
             dimensions.start_dimension(self.warehouse, dimension, rows, day, self.label)
         else:
-            # A null id matches no version, so every run would insert it once more.
-            known = rows.filter(F.isnotnull(dimension.key))
-            dimensions.merge_dimension(self.warehouse, dimension, known, day, label=self.label)
+            dimensions.record_snapshot(self.warehouse, dimension, day, self.label)

@@ -1,13 +1,15 @@
-"""Publishing the five KPIs and the six order views."""
+"""The five KPIs and the six order views, served live or from a published copy."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlane.plans.labels import state_label
 from packlane.quality.anomalies import anomaly_rate
 from packlane.reports import flows, shipping, stock, workforce
 from packlane.session import cached, run_together
@@ -15,38 +17,91 @@ from packlane.sources.warehouse import TABLES, Warehouse
 
 VIEWS = tuple(name for name in TABLES if name.startswith(("kpi_", "vw_")))
 
+_ORDERS_AND_EVENTS = ("orders_clean", "events_clean")
+_STAFF_AND_EVENTS = ("employees_clean", "events_clean")
 
-def publish_gold(warehouse: Warehouse, label: str = "") -> None:
-    """Compute all views from one state of the stored tables, and make them readable by name.
 
-    The results are stored, so that a dashboard reads a few rows instead of joining the events
-    again. Other sessions open them with :func:`packlane.access.open_views`.
+def _statuses(shipped: DataFrame) -> DataFrame:
+    return shipping.sla_status(shipping.ship_times(shipped))
+
+
+# The views of the orders with their ship times, and the others with the tables that they read.
+_OF_SHIPPED = {
+    "vw_ship_time_per_order": shipping.ship_times,
+    "vw_sla_status": _statuses,
+    "vw_missing_shipments": shipping.missing_shipments,
+    "kpi_sla_score": lambda shipped: shipping.sla_score(_statuses(shipped)),
+    "vw_sla_breakdown": lambda shipped: shipping.sla_breakdown(_statuses(shipped)),
+}
+_OF_TABLES = {
+    "vw_event_sequence": (flows.event_sequences, ("events_clean",)),
+    "vw_event_count": (flows.event_counts, ("events_clean",)),
+    "kpi_throughput_rate": (workforce.hourly_throughput, _STAFF_AND_EVENTS),
+    "kpi_employee_productivity": (workforce.employee_productivity, _STAFF_AND_EVENTS),
+    "kpi_anomaly_rate": (anomaly_rate, ("orders_clean", "anomaly_log")),
+    "kpi_inventory_availability": (stock.availability_score, ("inventory_clean",)),
+}
+
+
+def _sources(name: str) -> tuple[str, ...]:
+    return _ORDERS_AND_EVENTS if name in _OF_SHIPPED else _OF_TABLES[name][1]
+
+
+def _state(warehouse: Warehouse, name: str) -> str:
+    return state_label(warehouse[source] for source in _sources(name))
+
+
+def _shipped(warehouse: Warehouse) -> DataFrame:
+    orders, events = map(warehouse.read, _ORDERS_AND_EVENTS)
+    return shipping.with_ship_time(orders.select("order_id", "promised_ship_date"), events)
+
+
+def _computed(warehouse: Warehouse, name: str, shipped: DataFrame | None = None) -> DataFrame:
+    if name in _OF_SHIPPED:
+        return _OF_SHIPPED[name](_shipped(warehouse) if shipped is None else shipped)
+    view, sources = _OF_TABLES[name]
+    return view(*map(warehouse.read, sources))
+
+
+def current_view(warehouse: Warehouse, name: str) -> DataFrame:
+    """A view of the tables as they now stand. Its stored copy is used only while that is true."""
+    stored = warehouse[name]
+    is_current = stored.last_label() == _state(warehouse, name)
+    return stored.read() if is_current else _computed(warehouse, name)
+
+
+def serve_views(
+    warehouse: Warehouse, read: Callable[[Warehouse, str], DataFrame] = current_view
+) -> None:
+    """Make the views readable by name, and let them follow every write through ``warehouse``.
+
+    Nothing is computed until a view is read. ``read`` may apply a role's policies.
     """
-    orders, events = warehouse.read("orders_clean"), warehouse.read("events_clean")
-    employees, inventory = warehouse.read("employees_clean"), warehouse.read("inventory_clean")
-    log = warehouse.read("anomaly_log")
-
-    def store(name: str, view: Callable[..., DataFrame], *inputs: DataFrame) -> None:
-        warehouse[name].replace(view(*inputs), label)
-
-    promises = orders.select("order_id", "promised_ship_date")
-    with cached(shipping.with_ship_time(promises, events)) as shipped:
-        ship_times = shipping.ship_times(shipped)
-        statuses = shipping.sla_status(ship_times)
-        views = [
-            ("vw_event_sequence", flows.event_sequences, events),
-            ("vw_ship_time_per_order", shipping.ship_times, shipped),
-            ("vw_event_count", flows.event_counts, events),
-            ("kpi_throughput_rate", workforce.hourly_throughput, employees, events),
-            ("kpi_employee_productivity", workforce.employee_productivity, employees, events),
-            ("kpi_anomaly_rate", anomaly_rate, orders, log),
-            ("kpi_inventory_availability", stock.availability_score, inventory),
-            ("vw_sla_status", shipping.sla_status, ship_times),
-            ("vw_missing_shipments", shipping.missing_shipments, shipped),
-            ("kpi_sla_score", shipping.sla_score, statuses),
-            ("vw_sla_breakdown", shipping.sla_breakdown, statuses),
-        ]
-        run_together(warehouse.spark, [partial(store, *view) for view in views])
+    one_at_a_time = Lock()
+
+    def point_at_present_tables(names: list[str]) -> None:
+        with one_at_a_time:
+            for name in names:
+                read(warehouse, name).createOrReplaceTempView(name)
+
+    point_at_present_tables(list(VIEWS))
+    for table in {source for name in VIEWS for source in _sources(name)}:
+        readers = [name for name in VIEWS if table in _sources(name)]
+        warehouse[table].listeners.append(partial(point_at_present_tables, readers))
+
+
+def publish_gold(warehouse: Warehouse) -> None:
+    """Store all views for the present state of the tables, and make them readable by name.
+
+    Until its tables change, a dashboard then reads a few rows instead of joining the events again.
+    A view whose copy is still current is skipped.
+    """
+
+    def store(name: str, shipped: DataFrame) -> None:
+        warehouse[name].replace(_computed(warehouse, name, shipped), _state(warehouse, name))
+
+    with cached(_shipped(warehouse)) as shipped:
+        run_together(warehouse.spark, [partial(store, name, shipped) for name in VIEWS])
     for name in VIEWS:
         warehouse.read(name).createOrReplaceTempView(name)
 

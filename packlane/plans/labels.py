@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date, datetime
+from itertools import accumulate
 
+from pyspark.sql import DataFrame
+
+from packlane.model import LOAD_DATE
 from packlane.sources.tables import Table
 
-_LOAD_LABEL = re.compile(r"load-([\d-]+)\.rows-\d+")
+_STATE_LABEL = re.compile(r"state(-\d+)+")
 
 
 def run_label(run_time: datetime) -> str:
     return f"run-{run_time.isoformat().replace(':', '')}"
 
 
-def load_label(day: date, rows: int) -> str:
-    """It holds the load's size, so that a day to which more rows are delivered is due again."""
-    return f"load-{day.isoformat()}.rows-{rows}"
+def due_loads(raw: DataFrame, table: Table) -> dict[date, str]:
+    """The label of each load in ``raw`` that ``table`` has yet to take in, oldest first.
+
+    A label holds the number of rows loaded up to and on its day. So it vouches for all earlier
+    loads as well, and a day to which more rows are delivered is due again.
+    """
+    sizes = dict(sorted(raw.groupBy(LOAD_DATE).count().collect()))
+    labels = [f"load-{day}.rows-{rows}" for day, rows in zip(sizes, accumulate(sizes.values()))]
+    reached = next((n for n in range(len(labels), 0, -1) if table.has(labels[n - 1])), 0)
+    return dict(list(zip(sizes, labels))[reached:])
+
+
+def state_label(sources: Iterable[Table]) -> str:
+    """The label for something that is derived from ``sources`` as they now stand."""
+    return "-".join(["state", *(str(table.version()) for table in sources)])
 
 
-def last_applied_load(table: Table) -> date | None:
-    """The day of the latest load that was written to a table under its :func:`load_label`."""
-    found = map(_LOAD_LABEL.fullmatch, table.labels())
-    return max((date.fromisoformat(label[1]) for label in found if label), default=None)
+def versions_in(label: str) -> list[int]:
+    """The versions of the sources in a :func:`state_label`; none in any other label."""
+    return list(map(int, label.split("-")[1:])) if _STATE_LABEL.fullmatch(label) else []

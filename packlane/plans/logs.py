@@ -7,15 +7,19 @@ from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from packlane.functions.times import time_literal
 from packlane.model import EVENTS, INVENTORY, ORDERS, Entity
 from packlane.operators.versions import as_of, load_dates, timeline
 from packlane.plans.labels import run_label
+from packlane.plans.silver import stored_winners
 from packlane.quality.anomalies import find_anomalies
 from packlane.quality.exceptions import find_exceptions
 from packlane.quality.flow_checks import broken_flow_timeline, broken_flows
-from packlane.quality.lineage import lineage_by_load
+from packlane.quality.lineage import lineage_by_load, lineage_entry
 from packlane.session import materialize, run_together
+from packlane.sources.tables import Table
 from packlane.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,6 +27,23 @@ logger = logging.getLogger(__name__)
 DETECTION_COMPLETED = "ANOMALY DETECTION COMPLETED"
 
 
+def is_logged(log: Table, run_time: datetime) -> bool:
+    """Whether a log has the entries of that run, also if their own folder has been cleared away."""
+    if log.has(run_label(run_time)):
+        return True
+    if not log.is_compacted():
+        return False
+    entries = log.read()
+    logged_at = F.col("created_at" if "created_at" in entries.columns else "load_time")
+    return not entries.filter(logged_at == time_literal(run_time)).isEmpty()
+
+
+def append_once(log: Table, entries: DataFrame, run_time: datetime, label: str = "") -> None:
+    """Append a run's entries, unless that run, or any with the same ``label``, is in the log."""
+    if not is_logged(log, run_time):
+        log.append(entries, label or run_label(run_time))
+
+
 def detect_anomalies(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -34,6 +55,12 @@ def detect_anomalies(
     return _log_anomalies(warehouse, orders, inventory, broken_flows(events), run_time)
 
 
+def detect_in_stored(warehouse: Warehouse, run_time: datetime) -> str:
+    """As :func:`detect_anomalies`, over the warehouse's own clean tables."""
+    checked = map(warehouse.read, ("orders_clean", "inventory_clean", "events_clean"))
+    return detect_anomalies(warehouse, *checked, run_time)
+
+
 def detect_after_each_load(
     warehouse: Warehouse, raw_orders: DataFrame, raw_inventory: DataFrame, raw_events: DataFrame
 ) -> list[date]:
@@ -43,9 +70,8 @@ def detect_after_each_load(
     pass over the raw rows, after which a run only filters and appends.
     """
     days = load_dates(raw_orders, raw_inventory, raw_events)
-    logged = set(warehouse["anomaly_log"].labels())
     run_times = (datetime.combine(day, time()) for day in days)
-    due = [run_time for run_time in run_times if run_label(run_time) not in logged]
+    due = [run_time for run_time in run_times if not is_logged(warehouse["anomaly_log"], run_time)]
     if due:
         timelines = (
             timeline(raw_orders, ORDERS.narrowed("promised_ship_date")),
@@ -67,17 +93,33 @@ def _log_anomalies(
     run_time: datetime,
 ) -> str:
     hits = find_anomalies(orders, inventory, flows, run_time)
-    warehouse["anomaly_log"].append(hits, run_label(run_time))
+    append_once(warehouse["anomaly_log"], hits, run_time)
     logger.info(DETECTION_COMPLETED)
     return DETECTION_COMPLETED
 
 
 def log_exceptions(
-    warehouse: Warehouse, latest_orders: DataFrame, customers: DataFrame, run_time: datetime
+    warehouse: Warehouse,
+    latest_orders: DataFrame,
+    customers: DataFrame,
+    run_time: datetime,
+    label: str = "",
 ) -> None:
     """Append the exceptions among the winning order rows to the exception log."""
     found = find_exceptions(latest_orders, customers, run_time)
-    warehouse["exception_log"].append(found, run_label(run_time))
+    append_once(warehouse["exception_log"], found, run_time, label)
+
+
+def log_stored_exceptions(warehouse: Warehouse, run_time: datetime, label: str = "") -> None:
+    """As :func:`log_exceptions`, over the warehouse's own clean tables."""
+    latest, customers = stored_winners(warehouse, ORDERS), warehouse.read("customers_clean")
+    log_exceptions(warehouse, latest, customers, run_time, label)
+
+
+def log_size(warehouse: Warehouse, table: str, run_time: datetime, label: str = "") -> None:
+    """Append the lineage row that records a stored table's present size."""
+    entry = lineage_entry(table, warehouse.read(table), run_time)
+    append_once(warehouse["data_lineage"], entry, run_time, label)
 
 
 def log_lineage(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:

@@ -13,12 +13,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.functions.times import day_literal, days_literal
-from packlane.model import EVENTS, LOAD_DATE, ORDERS, Entity
-from packlane.operators.arrivals import Arrivals, load_by_load
-from packlane.operators.changes import takeover_changes
-from packlane.operators.versions import IS_NEW, PREVIOUS, takeovers, winners
-from packlane.plans.labels import load_label
+from packlane.functions.times import days_literal
+from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, LOAD_DATE, ORDERS, Entity
+from packlane.operators.arrivals import Arrivals, all_at_once, load_by_load
+from packlane.operators.key_sets import KeySet
+from packlane.operators.versions import IS_NEW, PREVIOUS, loaded_since, takeovers, winners
+from packlane.plans.labels import due_loads, state_label
 from packlane.quality import cleaning
 from packlane.quality.lineage import Funnel, row_accounts
 from packlane.session import run_together
@@ -33,6 +33,14 @@ VALIDATED_FROM = {
     "events_valid": "events_clean",
     "events_final": "events_valid",
 }
+VALIDATION_READS = (EVENTS, ORDERS, CUSTOMERS, EMPLOYEES)
+
+# The eight silver tables, with the columns that identify their rows.
+KEYS = {entity.clean_table: entity.key for entity in ENTITIES} | {
+    "orders_valid": ORDERS.key,
+    "events_valid": EVENTS.key,
+    "events_final": EVENTS.key,
+}
 
 
 def _as_stored(latest: DataFrame, entity: Entity) -> DataFrame:
@@ -54,9 +62,30 @@ def rebuild_clean(warehouse: Warehouse, entity: Entity, raw: DataFrame, label: s
     warehouse[entity.clean_table].replace(_as_stored(winners(raw, entity), entity), label)
 
 
+def rebuild_all_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
+    """Rebuild several clean tables side by side."""
+    run_together(warehouse.spark, [partial(rebuild_clean, warehouse, *new) for new in raw.items()])
+
+
+def restate_clean(
+    warehouse: Warehouse, entity: Entity, keys: KeySet, raw: DataFrame, label: str = ""
+) -> None:
+    """Let the versions in ``raw`` alone decide the winners of ``keys``; other keys stay as they are.
+
+    The table is replaced, as a later merge must not find the former winners among its old rows.
+    """
+    others = keys.leave_out(stored_winners(warehouse, entity))
+    latest = others.unionByName(winners(keys.pick(raw), entity))
+    warehouse[entity.clean_table].replace(_as_stored(latest, entity), label)
+
+
 def rebuild_validated(warehouse: Warehouse, label: str = "") -> None:
-    """Replace the three validated tables with those that the stored clean tables give."""
+    """Replace the three validated tables with those that the stored clean tables give.
+
+    Without a ``label``, that is done once for each state of the clean tables.
+    """
     read = warehouse.read
+    label = label or state_label(warehouse[entity.clean_table] for entity in VALIDATION_READS)
     orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
     warehouse["orders_valid"].replace(orders, label)
     events = cleaning.valid_events(*map(read, ("events_clean", "orders_valid", "employees_clean")))
@@ -80,8 +109,7 @@ def build_silver(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataF
 
     For each table, ``rows_in = rows_superseded + rows_rejected + rows_out``.
     """
-    rebuilds = [partial(rebuild_clean, warehouse, entity, rows) for entity, rows in raw.items()]
-    run_together(warehouse.spark, rebuilds)
+    rebuild_all_clean(warehouse, raw)
     rebuild_validated(warehouse)
 
     read, funnels = warehouse.read, {}
@@ -93,23 +121,33 @@ def build_silver(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataF
     return row_accounts(funnels)
 
 
-def merge_raw(warehouse: Warehouse, arrivals: Arrivals, label: str) -> None:
+def merge_raw(
+    warehouse: Warehouse, arrivals: Arrivals, label: str, *, more_to_come: bool = False
+) -> None:
     """Upsert new raw rows into their clean table. Only keys whose winner changes are written."""
     entity = arrivals.entity
     table = warehouse[entity.clean_table]
     if arrivals.count and not table.has(label):
         # A replaced version loses against its successor anyway, so it need not be sorted out.
-        held = _as_raw(table.read_with_replaced(arrivals.keys()), entity)
-        table.upsert(_as_stored(takeovers(held, arrivals.rows, entity), entity), label)
+        held = _as_raw(arrivals.keys().pick(table.read_with_replaced()), entity)
+        taken = _as_stored(takeovers(held, arrivals.rows, entity), entity)
+        table.upsert(taken, label, more_to_come=more_to_come)
 
 
-def merged_changes(warehouse: Warehouse, entity: Entity, label: str) -> DataFrame:
-    """The change feed of one :func:`merge_raw`. It is read from that write, so it never changes."""
-    return takeover_changes(warehouse[entity.clean_table].written_by(label), entity)
+def take_in(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:
+    """Merge all unapplied loads of ``raw`` in one step, and leave the table as a plain scan."""
+    table = warehouse[entity.clean_table]
+    if due := due_loads(raw, table):
+        arrivals = all_at_once(loaded_since(raw, min(due)), entity)
+        merge_raw(warehouse, arrivals, due[max(due)], more_to_come=True)
+    table.compact()
 
 
 def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Apply each raw table's unapplied loads, oldest first, and count what each one changed."""
+    """Apply each raw table's unapplied loads, oldest first, and count what each one changed.
+
+    The tables are compacted once at the end, so that reading them is a plain scan.
+    """
     refreshes = [partial(_refresh, warehouse, entity, rows) for entity, rows in raw.items()]
     effects = reduce(DataFrame.unionByName, run_together(warehouse.spark, refreshes))
     tallies = effects.groupBy("table_name", LOAD_DATE, "rows_before").agg(
@@ -120,23 +158,14 @@ def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> Data
     return tallies.withColumn("row_count", F.col("rows_before") + growth).drop("rows_before")
 
 
-def _unapplied(raw: DataFrame, labels: set[str]) -> DataFrame:
-    """The rows of the loads that are not among ``labels``. Finding these reads only load dates."""
-    if not labels:
-        return raw
-    sizes = raw.groupBy(LOAD_DATE).count().collect()
-    due = (day for day, rows in sizes if load_label(day, rows) not in labels)
-    return raw.filter(F.col(LOAD_DATE).isin(*map(day_literal, due)))
-
-
 def _refresh(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> DataFrame:
     """Apply the due loads. Returns each written row's ``effect``, and a row with none per load."""
     table = warehouse[entity.clean_table]
     rows_before = table.read().count() if table.exists() else 0
-    applied = {}
-    for day, load in load_by_load(_unapplied(raw, set(table.labels())), entity).items():
-        applied[day] = load_label(day, load.count)
-        merge_raw(warehouse, load, applied[day])
+    if applied := due_loads(raw, table):
+        for day, load in load_by_load(loaded_since(raw, min(applied)), entity).items():
+            merge_raw(warehouse, load, applied[day], more_to_come=True)
+    table.compact()
 
     old, new = F.col(PREVIOUS), entity.row_if_clean()
     effect = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")

@@ -46,6 +46,19 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
+def rename(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder a name that isn't in use."""
+    file_system, path = _resolve(spark, folder)
+    if exists(spark, new_name) or not file_system.rename(path, _resolve(spark, new_name)[1]):
+        raise OSError(f"Could not rename {folder} to {new_name}.")
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     file_system, path = _resolve(spark, location)

@@ -11,31 +11,31 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from packlane.operators.changes import DELETE, snapshot_changes
-from packlane.operators.joins import broadcast_if_small, lookup_null_safe
+from packlane.operators.changes import changed_pairs
+from packlane.operators.joins import fits_broadcast, lookup_null_safe
 from packlane.operators.key_sets import KeySet
+from packlane.sources import files
 from packlane.sources.write_folders import APPEND, COMPACT, REPLACE, UPSERT, Write, WriteFolders
 
 logger = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 NEW_KEY = "_new_key"
+WRITE_NO = "_write_no"
 UPSERTS_BEFORE_COMPACTION = 64
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Files of this size need no count: by default, Spark broadcasts them of its own accord.
 _PLAINLY_SMALL_BYTES = 10 * 2**20
 
-_WRITE_NO = "_write_no"
-
 
 class Table:
     """A stored table. With a ``key`` it holds one row per key and takes upserts.
@@ -43,71 +43,90 @@ class Table:
     Columns whose names start with an underscore are bookkeeping, which :meth:`read` hides. A
     table with a declared ``schema`` reads as empty until it is first written. Rows are cast to
     that schema by name, and columns that they lack read as null.
+
+    If the table ``is_streamed``, a write is made in a hidden folder and renamed when it is
+    complete. Like Spark's own stream checkpoints, that needs storage with an atomic rename.
+    Each of the ``listeners`` is called after every write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        is_streamed: bool = False,
+        sorted_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self.is_streamed = is_streamed
+        self.listeners: list[Callable[[], None]] = []
+        self._sort_order = [sorted_by] if sorted_by else self.key[:1]
         self._folders = WriteFolders(spark, path)
         self._written_schemas: dict[Write, StructType] = {}
+        self._corrections_up_to: dict[Write, int] = {}
 
     def exists(self) -> bool:
-        return bool(self._folders.history())
+        return any(self._folders.newest_first())
+
+    def version(self) -> int:
+        """A number that grows whenever the content may have changed; 0 before the first write."""
+        last = self._folders.last_change()
+        return last.number if last else 0
+
+    def last_label(self) -> str:
+        last = self._folders.last_change()
+        return last.label if last else ""
 
     def labels(self) -> list[str]:
         """The labels of the writes that went into the present content, oldest first."""
-        return [write.label for write in self._folders.history() if write.label]
+        return [write.label for write in self._folders.newest_first() if write.label][::-1]
 
     def has(self, label: str) -> bool:
-        return bool(label) and label in self.labels()
-
-    def read(self, near: KeySet | None = None, skipping: str | None = None) -> DataFrame:
-        """The table's rows, less those stored under the label ``skipping``.
-
-        With ``near``, most rows of other keys are left out, which makes a later join cheap.
-        """
-        return without_bookkeeping(self.read_with_bookkeeping(near, skipping))
+        return bool(label) and any(self._folders.newest_first(lambda write: write.label == label))
 
-    def read_matching(self, keys: KeySet | None, skipping: str | None = None) -> DataFrame:
-        """As :meth:`read`, but exactly the rows of ``keys``; all rows if these are None."""
-        rows = self.read(keys, skipping)
+    def read(self, keys: KeySet | None = None) -> DataFrame:
+        """The table's rows, or only those of ``keys``."""
+        rows = without_bookkeeping(self.read_with_bookkeeping())
         return keys.pick(rows) if keys else rows
 
-    def read_with_bookkeeping(
-        self, near: KeySet | None = None, skipping: str | None = None
-    ) -> DataFrame:
+    def read_with_bookkeeping(self) -> DataFrame:
         """As :meth:`read`, but with hidden columns and with the last rows of deleted keys."""
         writes = self._folders.current()
-        rows = self._scan([write for write in writes if write.label != skipping], near)
+        rows = self._scan(writes)
         if not self.key or len(writes) < 2:
             return rows
-        corrections = self._scan(writes[1:]).filter(f"NOT {NEW_KEY}")
-        corrections = corrections.selectExpr(*self.key, f"{_WRITE_NO} AS _corrected_in")
-        if self._folders.size(writes[1:]) > _PLAINLY_SMALL_BYTES:
-            corrections = broadcast_if_small(corrections, corrections.count())
-        is_later = F.expr(f"_corrected_in > {_WRITE_NO}")
+        corrections = self._corrections(writes)
+        if self._has_few_corrections(writes):
+            corrections = F.broadcast(corrections)
+        is_later = F.expr(f"_corrected_in > {WRITE_NO}")
         return lookup_null_safe(rows, corrections, self.key, "left_anti", is_later)
 
-    def read_with_replaced(self, near: KeySet | None = None) -> DataFrame:
+    def read_with_replaced(self) -> DataFrame:
         """As :meth:`read_with_bookkeeping`, but without the join that drops replaced rows."""
-        return self._scan(self._folders.current(), near)
+        return self._scan(self._folders.current())
 
     def read_stream(self, reader: DataStreamReader) -> DataFrame:
-        """The present rows of a declared table without a key, then those that are appended.
-
-        The stream doesn't wait for markers, so the rows of a retried write can come twice.
-        """
+        """The present rows of a table that ``is_streamed``, then those of each complete write."""
+        if not self.is_streamed:
+            raise ValueError(f"{self.path} is not written in a way that streams can follow.")
         first = min((write.number for write in self._folders.current()), default=0)
         is_current = F.substring_index("_metadata.file_path", "/", -2) >= f"{first:08d}"
-        return reader.schema(self._declared).parquet(f"{self.path}/*").filter(is_current)
+        return reader.schema(self._declared).parquet(f"{self.path}/[0-9]*").filter(is_current)
 
     def written_by(self, *labels: str) -> DataFrame:
         """Exactly the rows that the writes with these labels stored."""
-        return self._scan([write for write in self._folders.history() if write.label in labels])
+        return self._scan(sorted(self._folders.newest_first(lambda write: write.label in labels)))
+
+    def written_after(self, version: int) -> DataFrame | None:
+        """The rows of all writes since a :meth:`version`; None if they don't tell what changed."""
+        writes = self._folders.changes_after(version)
+        if writes is None:
+            return None
+        return self._scan(writes) if writes else self.read_with_replaced().limit(0)
 
     def greatest(self, column: str) -> object:
         """The greatest value of a column, also among rows that upserts have since replaced."""
@@ -125,64 +144,86 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, REPLACE, label)
+        self._write_once(rows, REPLACE, label)
+
+    def keep_only(self, condition: Column) -> None:
+        """Drop the rows that fail ``condition``. The last write still counts as having been made."""
+        self._write(self.read().filter(condition), REPLACE, self.last_label())
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the content."""
         if self.key:
             raise ValueError(f"{self.path} has a key: upsert instead of appending.")
-        self._write(rows, APPEND, label)
+        self._write_once(rows, APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
+    def upsert(self, rows: DataFrame, label: str = "", *, more_to_come: bool = False) -> None:
         """Store ``rows``, one per key, in place of their keys' rows.
 
-        Only ``rows`` are written, and readers leave out what they replace, until enough upserts
-        have piled up to compact. A row whose column ``DELETED`` is true removes its key. One
-        whose ``NEW_KEY`` is true is known to replace nothing, which saves readers the search.
+        Only ``rows`` are written, and readers leave out what they replace. A row whose column
+        ``DELETED`` is true removes its key. One whose ``NEW_KEY`` is true is known to replace
+        nothing. Once the others are too many to broadcast, or the folders too many to list, the
+        table is compacted, so readers never shuffle it. ``more_to_come`` leaves that to the caller.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by.")
-        if len(self._folders.current()) > UPSERTS_BEFORE_COMPACTION and not self.has(label):
-            self.compact()
-        self._write(rows, UPSERT, label)
+        self._write_once(rows, UPSERT, label)
+        if not more_to_come:
+            writes = self._folders.current()
+            if len(writes) > UPSERTS_BEFORE_COMPACTION or not self._has_few_corrections(writes):
+                self.compact()
 
     def restate(self, keys: KeySet, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` all that the table holds for ``keys``, writing only what differs."""
-        feed = snapshot_changes(self.read_matching(keys), rows, self.key)
-        is_gone, is_update = F.col("action") == DELETE, F.col("is_update")
-        flags = {DELETED: is_gone, NEW_KEY: ~is_gone & ~is_update}
-        outcomes = feed.filter(~(is_gone & is_update)).withColumns(flags)
-        self.upsert(outcomes.drop("action", "is_update"), label)
+        outcomes = changed_pairs(self.read(keys), rows, self.key).select(
+            F.inline(F.array(F.coalesce("new", "old"))),
+            F.isnull("new").alias(DELETED),
+            F.isnull("old").alias(NEW_KEY),
+        )
+        self.upsert(outcomes, label)
 
     def compact(self) -> None:
         """Write the present content to one folder, which makes later reads plain scans."""
         if len(self._folders.current()) > 1:
             self._write(self.read_with_bookkeeping(), COMPACT, "")
 
+    def is_compacted(self) -> bool:
+        """Whether older writes, and with them their labels, may have been cleared away."""
+        return any(self._folders.newest_first(lambda write: write.kind == COMPACT))
+
     def unused_folders(self) -> list[str]:
-        """Older folders whose Parquet files new readers don't open, for a retention job."""
+        """Older folders that neither new readers nor later jobs need, for a retention job."""
         return [write.folder for write in self._folders.unused()]
 
     @cached_property
     def _declared(self) -> StructType:
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        bookkeeping = f", {DELETED} boolean, {NEW_KEY} boolean, {_WRITE_NO} int"
+        bookkeeping = f", {DELETED} boolean, {NEW_KEY} boolean, {WRITE_NO} int"
         return StructType.fromDDL(self.schema + (bookkeeping if self.key else ""))
 
+    def _write_once(self, rows: DataFrame, kind: str, label: str) -> None:
+        if not self.has(label):
+            self._write(rows, kind, label)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if self.has(label):
-            return
         write = self._folders.next(kind, label)
         if self.key:
             unset = {flag: F.lit(False) for flag in (DELETED, NEW_KEY) if flag not in rows.columns}
-            rows = rows.withColumns({**unset, _WRITE_NO: F.lit(write.number)})
+            rows = rows.withColumns({**unset, WRITE_NO: F.lit(write.number)})
         if self.schema:
             rows = self._as_declared(rows)
         else:
             self._written_schemas = {write: rows.schema}
-        self._save(rows, write.folder)
+        if order := [name for name in self._sort_order if name in rows.columns]:
+            rows = rows.sortWithinPartitions(*order)
+        if self.is_streamed:
+            self._save(rows, write.hidden_folder)
+            files.rename(self.spark, write.hidden_folder, write.folder)
+        else:
+            self._save(rows, write.folder)
         logger.info("Wrote %s", write.folder)
+        for listener in self.listeners:
+            listener()
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -193,13 +234,26 @@ class Table:
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(folder)
 
-    def _scan(self, writes: list[Write], near: KeySet | None = None) -> DataFrame:
+    def _scan(self, writes: list[Write]) -> DataFrame:
         if not writes:
             return self.empty()
         schema = self._declared if self.schema else self._written_schemas.get(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(*(write.folder for write in writes))
-        return near.narrow(rows, self._folders.size(writes)) if near else rows
+        return reader.parquet(*(write.folder for write in writes))
+
+    def _corrections(self, writes: list[Write]) -> DataFrame:
+        """The keys whose older rows the later ones of ``writes`` replace."""
+        later = self._scan(writes[1:]).filter(f"NOT {NEW_KEY}")
+        return later.selectExpr(*self.key, f"{WRITE_NO} AS _corrected_in")
+
+    def _has_few_corrections(self, writes: list[Write]) -> bool:
+        if self._folders.size(writes[1:]) <= _PLAINLY_SMALL_BYTES:
+            return True
+        count = self._corrections_up_to.get(writes[-1])
+        if count is None:
+            count = self._corrections(writes).count()
+            self._corrections_up_to = {writes[-1]: count}
+        return fits_broadcast(count)
 
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:

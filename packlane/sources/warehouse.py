@@ -15,11 +15,12 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 
 class TableSpec(NamedTuple):
-    """Where a table lives, the key by which it takes upserts, and its declared columns."""
+    """Where a table lives, its key for upserts, its declared columns, and if streams read it."""
 
     layer: str
     key: tuple[str, ...] = ()
     schema: str | None = None
+    is_streamed: bool = False
 
 
 def _clean_table(entity: Entity) -> TableSpec:
@@ -28,12 +29,13 @@ def _clean_table(entity: Entity) -> TableSpec:
 
 
 def _feed_table(entity: Entity) -> TableSpec:
-    change = "action string, is_update boolean"
-    return TableSpec(SILVER, schema=f"{LOAD_DATE} date, {entity.schema}, {change}")
+    schema = f"{LOAD_DATE} date, {entity.schema}, action string, is_update boolean"
+    return TableSpec(SILVER, (*entity.key, LOAD_DATE, "action"), schema)
 
 
 TABLES = {
-    **{entity.raw_table: TableSpec(BRONZE, schema=entity.raw_schema) for entity in ENTITIES},
+    **{e.raw_table: TableSpec(BRONZE, schema=e.raw_schema, is_streamed=True) for e in ENTITIES},
+    **{e.withdrawn_table: TableSpec(BRONZE, schema=e.raw_schema) for e in ENTITIES},
     "load_history": TableSpec(
         BRONZE,
         schema="file_name string, target_table string, status string, rows_parsed bigint, "
@@ -64,6 +66,7 @@ TABLES = {
     "employee_role_map": TableSpec(GOLD, schema="role_name string, hub_id bigint"),
     **{dim.table: TableSpec(GOLD, (dim.key, dim.surrogate_key), dim.schema) for dim in DIMENSIONS},
     "fact_orders": TableSpec(GOLD),
+    "fact_events": TableSpec(GOLD),
     "kpi_sla_score": TableSpec(GOLD),
     "kpi_throughput_rate": TableSpec(
         GOLD,
@@ -85,6 +88,9 @@ TABLES = {
     "vw_sla_breakdown": TableSpec(GOLD),
 }
 
+# Files are sorted by the first key column, or by this one, so that a range of ids skips the rest.
+SORTED_BY = {"events_clean": "order_id"}
+
 
 class Warehouse:
     """The tables of ``TABLES`` under ``root``, a folder on storage that all executors share."""
@@ -93,8 +99,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = {
-            name: Table(spark, f"{self.root}/{spec.layer}/{name}", spec.key, spec.schema)
-            for name, spec in TABLES.items()
+            name: Table(spark, f"{self.root}/{layer}/{name}", *traits, sorted_by=SORTED_BY.get(name))
+            for name, (layer, *traits) in TABLES.items()
         }
 
     @classmethod

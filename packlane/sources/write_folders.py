@@ -3,13 +3,14 @@
     orders_clean/00000001-replace-run-1/
     orders_clean/00000002-upsert-load-2024-01-29.rows-14200/
 
-A folder counts once Spark has put its ``_SUCCESS`` marker there, so a write that is under way or
-has failed is never seen. Folders are neither changed nor deleted.
+A folder counts once Spark has put its ``_SUCCESS`` marker there and its name doesn't start with an
+underscore, so a write that is under way or has failed is never seen. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ from packlane.sources import files
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
-_FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)-([\w.-]*)")
+_FOLDER_NAME = re.compile(r"_?(\d{8})-([a-z]+)-([\w.-]*)")
 
 
 class Write(NamedTuple):
@@ -27,9 +28,15 @@ class Write(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def hidden_folder(self) -> str:
+        """Where the write can be made without streams seeing its files."""
+        parent, _, name = self.folder.rpartition("/")
+        return f"{parent}/_{name.lstrip('_')}"
+
 
 class WriteFolders:
-    """The writes under ``path``, always oldest first. What can't change is looked up only once."""
+    """The writes under ``path``. Only those that matter to a question are probed, and only once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -37,24 +44,47 @@ class WriteFolders:
         self._complete: set[Write] = set()
         self._sizes: dict[Write, int] = {}
 
-    def history(self) -> list[Write]:
-        """The complete writes that went into the present content."""
-        attempts = self._attempts()
-        for write in set(attempts) - self._complete:
-            if files.exists(self._spark, f"{write.folder}/_SUCCESS"):
-                self._complete.add(write)
-        return _from_last(REPLACE, [write for write in attempts if write in self._complete])
+    def newest_first(self, wanted: Callable[[Write], bool] = lambda write: True) -> Iterator[Write]:
+        """The ``wanted`` ones of the complete writes that went into the present content."""
+        for write in reversed(self._attempts()):
+            if (wanted(write) or write.kind == REPLACE) and self._is_complete(write):
+                if wanted(write):
+                    yield write
+                if write.kind == REPLACE:
+                    return
 
     def current(self) -> list[Write]:
-        """The writes that a reader needs: a compaction stands for all before it."""
-        return _from_last(COMPACT, self.history())
+        """The writes that a reader needs, oldest first: a compaction stands for all before it."""
+        needed = []
+        for write in self.newest_first():
+            needed.append(write)
+            if write.kind == COMPACT:
+                break
+        return needed[::-1]
+
+    def last_change(self) -> Write | None:
+        return next(self.newest_first(lambda write: write.kind != COMPACT), None)
+
+    def changes_after(self, number: int) -> list[Write] | None:
+        """The later appends and upserts; None if a replace came since, or a folder was removed."""
+        later = [write for write in self._attempts() if write.number > number]
+        complete = list(filter(self._is_complete, later))
+        has_gap = bool(later) and later[-1].number - number != len(later)
+        if has_gap or any(write.kind == REPLACE for write in complete):
+            return None
+        return [write for write in complete if write.kind != COMPACT]
 
     def unused(self) -> list[Write]:
-        """Replaced and failed writes. One after the last complete one may still be under way."""
-        current = set(self.current())
-        newest = max((write.number for write in current), default=0)
-        older = (write for write in self._attempts() if write.number < newest)
-        return [write for write in older if write not in current]
+        """Replaced, compacted and failed writes, which nothing needs any more.
+
+        A write after the last complete one may still be under way. The newest append or upsert of
+        each series of labels, such as ``load-...``, is kept because it says how far its job came.
+        """
+        needed = set(self.current())
+        newest = max((write.number for write in needed), default=0)
+        additions = list(self.newest_first(lambda write: write.kind in (APPEND, UPSERT)))
+        needed.update({write.label.partition("-")[0]: write for write in additions[::-1]}.values())
+        return [old for old in self._attempts() if old.number < newest and old not in needed]
 
     def next(self, kind: str, label: str) -> Write:
         """A write to a folder that no earlier attempt has used."""
@@ -70,11 +100,12 @@ class WriteFolders:
             self._sizes[write] = files.size(self._spark, write.folder)
         return sum(self._sizes[write] for write in writes)
 
+    def _is_complete(self, write: Write) -> bool:
+        is_unknown = write not in self._complete and write.folder != write.hidden_folder
+        if is_unknown and files.exists(self._spark, f"{write.folder}/_SUCCESS"):
+            self._complete.add(write)
+        return write in self._complete
+
     def _attempts(self) -> list[Write]:
         names = map(_FOLDER_NAME.fullmatch, files.names_in(self._spark, self._path))
-        return [Write(int(n[1]), n[2], n[3], f"{self._path}/{n[0]}") for n in names if n]
-
-
-def _from_last(kind: str, writes: list[Write]) -> list[Write]:
-    start = max((index for index, write in enumerate(writes) if write.kind == kind), default=0)
-    return writes[start:]
+        return sorted(Write(int(n[1]), n[2], n[3], f"{self._path}/{n[0]}") for n in names if n)

@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import functions as F
-
-from packlane.functions.times import day_literal
-from packlane.model import (
-    CUSTOMERS,
-    DIM_CUSTOMERS,
-    EMPLOYEES,
-    EVENTS,
-    INVENTORY,
-    LOAD_DATE,
-    ORDERS,
-    Dimension,
-    Entity,
-)
-from packlane.operators.changes import upserts
-from packlane.operators.scd2 import MergePolicy
-from packlane.plans.dimensions import FULL_HISTORY, SEGMENT_MOVES, merge_dimension
+from packlane.model import DIM_CUSTOMERS, EVENTS, INVENTORY, ORDERS, Dimension, Entity
+from packlane.operators.changes import changes_by_load
+from packlane.operators.scd2 import MergePolicy, load_states
+from packlane.plans.dimensions import FULL_HISTORY, SEGMENT_MOVES, record_states
 from packlane.quality.anomalies import find_anomalies
 from packlane.streaming import upkeep
 from packlane.streaming.runner import Batch, Job
@@ -29,9 +18,17 @@ ANOMALY_MINUTES = 10
 DIMENSION_MINUTES = 5
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def clean_table(entity: Entity) -> Job:
     """Keep an entity's clean table current."""
-    return Job((entity,))
+    return Job(entity.clean_table, (entity,))
+
+
+def _keeping(derived: upkeep.Derived) -> Job:
+    return Job(derived.name, derived.reads, lambda batch: derived.catch_up(batch.warehouse))
 
 
 def final_events() -> Job:
@@ -40,60 +37,68 @@ def final_events() -> Job:
     An event waits in the clean table until its order, customer and employee are there, and
     leaves again if a correction invalidates it.
     """
-    return Job((EVENTS, ORDERS, CUSTOMERS, EMPLOYEES), upkeep.update_final_events)
+    return _keeping(upkeep.FINAL_EVENTS)
 
 
 def sla_status() -> Job:
     """Keep ``vw_sla_status`` current."""
-    return Job((ORDERS, EVENTS), upkeep.update_sla_status)
+    return _keeping(upkeep.SLA_STATUS)
 
 
 def hourly_throughput() -> Job:
     """Keep ``kpi_throughput_rate`` current."""
-    return Job((EVENTS, EMPLOYEES), upkeep.update_throughput)
+    return _keeping(upkeep.THROUGHPUT)
 
 
 def change_feed(entity: Entity) -> Job:
-    """Append the changes that each load makes in a clean table to the entity's feed table."""
+    """Add the changes that each load makes in a clean table to the entity's feed table.
+
+    They are worked out from all raw rows of the batch's keys, so it doesn't matter who merged
+    these. If the rest of a load comes in a later batch, that day's entries are restated.
+    """
 
-    def append_changes(batch: Batch) -> None:
-        dated = batch.changes(entity).withColumn(LOAD_DATE, day_literal(batch.load_date))
-        batch.warehouse[entity.feed_table].append(dated, batch.label)
+    def add_changes(batch: Batch) -> None:
+        if entity in batch.arrivals:
+            keys = batch.arrivals[entity].keys()
+            changes = changes_by_load(batch.warehouse[entity.raw_table].read(keys), entity)
+            batch.warehouse[entity.feed_table].restate(keys, changes, batch.label)
 
-    return Job((entity,), append_changes, load_by_load=True)
+    return Job(entity.feed_table, (entity,), add_changes)
 
 
-def anomaly_detection(today: date | None = None) -> Job:
-    """Log all anomalies in everything received so far, every ten minutes if anything arrived.
+def anomaly_detection(today: date | None = None, clock: Callable[[], datetime] = utc_now) -> Job:
+    """Log all anomalies in everything received so far, every ten minutes.
 
-    Promises are held against ``today``, by default the day of each run in UTC.
+    Promises lapse by the ``clock``, so a stroke of the timer makes a run even if nothing arrived.
+    They are held against ``today``, by default the day of the run.
     """
 
     def detect(batch: Batch) -> None:
-        upkeep.update_broken_flows(batch)
-        tables = map(batch.warehouse.read, ("orders_clean", "inventory_clean", "broken_flows"))
-        now = datetime.now(UTC).replace(tzinfo=None)
-        batch.warehouse["anomaly_log"].append(find_anomalies(*tables, now, today), batch.label)
+        warehouse = batch.warehouse
+        if batch.arrivals or batch.is_tick:
+            upkeep.BROKEN_FLOWS.catch_up(warehouse)
+            tables = map(warehouse.read, ("orders_clean", "inventory_clean", "broken_flows"))
+            warehouse["anomaly_log"].append(find_anomalies(*tables, clock(), today), batch.label)
 
-    return Job((ORDERS, INVENTORY, EVENTS), detect, ANOMALY_MINUTES)
+    return Job("anomaly_log", (ORDERS, INVENTORY, EVENTS), detect, ANOMALY_MINUTES, on_timer=True)
 
 
 def dimension_history(dimension: Dimension, policy: MergePolicy = FULL_HISTORY) -> Job:
-    """Merge each load's new and changed rows into a dimension, every five minutes."""
+    """Take each load's new and changed rows into a dimension, every five minutes.
+
+    If the rest of a load comes in a later batch, the versions of that day are restated.
+    """
     entity = dimension.entity
 
-    def merge(batch: Batch) -> None:
-        warehouse = batch.warehouse
-        if warehouse[dimension.table].exists():
-            rows, ids = upserts(batch.changes(entity)), batch.changed(entity, dimension.key)
-        else:
-            rows, ids = warehouse.read(entity.clean_table), None
-        known = rows.filter(F.isnotnull(dimension.key))
-        merge_dimension(warehouse, dimension, known, batch.load_date, policy, batch.label, ids)
+    def record(batch: Batch) -> None:
+        if entity in batch.arrivals:
+            ids = batch.arrivals[entity].keys()
+            states = load_states(batch.warehouse[entity.raw_table].read(ids), dimension)
+            record_states(batch.warehouse, dimension, states, policy, batch.label, ids)
 
-    return Job((entity,), merge, DIMENSION_MINUTES, load_by_load=True)
+    return Job(dimension.table, (entity,), record, DIMENSION_MINUTES)
 
 
 def customer_segments() -> Job:
     """Open a new customer version whenever a load moves a customer to another segment."""
-    return dimension_history(DIM_CUSTOMERS, SEGMENT_MOVES)
+    return replace(dimension_history(DIM_CUSTOMERS, SEGMENT_MOVES), name="customer_segments")

@@ -1,104 +1,90 @@
 """Running jobs over the raw tables as streams.
 
 A correction may come any time after the row that it corrects, so no watermark is safe and the
-state is as large as the table. The stored clean tables therefore serve as the state. Each batch
-is merged into them, and jobs update their own tables from the change feeds that this gives.
+state is as large as the table. The stored tables therefore serve as the state. Each batch is
+merged into the clean tables, and then the jobs bring their own tables up to date.
 
-All writes of a batch carry its label. When Spark repeats a batch after a stop, the writes that
-were finished are skipped, so nothing is lost or doubled.
+A job never depends on having been the one to merge a row, and doing its work twice changes
+nothing. So streams may take turns with each other and with batch runs, and may be stopped anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
-from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from packlane.model import ENTITIES, LOAD_DATE, Entity
-from packlane.operators.arrivals import Arrivals, all_at_once, load_by_load
-from packlane.operators.key_sets import KeySet
-from packlane.plans.silver import merge_raw, merged_changes
+from packlane.operators.arrivals import Arrivals, all_at_once
+from packlane.plans.silver import merge_raw
 from packlane.session import cached, run_together
-from packlane.sources.tables import Table
 from packlane.sources.warehouse import Warehouse
 
-T = TypeVar("T")
-
 
 @dataclass(frozen=True)
 class Batch:
     """What a job is told once a batch is in the clean tables.
 
-    ``sizes`` holds the number of raw rows of each entity that has any. ``load_date`` is set when
-    the stream goes load by load.
+    ``arrivals`` holds the raw rows of each entity that has any. ``label`` is the same when Spark
+    repeats the batch after a stop. ``is_tick`` says that the timer has struck.
     """
 
     warehouse: Warehouse
     label: str
-    sizes: Mapping[Entity, int]
-    load_date: date | None = None
-
-    def continues(self, table: Table) -> bool:
-        """Whether this stream has kept ``table`` so far, so that it lacks only this batch."""
-        stream = self.label.partition(".")[0]
-        return any(label.startswith(stream) for label in table.labels())
-
-    def changes(self, entity: Entity) -> DataFrame:
-        """The change feed of the entity's clean table."""
-        return merged_changes(self.warehouse, entity, self.label)
-
-    def changed(self, entity: Entity, column: str, where: Column | str = "TRUE") -> KeySet:
-        """The values of an id column in the feed, which has at most two rows per raw row."""
-        ids = self.changes(entity).filter(where).select(column)
-        return KeySet(ids, 2 * self.sizes.get(entity, 0))
+    arrivals: Mapping[Entity, Arrivals]
+    is_tick: bool = False
 
 
 @dataclass(frozen=True)
 class Job:
     """Work that follows changes in the entities that it ``reads``, every so many ``minutes``.
 
-    Without an ``apply``, only those entities' clean tables are kept current. With
-    ``load_by_load``, a batch that holds several loads is applied one load at a time.
+    Without an ``apply``, only those entities' clean tables are kept current. With ``on_timer``,
+    there is a batch at every trigger, even if no row has arrived.
     """
 
+    name: str
     reads: tuple[Entity, ...]
     apply: Callable[[Batch], None] | None = None
     minutes: int = 1
-    load_by_load: bool = False
+    on_timer: bool = False
 
 
 def start_jobs(
-    warehouse: Warehouse, *jobs: Job, keep_running: bool = False, max_files: int | None = None
+    warehouse: Warehouse,
+    *jobs: Job,
+    keep_running: bool = False,
+    as_tick: bool = False,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Start one stream that follows the raw tables and serves all ``jobs``.
 
-    It takes in what is waiting and stops, or with ``keep_running`` goes on at the shortest of the
-    jobs' intervals. Started again with the same jobs, it goes on where it left off.
+    It takes in what is waiting and stops; with ``as_tick`` that counts as one stroke of the timer.
+    With ``keep_running`` it goes on at the shortest of the jobs' intervals. Its progress is kept
+    under the jobs' names, so started again with the same jobs it goes on where it left off.
 
-    The stream is the only writer of its entities' clean tables, so jobs that share an entity
+    A table takes one writer at a time, so jobs that share an entity and run at the same time
     belong in one stream.
     """
     entities = [entity for entity in ENTITIES if any(entity in job.reads for job in jobs)]
-    if max_files and any(job.load_by_load for job in jobs):
-        raise ValueError("max_files would cut loads apart, which these jobs need whole.")
     streams = [
         warehouse[entity.raw_table]
         .read_stream(stream_reader(warehouse, max_files))
         .select(F.struct(*entity.columns, LOAD_DATE).alias(entity.name))
         for entity in entities
     ]
+    if any(job.on_timer for job in jobs):
+        ticks = warehouse.spark.readStream.format("rate-micro-batch")
+        streams.append(ticks.load(rowsPerBatch=1, numPartitions=1).selectExpr("value AS tick"))
     return start_stream(
         warehouse,
-        name="-".join(entity.name for entity in entities),
+        name="+".join(sorted(job.name for job in jobs)),
         rows=reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams),
-        apply=partial(_apply_batch, warehouse, entities, jobs),
+        apply=partial(_apply_batch, warehouse, entities, jobs, keep_running or as_tick),
         minutes=min(job.minutes for job in jobs) if keep_running else None,
     )
 
@@ -123,7 +109,8 @@ def start_stream(
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"stream-{stream_id}.batch-{batch_no}")
 
-    trigger = {"processingTime": f"{minutes} minutes"} if minutes else {"availableNow": True}
+    once = minutes is None
+    trigger = {"availableNow": True} if once else {"processingTime": f"{minutes} minutes"}
     return (
         rows.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
@@ -136,35 +123,17 @@ def _apply_batch(
     warehouse: Warehouse,
     entities: Sequence[Entity],
     jobs: Sequence[Job],
+    is_tick: bool,
     rows: DataFrame,
     label: str,
 ) -> None:
-    def rows_of(entity: Entity) -> DataFrame:
-        return rows.filter(F.isnotnull(entity.name)).select(f"{entity.name}.*")
-
-    def for_each_entity(measure: Callable[[DataFrame, Entity], T]) -> list[T]:
-        measurings = [partial(measure, rows_of(entity), entity) for entity in entities]
-        return run_together(warehouse.spark, measurings)
-
-    # Spark can't push a filter into a batch, so each entity would read the files of all.
-    with cached(rows) if len(entities) > 1 else nullcontext():
-        if any(job.load_by_load for job in jobs):
-            loads = for_each_entity(load_by_load)
-            for day in sorted(set().union(*loads)):
-                arrived = [by_day[day] for by_day in loads if day in by_day]
-                _merge_and_serve(warehouse, jobs, arrived, f"{label}.{day}", day)
-        else:
-            _merge_and_serve(warehouse, jobs, for_each_entity(all_at_once), label)
-
-
-def _merge_and_serve(
-    warehouse: Warehouse,
-    jobs: Sequence[Job],
-    arrived: Sequence[Arrivals],
-    label: str,
-    day: date | None = None,
-) -> None:
-    run_together(warehouse.spark, [partial(merge_raw, warehouse, rows, label) for rows in arrived])
-    if sizes := {rows.entity: rows.count for rows in arrived if rows.count}:
-        batch = Batch(warehouse, label, sizes, day)
+    def merge(entity: Entity) -> Arrivals:
+        own = rows.filter(F.isnotnull(entity.name)).select(f"{entity.name}.*")
+        merge_raw(warehouse, arrivals := all_at_once(own, entity), label)
+        return arrivals
+
+    # Spark can't push a filter or a choice of columns into a batch, so each use would read it all.
+    with cached(rows):
+        merged = run_together(warehouse.spark, [partial(merge, entity) for entity in entities])
+        batch = Batch(warehouse, label, {new.entity: new for new in merged if new.count}, is_tick)
         run_together(warehouse.spark, [partial(job.apply, batch) for job in jobs if job.apply])

@@ -1,136 +1,178 @@
-"""Updating derived tables from the change feeds of a batch.
+"""Keeping derived tables current from the changes in the clean tables.
 
-Each function computes its table in full when a stream takes it over. After that it works out which
-keys the batch can have affected, runs the batch logic on just their rows and upserts the outcome.
-Stored tables are scanned for those rows, but neither shuffled nor rewritten for a small batch.
+A derived table's last label says which versions of its sources it has seen. It catches up by taking
+all their later writes, whoever made them: it works out which keys these can have affected, runs the
+batch logic on just those keys' rows and upserts the outcome. The stored tables are only scanned in
+the range of those keys. If a source was replaced, the table is computed in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlane.functions.times import cut_to_hour
-from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
-from packlane.operators.changes import net_counts
+from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS, Entity
+from packlane.operators.changes import net_counts, takeover_changes
 from packlane.operators.joins import lookup
-from packlane.operators.key_sets import KeySet
+from packlane.operators.key_sets import KeySet, pick_any
+from packlane.operators.ranking import first_per_group
+from packlane.plans.labels import state_label, versions_in
+from packlane.plans.silver import VALIDATION_READS
 from packlane.quality import cleaning
 from packlane.quality.flow_checks import broken_flows
 from packlane.reports import shipping, workforce
 from packlane.session import cached
-from packlane.sources.tables import DELETED, NEW_KEY
+from packlane.sources.tables import DELETED, NEW_KEY, WRITE_NO, Table
 from packlane.sources.warehouse import Warehouse
-from packlane.streaming.runner import Batch
 
 
-def _restate(
-    batch: Batch, name: str, affected: KeySet, compute: Callable[[KeySet | None], DataFrame]
-) -> None:
-    """Compute the affected keys' rows anew; ``compute`` gets None in their place for all rows."""
-    table = batch.warehouse[name]
-    if batch.continues(table):
-        table.restate(affected, compute(affected), batch.label)
-    else:
-        table.replace(compute(None), batch.label)
+@dataclass(frozen=True)
+class Backlog:
+    """The rows ``written`` to each source since ``table`` last saw it, and the label to write."""
 
+    warehouse: Warehouse
+    table: Table
+    label: str
+    written: Mapping[Entity, DataFrame]
 
-def update_sla_status(batch: Batch) -> None:
+    def changes(self, entity: Entity) -> DataFrame:
+        """The change feeds of those writes, together."""
+        return takeover_changes(self.written[entity], entity)
+
+    def ids(self, entity: Entity, column: str, where: Column | str = "TRUE") -> DataFrame:
+        """The old and new values of an id column in the changed rows."""
+        return self.changes(entity).filter(where).select(column)
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A table that ``compute`` makes of the clean tables it ``reads``, and ``update`` mends."""
+
+    name: str
+    reads: tuple[Entity, ...]
+    compute: Callable[[Warehouse], DataFrame]
+    update: Callable[[Backlog], None]
+
+    def catch_up(self, warehouse: Warehouse) -> None:
+        table = warehouse[self.name]
+        sources = [warehouse[entity.clean_table] for entity in self.reads]
+        label, seen = state_label(sources), table.last_label()
+        if label == seen:
+            return
+        written = [source.written_after(n) for source, n in zip(sources, versions_in(seen))]
+        if len(written) != len(sources) or any(rows is None for rows in written):
+            table.replace(self.compute(warehouse), label)
+        else:
+            self.update(Backlog(warehouse, table, label, dict(zip(self.reads, written))))
+
+
+def _sla_status(warehouse: Warehouse, ids: KeySet | None = None) -> DataFrame:
+    orders, events = warehouse["orders_clean"].read(ids), warehouse["events_clean"].read(ids)
+    return shipping.sla_status(shipping.ship_times(shipping.with_ship_time(orders, events)))
+
+
+def _update_sla_status(backlog: Backlog) -> None:
     """Restate the orders that changed, and those that gained or lost a ship event."""
+    reshipped = backlog.ids(EVENTS, "order_id", shipping.is_shipment())
+    affected = KeySet.measured(backlog.ids(ORDERS, "order_id").union(reshipped))
+    backlog.table.restate(affected, _sla_status(backlog.warehouse, affected), backlog.label)
 
-    def compute(affected: KeySet | None) -> DataFrame:
-        orders = batch.warehouse["orders_clean"].read_matching(affected)
-        events = batch.warehouse["events_clean"].read_matching(affected)
-        return shipping.sla_status(shipping.ship_times(shipping.with_ship_time(orders, events)))
 
-    reshipped = batch.changed(EVENTS, "order_id", shipping.is_shipment())
-    affected = batch.changed(ORDERS, "order_id").union(reshipped)
-    _restate(batch, "vw_sla_status", affected, compute)
+def _broken_flows(warehouse: Warehouse, ids: KeySet | None = None) -> DataFrame:
+    return broken_flows(warehouse["events_clean"].read(ids))
 
 
-def update_broken_flows(batch: Batch) -> None:
+def _update_broken_flows(backlog: Backlog) -> None:
     """Check the flow of each order that gained or lost an event."""
+    affected = KeySet.measured(backlog.ids(EVENTS, "order_id"))
+    backlog.table.restate(affected, _broken_flows(backlog.warehouse, affected), backlog.label)
 
-    def compute(affected: KeySet | None) -> DataFrame:
-        return broken_flows(batch.warehouse["events_clean"].read_matching(affected))
 
-    _restate(batch, "broken_flows", batch.changed(EVENTS, "order_id"), compute)
+def _final_events(warehouse: Warehouse) -> DataFrame:
+    read = warehouse.read
+    orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
+    valid = cleaning.valid_events(read("events_clean"), orders, read("employees_clean"))
+    return cleaning.timely_events(valid)
 
 
-def update_final_events(batch: Batch) -> None:
+def _update_final_events(backlog: Backlog) -> None:
     """Validate the events that changed, and those whose order, customer or employee did."""
-    table, read = batch.warehouse["events_final"], batch.warehouse.read
-    if not batch.continues(table):
-        orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
-        valid = cleaning.valid_events(read("events_clean"), orders, read("employees_clean"))
-        table.replace(cleaning.timely_events(valid), batch.label)
-    elif not table.has(batch.label):
-        with cached(_events_to_check_again(batch)) as earlier:
-            written = batch.warehouse["events_clean"].written_by(batch.label)
-            events = written.select(*earlier.columns).union(earlier)
-            outcomes = (
-                _with_reasons(batch.warehouse, events, batch.sizes.get(EVENTS, 0) + earlier.count())
-                .withColumn(DELETED, F.expr(f"{DELETED} OR reason IS NOT NULL"))
-                .filter(f"NOT ({DELETED} AND {NEW_KEY})")
-            )
-            table.upsert(outcomes.drop("reason"), batch.label)
-
-
-def _events_to_check_again(batch: Batch) -> DataFrame:
-    """The events of earlier batches whose order changed, or whose customer or employee is new."""
-    buyers = batch.changed(CUSTOMERS, "customer_id", "NOT is_update")
-    their_orders = batch.warehouse["orders_clean"].read_matching(buyers).select("order_id")
-    orders = batch.changed(ORDERS, "order_id").union(KeySet(their_orders, their_orders.count()))
-    staff = batch.changed(EMPLOYEES, "employee_id", "NOT is_update")
-
-    earlier = partial(batch.warehouse["events_clean"].read_matching, skipping=batch.label)
-    events = earlier(orders).union(earlier(staff)).distinct()
-    return events.withColumns({DELETED: F.lit(False), NEW_KEY: F.lit(False)})
-
-
-def _with_reasons(warehouse: Warehouse, events: DataFrame, at_most: int) -> DataFrame:
-    """Check ``events`` against just the stored rows that they refer to."""
-    placed = warehouse["orders_clean"].read_matching(KeySet(events.select("order_id"), at_most))
-    buyers = warehouse["customers_clean"].read(KeySet(placed.select("customer_id"), at_most))
-    staff = warehouse["employees_clean"].read(KeySet(events.select("employee_id"), at_most))
-    return cleaning.with_failed_check(events, cleaning.valid_orders(placed, buyers), staff)
-
-
-def update_throughput(batch: Batch) -> None:
-    """Add the batch's gains and losses to the hourly counts, and remove those that reach 0."""
-    table = batch.warehouse["kpi_throughput_rate"]
-    if not batch.continues(table):
-        employees, events = map(batch.warehouse.read, ("employees_clean", "events_clean"))
-        table.replace(workforce.hourly_throughput(employees, events), batch.label)
-    elif not table.has(batch.label):
-        counts = (
-            _throughput_gains(batch)
-            .unionByName(table.read(), allowMissingColumns=True)
-            .groupBy(*table.key)
-            .agg(F.sum("gain").alias("gain"), F.sum("events_per_hour").alias("before"))
-            .filter("gain != 0")
-            .selectExpr(*table.key, "coalesce(before, 0) + gain AS events_per_hour")
+    unchanged = {DELETED: F.lit(False), NEW_KEY: F.lit(False), WRITE_NO: F.lit(0)}
+    again = _events_to_check_again(backlog).withColumns(unchanged)
+    versions = backlog.written[EVENTS].select(*again.columns).union(again)
+    with cached(first_per_group(versions, EVENTS.key, [f"{WRITE_NO} DESC"])) as events:
+        outcomes = (
+            _with_reasons(backlog.warehouse, events)
+            .withColumn(DELETED, F.expr(f"{DELETED} OR reason IS NOT NULL"))
+            .filter(f"NOT ({DELETED} AND {NEW_KEY})")
         )
-        table.upsert(counts.withColumn(DELETED, F.col("events_per_hour") == 0), batch.label)
+        backlog.table.upsert(outcomes.drop("reason"), backlog.label)
+
+
+def _events_to_check_again(backlog: Backlog) -> DataFrame:
+    """The events whose order has another buyer or date, or whose customer or employee is new."""
+    buyers = KeySet.measured(backlog.ids(CUSTOMERS, "customer_id", "NOT is_update"))
+    their_orders = backlog.warehouse["orders_clean"].read(buyers).select("order_id")
+    changed = net_counts(backlog.changes(ORDERS), "order_id", "customer_id", "order_date")
+    orders = KeySet.measured(changed.select("order_id").union(their_orders))
+    staff = KeySet.measured(backlog.ids(EMPLOYEES, "employee_id", "NOT is_update"))
+    return pick_any(backlog.warehouse.read("events_clean"), orders, staff)
+
+
+def _with_reasons(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Check ``events`` against just the stored rows that they refer to."""
+
+    def referred_to(entity: Entity, rows: DataFrame) -> DataFrame:
+        return warehouse[entity.clean_table].read(KeySet.measured(rows.select(*entity.key)))
+
+    placed = referred_to(ORDERS, events)
+    orders = cleaning.valid_orders(placed, referred_to(CUSTOMERS, placed))
+    return cleaning.with_failed_check(events, orders, referred_to(EMPLOYEES, events))
 
 
-def _throughput_gains(batch: Batch) -> DataFrame:
+def _throughput(warehouse: Warehouse) -> DataFrame:
+    return workforce.hourly_throughput(*map(warehouse.read, ("employees_clean", "events_clean")))
+
+
+def _update_throughput(backlog: Backlog) -> None:
+    """Add the gains and losses to the hourly counts, and remove those that reach 0."""
+    table = backlog.table
+    counts = (
+        _throughput_gains(backlog)
+        .unionByName(table.read(), allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(F.sum("gain").alias("gain"), F.sum("events_per_hour").alias("before"))
+        .filter("gain != 0")
+        .selectExpr(*table.key, "coalesce(before, 0) + gain AS events_per_hour")
+    )
+    table.upsert(counts.withColumn(DELETED, F.col("events_per_hour") == 0), backlog.label)
+
+
+def _throughput_gains(backlog: Backlog) -> DataFrame:
     """Changed events count for their employee's hub; earlier ones follow an employee who moves."""
     hour = cut_to_hour(F.col("event_time")).alias("event_hour")
-    changed = net_counts(batch.changes(EVENTS), "employee_id", hour)
-    staff = batch.warehouse["employees_clean"].read(batch.changed(EVENTS, "employee_id"))
-    placed = lookup(changed, staff, "employee_id")
+    changed = net_counts(backlog.changes(EVENTS), "employee_id", hour)
+    workers = KeySet.measured(backlog.ids(EVENTS, "employee_id"))
+    placed = lookup(changed, backlog.warehouse["employees_clean"].read(workers), "employee_id")
     gains = placed.selectExpr("hub_id", "event_hour", "weight AS gain")
-    if not batch.sizes.get(EMPLOYEES):
-        return gains
 
-    moves = net_counts(batch.changes(EMPLOYEES), "employee_id", "hub_id")
-    movers = batch.warehouse["events_clean"].read(batch.changed(EMPLOYEES, "employee_id"))
-    earlier = movers.select("employee_id", hour, F.lit(1).alias("weight")).unionByName(
+    moves = net_counts(backlog.changes(EMPLOYEES), "employee_id", "hub_id")
+    movers = KeySet.measured(moves.select("employee_id"))
+    if not movers.at_most:
+        return gains
+    their_events = backlog.warehouse["events_clean"].read(movers)
+    earlier = their_events.select("employee_id", hour, F.lit(1).alias("weight")).unionByName(
         changed.withColumn("weight", -F.col("weight"))
     )
     moved = lookup(earlier, moves.withColumnRenamed("weight", "direction"), "employee_id")
     return gains.union(moved.selectExpr("hub_id", "event_hour", "weight * direction"))
+
+
+SLA_STATUS = Derived("vw_sla_status", (ORDERS, EVENTS), _sla_status, _update_sla_status)
+BROKEN_FLOWS = Derived("broken_flows", (EVENTS,), _broken_flows, _update_broken_flows)
+FINAL_EVENTS = Derived("events_final", VALIDATION_READS, _final_events, _update_final_events)
+THROUGHPUT = Derived("kpi_throughput_rate", (EMPLOYEES, EVENTS), _throughput, _update_throughput)

@@ -1,7 +1,8 @@
-"""Stopping a job at the worst moment: with a table's new rows on storage, but not complete."""
+"""What happens to stored tables from outside: a job stops mid-write, or old folders are cleared."""
 
 from __future__ import annotations
 
+import shutil
 from contextlib import AbstractContextManager
 from unittest import mock
 
@@ -15,8 +16,17 @@ class Stopped(Exception):
 
 
 def stopped_at(table: Table) -> AbstractContextManager:
+    """Stop at the worst moment: with the table's new rows on storage, but not complete."""
+
     def save_and_stop(rows: DataFrame, folder: str) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(folder)
         raise Stopped
 
     return mock.patch.object(table, "_save", save_and_stop)
+
+
+def clear_unused(*tables: Table) -> None:
+    """Do what a retention job would, to tables that the test has made."""
+    for table in tables:
+        for folder in table.unused_folders():
+            shutil.rmtree(folder)

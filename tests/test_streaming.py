@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from packlane.model import CUSTOMERS, DIM_EMPLOYEES, EMPLOYEES, ENTITIES, EVENTS, ORDERS
+from packlane.operators.changes import changes_by_load
 from packlane.operators.versions import loaded_after, loaded_through
+from packlane.plans.silver import refresh_clean
 from packlane.queries import sql
 from packlane.queries.defaults import RUN_DATE
 from packlane.sources.warehouse import Warehouse
 from packlane.streaming import jobs
 from packlane.streaming.runner import start_jobs
-from tests.building import day, frame, raw
+from tests.building import at, day, frame, raw
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import LOADS
-from tests.stopping import stopped_at
+from tests.stopping import Stopped, stopped_at
 
 
 def run_with_a_stop(warehouse, table, *chosen):
@@ -124,7 +129,83 @@ def test_a_running_stream_takes_in_what_waits_and_stays_up(spark, warehouse):
         stream.stop()
 
 
-def test_intervals_and_whole_loads(warehouse):
+def test_intervals():
     assert (jobs.anomaly_detection().minutes, jobs.customer_segments().minutes) == (10, 5)
-    with pytest.raises(ValueError, match="max_files"):
-        start_jobs(warehouse, jobs.customer_segments(), max_files=1)
+
+
+def deliver(warehouse, entity, *rows):
+    warehouse[entity.raw_table].append(raw(warehouse.spark, entity, *rows).coalesce(1))
+
+
+def order_ids(warehouse, table):
+    return [key for (key,) in rows_of(warehouse.read(table).select("order_id"))]
+
+
+def test_a_stream_loses_nothing_that_a_refresh_merged_while_it_was_stopped(warehouse):
+    chosen = (jobs.sla_status(), jobs.change_feed(ORDERS), jobs.final_events())
+    deliver(warehouse, CUSTOMERS, {})
+    deliver(warehouse, EMPLOYEES, {})
+    deliver(warehouse, ORDERS, {"order_id": 1})
+    deliver(warehouse, EVENTS, {"order_id": 1}, {"event_id": 2, "order_id": 2})
+    start_jobs(warehouse, *chosen).awaitTermination()
+    deliver(warehouse, ORDERS, {"order_id": 2, "load_date": day(2)})
+    refresh_clean(warehouse, {ORDERS: warehouse.read("raw_orders")})
+    start_jobs(warehouse, *chosen).awaitTermination()
+    for table in ("orders_clean", "vw_sla_status", "orders_changes", "events_final"):
+        assert order_ids(warehouse, table) == [1, 2]
+
+
+def test_jobs_on_one_entity_each_keep_their_own_progress(warehouse):
+    for order_id in (1, 2):
+        deliver(warehouse, ORDERS, {"order_id": order_id})
+        for job in (jobs.clean_table(ORDERS), jobs.change_feed(ORDERS), jobs.sla_status()):
+            start_jobs(warehouse, job).awaitTermination()
+    assert order_ids(warehouse, "orders_changes") == order_ids(warehouse, "vw_sla_status") == [1, 2]
+
+
+def test_a_stream_does_not_see_a_failed_write(warehouse):
+    deliver(warehouse, ORDERS, {"order_id": 1})
+    with stopped_at(warehouse["raw_orders"]), pytest.raises(Stopped):
+        deliver(warehouse, ORDERS, {"order_id": 2})
+    deliver(warehouse, ORDERS, {"order_id": 3})
+    start_jobs(warehouse, jobs.clean_table(ORDERS)).awaitTermination()
+    assert order_ids(warehouse, "orders_clean") == order_ids(warehouse, "raw_orders") == [1, 3]
+
+
+def test_a_load_that_comes_in_two_batches_gives_what_it_would_whole(warehouse):
+    def moved(key, segment, registered):
+        row = {"customer_id": key, "segment": segment, "registration_date": registered}
+        return row | {"load_date": day(2)}
+
+    deliver(warehouse, CUSTOMERS, {"customer_id": 1}, {"customer_id": 2})
+    deliver(warehouse, CUSTOMERS, moved(1, "Trade", "02-01-2020"), moved(2, "Trade", "02-01-2020"))
+    chosen = (jobs.customer_segments(), jobs.change_feed(CUSTOMERS))
+    start_jobs(warehouse, *chosen, max_files=1).awaitTermination()
+    first_keys = rows_of(warehouse.read("dim_customers").filter("start_date = '2024-01-01'"))
+    deliver(warehouse, CUSTOMERS, moved(1, "Staff", "03-01-2020"), moved(2, "Retail", "03-01-2020"))
+    start_jobs(warehouse, *chosen).awaitTermination()
+
+    versions = warehouse.read("dim_customers")
+    assert rows_of(versions.select("customer_id", "start_date", "end_date", "segment")) == [
+        (1, day(1), day(2), "Retail"),
+        (1, day(2), None, "Staff"),
+        (2, day(1), None, "Retail"),
+    ]
+    assert {row[:2] for row in first_keys} < set(rows_of(versions.select("customer_sk", "customer_id")))
+    whole = changes_by_load(warehouse.read("raw_customers"), CUSTOMERS)
+    assert_same_rows(warehouse.read("customers_changes"), whole)
+
+
+def test_a_running_stream_logs_a_lapsed_promise_although_nothing_arrives(warehouse):
+    deliver(warehouse, ORDERS, {"promised_ship_date": day(3)})
+    times = (at(3, 23 + tick) for tick in itertools.count())
+    job = replace(jobs.anomaly_detection(clock=times.__next__), minutes=0)
+    stream, log = start_jobs(warehouse, job, keep_running=True), warehouse["anomaly_log"]
+    try:
+        for _ in range(600):
+            if len(log.labels()) > 1 or stream.awaitTermination(0.2):
+                break
+    finally:
+        stream.stop()
+    logged = log.written_by(*log.labels()[:2]).select("anomaly_type", "created_at")
+    assert rows_of(logged) == [("SLA_BREACH", at(4))]

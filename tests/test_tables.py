@@ -12,6 +12,7 @@ from packlane.sources import files, tables
 from packlane.sources.tables import DELETED, Table
 from tests.building import frame
 from tests.comparing import rows_of
+from tests.stopping import clear_unused
 
 SCHEMA = "id int, value string"
 
@@ -77,28 +78,50 @@ def test_upserts_replace_add_and_delete(spark, keyed):
     assert rows_of(reopened.read()) == [(1, "b"), (2, "c"), (3, "a"), (None, "b")]
     by_key = KeySet(frame(spark, "id int", [(4,), (None,)]), at_most=2, span=(4, 4))
     by_value = KeySet(frame(spark, "value string", [("a",)]), at_most=1)
-    assert rows_of(reopened.read_matching(by_key)) == [(None, "b")]
-    assert rows_of(reopened.read_matching(by_value)) == [(3, "a")]
-    assert rows_of(reopened.read(skipping="start")) == [(1, "b"), (2, "c"), (None, "b")]
+    assert rows_of(reopened.read(by_key)) == [(None, "b")]
+    assert rows_of(reopened.read(by_value)) == [(3, "a")]
+    assert rows_of(reopened.written_after(2).select("id", DELETED)) == [(2, False), (4, True)]
 
 
 def test_compaction_keeps_content_and_labels(spark, keyed, monkeypatch):
     monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
     for value in "bcdb":
-        keyed.upsert(frame(spark, SCHEMA, [(1, value)]), value)
+        keyed.upsert(frame(spark, SCHEMA, [(1, value)]), f"load-{value}")
     assert rows_of(keyed.read()) == [(1, "d"), (2, "a"), (3, "a"), (None, "a")]
-    assert keyed.labels() == ["start", "b", "c", "d"]
+    assert keyed.labels() == ["start", "load-b", "load-c", "load-d"]
     assert len(keyed.unused_folders()) == 3
 
 
 def test_readers_never_open_unused_folders(spark, keyed):
-    keyed.upsert(frame(spark, SCHEMA, [(1, "b")]))
+    for value in "bc":
+        keyed.upsert(frame(spark, SCHEMA, [(1, value)]))
     keyed.compact()
     opened = {Path(file).parent.name for file in keyed.read().inputFiles()}
-    assert opened == {"00000003-compact-"}
+    assert opened == {"00000004-compact-"}
     assert [Path(folder).name[:8] for folder in keyed.unused_folders()] == ["00000001", "00000002"]
 
 
+def test_changes_since_a_version_are_unknown_after_a_replace_or_a_gap(spark, keyed):
+    for value in "bc":
+        keyed.upsert(frame(spark, SCHEMA, [(1, value)]))
+    keyed.compact()
+    assert keyed.version() == 3
+    assert rows_of(keyed.written_after(1).select("value")) == [("b",), ("c",)]
+    assert keyed.written_after(0) is None
+    clear_unused(keyed)
+    assert keyed.written_after(1) is None
+    assert keyed.version() == 3 and keyed.written_after(3).isEmpty()
+
+
+def test_an_append_only_table_can_be_compacted_into_one_folder(spark, log):
+    for number in range(3):
+        log.append(frame(spark, SCHEMA, [(number, "a")]), f"run-{number}")
+    log.compact()
+    clear_unused(log)
+    assert files.names_in(spark, log.path) == ["00000003-append-run-2", "00000004-compact-"]
+    assert rows_of(Table(spark, log.path).read()) == [(number, "a") for number in range(3)]
+
+
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
     folder, names = tmp_path / "a, {b} %41 é", [",", "plain", "x,y}"]
     assert files.names_in(spark, str(folder)) == []
@@ -121,6 +144,12 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is(spark):
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=local, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(scratch_folder(session)).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
