@@ -1,14 +1,14 @@
 """Loading staged CSV files into the raw tables, each file wholly or not at all, and once.
 
-A load first writes its verdict on every file to ``load_history``, and then the rows of the
-accepted files to the raw tables, all under one label. If it stops in between, the history says
-exactly what is still owed. Files are known by name, so a new delivery needs a new name; a refused
-file may be mended in place and is tried again.
+A load parses the stage once. It writes its verdict on every file to ``load_history``, and then the
+rows of the accepted files to the raw tables, all under one label. If it stops in between, the
+history says exactly what is still owed. Files are known by name, so a new delivery needs a new
+name; a refused file may be mended in place and is tried again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 from packlane.model import ENTITIES, Entity
 from packlane.operators.joins import broadcast_if_small, lookup
-from packlane.session import run_together
-from packlane.sources.csv_records import LOAD_FAILED, LOADED, file_verdicts, is_file_of, raw_rows
+from packlane.session import materialize, run_together
+from packlane.sources.csv_records import (
+    HEADER_RECORD_NO,
+    LOAD_FAILED,
+    LOADED,
+    file_verdicts,
+    is_file_of,
+    parse_records,
+    raw_rows,
+)
 from packlane.sources.stage import Stage
 from packlane.sources.tables import Table
 from packlane.sources.warehouse import Warehouse
 
+SKIPPED = "SKIPPED"
+
 
 def create_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
     """Store the raw tables that don't exist yet, empty and with their declared types."""
@@ -33,77 +43,110 @@ def load_stage(warehouse: Warehouse, stage: Stage, only: Entity | None = None) -
 
     With ``only``, just that entity's files are looked at.
     """
-    entities = [only] if only else ENTITIES
-    create_raw_tables(warehouse, entities)
-    content, earlier = stage.content(), warehouse["load_history"].labels()
-    if earlier:
-        load_files(warehouse, stage, content, earlier[-1])
-    if only:
-        content = content.filter(is_file_of(only))
-    return load_files(warehouse, stage, content, f"files-{len(earlier) + 1}", entities)
+    create_raw_tables(warehouse, [only] if only else ENTITIES)
+    history = warehouse["load_history"]
+    if (last := history.last_label()) and _owed_rows(warehouse, last):
+        load_files(warehouse, stage, last)
+    return load_files(warehouse, stage, f"files-{history.version() + 1}", only=only)
 
 
 def load_files(
     warehouse: Warehouse,
     stage: Stage,
-    content: DataFrame,
     label: str,
-    entities: Sequence[Entity] = ENTITIES,
+    batch: DataFrame | None = None,
+    only: Entity | None = None,
 ) -> DataFrame:
-    """Load the new files in a stage's ``content``, or finish the load that ``label`` began."""
+    """Load the new files of a stage or of a stream's ``batch``, or finish what ``label`` began."""
     history = warehouse["load_history"]
-    if history.has(label):
-        content = _judged_under(label, history, content)
-    elif history.exists():
+
+    def due(rows: DataFrame) -> DataFrame:
+        rows = rows.filter(is_file_of(only)) if only else rows
+        if history.has(label) or not history.exists():
+            return _unless_later_than(label, history, rows)
         loaded = history.read().filter(F.col("status") == LOADED).select("file_name")
-        content = lookup(content, loaded, "file_name", "left_anti")
-    with stage.held_records(content) as records:
-        history.append(file_verdicts(records, entities), label)
-        _store_accepted_rows(warehouse, records, label)
+        return lookup(rows, loaded, "file_name", "left_anti")
+
+    parsed = _parse_once(stage, due, batch, [only] if only else ENTITIES)
+    history.append(file_verdicts(parsed), label)
+    _store_accepted_rows(warehouse, parsed, label, _owed_rows(warehouse, label), Table.append)
     return history.written_by(label)
 
 
 def reload_stage(warehouse: Warehouse, stage: Stage, label: str) -> None:
     """Replace the raw tables and the load history with what the stage holds now."""
-    history, content = warehouse["load_history"], stage.content()
-    if history.has(label):
-        content = _judged_under(label, history, content)
-    with stage.held_records(content) as records:
-        history.replace(file_verdicts(records), label)
-        _store_accepted_rows(warehouse, records, label, replacing=True)
+    history = warehouse["load_history"]
+    parsed = _parse_once(stage, partial(_unless_later_than, label, history))
+    history.replace(file_verdicts(parsed), label)
+    _store_accepted_rows(warehouse, parsed, label, ENTITIES, Table.replace)
 
 
-def _judged_under(label: str, history: Table, content: DataFrame) -> DataFrame:
+def _parse_once(
+    stage: Stage,
+    chosen: Callable[[DataFrame], DataFrame],
+    batch: DataFrame | None = None,
+    entities: Sequence[Entity] = ENTITIES,
+) -> DataFrame:
+    """Parse the ``chosen`` files into shared scratch space, from where all later steps read."""
+    records = stage.to_records(chosen(stage.content(batch)))
+    if batch is None:
+        # An empty file is judged like one with only a header.
+        headers = stage.empty_files().select("file_name", F.lit(HEADER_RECORD_NO).alias("record_no"))
+        records = records.unionByName(chosen(headers), allowMissingColumns=True)
+    return materialize(parse_records(records, entities), partition_by=["target_table"])
+
+
+def _unless_later_than(label: str, history: Table, rows: DataFrame) -> DataFrame:
     """Leave out the files that have arrived since a stopped load passed its verdicts."""
-    return lookup(content, history.written_by(label).select("file_name"), "file_name", "left_semi")
+    if not history.has(label):
+        return rows
+    return lookup(rows, history.written_by(label).select("file_name"), "file_name", "left_semi")
+
+
+def _owed_rows(warehouse: Warehouse, label: str) -> list[Entity]:
+    """The entities whose raw table lacks rows that the load with this label has accepted."""
+    accepted = warehouse["load_history"].written_by(label).filter("rows_loaded > 0")
+    (tables,) = accepted.agg(F.collect_set("target_table")).first()
+    owed = {name for name in tables if not warehouse[name].has(label)}
+    return [entity for entity in ENTITIES if entity.raw_table in owed]
 
 
 def _store_accepted_rows(
-    warehouse: Warehouse, records: DataFrame, label: str, replacing: bool = False
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    label: str,
+    entities: Sequence[Entity],
+    write: Callable[[Table, DataFrame, str], None],
 ) -> None:
-    """Write the ``records`` that were judged under ``label``, less those of refused files.
+    """Write the ``parsed`` records that were judged under ``label``, less those of refused files.
 
-    Refused files are few as a rule, so the records go from the stage to their tables unshuffled.
+    Refused files are few as a rule, so the records go to their tables unshuffled.
     """
     verdicts = warehouse["load_history"].written_by(label)
-    is_refused = F.col("status") == LOAD_FAILED
-    owed, refusals, name_bytes = verdicts.agg(
-        F.collect_set(F.when(F.col("rows_loaded") > 0, F.col("target_table"))),
-        F.count_if(is_refused),
-        F.sum(F.when(is_refused, F.octet_length("file_name"))),
-    ).first()
+    refused = verdicts.filter(F.col("status") == LOAD_FAILED).select("file_name")
+    refusals, name_bytes = refused.agg(F.count("*"), F.sum(F.octet_length("file_name"))).first()
     if refusals:
-        refused = verdicts.filter(is_refused).select("file_name")
         refused = broadcast_if_small(refused, refusals, name_bytes)
-        records = lookup(records, refused, "file_name", "left_anti")
+        parsed = lookup(parsed, refused, "file_name", "left_anti")
 
     def store(entity: Entity) -> None:
-        table = warehouse[entity.raw_table]
-        write = table.replace if replacing else table.append
-        write(raw_rows(records, entity), label)
-
-    due = [entity for entity in ENTITIES if replacing or entity.raw_table in owed]
-    run_together(warehouse.spark, [partial(store, entity) for entity in due])
+        write(warehouse[entity.raw_table], raw_rows(parsed, entity), label)
+
+    run_together(warehouse.spark, [partial(store, entity) for entity in entities])
+
+
+def compare_loads(listing: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """For each listed file, its verdicts in two loads and the rows that it added in both."""
+    retried = second.selectExpr("file_name", "status AS second_status", "rows_loaded AS more_rows")
+    both = listing.join(first, "file_name", "left").join(retried, "file_name", "left")
+    return both.fillna({"second_status": SKIPPED, "rows_loaded": 0, "more_rows": 0}).selectExpr(
+        "file_name",
+        "target_table",
+        "status AS first_status",
+        "second_status",
+        "size_bytes",
+        "rows_loaded + more_rows AS rows_loaded",
+    )
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

@@ -29,12 +29,27 @@ def is_file_of(entity: Entity) -> Column:
     return F.col("file_name").endswith(entity.file_suffix)
 
 
-def raw_rows(records: DataFrame, entity: Entity) -> DataFrame:
-    """The typed rows in an entity's files, which must be free of bad records."""
-    values = [typed_value(text, kind).alias(name) for name, kind, text in _fields(entity)]
+def parse_records(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Split, check and type every record, once.
+
+    Returns its ``file_name`` and ``target_table``, whether it ``is_row`` of data, its
+    ``error_type``, its load date, and its typed values in a struct named for its entity.
+    """
+
+    def typed_row(entity: Entity) -> Column:
+        values = (typed_value(text, kind).alias(name) for name, kind, text in _fields(entity))
+        return F.when(is_file_of(entity) & F.col("is_row"), F.struct(*values)).alias(entity.name)
+
     load_date = F.col("staged_at").cast("date").alias(LOAD_DATE)
-    data = records.filter(is_file_of(entity) & _is_data())
-    return _with_texts(data, F.col("record_text")).select(*values, load_date)
+    return _validated(records, entities).select(
+        "file_name", "target_table", "is_row", "error_type", load_date, *map(typed_row, entities)
+    )
+
+
+def raw_rows(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """The typed rows of an entity in ``parsed`` records, which must be free of bad ones."""
+    own = parsed.filter((F.col("target_table") == entity.raw_table) & F.col("is_row"))
+    return own.select(f"{entity.name}.*", LOAD_DATE)
 
 
 def bad_records(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -49,12 +64,10 @@ def bad_records(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Da
     )
 
 
-def file_verdicts(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+def file_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file: LOADED, LOAD_FAILED if any record is bad, or IGNORED if it has no table."""
-    tallies = (
-        _validated(records, entities)
-        .groupBy("file_name", "target_table")
-        .agg(F.count_if("is_row").alias("rows_parsed"), F.count("error_type").alias("errors_seen"))
+    tallies = parsed.groupBy("file_name", "target_table").agg(
+        F.count_if("is_row").alias("rows_parsed"), F.count("error_type").alias("errors_seen")
     )
     is_sound = F.col("errors_seen") == 0
     status = F.when(F.isnull("target_table"), IGNORED).when(is_sound, LOADED).otherwise(LOAD_FAILED)

@@ -7,19 +7,25 @@ A record has its ``file_name`` within the stage, its ``record_no`` (1 for the he
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from packlane.functions.csv_fields import ends_inside_quotes
-from packlane.session import cached
+from packlane.operators.joins import lookup_null_safe
 from packlane.sources import files
+from packlane.sources.csv_records import list_files
 
 RECORD_SCHEMA = "file_name string, record_no bigint, record_text string, staged_at timestamp_ntz"
 
+# Lines are put together into a record of at most so many bytes, or fewer if its quote never closes.
+MAX_RECORD_BYTES = 64 * 2**20
+MAX_UNCLOSED_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Stage(ABC):
@@ -41,9 +47,13 @@ class Stage(ABC):
     def records(self) -> DataFrame:
         return self.to_records(self.content())
 
-    def held_records(self, content: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The records in ``content``, made cheap to read several times within a block."""
-        return nullcontext(self.to_records(content))
+    def listing(self) -> DataFrame:
+        """Each staged ``file_name`` with its ``size_bytes`` and the time it was ``last_modified``."""
+        return list_files(self.records()).drop("record_count")
+
+    def empty_files(self) -> DataFrame:
+        """The part of the :meth:`listing` that has no records."""
+        return self.listing().limit(0)
 
 
 class RecordStage(Stage):
@@ -60,11 +70,8 @@ class FileStage(Stage):
     """A folder of UTF-8 CSV files. A large file is read by many tasks, block by block."""
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        root = files.absolute_path(self.spark, self.location).rstrip("/")
-        uri_path = F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
         return reader.text(self.location, lineSep="\n", recursiveFileLookup=True).select(
-            F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+            self._file_name("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("staged_at"),
@@ -75,20 +82,58 @@ class FileStage(Stage):
         return super().content(batch).withColumn("line_order", F.monotonically_increasing_id())
 
     def to_records(self, content: DataFrame) -> DataFrame:
-        lines = _with_record_numbers(content)
+        """A stray quote would make one record of all that follows it, however much that is.
+
+        So beyond the limits on a record's size, its lines stay rows of their own, all under its
+        number. No text is lost, and the first line's open quote gets the file refused.
+        """
+        lines, record = _with_record_numbers(content), ["file_name", "record_no"]
         # Nearly all records are one line. Only the others are shuffled to be put together.
-        whole = lines.filter("is_whole").select("file_name", "record_no", "line", "staged_at")
+        whole, parts = lines.filter("is_whole"), lines.filter("NOT is_whole")
+        limit = F.when(F.bool_and("is_open"), MAX_UNCLOSED_BYTES).otherwise(MAX_RECORD_BYTES)
+        sizes = parts.groupBy(*record).agg((F.sum(F.octet_length("line") + 1) <= limit).alias("fits"))
+        parts = lookup_null_safe(parts, sizes, record)
+        apart = F.when(~F.col("fits"), F.struct("block", "line_order")).alias("apart")
         in_order = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
-        joined = (
-            lines.filter("NOT is_whole")
-            .groupBy("file_name", "record_no")
-            .agg(F.array_join(in_order["line"], "\n"), F.max("staged_at"))
+        joined = parts.groupBy(*record, apart).agg(
+            F.array_join(in_order["line"], "\n"), F.max("staged_at")
         )
+        records = whole.select(*record, "line", "staged_at").union(joined.drop("apart"))
         text = F.regexp_replace("line", r"\r\z", "").alias("record_text")
-        return whole.union(joined).select("file_name", "record_no", text, "staged_at")
+        return records.select(*record, text, "staged_at")
+
+    def listing(self) -> DataFrame:
+        """Taken from the files' metadata, without reading them."""
+        return self._described(self._files().drop("content")).union(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        # Spark finds empty files when it lists the folder, but gives no rows for them.
+        found = self._files()
+        paths = pa.table({"path": pa.array(found.inputFiles(), pa.string())})
+        scanned = found.select(self._file_name("path"))
+        listed = self.spark.createDataFrame(paths).select("path", self._file_name("path"))
+        empty = [row.path for row in listed.join(scanned, "file_name", "left_anti").collect()]
+        times = [files.modified_millis(self.spark, unquote(path)) for path in empty]
+        rows = pa.table([pa.array(empty, pa.string()), pa.array(times, pa.int64())], ["path", "ms"])
+        return self._described(
+            self.spark.createDataFrame(rows).selectExpr(
+                "path", "0L AS length", "timestamp_millis(ms) AS modificationTime"
+            )
+        )
+
+    def _files(self) -> DataFrame:
+        found = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        return found.withColumn("path", F.col("_metadata.file_path"))
+
+    def _described(self, found: DataFrame) -> DataFrame:
+        modified = F.col("modificationTime").cast("timestamp_ntz").alias("last_modified")
+        return found.select(self._file_name("path"), F.col("length").alias("size_bytes"), modified)
 
-    def held_records(self, content: DataFrame) -> AbstractContextManager[DataFrame]:
-        return cached(self.to_records(content))
+    def _file_name(self, uri: str) -> Column:
+        root = files.absolute_path(self.spark, self.location).rstrip("/")
+        uri_path = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(root) + 2)).alias("file_name")
 
 
 def open_stage(spark: SparkSession, location: str) -> Stage:
@@ -98,7 +143,7 @@ def open_stage(spark: SparkSession, location: str) -> Stage:
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add the ``record_no`` to which each line belongs, and whether it ``is_whole`` by itself.
+    """Add each line's ``record_no``, whether it ``is_whole`` by itself, and if it ends ``is_open``.
 
     A line ends a record unless it ends inside a quoted field, and that depends on all earlier
     lines. Each block is therefore worked through for both cases, starting outside and starting
@@ -138,6 +183,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         {
             "record_no": F.col("ends_before_block") + actual("ends") + actual("open").cast("long"),
             "is_whole": ~actual("was_open") & ~actual("open"),
+            "is_open": actual("open"),
         }
     )
 

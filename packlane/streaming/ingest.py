@@ -22,7 +22,7 @@ def start_ingest(
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        load_files(warehouse, stage, stage.content(batch), label)
+        load_files(warehouse, stage, label, batch)
 
     create_raw_tables(warehouse)
     arriving = stage.scan(stream_reader(warehouse, max_files))

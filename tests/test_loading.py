@@ -10,6 +10,7 @@ import pytest
 
 from packlane.model import EVENTS
 from packlane.plans.bronze import load_stage, load_summary
+from packlane.sources import stage as stages
 from packlane.sources.csv_records import bad_records, list_files
 from packlane.sources.raw_folder import RawFolder
 from packlane.sources.stage import FileStage
@@ -102,6 +103,27 @@ def test_files_load_wholly_and_once_and_mended_ones_get_another_try(warehouse, s
     assert ("raw_events", 2, 0, 3, 2) in rows_of(load_summary(warehouse))
 
 
+def test_an_unclosed_quote_refuses_its_file_without_gathering_the_rest(warehouse, stage, monkeypatch):
+    monkeypatch.setattr(stages, "MAX_UNCLOSED_BYTES", 1000)
+    lines = ["header", scan(0, '"stray'), *map(scan, range(1, 100))]
+    remarks = "long\n" * 400
+    put(stage, "1/events_master.csv", *lines)
+    put(stage, "2/events_master.csv", "header", scan(1, f'"{remarks}"'))
+    refused = stage.records().filter("file_name LIKE '1/%'").select("record_text")
+    assert rows_of(refused) == [(line,) for line in sorted(lines)]
+    assert rows_of(load_stage(warehouse, stage).select("status")) == [("LOADED",), ("LOAD_FAILED",)]
+    assert rows_of(warehouse.read("raw_events").select("remarks")) == [(remarks,)]
+
+
+def test_empty_files_are_listed_and_loaded(warehouse, stage):
+    put(stage, "a+b %41/orders_master.csv")
+    put(stage, "ü %/events_master.csv", "header")
+    sizes = [("a+b %41/orders_master.csv", 0), ("ü %/events_master.csv", 7)]
+    assert rows_of(stage.listing().dropna().drop("last_modified")) == sizes
+    assert rows_of(load_stage(warehouse, stage).select("status", "rows_loaded")) == [("LOADED", 0)] * 2
+    assert load_stage(warehouse, stage).isEmpty()
+
+
 def test_a_load_that_stops_between_tables_is_finished_by_the_next(warehouse, stage):
     put(stage, "1/events_master.csv", "header", scan(1))
     put(stage, "1/orders_master.csv", "header", ORDER)

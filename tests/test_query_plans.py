@@ -8,17 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
-from packlane.operators import key_sets
+from packlane.operators import joins
 from packlane.operators.arrivals import all_at_once
 from packlane.operators.joins import lookup
-from packlane.operators.key_sets import KeySet
+from packlane.operators.key_sets import KeySet, pick_any
+from packlane.plans.bronze import load_stage
+from packlane.plans.silver import refresh_clean
 from packlane.quality.flow_checks import broken_flows
 from packlane.queries import changes, dimensions, flows, quality, shipping, stock, workforce
 from packlane.sources import tables
-from packlane.sources.csv_records import file_verdicts
+from packlane.sources.csv_records import parse_records
 from packlane.sources.raw_folder import RawFolder
 from packlane.sources.stage import FileStage
-from tests.building import cleaned, raw, settings
+from packlane.streaming import jobs
+from packlane.streaming.runner import start_jobs
+from tests.building import cleaned, day, raw, settings
 from tests.comparing import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -148,20 +152,17 @@ def test_key_sets_are_broadcast_only_up_to_the_limit(spark, plan_of, bound, join
         assert picked.count() == 10
 
 
-def test_a_bloom_filter_keeps_all_matches_and_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr(key_sets, "MAX_BROADCAST_KEYS", 100)
+def test_keys_too_many_to_broadcast_pick_the_same_rows(spark):
     table = spark.range(100_000).selectExpr("nullif(id DIV 2, 0) AS a", "nullif(id % 2, 0) AS b")
     wanted = table.filter("a IS NULL OR a % 50 = 0")
-    keys = KeySet(wanted, at_most=2000)
-    assert_same_rows(keys.pick(keys.narrow(table)), wanted)
-    assert keys.narrow(table).count() < 2000 + 0.04 * 100_000
-    assert keys.narrow(table, table_bytes=1000) is table
+    for keys in (KeySet.measured(wanted), KeySet(wanted, at_most=10**9)):
+        assert_same_rows(keys.pick(table), wanted)
 
 
 def test_the_span_of_arriving_keys_reaches_the_scan(spark, odd_folder, plan_of):
     arrivals = all_at_once(raw(spark, EVENTS, *({"event_id": n} for n in (7, 9, None))), EVENTS)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(arrivals.keys().narrow(odd_folder.raw(EVENTS)))
+        plan = plan_of(arrivals.keys().pick(odd_folder.raw(EVENTS)))
     assert "GreaterThanOrEqual(event_id,7),LessThanOrEqual(event_id,9)" in plan
 
 
@@ -173,10 +174,78 @@ def test_few_corrections_do_not_make_readers_shuffle(spark, warehouse, plan_of,
         assert "hashpartitioning" not in plan_of(warehouse.read("events_final"))
 
 
+def test_many_corrections_are_compacted_so_that_readers_only_scan(
+    spark, warehouse, plan_of, monkeypatch
+):
+    monkeypatch.setattr(tables, "_PLAINLY_SMALL_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    for order_id in (1, 2):
+        warehouse["events_final"].upsert(cleaned(spark, EVENTS, {"order_id": order_id}))
+    assert "Exchange" not in plan_of(warehouse.read("events_final"))
+
+
+def test_a_read_after_a_refresh_is_a_plain_scan(spark, warehouse, plan_of):
+    refresh_clean(warehouse, {ORDERS: raw(spark, ORDERS, {}, {"load_date": day(2), "status": "x"})})
+    with settings(spark, NO_BROADCAST):
+        assert "Exchange" not in plan_of(warehouse.read("orders_clean"))
+
+
+@pytest.fixture
+def scans_behind(monkeypatch, capsys):
+    """Gives the file scans of one stored table in the plan of the last write to another."""
+    written, save = {}, tables.Table._save
+
+    def note_and_save(table, rows, folder):
+        written[table.path.rpartition("/")[2]] = rows
+        save(table, rows, folder)
+
+    def scans(target, source):
+        written[target].explain("formatted")
+        nodes = capsys.readouterr().out.split("\n\n")
+        return [node for node in nodes if "Location:" in node and source in node]
+
+    monkeypatch.setattr(tables.Table, "_save", note_and_save)
+    return scans
+
+
+def test_a_small_batch_scans_only_the_range_of_its_ids(spark, warehouse, scans_behind):
+    chosen = (jobs.sla_status(), jobs.anomaly_detection(), jobs.customer_segments())
+    for key in (1, 77):
+        warehouse["raw_events"].append(raw(spark, EVENTS, {"event_id": key, "order_id": key}))
+        warehouse["raw_orders"].append(raw(spark, ORDERS, {"order_id": key}))
+        warehouse["raw_customers"].append(raw(spark, CUSTOMERS, {"customer_id": key}))
+        start_jobs(warehouse, *chosen).awaitTermination()
+    for target, source, key in [
+        ("vw_sla_status", "events_clean/00000001", "order_id"),
+        ("broken_flows", "events_clean/00000001", "order_id"),
+        ("dim_customers", "dim_customers/00000001", "customer_id"),
+        ("dim_customers", "raw_customers/00000001", "customer_id"),
+    ]:
+        scans = scans_behind(target, source)
+        assert scans and all(f"GreaterThanOrEqual({key},77)" in scan for scan in scans)
+
+
+def test_rows_of_several_key_sets_come_from_one_scan_of_their_ranges(spark, odd_folder, plan_of):
+    events = odd_folder.raw(EVENTS)
+    sets = [KeySet.measured(spark.range(3, 5).toDF(name)) for name in ("order_id", "employee_id")]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(pick_any(events, *sets))
+    assert plan.count("FileScan") == 1
+    assert "GreaterThanOrEqual(order_id,3)" in plan and "LessThanOrEqual(employee_id,4)" in plan
+    wanted = events.filter("order_id IN (3, 4) OR employee_id IN (3, 4)")
+    assert_same_rows(pick_any(events, *sets), wanted)
+
+
 def test_csv_files_are_cut_into_records_in_one_scan(spark, tmp_path, plan_of):
     (tmp_path / "lines.csv").write_text('one\n"two\nlines"\n')
     assert plan_of(FileStage(spark, str(tmp_path)).records()).count("FileScan") == 1
 
 
 def test_all_staged_files_are_validated_in_one_scan(odd_folder, plan_of):
-    assert plan_of(file_verdicts(odd_folder.stage().records())).count("FileScan") == 1
+    assert plan_of(parse_records(odd_folder.stage().records())).count("FileScan") == 1
+
+
+def test_neither_verdicts_nor_raw_rows_read_the_stage_again(warehouse, odd_folder, scans_behind):
+    load_stage(warehouse, odd_folder.stage())
+    for target in ("load_history", "raw_events"):
+        assert scans_behind(target, "/rows") and not scans_behind(target, "stage_records")
