@@ -6,11 +6,20 @@ The single merges start a dimension from its state at ``MID_PERIOD`` and merge o
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlane.model import CUSTOMERS, DIM_CUSTOMERS, DIM_EMPLOYEES, EMPLOYEES, ORDERS, Dimension
+from packlane.model import (
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    DIM_EMPLOYEES,
+    DIMENSIONS,
+    EMPLOYEES,
+    ORDERS,
+    Dimension,
+)
 from packlane.operators.scd2 import MergePolicy, version_history
 from packlane.operators.versions import loaded_through
 from packlane.plans.dimensions import (
@@ -26,7 +35,7 @@ from packlane.plans.dimensions import (
 from packlane.queries.changes import cdc_customer_upserts
 from packlane.queries.defaults import EVE_OF_RUN, MID_PERIOD, RUN_DATE
 from packlane.reports import history
-from packlane.session import materialize
+from packlane.session import materialize, run_together
 from packlane.sources.raw_folder import RawFolder
 from packlane.sources.tables import without_bookkeeping
 from packlane.sources.warehouse import Warehouse
@@ -137,6 +146,16 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.store("fact_orders", facts)
 
 
+def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both dimensions and the events that point to them, and read the star back."""
+    folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
+    histories = [partial(update_history, warehouse, dim, folder.raw(dim.entity)) for dim in DIMENSIONS]
+    run_together(spark, histories)
+    versions = warehouse.read(DIM_EMPLOYEES.table), warehouse.read(DIM_CUSTOMERS.table)
+    facts = history.event_facts(folder.final_scans(), folder.clean(ORDERS, "customer_id"), *versions)
+    return history.described_events(warehouse.store("fact_events", facts), *versions)
+
+
 def orders_by_segment_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders and value by the segment that each customer had when ordering."""
     folder = RawFolder(spark, data_dir)

@@ -22,3 +22,8 @@ def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions below their reorder level, with the spare stock that others could send."""
     return stock.reorder_list(RawFolder(spark, data_dir).clean(INVENTORY))
+
+
+def stock_shortage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each position had more reserved than in stock, for how long and how badly."""
+    return stock.shortage_spells(RawFolder(spark, data_dir).raw(INVENTORY))

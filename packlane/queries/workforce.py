@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from packlane.model import EMPLOYEES, ORDERS
 from packlane.operators.ranking import preview
 from packlane.reports import workforce
+from packlane.session import materialize
 from packlane.sources.raw_folder import RawFolder
 
 
@@ -51,6 +52,13 @@ def hub_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.hub_scorecard(*_staff_and_scans(spark, data_dir), orders)
 
 
+def hub_work_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many orders wait after each process step in each hub."""
+    folder = RawFolder(spark, data_dir)
+    staff = folder.clean(EMPLOYEES, "hub_id")
+    return workforce.work_in_progress(staff, materialize(folder.final_scans()))
+
+
 def approx_orders_per_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many distinct orders each hub touched, per week and overall."""
     return workforce.orders_touched(*_staff_and_scans(spark, data_dir))

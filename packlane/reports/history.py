@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from packlane.functions.ratios import percentage
 from packlane.functions.times import days_literal, week_start
 from packlane.model import REQUIRED_STEPS
+from packlane.operators.joins import lookup
 from packlane.operators.scd2 import join_version_at
 from packlane.operators.versions import covers
 from packlane.reports.shipping import MONEY_TOTAL, is_shipment, keeps_promise, sla_status
@@ -77,6 +78,41 @@ def order_facts(orders: DataFrame, events: DataFrame, customer_versions: DataFra
     return keyed.drop("start_date", "end_date")
 
 
+def event_facts(
+    final_events: DataFrame,
+    orders: DataFrame,
+    employee_versions: DataFrame,
+    customer_versions: DataFrame,
+) -> DataFrame:
+    """The fact table to both dimensions: one row per validated event, with its order's customer.
+
+    ``employee_sk`` and ``customer_sk`` point to the versions that held on the event's day, and are
+    null if none did.
+    """
+    events = final_events.select("event_id", "order_id", "employee_id", "event_type", "event_time")
+    facts = lookup(events, orders.select("order_id", "customer_id"), "order_id")
+    facts = facts.withColumn("day", F.col("event_time").cast("date"))
+    for who, versions in (("employee", employee_versions), ("customer", customer_versions)):
+        spans = versions.select(f"{who}_id", f"{who}_sk", "start_date", "end_date")
+        facts = join_version_at(facts, spans, f"{who}_id", "day", "left")
+        facts = facts.drop("start_date", "end_date")
+    ids = ("event_id", "order_id", "employee_id", "customer_id")
+    return facts.select(*ids, "event_type", "event_time", "employee_sk", "customer_sk")
+
+
+def described_events(
+    facts: DataFrame, employee_versions: DataFrame, customer_versions: DataFrame
+) -> DataFrame:
+    """The :func:`event_facts` with the role, hub and segment that their surrogate keys lead to."""
+    staff = employee_versions.selectExpr(
+        "employee_sk", "start_date AS employee_since", "role", "hub_id"
+    )
+    buyers = customer_versions.selectExpr("customer_sk", "start_date AS customer_since", "segment")
+    described = lookup(lookup(facts, staff, "employee_sk", "left"), buyers, "customer_sk", "left")
+    own = facts.drop("employee_sk", "customer_sk").columns
+    return described.select(*own, *staff.columns, *buyers.columns)
+
+
 def orders_by_segment(orders: DataFrame, customer_versions: DataFrame) -> DataFrame:
     """Monthly orders, buyers and value, by the segment that each buyer had on the order date."""
     versions = customer_versions.select("customer_id", "segment", "start_date", "end_date")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.functions.ratios import percentage
+from packlane.functions.times import days_literal
+from packlane.model import INVENTORY
 from packlane.operators.joins import lookup
+from packlane.operators.versions import covers, load_dates, timeline
 
 
 def _free_units() -> Column:
@@ -53,3 +56,45 @@ def reorder_list(inventory: DataFrame) -> DataFrame:
     )
     short = positions.filter("shortfall > 0")
     return lookup(short, spare, "sku_id", "left").fillna({"spare_elsewhere": 0})
+
+
+def shortage_spells(raw_inventory: DataFrame) -> DataFrame:
+    """Every unbroken run of loads after which a position had more reserved than in stock.
+
+    A spell lasts from ``start_date`` until ``end_date``, for so many ``loads``. Its ``outcome`` is
+    OPEN if it hasn't ended, COVERED if the stock caught up, and DROPPED if the position left the
+    clean table. The windows see no more rows per position than there are loads.
+    """
+    reports = raw_inventory.dropna(subset=list(INVENTORY.key))
+    states = timeline(reports, INVENTORY.narrowed("reserved_qty"))
+    by_load = Window.partitionBy(*INVENTORY.key).orderBy("valid_from")
+    short_until = F.when(_free_units() < 0, F.col("valid_to"))
+    goes_on = F.lag(short_until).over(by_load).eqNullSafe(F.col("valid_from"))
+    outcome = (
+        F.when(F.isnull("valid_to"), "OPEN")
+        .when(F.lead("valid_from").over(by_load) == F.col("valid_to"), "COVERED")
+        .otherwise("DROPPED")
+    )
+    start, end = F.min("valid_from"), F.max_by("valid_to", "valid_from")
+    spells = (
+        states.withColumns({"opens": ~goes_on, "outcome": outcome})
+        .filter(_free_units() < 0)
+        .withColumn("spell", F.count_if("opens").over(by_load))
+        .groupBy(*INVENTORY.key, "spell")
+        .agg(
+            start.alias("start_date"),
+            end.alias("end_date"),
+            F.max(-_free_units()).alias("peak_short_units"),
+            F.max_by("outcome", "valid_from").alias("outcome"),
+        )
+    )
+    days = days_literal(load_dates(raw_inventory))
+    loads = F.size(F.filter(days, lambda day: covers(day, F.col("start_date"), F.col("end_date"))))
+    return spells.select(
+        *INVENTORY.key,
+        "start_date",
+        "end_date",
+        loads.cast("long").alias("loads"),
+        "peak_short_units",
+        "outcome",
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.functions.ratios import percentage, ratio
@@ -11,7 +11,7 @@ from packlane.functions.times import cut_to_hour, hour_marks_between, parse_shif
 from packlane.model import EVENT_ORDER
 from packlane.operators.joins import lookup
 from packlane.operators.ordered import position, with_next
-from packlane.operators.ranking import top_per_group
+from packlane.operators.ranking import first_per_group, top_per_group
 from packlane.reports.shipping import is_shipment, keeps_promise
 
 
@@ -80,26 +80,57 @@ def top_employees(employees: DataFrame, events: DataFrame, places: int = 3) -> D
 
 
 def first_pass_yield(employees: DataFrame, events: DataFrame) -> DataFrame:
-    """Per known employee, how many of their packs passed the quality check that came next.
+    """Per known employee, how many of the orders that they packed passed their first check.
 
-    This charges a failed check to whoever packed the order, not to the inspector who found it.
+    Each order counts once, at its first quality check after a pack, whatever other scans lie
+    between. The outcome is charged to whoever packed last before it, not to the inspector.
     """
     timed = events.dropna(subset=["order_id", "event_time"])
-    steps = timed.select("order_id", *EVENT_ORDER, "event_type", "employee_id")
+    steps = timed.filter("event_type IN ('pack', 'qc', 'qc_failed')")
+    steps = steps.select("order_id", *EVENT_ORDER, "event_type", "employee_id")
+    checked_packs = with_next(steps, "order_id", EVENT_ORDER).filter(
+        "event_type = 'pack' AND next_event_type != 'pack'"
+    )
     checked, passed = F.count("*"), F.count_if(F.col("next_event_type") == "qc")
     yields = (
-        with_next(steps, "order_id", EVENT_ORDER)
-        .filter("event_type = 'pack' AND next_event_type IN ('qc', 'qc_failed')")
+        first_per_group(checked_packs, ["order_id"], [f"{name} NULLS LAST" for name in EVENT_ORDER])
         .groupBy("employee_id")
         .agg(
-            checked.alias("checked_packs"),
-            passed.alias("passed_packs"),
+            checked.alias("checked_orders"),
+            passed.alias("passed_orders"),
             percentage(passed, checked).alias("yield_percentage"),
         )
     )
     return employees.select("employee_id", "hub_id").join(yields, "employee_id")
 
 
+def work_in_progress(employees: DataFrame, final_events: DataFrame) -> DataFrame:
+    """Per hub, step and hour: the waits that ``started`` and ``ended``, and the orders ``waiting``.
+
+    Until its first shipment, an order waits after each event for the next one, in the hub of the
+    employee who made it. Hours in which no such wait starts or ends are absent.
+    """
+    steps = final_events.select("order_id", *EVENT_ORDER, "event_type", "employee_id")
+    first_ship = F.min(position(EVENT_ORDER)).alias("first_ship")
+    shipments = steps.filter(is_shipment()).groupBy("order_id").agg(first_ship)
+    waits = lookup(with_next(steps, "order_id", EVENT_ORDER), shipments, "order_id", "left").filter(
+        F.isnull("first_ship") | (position(EVENT_ORDER) < F.col("first_ship"))
+    )
+    edges = lookup(waits, employees.select("employee_id", "hub_id"), "employee_id").selectExpr(
+        "hub_id",
+        "event_type AS last_step",
+        "stack(2, event_time, TRUE, next_event_time, FALSE) AS (time, starts)",
+    )
+    # The window sees one row per hour.
+    so_far = Window.partitionBy("hub_id", "last_step").orderBy("event_hour")
+    return (
+        edges.filter("time IS NOT NULL")
+        .groupBy("hub_id", "last_step", cut_to_hour(F.col("time")).alias("event_hour"))
+        .agg(F.count_if("starts").alias("started"), F.count_if(~F.col("starts")).alias("ended"))
+        .withColumn("waiting", F.sum(F.col("started") - F.col("ended")).over(so_far))
+    )
+
+
 def hub_scorecard(employees: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
     """Per hub: staff, events, failed quality checks, and the orders that it shipped first."""
     step = F.col("event_type")

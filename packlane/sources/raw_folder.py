@@ -53,6 +53,10 @@ class RawFolder:
         orders = self.valid_orders("order_date")
         return cleaning.valid_events(self.clean(EVENTS, *columns), orders, self.ids(EMPLOYEES))
 
+    def final_scans(self) -> DataFrame:
+        """The validated events that don't precede their order, without their remarks."""
+        return cleaning.timely_events(self.valid_events("event_type"))
+
     def role_map(self) -> DataFrame:
         return self._read("employee_role_map")
 

@@ -14,7 +14,7 @@ from packlane.operators.components import connected_components
 from packlane.operators.ordered import in_slices, join_text, with_next
 from packlane.operators.ranking import NUMBERING_LANES, rank_descending, unique_number
 from packlane.operators.statistics import summarize
-from packlane.queries import flows, quality, sql
+from packlane.queries import flows, quality, sql, workforce
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -68,6 +68,13 @@ def test_a_hot_group_is_cut_into_small_slices_even_if_all_its_times_are_equal(sp
     assert rows_of(sizes.selectExpr("sum(count)", "max(count) < 10000")) == [(300_000, True)]
 
 
+def test_ordinary_groups_do_not_use_up_the_cuts_of_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_MAX_CUTS", 63)
+    rows = spark.range(2_000_000).selectExpr("IF(id % 50 = 0, 0, id DIV 4) AS flow", "1 AS time", "id")
+    hot = in_slices(rows, "flow", ORDER, rows_per_slice=1000).filter("flow = 0")
+    assert rows_of(hot.groupBy("slice").count().selectExpr("avg(count) < 2000")) == [(True,)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -77,6 +84,8 @@ def test_a_hot_group_is_cut_into_small_slices_even_if_all_its_times_are_equal(sp
         quality.anomaly_log_repeated_runs,
         quality.anomaly_sequence_error,
         quality.sequence_error_causes,
+        workforce.first_pass_yield,
+        workforce.hub_work_in_progress,
     ],
 )
 def test_queries_give_the_same_when_most_orders_are_cut(spark, odd_folder, monkeypatch, query):

@@ -5,7 +5,7 @@ import pytest
 from packlane.model import EMPLOYEES, EVENTS, INVENTORY, ORDERS
 from packlane.reports import shipping, stock, workforce
 from packlane.reports.flows import event_sequences, step_ship_chance
-from tests.building import at, cleaned, day, flows
+from tests.building import at, cleaned, day, flows, raw
 from tests.comparing import rows_of
 
 
@@ -70,6 +70,52 @@ def test_productivity_with_overnight_empty_and_unreadable_shifts(spark):
     ]
 
 
+def test_an_order_counts_once_at_its_first_check_for_the_last_packer_before_it(spark):
+    # A digit after a step is the employee who made it.
+    paths = {
+        1: "pick pack1 qc_failed rework pack1 qc ship",
+        2: "pick pack2 pick qc_failed rework qc ship",
+        3: "qc pack1 pack2 qc ship",
+        4: "pick pack1 ship",
+    }
+    scans = [
+        {
+            "order_id": order,
+            "event_type": step.rstrip("12"),
+            "employee_id": int(step[-1]) if step[-1].isdigit() else 3,
+            "event_time": at(1, place),
+            "event_id": 10 * order + place,
+        }
+        for order, path in paths.items()
+        for place, step in enumerate(path.split())
+    ]
+    staff = cleaned(spark, EMPLOYEES, *({"employee_id": key} for key in (1, 2, 3)))
+    yields = workforce.first_pass_yield(staff, cleaned(spark, EVENTS, *scans))
+    assert rows_of(yields.drop("hub_id")) == [(1, 1, 0, 0.0), (2, 2, 1, 50.0)]
+
+
+def test_orders_wait_after_each_step_until_their_first_shipment(spark):
+    events = flows(spark, {1: "pick pack ship rework", 2: "pick"})
+    waits = workforce.work_in_progress(cleaned(spark, EMPLOYEES, {}), events)
+    assert rows_of(waits.drop("hub_id")) == [
+        ("pack", at(1, 1), 1, 0, 1),
+        ("pack", at(1, 2), 0, 1, 0),
+        ("pick", at(1, 0), 2, 0, 2),
+        ("pick", at(1, 1), 0, 1, 1),
+    ]
+
+
+def test_a_shortage_lasts_through_silent_loads_until_it_is_covered_or_dropped(spark):
+    reserved = {1: 12, 3: 15, 4: 2, 5: 11, 6: -1, 7: 13}
+    reports = ({"load_date": day(n), "reserved_qty": units} for n, units in reserved.items())
+    spells = stock.shortage_spells(raw(spark, INVENTORY, *reports, {"sku_id": 2, "load_date": day(2)}))
+    assert rows_of(spells.drop("warehouse_id", "sku_id")) == [
+        (day(1), day(4), 3, 5, "COVERED"),
+        (day(5), day(6), 1, 1, "DROPPED"),
+        (day(7), None, 1, 3, "OPEN"),
+    ]
+
+
 def test_short_positions_are_pointed_to_the_warehouse_with_most_to_spare(spark):
     on_hand = {1: 0, 2: 7, 3: 8, 5: 17, 4: 17, None: 99}
     rows = ({"warehouse_id": key, "on_hand_qty": units} for key, units in on_hand.items())
