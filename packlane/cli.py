@@ -5,16 +5,16 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from packlane import access
-from packlane.model import DIM_EMPLOYEES, DIMENSIONS, ENTITIES, EVENTS, ORDERS
-from packlane.plans import bronze, dimensions, elt, gold, logs, reporting, silver
-from packlane.reports.history import order_facts
+from packlane.model import CUSTOMERS, DIM_EMPLOYEES, EMPLOYEES, ENTITIES, EVENTS, ORDERS
+from packlane.plans import bronze, elt, gold, logs, reporting, routine
+from packlane.reports.history import event_facts, order_facts
 from packlane.session import build_session
-from packlane.sources.csv_records import bad_records, list_files
+from packlane.sources.csv_records import bad_records
 from packlane.sources.stage import open_stage
 from packlane.sources.warehouse import Warehouse
 from packlane.streaming import jobs
@@ -27,7 +27,10 @@ STREAM_JOBS = {
     "employee-history": jobs.dimension_history(DIM_EMPLOYEES),
     "clean-events": jobs.clean_table(EVENTS),
     "final-events": jobs.final_events(),
+    "customer-changes": jobs.change_feed(CUSTOMERS),
+    "employee-changes": jobs.change_feed(EMPLOYEES),
     "order-changes": jobs.change_feed(ORDERS),
+    "event-changes": jobs.change_feed(EVENTS),
     "sla-status": jobs.sla_status(),
     "throughput": jobs.hourly_throughput(),
 }
@@ -40,7 +43,7 @@ def build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def files(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """List the files in the stage."""
-    return list_files(open_stage(warehouse.spark, options.stage).records())
+    return open_stage(warehouse.spark, options.stage).listing()
 
 
 def validate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -54,18 +57,24 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return bronze.load_stage(warehouse, open_stage(warehouse.spark, options.stage))
 
 
+def cycle(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Take in the new loads, revalidate, append to all three logs and update the dimensions."""
+    return routine.run_cycle(warehouse.spark, warehouse.root, options.run_time)
+
+
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Take the raw tables' new loads into the clean tables and the dimensions."""
-    raw = {entity: warehouse.read(entity.raw_table) for entity in ENTITIES}
-    for dimension in DIMENSIONS:
-        dimensions.update_history(warehouse, dimension, raw[dimension.entity])
-    return silver.refresh_clean(warehouse, raw)
+    """Take the new loads one by one into the clean tables and dimensions, and log the lineage."""
+    return routine.refresh(warehouse, options.run_time)
 
 
 def revalidate(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Compute the validated tables and the quarantines anew from the clean tables."""
-    silver.rebuild_validated(warehouse)
-    silver.rebuild_quarantines(warehouse)
+    """Compute the validated tables and the quarantines anew, and log the exceptions."""
+    routine.revalidate(warehouse, options.run_time)
+
+
+def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Take a faulty load back out, and restate the clean and validated tables without it."""
+    return routine.withdraw_load(warehouse, options.load_date)
 
 
 def rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -76,25 +85,27 @@ def rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def detect(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the anomaly rules over the clean tables and append the hits to the log."""
-    checked = map(warehouse.read, ("orders_clean", "inventory_clean", "events_clean"))
-    print(logs.detect_anomalies(warehouse, *checked, options.run_time))
+    print(logs.detect_in_stored(warehouse, options.run_time))
 
 
 def publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Compute the KPIs and order views anew, and show the headline figures."""
+    """Store the KPIs and order views, which makes reading them cheap, and show their figures."""
     gold.publish_gold(warehouse)
     return gold.headline_figures(warehouse.spark)
 
 
 def facts(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Store fact_orders: each order with its milestones and its customer's surrogate key."""
+    """Store fact_events and fact_orders, which point to the dimensions, and show the orders."""
+    of_events = ("events_final", "orders_valid", "dim_employees", "dim_customers")
+    warehouse["fact_events"].replace(event_facts(*map(warehouse.read, of_events)))
     tables = map(warehouse.read, ("orders_clean", "events_clean", "dim_customers"))
     return warehouse.store("fact_orders", order_facts(*tables))
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Compute a report or prediction from the stored tables, and save it if asked to."""
-    rows = reporting.compute_report(warehouse, options.name, options.today)
+    """Compute a report or prediction as a role may see it, and save it if asked to."""
+    served = reporting.serve_report(warehouse, options.name, options.today, options.role)
+    rows = served.drop("viewer_role")
     if options.output:
         rows.write.parquet(options.output)
         return warehouse.spark.read.parquet(options.output)
@@ -124,7 +135,12 @@ def watch(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Follow the raw tables as a stream and keep the jobs' tables current."""
     chosen = [STREAM_JOBS[name] for name in options.jobs]
-    start_jobs(warehouse, *chosen, keep_running=not options.once).awaitTermination()
+    start_jobs(warehouse, *chosen, keep_running=not options.once, as_tick=True).awaitTermination()
+
+
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite each silver and gold table that is spread over several folders into one."""
+    routine.compact_tables(warehouse)
 
 
 def unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -135,7 +151,7 @@ def unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    now = jobs.utc_now().replace(microsecond=0)
     arguments = {
         "stage": {"help": "a folder of CSV files, or a table of records that ends in .parquet"},
         "--run-time": {
@@ -148,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "a new folder to which all rows are written as Parquet"},
         "role_map": {"help": "the CSV file"},
         "query": {"help": "Spark SQL"},
-        "--role": {"required": True, "help": "the reader's access role"},
+        "--role": {"default": "PUBLIC", "help": "the reader's access role"},
+        "load_date": {"type": date.fromisoformat, "help": "ISO day"},
         "jobs": {"nargs": "+", "choices": STREAM_JOBS},
         "--once": {"action": "store_true", "help": "take in what is waiting, then stop"},
     }
@@ -157,17 +174,20 @@ def _parser() -> argparse.ArgumentParser:
         files: ("stage",),
         validate: ("stage",),
         load: ("stage",),
-        refresh: (),
-        revalidate: (),
+        cycle: ("--run-time",),
+        refresh: ("--run-time",),
+        revalidate: ("--run-time",),
+        withdraw: ("load_date",),
         rebuild: ("--run-time",),
         detect: ("--run-time",),
         publish: (),
         facts: (),
-        report: ("name", "--today", "--output"),
+        report: ("name", "--role", "--today", "--output"),
         grant: ("role_map",),
         sql: ("--role", "query"),
         watch: ("stage", "--once"),
         follow: ("jobs", "--once"),
+        compact: (),
         unused: (),
     }
     parser = argparse.ArgumentParser("packlane", description="Order-fulfilment ELT on Spark.")

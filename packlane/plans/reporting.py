@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from packlane import access
 from packlane.learning import forecast, outliers
 from packlane.learning.shipping import late_shipment_risk, lead_time_estimate
 from packlane.quality.anomalies import finding_ages
@@ -37,8 +40,12 @@ class _Inputs:
 
 def _anomaly_ages(given: _Inputs) -> DataFrame:
     log = given.warehouse["anomaly_log"]
-    last_run = log.greatest("created_at")
-    return finding_ages(log.read(), last_run.date() if last_run else given.today)
+    return finding_ages(log.read(), log.greatest("created_at") or datetime.min)
+
+
+def _productivity(given: _Inputs) -> DataFrame:
+    rated = workforce.with_productivity(*given.clean("employees", "events"))
+    return rated.select("employee_id", "hub_id", "total_events", "shift_hours", "productivity_index")
 
 
 def _sla_by_segment(given: _Inputs) -> DataFrame:
@@ -73,10 +80,16 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     "flow-faults": lambda given: flow_faults(*given.clean("events")),
     "hubs": lambda given: workforce.hub_scorecard(*given.clean("employees", "events", "orders")),
     "hub-days": _hub_days,
+    "throughput": lambda given: workforce.hourly_throughput(*given.clean("employees", "events")),
+    "productivity": _productivity,
+    "work-in-progress": lambda given: workforce.work_in_progress(
+        *given.clean("employees"), given.warehouse.read("events_final")
+    ),
     "top-employees": lambda given: workforce.top_employees(*given.clean("employees", "events")),
     "packer-yield": lambda given: workforce.first_pass_yield(*given.clean("employees", "events")),
     "stock-health": lambda given: stock.stock_health(*given.clean("inventory")),
     "reorders": lambda given: stock.reorder_list(*given.clean("inventory")),
+    "shortages": lambda given: stock.shortage_spells(given.warehouse.read("raw_inventory")),
     "duplicate-customers": lambda given: identity_groups(*given.clean("customers")),
     "anomaly-ages": _anomaly_ages,
     "unusual": lambda given: outliers.unusual_orders(*given.clean("orders", "events"), given.today),
@@ -87,5 +100,55 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
 
 
 def compute_report(warehouse: Warehouse, name: str, today: date) -> DataFrame:
-    """One of the ``REPORTS``, over all rows: no mask or row policy applies."""
+    """One of the ``REPORTS`` over all rows, for jobs. Readers get it from :func:`serve_report`."""
     return REPORTS[name](_Inputs(warehouse, today))
+
+
+def serve_report(warehouse: Warehouse, name: str, today: date, *roles: str) -> DataFrame:
+    """One of the ``REPORTS`` as each of the readers' ``roles`` may see it, by ``viewer_role``.
+
+    In every report that reads employees, a row stems from the staff of one hub and names it. So
+    cutting the rows to a role's hubs is the same as hiding the other employees, and one
+    computation serves any number of roles.
+    """
+    rows = compute_report(warehouse, name, today)
+    if "hub_id" in rows.columns:
+        return access.restrict_to_hubs_for_each(rows, warehouse.read("employee_role_map"), roles)
+    if "email" in rows.columns:
+        return access.mask_emails_for_each(rows, roles)
+    return rows.select(F.explode(F.lit(list(roles))).alias("viewer_role"), "*")
+
+
+def viewer_roles(warehouse: Warehouse) -> list[str]:
+    """The administrator and the roles of the role map, which is a short list that people keep."""
+    mapped = warehouse.read("employee_role_map").select("role_name").dropna().distinct()
+    return sorted({access.ADMIN_ROLE, *(name for (name,) in mapped.collect())})
+
+
+def audit_staff_reports(warehouse: Warehouse, today: date, roles: Sequence[str]) -> DataFrame:
+    """One row per role, which sums up what the four main reports on employees serve it."""
+    facts_by_report = {
+        "productivity": ("1 AS employees", "productivity_index"),
+        "throughput": ("events_per_hour",),
+        "hubs": ("1 AS hubs", "shipped_orders"),
+        "top-employees": ("1 AS places",),
+    }
+    served = [
+        serve_report(warehouse, name, today, *roles).selectExpr("viewer_role", *facts)
+        for name, facts in facts_by_report.items()
+    ]
+    everyone = warehouse.spark.range(1).select(F.explode(F.lit(list(roles))).alias("viewer_role"))
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), served, everyone)
+    return (
+        facts.groupBy("viewer_role")
+        .agg(
+            F.count("employees").alias("employee_count"),
+            F.max("productivity_index").alias("best_productivity_index"),
+            F.sum("events_per_hour").alias("event_count"),
+            F.max("events_per_hour").alias("peak_events_per_hour"),
+            F.count("hubs").alias("hub_count"),
+            F.sum("shipped_orders").alias("shipped_orders"),
+            F.count("places").alias("top_employees"),
+        )
+        .fillna(0, ["event_count", "shipped_orders"])
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from packlane.functions.times import midnight, time_literal
 from packlane.model import LOAD_DATE, Entity
+from packlane.operators.changes import changed_pairs
 from packlane.operators.versions import timeline
 
 
@@ -39,18 +40,37 @@ def row_accounts(funnels: Mapping[str, Funnel]) -> DataFrame:
     )
 
 
+def change_counts(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Per table, the keys ``inserted``, ``updated`` and ``deleted``, and the later ``row_count``."""
+    effect = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    tagged = {
+        name: changed_pairs(before[name], after[name], key)
+        .selectExpr(effect)
+        .union(after[name].select(F.lit("row_count")))
+        for name, key in keys.items()
+    }
+    return _tally(tagged, ["inserted", "updated", "deleted", "row_count"])
+
+
 def _counts(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """Count the rows behind each table's measures, which become columns, all in one stage."""
-    tagged = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure"))
+    tagged = {
+        name: reduce(DataFrame.union, (rows.select(F.lit(tag)) for tag, rows in parts.items()))
         for name, parts in tables.items()
-        for measure, rows in parts.items()
-    ]
-    one_row = tagged[0].sparkSession.range(1, numPartitions=1)
-    every_table = one_row.select(F.explode(F.lit(list(tables))), F.lit(None))
-    measures = dict.fromkeys(measure for parts in tables.values() for measure in parts)
+    }
+    return _tally(tagged, list(dict.fromkeys(tag for parts in tables.values() for tag in parts)))
+
+
+def _tally(tagged: Mapping[str, DataFrame], measures: Sequence[str]) -> DataFrame:
+    """Per table, how often each measure is named in the one column of its rows."""
+    named = [rows.select(F.lit(name), "*") for name, rows in tagged.items()]
+    one_row = named[0].sparkSession.range(1, numPartitions=1)
+    every_table = one_row.select(F.explode(F.lit(list(tagged))), F.lit(None))
     return (
-        reduce(DataFrame.union, [*tagged, every_table])
+        reduce(DataFrame.union, [*named, every_table])
+        .toDF("table_name", "measure")
         .groupBy("table_name")
         .agg(*(F.count_if(F.col("measure") == measure).alias(measure) for measure in measures))
     )

@@ -14,3 +14,7 @@ HISTORY_END = date(2024, 3, 10)
 RUN_TIME = datetime(2024, 3, 25)
 RUN_DATE = RUN_TIME.date()
 EVE_OF_RUN = RUN_DATE - timedelta(days=1)
+
+# The days of the routine upkeep cycles, and the load that turns out to be faulty.
+CYCLE_DAYS = (MID_PERIOD, date(2024, 3, 11), RUN_DATE)
+FAULTY_LOAD = date(2024, 2, 26)

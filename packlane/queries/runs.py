@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from datetime import date, datetime, time
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from packlane.model import EMPLOYEES, EVENTS, INVENTORY, ORDERS
-from packlane.plans import elt, gold, logs, silver
-from packlane.queries.defaults import RUN_TIME
-from packlane.session import run_together, scratch_folder
+from packlane.functions.times import day_literal
+from packlane.model import EMPLOYEES, ENTITIES, EVENTS, INVENTORY, ORDERS
+from packlane.plans import elt, gold, logs, routine, silver
+from packlane.queries.defaults import CYCLE_DAYS, FAULTY_LOAD, MID_PERIOD, RUN_TIME
+from packlane.session import materialize, run_together, scratch_folder
 from packlane.sources.raw_folder import RawFolder
 from packlane.sources.warehouse import Warehouse
 
+_BEHIND_THE_VIEWS = (EVENTS, ORDERS, INVENTORY, EMPLOYEES)
+
 
 def elt_full_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build every table and view from the staged files, and count the rows of each."""
@@ -34,12 +38,49 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the clean tables and anomalies, publish all views and return their headline figures."""
     folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
-    rebuilds = [
-        partial(silver.rebuild_clean, warehouse, entity, folder.raw(entity))
-        for entity in (EVENTS, ORDERS, INVENTORY, EMPLOYEES)
-    ]
-    run_together(spark, rebuilds)
-    checked = map(warehouse.read, ("orders_clean", "inventory_clean", "events_clean"))
-    logs.detect_anomalies(warehouse, *checked, run_time)
+    silver.rebuild_all_clean(warehouse, {entity: folder.raw(entity) for entity in _BEHIND_THE_VIEWS})
+    logs.detect_in_stored(warehouse, run_time)
     gold.publish_gold(warehouse)
     return gold.headline_figures(spark)
+
+
+def gold_live_views(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Open the views once at mid-period, and read them again after a refresh and a detection."""
+    warehouse = Warehouse.temporary(spark)
+
+    def refresh(folder: RawFolder) -> None:
+        steps = [partial(silver.take_in, warehouse, e, folder.raw(e)) for e in _BEHIND_THE_VIEWS]
+        run_together(spark, steps)
+
+    def reading(name: str) -> DataFrame:
+        return materialize(gold.headline_figures(spark).select(F.lit(name).alias("reading"), "*"))
+
+    refresh(RawFolder(spark, data_dir, through=MID_PERIOD))
+    logs.detect_in_stored(warehouse, datetime.combine(MID_PERIOD, time()))
+    gold.serve_views(warehouse)
+    published = reading("published")
+    refresh(RawFolder(spark, data_dir))
+    refreshed = reading("refreshed")
+    logs.detect_in_stored(warehouse, run_time)
+    return published.union(refreshed).union(reading("detected"))
+
+
+def elt_routine_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an upkeep cycle on each of the ``CYCLE_DAYS``, and count the tables after each."""
+    location = scratch_folder(spark)
+
+    def cycle(day: date) -> DataFrame:
+        arrived = RawFolder(spark, data_dir, through=None if day == CYCLE_DAYS[-1] else day)
+        sizes = routine.run_cycle(spark, location, datetime.combine(day, time()), arrived.all_raw())
+        return sizes.select(day_literal(day).alias("run_date"), "*")
+
+    return reduce(DataFrame.union, map(cycle, CYCLE_DAYS))
+
+
+def elt_withdraw_load(spark: SparkSession, data_dir: str, day: date = FAULTY_LOAD) -> DataFrame:
+    """Store the raw and silver tables, take the load of ``day`` back out, and count the changes."""
+    folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
+    copies = [partial(warehouse.store, entity.raw_table, folder.raw(entity)) for entity in ENTITIES]
+    silver.rebuild_all_clean(warehouse, dict(zip(ENTITIES, run_together(spark, copies))))
+    silver.rebuild_validated(warehouse)
+    return routine.withdraw_load(warehouse, day)

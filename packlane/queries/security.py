@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from packlane import access
-from packlane.model import CUSTOMERS, DIM_CUSTOMERS
+from packlane.model import CUSTOMERS, DIM_CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
+from packlane.plans import reporting, silver
 from packlane.plans.dimensions import update_history
 from packlane.queries.cleaning import customers_clean, employees_clean
+from packlane.queries.defaults import RUN_DATE
 from packlane.queries.workforce import kpi_throughput_rate
 from packlane.sources.raw_folder import RawFolder
 from packlane.sources.warehouse import Warehouse
@@ -45,3 +47,11 @@ def throughput_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each role, the hourly throughput of just the hubs that it may see."""
     role_map = RawFolder(spark, data_dir).role_map()
     return access.throughput_by_role(kpi_throughput_rate(spark, data_dir), role_map)
+
+
+def staff_reports_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each role gets from the reports on employees, served under the hub row policy."""
+    folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
+    silver.rebuild_all_clean(warehouse, {e: folder.raw(e) for e in (EVENTS, ORDERS, EMPLOYEES)})
+    warehouse["employee_role_map"].replace(folder.role_map())
+    return reporting.audit_staff_reports(warehouse, RUN_DATE, reporting.viewer_roles(warehouse))

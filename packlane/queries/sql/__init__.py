@@ -7,6 +7,8 @@ right, not fast: past states, for example, are simply computed again for every l
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from functools import cache
 from importlib.resources import files
 
 from packlane.model import ENTITIES
@@ -41,16 +43,34 @@ _FROM_STAGE = ("elt_full_run",)
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+@cache
+def _texts() -> dict[str, str]:
+    found = (file for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
+
+
 def names() -> list[str]:
-    found = (file.name for file in files(__name__).iterdir())
-    return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))
+    return sorted(_texts())
+
 
+def statement(
+    name: str,
+    raw_rows: str = "",
+    given: Mapping[str, str] | None = None,
+    renamed: Mapping[str, str] | None = None,
+) -> str:
+    """The file's SELECT, preceded by all that it reads as common table expressions.
 
-def statement(name: str) -> str:
-    """The file's SELECT, preceded by all that it reads as common table expressions."""
-    texts = {known: (files(__name__) / f"{known}.sql").read_text("utf-8") for known in names()}
+    ``raw_rows`` is a SELECT from ``{raw}`` that stands in for each raw table, and ``given`` has
+    SELECTs that stand in for files. ``renamed`` replaces names in the file itself.
+    """
+    texts = {**_texts(), **(given or {})}
+    for old, new in (renamed or {}).items():
+        texts[name] = texts[name].replace(old, new)
     if name in _FROM_STAGE:
-        texts |= {entity.raw_table: f"FROM staged_{entity.name}\n" for entity in ENTITIES}
+        texts |= {entity.raw_table: f"FROM staged_{entity.name}" for entity in ENTITIES}
+    elif raw_rows:
+        texts |= {e.raw_table: raw_rows.format(raw=f"main.{e.raw_table}") for e in ENTITIES}
     needed: list[str] = []
 
     def require(table: str) -> None:

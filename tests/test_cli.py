@@ -17,6 +17,7 @@ FIRST = {
 }
 SECOND = {
     "customers": ["1,Ona,ona@test.example,5550,Alder,North,Trade,02-01-2020"],
+    "orders": ["3,1,02-01-2024,01-01-2024,10.00,1,web,0,placed"],
     "events": ["2,2,1,ship,2024-01-02 09:30:00,"],
 }
 
@@ -48,9 +49,14 @@ def test_from_files_to_figures(run, tmp_path):
     assert "|50.0|" in ask("SELECT * FROM kpi_sla_score")
 
     deliver(stage / "second", SECOND, at(6, 12))
-    assert run("load", stage).count("LOADED") == 2
-    run("refresh")
-    run("revalidate")
+    assert run("load", stage).count("LOADED") == 3
+    for run_time in ("2024-01-06T13:00", "2024-01-06T14:00"):
+        run("refresh", "--run-time", run_time)
+        run("revalidate", "--run-time", run_time)
+    assert "|100.0|2|1|" in ask(
+        "SELECT *, (SELECT count(*) FROM data_lineage), (SELECT count(*) FROM exception_log) "
+        "FROM kpi_sla_score"
+    )
     assert run("facts").count("ONTIME") == 2
     assert "|ship|2|1.0|1|" in run("report", "paths", "--output", tmp_path / "paths")
     assert "COMPLETED" in run("detect")
@@ -59,5 +65,7 @@ def test_from_files_to_figures(run, tmp_path):
     grants.write_text("role_name,hub_id\nANALYST,7\n")
     run("grant", grants)
     assert "|7|2024-01-0209:00:00|2|" in ask("TABLE kpi_throughput_rate")
+    assert "|7|1|2|" in run("report", "hubs", "--role", "ANALYST")
+    assert "|7|" not in run("report", "hubs")
     history = ask("SELECT email, segment, current_flag FROM dim_customers")
     assert "|masked@email.com|Retail|N|" in history and "|masked@email.com|Trade|Y|" in history

@@ -12,6 +12,7 @@ import pytest
 
 from packlane import queries
 from packlane.queries import sql
+from packlane.queries.sql import runs
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import write_odd_tables
 
@@ -28,8 +29,14 @@ def _all_queries():
 QUERIES = dict(_all_queries())
 WITH_SQL = sorted(set(QUERIES) & set(sql.names()))
 
+RUN_SQL = {
+    "elt_routine_upkeep": runs.SIZES_AFTER_CYCLES,
+    "elt_withdraw_load": runs.CHANGES_BY_WITHDRAWAL,
+    "gold_live_views": runs.LIVE_VIEW_READINGS,
+}
+
 # These open views under fixed names, so they must not run at the same time.
-PUBLISHING = ("elt_full_run", "gold_publish")
+PUBLISHING = ("elt_full_run", "gold_publish", "gold_live_views")
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -54,7 +61,13 @@ def results(spark, data_dir):
 
 
 def test_queries_without_sql_of_their_name_are_those_with_tests_of_their_own():
-    assert set(QUERIES) - set(WITH_SQL) == {"fact_orders", "unusual_order_flows"}
+    others = set(QUERIES) - set(WITH_SQL) - set(RUN_SQL)
+    assert others == {"fact_events", "fact_orders", "unusual_order_flows"}
+
+
+@pytest.mark.parametrize("name", RUN_SQL)
+def test_run_over_several_states_equals_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(RUN_SQL[name], data_dir))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -96,10 +109,23 @@ def test_facts_point_to_the_customer_version_of_their_order_date(results, data_d
     assert_same_rows(facts, expected, ignoring=["customer_sk"])
 
 
+def test_event_facts_share_a_key_exactly_if_they_share_the_version(results, data_dir):
+    facts, keys = results["fact_events"].result(), ["employee_sk", "customer_sk"]
+    assert_same_rows(facts, run_sql(sql.statement("events_with_versions"), data_dir), ignoring=keys)
+    for who in ("employee", "customer"):
+        versions = set(rows_of(facts.select([f"{who}_sk", f"{who}_id", f"{who}_since"])))
+        assert all((key is None) == (since is None) for key, _, since in versions)
+        known = [version for version in versions if version[0] is not None]
+        assert len({v[0] for v in known}) == len({v[1:] for v in known}) == len(known)
+
+
 def test_unusual_orders_are_ranked_and_not_already_flagged(results):
     unusual = results["unusual_order_flows"].result().to_pylist()
     flagged = set(results["anomaly_sequence_error"].result()["id"].to_pylist())
     flagged |= set(map(str, results["overdue_orders"].result()["order_id"].to_pylist()))
+    flagged |= set(results["anomaly_sla_breach"].result()["id"].to_pylist())
+    clean = results["orders_clean"].result()["order_id"].drop_null().to_pylist()
+    assert len(unusual) == len(set(map(str, clean)) - flagged)
     for order in unusual:
         assert str(order["order_id"]) not in flagged
         assert order["rank"] == 1 + sum(other["score"] > order["score"] for other in unusual)
