@@ -17,26 +17,34 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlane.llm import linking, ragged, repeats
+from packlane.llm import census, linking, ragged, repeats
 from packlane.llm.corpus import attach, identified_texts, stored
 from packlane.llm.linking import LISTED, PROBES, Jaccard
 from packlane.llm.segments import Segments, allocate
+from packlane.llm.shards import Shards
 from packlane.llm.tasks import Columns, cut_into_blocks, table_maker
 from packlane.llm.words import Words
 from packlane.operators.joins import lookup
 
 _TEXT_BYTES = 2**20
-_MOST_COUNTED = 2**16 - 1
+_SHINGLES_PER_CHUNK = 2**20
 _NEVER_ENOUGH = 2**31 - 1
 
 
+class SimilarPairs(NamedTuple):
+    """The ``members`` of each class of equal texts, and the ``pairs`` of linked classes."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -51,24 +59,27 @@ def near_duplicate_components(
     are one document and rows without one are left out. Other columns are ignored, and an empty
     table gives no rows.
     """
-    measure = Jaccard(Fraction(str(threshold)), partial(_shingle_set, width=shingle_words))
-    join = _Join(shingle_words, measure, repeats.shard_count(docs.sparkSession))
-    docs = identified_texts(docs)
-    screened = stored(join.screen(docs))
-
-    suspects = attach(docs, screened.filter("is_suspect"), "left_semi")
-    suspects = stored(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    firsts = suspects.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    distinct = suspects.selectExpr("doc_id AS id", "text").join(firsts, "id", "left_semi")
-    components = linking.linked_components(stored(join.index(distinct)), measure)
-
-    classes = firsts.join(components, "id", "left")
-    placed = lookup(suspects.select("doc_id", "digest"), classes, "digest")
-    return screened.join(placed, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")
+    join = _Join.of(shingle_words, threshold)
+    members, index = join.prepare(docs)
+    components = linking.linked_components(index, join.measure).toDF("class_id", "component")
+    return lookup(members, components, "class_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")
     )
 
 
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link between different texts; see :func:`near_duplicate_components` for the rules.
+
+    ``members`` has each document's ``doc_id``, ``n_shingles`` and ``class_id``: the smallest id
+    with the same text, unless that has no words. ``pairs`` has the class ids ``first`` and
+    ``second``, the smaller first, and their ``similarity``. Near copies are all linked with each
+    other, so where their groups are large, ask for the components instead.
+    """
+    join = _Join.of(shingle_words, threshold)
+    members, index = join.prepare(docs)
+    return SimilarPairs(members, linking.all_links(index, join.measure))
+
+
 def _shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
     words = text.encode().lower().split()
     return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
@@ -86,28 +97,34 @@ def _hashed_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndar
     return ragged.sorted_sets(ragged.mix(hashes), ragged.offsets_of(counts))
 
 
-@dataclass(frozen=True)
-class _Census:
-    """For sorted keys: in how many sets each is listed as a whole segment, and as a deletion."""
-
-    keys: np.ndarray
-    wholes: np.ndarray
-    deletions: np.ndarray
-
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each key is known, and its two counts, which are 0 if it isn't."""
-        found = pc.index_in(keys, value_set=pa.array(self.keys)).fill_null(-1).to_numpy()
-        wholes, deletions = (np.append(c, 0)[found] for c in (self.wholes, self.deletions))
-        return found >= 0, wholes, deletions
-
-
 @dataclass(frozen=True)
 class _Join:
     width: int
     measure: Jaccard
-    shards: int
 
-    def screen(self, docs: DataFrame) -> DataFrame:
+    @classmethod
+    def of(cls, width: int, threshold: float) -> _Join:
+        return cls(width, Jaccard(Fraction(str(threshold)), partial(_shingle_set, width=width)))
+
+    def prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each document's class of equal texts, and the stored index of those that may link."""
+        docs = identified_texts(docs)
+        screened = stored(self._screen(docs))
+        chosen = screened.filter("is_suspect")
+        (shingles,) = chosen.agg(F.zeroifnull(F.sum("n_shingles"))).first()
+        chunks = Shards.of(docs.sparkSession, at_least=shingles // _SHINGLES_PER_CHUNK)
+
+        digest = F.unhex(F.sha2("text", 256))
+        suspects = stored(attach(docs, chosen, "left_semi").withColumn("digest", digest))
+        classes = suspects.groupBy("digest").agg(F.min("doc_id").alias("id"))
+        distinct = suspects.selectExpr("doc_id AS id", "text").join(classes, "id", "left_semi")
+        placed = lookup(suspects.select("doc_id", "digest"), classes, "digest")
+        members = screened.join(placed, "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("class_id")
+        )
+        return members, stored(self._index(distinct, chunks))
+
+    def _screen(self, docs: DataFrame) -> DataFrame:
         """Each document's ``n_shingles``, and whether enough of its segments occur elsewhere."""
         shared = repeats.repeated_places(docs, self._screening_keys, _TEXT_BYTES)
         enough = f"zip_with(places, counts, (place, n) -> n >= (place & {_NEVER_ENOUGH}))"
@@ -131,53 +148,44 @@ class _Join:
             np.append(places[segments.cut], sizes << 32 | _NEVER_ENOUGH),
         )
 
-    def index(self, docs: DataFrame) -> DataFrame:
+    def _index(self, docs: DataFrame, shards: Shards) -> DataFrame:
         """The buckets in which each document is listed and those that it probes.
 
-        The documents are dealt into chunks. A chunk asks once about each of its keys, however
-        many of its documents have it, and is told the counts of those that can match.
+        The documents are dealt into one chunk per shard. A chunk takes the census of its keys, and
+        then allocates its documents' units by the answers.
         """
-        chunks = docs.groupBy(F.pmod(F.xxhash64("id"), F.lit(self.shards)).cast("int"))
-        counts = "shard int, keys binary, wholes binary, deletions binary"
-        asked = f"{counts}, traits binary, chunk int"
-        as_questions = table_maker(docs.sparkSession, asked)
+        chunks = docs.groupBy(F.pmod(F.xxhash64("id"), F.lit(shards.count)).cast("int"))
+        as_questions = table_maker(docs.sparkSession, census.QUESTION_SCHEMA)
         as_members = table_maker(docs.sparkSession, linking.MEMBER_SCHEMA)
 
         def ask(chunk: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            return as_questions(self._questions(chunk[0].as_py(), rows))
+            return as_questions(census.ask(shards, chunk[0].as_py(), *self._all_keys(rows)))
 
         def post(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            census = _Census(*_unpack_counts(answers))
-            return pa.concat_tables(as_members(self._members(p, census)) for p in _parts(rows))
+            lengths = census.Census.of(answers)
+            return pa.concat_tables(as_members(self._members(p, lengths)) for p in _parts(rows))
 
-        answers = repeats.map_shards(chunks.applyInArrow(ask, asked), _answers, counts)
-        return chunks.cogroup(answers.groupBy("shard")).applyInArrow(post, linking.MEMBER_SCHEMA)
+        questions = chunks.applyInArrow(ask, census.QUESTION_SCHEMA)
+        answers = shards.apply(questions, partial(census.answer, shards), census.ANSWER_SCHEMA)
+        return chunks.cogroup(shards.gather(answers)).applyInArrow(post, linking.MEMBER_SCHEMA)
 
-    def _questions(self, chunk: int, rows: pa.Table) -> Columns:
+    def _all_keys(self, docs: pa.Table) -> Iterator[np.ndarray]:
+        """The keys of all segments and deletions, which of them are whole, and which listed."""
         keys, is_whole, is_listed = [], [], []
-        for part in _parts(rows):
+        for part in _parts(docs):
             segments = Segments.of(*_hashed_sets(part["text"], self.width), self.measure)
             shortened, of_segment = segments.deletions()
             keys += [segments.keys, shortened]
             is_whole += [np.ones(len(segments.keys), bool), np.zeros(len(shortened), bool)]
             is_listed += [segments.is_listed, segments.is_listed[of_segment]]
-        keys, is_whole, is_listed = map(np.concatenate, (keys, is_whole, is_listed))
-        tally = _Tally(keys, is_listed & is_whole, is_listed & ~is_whole, is_whole.view(np.uint8))
-        packed = repeats.pack_by_shard(
-            repeats.shard_of(tally.keys, self.shards),
-            keys=tally.keys,
-            wholes=tally.wholes,
-            deletions=tally.deletions,
-            traits=tally.traits,
-        )
-        return {**packed, "chunk": np.full(len(packed["shard"]), chunk)}
+        return map(np.concatenate, (keys, is_whole, is_listed))
 
-    def _members(self, docs: pa.RecordBatch, census: _Census) -> Columns:
+    def _members(self, docs: pa.RecordBatch, lengths: census.Census) -> Columns:
         hashes, offsets = _hashed_sets(docs["text"], self.width)
         segments = Segments.of(hashes, offsets, self.measure)
         shortened, of_segment = segments.deletions()
-        known, equal, longer = census.look_up(segments.keys)
-        known_short, shorter, _ = census.look_up(shortened)
+        known, equal, longer = lengths.look_up(segments.keys)
+        known_short, shorter, _ = lengths.look_up(shortened)
 
         listed = segments.is_listed
         equal = equal - (known & listed)
@@ -212,46 +220,5 @@ class _Join:
         }
 
 
-class _Tally:
-    """Counts summed up by key. A key's ``traits`` say if it is ever whole, and if it recurs."""
-
-    WHOLE, RECURS = 1, 2
-
-    def __init__(
-        self, keys: np.ndarray, wholes: np.ndarray, deletions: np.ndarray, traits: np.ndarray
-    ):
-        self.order = np.argsort(keys)
-        runs = ragged.run_offsets(keys[self.order])
-        self.entries = np.diff(runs)
-        self.keys = keys[self.order[runs[:-1]]]
-        self.wholes, self.deletions = (
-            np.diff(ragged.offsets_of(counts[self.order])[runs]).clip(0, _MOST_COUNTED).astype("u2")
-            for counts in (wholes, deletions)
-        )
-        self.traits = np.bitwise_or.reduceat(traits[self.order], runs[:-1])
-        self.traits[self.entries > 1] |= self.RECURS
-
-
-def _answers(questions: pa.Table) -> Columns:
-    """Tell the asking chunks about each key that recurs and is some set's whole segment."""
-    traits, offsets = ragged.from_binary(questions["traits"])
-    tally = _Tally(*_unpack_counts(questions), traits)
-    chunks = np.repeat(questions["chunk"].to_numpy(), np.diff(offsets))[tally.order]
-    entry = ragged.owners(tally.entries)
-    told = (tally.traits == _Tally.WHOLE | _Tally.RECURS)[entry]
-    entry = entry[told]
-    return repeats.pack_by_shard(
-        chunks[told],
-        keys=tally.keys[entry],
-        wholes=tally.wholes[entry],
-        deletions=tally.deletions[entry],
-    )
-
-
-def _unpack_counts(rows: pa.Table) -> list[np.ndarray]:
-    kinds = {"keys": np.uint64, "wholes": np.uint16, "deletions": np.uint16}
-    return [ragged.from_binary(rows[name], kind)[0] for name, kind in kinds.items()]
-
-
 def _parts(docs: pa.Table) -> Iterator[pa.RecordBatch]:
     return cut_into_blocks(docs.to_batches(), _TEXT_BYTES)

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Set
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +58,11 @@ class Jaccard:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
 
-    def links(self, first: Set, second: Set) -> bool:
-        differing = len(first) + len(second) - 2 * len(first & second)
-        return differing <= self.most_differing(len(first), len(second))
+    def reached_by(self, first: Set, second: Set) -> float:
+        """The similarity of two sets if they are linked, else 0."""
+        shared, both = len(first & second), len(first) + len(second)
+        is_linked = both - 2 * shared <= self.most_differing(len(first), len(second))
+        return shared / (both - shared) if is_linked else 0.0
 
     def most_differing(self, size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray | int:
         """In how many elements linked sets of these sizes can differ."""
@@ -90,9 +93,7 @@ def linked_components(members: DataFrame, measure: Jaccard) -> DataFrame:
     """
 
     def verified(tiles: DataFrame) -> DataFrame:
-        rows = lookup(tiles, members.select("id", "text", "size", "sketch"), "id")
-        links = map_groups(rows, "tile", lambda b: _link_tiles(b, measure), "node long, root long")
-        return stored(links)
+        return stored(_verified(tiles, members, measure, uniting=True).drop("similarity"))
 
     circles = stored(_circles(members))
     roots = find_roots(verified(_home_tiles(circles)))
@@ -104,6 +105,14 @@ def linked_components(members: DataFrame, measure: Jaccard) -> DataFrame:
     return roots.toDF("id", "component")
 
 
+def all_links(members: DataFrame, measure: Jaccard) -> DataFrame:
+    """Every link between ``members``: the ids ``first`` and ``second``, and the ``similarity``."""
+    tiles = _open_tiles(stored(_circles(members)).withColumn("component", F.col("id")))
+    links = _verified(tiles, members, measure, uniting=False)
+    ends = ("least(node, root) AS first", "greatest(node, root) AS second")
+    return links.selectExpr(*ends, "similarity").distinct()
+
+
 def _circles(members: DataFrame) -> DataFrame:
     """Each member's ``role`` and number of ``shared`` buckets in every ``circle`` that it is in."""
     postings = members.select(
@@ -188,21 +197,26 @@ def _open_tiles(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _link_tiles(block: pa.RecordBatch, measure: Jaccard) -> Columns:
-    tiles = _Tiles(block, measure)
-    bounds = ragged.run_offsets(block["tile"].to_numpy()).tolist()
-    links = [link for start, end in zip(bounds, bounds[1:]) for link in tiles.links(start, end)]
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return {"node": ends[:, 0], "root": ends[:, 1]}
+def _verified(tiles: DataFrame, members: DataFrame, measure: Jaccard, uniting: bool) -> DataFrame:
+    """The links between components in each tile; if ``uniting``, only enough to connect them."""
+
+    def link_tiles(block: pa.RecordBatch) -> Columns:
+        in_block = _Tiles(block, measure, uniting)
+        bounds = ragged.run_offsets(block["tile"].to_numpy()).tolist()
+        links = [link for tile in pairwise(bounds) for link in in_block.links(*tile)]
+        return dict(zip(("node", "root", "similarity"), zip(*links) if links else [[]] * 3))
+
+    rows = lookup(tiles, members.select("id", "text", "size", "sketch"), "id")
+    return map_groups(rows, "tile", link_tiles, "node long, root long, similarity double")
 
 
 class _Tiles:
     """A block of whole tiles, each with its members in ascending order of size and id."""
 
-    def __init__(self, block: pa.RecordBatch, measure: Jaccard):
+    def __init__(self, block: pa.RecordBatch, measure: Jaccard, uniting: bool):
         block = block.sort_by([(name, "ascending") for name in ("tile", "size", "id")])
         texts = block["text"]
-        self._measure = measure
+        self._measure, self._uniting = measure, uniting
         self._elements = lru_cache(maxsize=8)(lambda row: measure.elements(texts[row].as_py()))
         self._size, self._role, self._side = (block[n].to_numpy() for n in ("size", "role", "side"))
         self._listed = self._role & LISTED > 0
@@ -212,8 +226,8 @@ class _Tiles:
         folds = self._words.reshape(-1, width)
         self._short_sketch = np.bitwise_xor.reduceat(folds, self._bounds[:-1] // width)
 
-    def links(self, start: int, end: int) -> Iterator[tuple[int, int]]:
-        """The pairs of components that verified links unite in one tile."""
+    def links(self, start: int, end: int) -> Iterator[tuple[int, int, float]]:
+        """The components at both ends of the links in one tile, with the similarity."""
         component = self._component
         for row in range(start + 1, end):
             if not self._role[row] & PROBES:
@@ -221,19 +235,21 @@ class _Tiles:
             candidates = self._candidates(start, row)
             while len(candidates):
                 other, candidates = int(candidates[0]), candidates[1:]
-                if self._are_linked(row, other):
-                    yield component[row], component[other]
+                if not (similarity := self._similarity(row, other)):
+                    continue
+                yield component[row], component[other], similarity
+                if self._uniting:
                     tile = component[start:end]
                     tile[tile == component[row]] = component[other]
                     candidates = candidates[component[candidates] != component[row]]
 
-    def _are_linked(self, row: int, smaller: int) -> bool:
-        """Compare the sketches at full length, and only then the sets themselves."""
+    def _similarity(self, row: int, smaller: int) -> float:
+        """That of a link, or 0. The sketches are compared at full length before the sets are."""
         own, other = (self._words[self._bounds[n] : self._bounds[n + 1]] for n in (row, smaller))
         flipped = np.bitwise_count(np.bitwise_xor.reduce(own.reshape(-1, len(other))) ^ other).sum()
         if flipped > self._measure.most_differing(self._size[row], self._size[smaller]):
-            return False
-        return self._measure.links(self._elements(row), self._elements(smaller))
+            return 0.0
+        return self._measure.reached_by(self._elements(row), self._elements(smaller))
 
     def _candidates(self, start: int, row: int) -> np.ndarray:
         """The earlier rows that neither size nor sketch rules out, the most promising first."""

@@ -1,8 +1,7 @@
 """Finding which of a corpus's many hashed keys occur more than once.
 
 Deduplication derives dozens of keys from each kilobyte of text, and nearly all occur only once.
-Shuffling them as rows would cost several times the text. Here each block of documents sends every
-shard one row of packed arrays instead, at a few bytes a key.
+Sifting these out first leaves the costly work to the small part of the corpus that needs it.
 """
 
 from __future__ import annotations
@@ -12,15 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from packlane.llm import ragged
-from packlane.llm.tasks import Columns, map_blocks, table_maker
+from packlane.llm.shards import Shards, packed_schema, unpack
+from packlane.llm.tasks import Columns, map_blocks
 
 # A key that is reported wherever it occurs, even if only once.
 ALWAYS = 0
 
-_SHARDS_PER_PARTITION = 2
 _BLOCK_BYTES = 8 * 2**20
 
 
@@ -32,32 +31,6 @@ class Keys(NamedTuple):
     places: np.ndarray
 
 
-def shard_count(spark: SparkSession) -> int:
-    """A task holds one shard at a time, so their size follows that of the shuffle partitions."""
-    return _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """A shard for each 64-bit hash, chosen by its high half."""
-    chosen = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    return chosen.astype(np.min_scalar_type(shards))
-
-
-def pack_by_shard(shard: np.ndarray, **columns: np.ndarray) -> Columns:
-    """One row per ``shard``, with the values of each column that go there as one binary value."""
-    order = np.argsort(shard, kind="stable")
-    shard = shard[order]
-    offsets = ragged.run_offsets(shard)
-    packed = {name: ragged.to_binary(values[order], offsets) for name, values in columns.items()}
-    return {"shard": shard[offsets[:-1]].astype(np.int32), **packed}
-
-
-def map_shards(packed: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Apply ``function`` to all rows of each ``shard``."""
-    as_table = table_maker(packed.sparkSession, schema)
-    return packed.groupBy("shard").applyInArrow(lambda rows: as_table(function(rows)), schema)
-
-
 def repeated_places(
     docs: DataFrame, keys_of: Callable[[pa.StringArray], Keys], text_bytes: int
 ) -> DataFrame:
@@ -70,7 +43,7 @@ def repeated_places(
     A block sends a key's shard at most two of its occurrences. The others are known to be repeats
     and travel by their document, so a key that a third of the corpus shares fills no shard.
     """
-    shards = shard_count(docs.sparkSession)
+    shards = Shards.of(docs.sparkSession)
 
     def deal(block: pa.RecordBatch) -> Columns:
         keys, rows, places = _keys_in_parts(block["text"], keys_of, text_bytes)
@@ -78,22 +51,22 @@ def repeated_places(
         order = np.argsort(keys)
         in_order = keys[order]
         keys[order[2:][in_order[2:] == in_order[:-2]]] = ALWAYS
-        shard = shard_of(np.where(keys == ALWAYS, ragged.mix(doc_ids)[rows], keys), shards)
-        return pack_by_shard(shard, tags=keys.astype(np.uint32), docs=doc_ids[rows], places=places)
+        shard = shards.by_hash(np.where(keys == ALWAYS, ragged.mix(doc_ids)[rows], keys))
+        return shards.pack(shard, tags=keys.astype(np.uint32), docs=doc_ids[rows], places=places)
 
     def sift(shard: pa.Table) -> Columns:
-        tags, _ = ragged.from_binary(shard["tags"], np.uint32)
+        tags, doc_ids, places = unpack(shard, tags=np.uint32, docs=np.int64, places=np.int64)
         order = np.argsort(tags)
         run_lengths = np.diff(ragged.run_offsets(tags[order]))
         repeated = tags == ALWAYS
         repeated[order[np.repeat(run_lengths > 1, run_lengths)]] = True
-        doc_ids, places = (values[repeated] for values in _docs_and_places(shard))
-        return pack_by_shard(shard_of(ragged.mix(doc_ids), shards), docs=doc_ids, places=places)
+        doc_ids, places = doc_ids[repeated], places[repeated]
+        return shards.pack(shards.by_hash(ragged.mix(doc_ids)), docs=doc_ids, places=places)
 
-    packed = "shard int, docs binary, places binary"
-    dealt = map_blocks(docs.select("doc_id", "text"), deal, f"{packed}, tags binary", _BLOCK_BYTES)
-    schema = "doc_id long, places array<long>, counts array<int>"
-    return map_shards(map_shards(dealt, sift, packed), _by_document, schema)
+    texts = docs.select("doc_id", "text")
+    dealt = map_blocks(texts, deal, packed_schema("tags", "docs", "places"), _BLOCK_BYTES)
+    sifted = shards.apply(dealt, sift, packed_schema("docs", "places"))
+    return shards.apply(sifted, _by_document, "doc_id long, places array<long>, counts array<int>")
 
 
 def _keys_in_parts(
@@ -108,12 +81,8 @@ def _keys_in_parts(
     )
 
 
-def _docs_and_places(shard: pa.Table) -> list[np.ndarray]:
-    return [ragged.from_binary(shard[name], np.int64)[0] for name in ("docs", "places")]
-
-
 def _by_document(shard: pa.Table) -> Columns:
-    doc_ids, places = _docs_and_places(shard)
+    doc_ids, places = unpack(shard, docs=np.int64, places=np.int64)
     order = np.lexsort((places, doc_ids))
     doc_ids, places = doc_ids[order], places[order]
     runs = ragged.run_offsets(doc_ids, places)

@@ -52,13 +52,15 @@ def jaccard_components(sets: Mapping[Hashable, set], threshold: float) -> dict:
     return smallest_connected(sets, (p for p in combinations(sets, 2) if linked(*map(sets.get, p))))
 
 
+def shingles(text: str | None, width: int = 5) -> set[str]:
+    some = words(text)
+    starts = range(max(len(some) - width + 1, min(len(some), 1)))
+    return {" ".join(some[at : at + width]) for at in starts}
+
+
 def near_duplicates(corpus: Corpus, width: int = 5, threshold: float = 0.8) -> dict[int, tuple]:
     """Each document's number of shingles and its component."""
-    sets = {}
-    for doc_id, text in corpus.items():
-        some = words(text)
-        starts = range(max(len(some) - width + 1, min(len(some), 1)))
-        sets[doc_id] = {" ".join(some[at : at + width]) for at in starts}
+    sets = {doc_id: shingles(text, width) for doc_id, text in corpus.items()}
     components = jaccard_components(sets, threshold)
     return {doc_id: (len(sets[doc_id]), components[doc_id]) for doc_id in corpus}
 

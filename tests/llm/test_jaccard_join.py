@@ -2,15 +2,25 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from packlane.llm import linking, queries, ragged
-from packlane.llm.jaccard_join import near_duplicate_components
+from packlane.llm import linking, queries, ragged, shards
+from packlane.llm.jaccard_join import near_duplicate_components, similar_pairs
 from packlane.llm.segments import Segments, allocate
+from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, no_documents, odd_documents, prose
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    no_documents,
+    odd_documents,
+    prose,
+)
 
 
 def components(rows, *settings):
@@ -60,6 +70,21 @@ def test_a_group_far_larger_than_a_tile_keeps_all_its_links(spark, monkeypatch):
     assert components(documents(spark, corpus)) == brute_force.near_duplicates(corpus)
 
 
+def test_all_pairs_between_different_texts_come_through_relays_and_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "LANE_ELEMENTS", 4 * linking._LEAST_ELEMENTS)
+    monkeypatch.setattr(shards, "FAN_OUT", 2)
+    corpus = borderline_corpus()
+    classes = {text: doc_id for doc_id, text in sorted(corpus.items(), reverse=True)}
+    sets = {doc_id: brute_force.shingles(text) for text, doc_id in classes.items()}
+    alike = [
+        (first, second, len(sets[first] & sets[second]) / len(sets[first] | sets[second]))
+        for first, second in combinations(sorted(sets), 2)
+    ]
+    members, pairs = similar_pairs(documents(spark, corpus))
+    assert by_id(members, "class_id") == {doc_id: classes[text] for doc_id, text in corpus.items()}
+    assert rows_of(pairs) == [pair for pair in alike if pair[2] >= 0.8]
+
+
 def test_units_avoid_crowded_segments_by_going_two_deep_elsewhere():
     hashes = np.sort(ragged.mix(np.arange(120)))
     segments = Segments.of(hashes, np.array([0, 100]), linking.Jaccard(Fraction(4, 5), set))
