@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.llm.corpus import identified_texts, let, stored
-from packlane.operators.joins import lookup
+from packlane.operators.joins import broadcast_if_small, lookup
 
 # Articles, auxiliary verbs, prepositions and conjunctions of English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -119,8 +119,9 @@ def find_matches(queries: DataFrame, docs: DataFrame, threshold: float = 0.8) ->
         sized = rows.withColumns({"size": F.size("signatures"), "partition": partition})
         return sized.select("doc_id", "size", "partition", F.explode("signatures").alias("spot"))
 
-    index = entries(docs)
     asked = entries(queries).toDF("query_id", "query_size", "home", "spot")
+    wanted = broadcast_if_small(asked.select("spot").distinct(), asked.count())
+    index = stored(lookup(entries(docs).drop("size"), wanted, "spot", "left_semi"))
     counted = lookup(asked, index.groupBy("spot").count(), "spot", "left")
     rarer = F.row_number().over(Window.partitionBy("query_id").orderBy("count", "spot")) - 1
     may_lack = F.col("query_size") * F.lit(1 - Decimal(str(threshold)))
