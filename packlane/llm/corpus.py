@@ -16,10 +16,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def plain_text() -> Column:
+    """Column ``text`` with null as empty, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+
+
 def texts(docs: DataFrame, *others: str) -> DataFrame:
-    """Every row's ``doc_id``, its ``text`` with null as empty, and only the named other columns."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text, *others)
+    """Every row's ``doc_id``, its :func:`plain_text`, and only the named other columns."""
+    return docs.select(F.col("doc_id").cast("long"), plain_text(), *others)
 
 
 def whole_documents(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlane.llm import encoding
+from packlane.llm.corpus import plain_text
 from packlane.llm.tasks import Columns, map_blocks
 
 
@@ -33,11 +34,11 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = encoding.read_tokenizer(tokenizer_file)
 
     def count_lengths(block: pa.RecordBatch) -> Columns:
-        _, offsets = encoding.encode(definition, block["text"].fill_null(""))
+        _, offsets = encoding.encode(definition, block["text"])
         lengths, counts = np.unique(np.diff(offsets), return_counts=True)
         return {"length": lengths, "n_docs": counts}
 
-    texts = docs.select(F.col("text").cast("string"))
+    texts = docs.select(plain_text())
     partial = map_blocks(texts, count_lengths, "length long, n_docs long", encoding.BLOCK_BYTES)
     return _with_suffix_sums(partial.groupBy("length").agg(F.sum("n_docs").alias("n_docs")))
 

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from packlane.llm import ragged, repeats
-from packlane.llm.corpus import stored, whole_documents
+from packlane.llm import ragged, repeats, shards
+from packlane.llm.corpus import stored, texts, whole_documents
 from packlane.llm.running import prefix_sum, previous_key
 from packlane.llm.tasks import map_groups
 from packlane.llm.union_find import find_roots
@@ -28,11 +28,16 @@ def test_rows_that_share_an_id_are_one_document_and_keep_their_columns(spark):
     assert by_id(whole_documents(rows), "text") == ODD_TEXTS
 
 
+def test_broken_bytes_become_replacement_characters(spark):
+    garbled = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert by_id(texts(garbled), "text") == {1: "a\ufffdb"}
+
+
 def test_words_are_split_at_ascii_white_space_only():
-    texts = [text or "" for text in ODD_TEXTS.values()]
-    words = Words.of(pa.array(["skipped", *texts])[1:])
+    some = [text or "" for text in ODD_TEXTS.values()]
+    words = Words.of(pa.array(["skipped", *some])[1:])
     flat = words.distinct.take(words.codes).to_pylist()
-    assert [flat[a:b] for a, b in pairwise(words.offsets)] == list(map(brute_force.words, texts))
+    assert [flat[a:b] for a, b in pairwise(words.offsets)] == list(map(brute_force.words, some))
 
 
 @pytest.mark.parametrize("spread", [50, 2**20, 2**63 - 1])
@@ -41,7 +46,8 @@ def test_prefix_sums_hold_for_keys_of_any_spread(spark, spread):
     keys = [chance.randint(-spread, spread) for _ in range(60)] * 2
     rows = [(chance.choice(["a", None]), key, tie, tie % 7) for tie, key in enumerate(keys)]
     table = frame(spark, "part string, key bigint, tie int, value int", rows)
-    found = dict(rows_of(prefix_sum(table, "value", "key", ["part"], ["tie"]).select("tie", "before")))
+    summed = prefix_sum(table, "value", "key", ["part"], ["tie"])
+    found = dict(rows_of(summed.select("tie", "before")))
     for part in ("a", None):
         in_order = sorted(row[1:] for row in rows if row[0] == part)
         sums = accumulate((value for *_, value in in_order), initial=0)
@@ -64,9 +70,12 @@ def test_groups_are_never_cut_between_blocks(spark):
     assert rows_of(counted) == [(part, 2 * part + 1) for part in range(30)]
 
 
-def test_repeated_keys_are_found_across_and_within_tasks(spark):
-    def word_keys(texts):
-        words = Words.of(texts)
+@pytest.mark.parametrize("fan_out", [2, 4096])
+def test_repeated_keys_are_found_with_and_without_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
+
+    def word_keys(some):
+        words = Words.of(some)
         places = ragged.ranges(0, words.counts)
         return repeats.Keys(words.hashes(), ragged.owners(words.counts), places)
 
