@@ -1,8 +1,8 @@
 """Dividing all windows of a text among anchors, so that equal windows get equal anchors.
 
 A window's anchor is the stretch of ``anchor_bytes`` within it that has the least hash, the leftmost
-if several tie; see Schleimer, Wilkerson and Aiken, "Winnowing" (2003). It depends on nothing outside
-the window, and neighbouring windows mostly share it. A *piece* is a run of windows with one anchor.
+if several tie; see Schleimer, Wilkerson and Aiken, "Winnowing" (2003). It depends on nothing
+outside the window, and neighbours mostly share it. A *piece* is a run of windows with one anchor.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ class Anchors:
         cuts = np.sort(np.concatenate([changes, offsets, window_ends]))
         cuts = cuts[ragged.changes(cuts)]
         rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        inside_text = cuts[:-1] < window_ends[rows]
-        starts, windows, rows = cuts[:-1][inside_text], np.diff(cuts)[inside_text], rows[inside_text]
+        in_text = cuts[:-1] < window_ends[rows]
+        starts, windows, rows = cuts[:-1][in_text], np.diff(cuts)[in_text], rows[in_text]
         anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
         places = ((starts - offsets[rows]) * _FIELD + windows) * _FIELD + anchors - starts
         return Keys(self.keys(data, anchors), rows, places)
@@ -67,7 +67,7 @@ class Anchors:
         """The windows whose anchor is not that of the window before, and where theirs begins."""
         found = [np.empty((2, 0), np.int64)]
         for start in range(0, len(data) - self.length + 1, _WINDOWS_PER_PASS):
-            anchors = self._anchor_of_each(data[start : start + _WINDOWS_PER_PASS + self.length - 1])
+            anchors = self._anchor_of_each(data[start:][: _WINDOWS_PER_PASS + self.length - 1])
             windows = np.flatnonzero(ragged.changes(anchors))
             found.append(np.stack([windows, anchors[windows]]) + start)
         windows, anchors = np.concatenate(found, axis=1)

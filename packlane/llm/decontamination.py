@@ -127,7 +127,7 @@ def _sightings(docs: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFra
     hashes = [_shingle(width) for width in widths]
     each = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
     shingles = _positions(docs, "text", "doc_id").withColumn("seen", each).drop("run")
-    joined = shingles.join(wanted, F.expr("seen = greatest(shingle, shingle)"), "left")
+    joined = lookup(shingles, wanted.withColumn("seen", F.col("shingle")), "seen", "left")
     return joined.filter("shingle IS NOT NULL OR position = 0").drop("seen")
 
 
@@ -163,12 +163,13 @@ def _hit_words(occurrences: DataFrame) -> DataFrame:
         "occurrences", lambda one: F.sequence(one["begin"], one["begin"] + one["length"] - 1)
     )
 
+    def span(begin: Column, last: Column) -> Column:
+        return F.struct(begin.alias("begin"), (last + 1).alias("end"))
+
     def summary(hit: Column) -> Column:
         begins = F.filter(hit, lambda word, at: ~F.get(hit, at - 1).eqNullSafe(word - 1))
         lasts = F.filter(hit, lambda word, at: ~F.get(hit, at + 1).eqNullSafe(word + 1))
-        spans = F.zip_with(
-            begins, lasts, lambda begin, last: F.struct(begin.alias("begin"), (last + 1).alias("end"))
-        )
+        spans = F.zip_with(begins, lasts, span)
         return F.array(F.struct(F.size(hit).alias("n_hit"), spans.alias("spans")))
 
     hit = F.sort_array(F.array_distinct(F.flatten(covered)))

@@ -59,7 +59,8 @@ class MinHash:
         multipliers = ragged.mix(np.arange(self.bands * self.rows)).astype(np.uint32) | 1
         least = np.empty((len(multipliers), len(offsets) - 1), np.uint32)
         for multiplier, row in zip(multipliers, least):
-            np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), offsets[:-1], out=row)
+            np.multiply(values, multiplier, out=permuted)
+            np.minimum.reduceat(permuted, offsets[:-1], out=row)
         keys = ragged.mix(np.arange(self.bands))[:, None]
         for one_of_each_band in np.split(least, self.rows):
             keys = ragged.mix(keys + one_of_each_band)

@@ -39,7 +39,7 @@ class QualityModel:
     labels: np.ndarray
 
     def score(self, docs: DataFrame, neighbours: int = 15) -> DataFrame:
-        """Each row's ``doc_id`` and ``score``: the weighted share of good ones among its neighbours.
+        """Each row's ``doc_id`` and ``score``: the weighted share of good neighbours.
 
         The score is from 0 to 1 and depends on the whole text and nothing else. A null text is an
         empty one, which is scored like any other. Repeated rows and rows without an id are each

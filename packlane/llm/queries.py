@@ -70,8 +70,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of benchmark items."""
-    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -92,12 +92,12 @@ WITH texts AS (
 ), sizes AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
 ), runs AS (
-    SELECT id, is_item, size, len(words) AS n_words, unnest(range(1, len(words) - size + 2)) AS first,
-        unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)])
-            AS run
-    FROM texts, sizes
+    SELECT id, is_item, size, len(words) AS n_words, unnest(starts) AS first,
+        unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN starts]) AS run
+    FROM (SELECT *, range(1, len(words) - size + 2) AS starts FROM texts, sizes)
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.first, doc.first + doc.size)) AS word
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+        unnest(range(doc.first, doc.first + doc.size)) AS word
     FROM runs doc JOIN runs item USING (run)
     WHERE NOT doc.is_item AND item.is_item AND item.size = least(item.n_words, 10)
 )

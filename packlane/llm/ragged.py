@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -59,7 +60,9 @@ def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return values[first], offsets_of(row_sums(first, offsets))
 
 
-def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The contents of a binary or string column as ``dtype`` values, and their offsets."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

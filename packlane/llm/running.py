@@ -20,7 +20,7 @@ BLOCK_BITS = 16
 def prefix_sum(
     rows: DataFrame, value: str, key: str, within: Sequence[str] = (), ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``before``: the sum of ``value`` over the group's earlier rows by ``key`` and ``ties``."""
+    """Add ``before``: the ``value`` of all earlier rows of the group, by ``key`` and ``ties``."""
 
     def add(*parts: Column) -> Column:
         return sum(F.coalesce(part, F.lit(0)) for part in parts)

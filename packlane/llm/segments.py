@@ -63,8 +63,8 @@ class Segments:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements)])
         keys = np.diff(sums[ragged.offsets_of(lengths)])
         keys += ragged.mix(ragged.ranges(band << 40, n_segments))
-        units = from_smaller + 1
-        return cls(cut_set, n_segments, units, must_recur, cut, is_own[cut], lengths, keys, elements)
+        units, is_listed = from_smaller + 1, is_own[cut]
+        return cls(cut_set, n_segments, units, must_recur, cut, is_listed, lengths, keys, elements)
 
     def deletions(self) -> tuple[np.ndarray, np.ndarray]:
         """The key of every segment less one of its elements, and the segment that each is of."""

@@ -54,7 +54,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     known = cut.filter("key IS NULL").select("doc_id", "begin", "end")
     spans = reduce(DataFrame.union, _repeated_spans(cut.filter("key IS NOT NULL"), length), known)
-    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.array("begin", "end")).alias("spans"))
+    by_document = spans.groupBy("doc_id").agg(F.expr("collect_list(array(begin, end)) AS spans"))
     marked = attach(docs, stored(by_document), "left")
     marked = marked.withColumn("spans", F.coalesce(F.flatten("spans"), F.array()))
     schema = "doc_id long, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary"
@@ -190,6 +190,7 @@ def _remove_spans(block: pa.RecordBatch) -> Columns:
     data, offsets = ragged.from_binary(block["text"])
     edges, bounds = ragged.from_lists(block["spans"])
     rows, begins, ends = _merged(ragged.owners(np.diff(bounds) // 2), edges[::2], edges[1::2])
+    spans = pa.StructArray.from_arrays([begins, ends], ["begin", "end"])
     bounds = np.searchsorted(rows, np.arange(len(block) + 1))
 
     # Kept and removed runs alternate between the edges.
@@ -199,6 +200,6 @@ def _remove_spans(block: pa.RecordBatch) -> Columns:
     return {
         "doc_id": block["doc_id"],
         "n_bytes": np.diff(offsets),
-        "spans": ragged.to_lists(pa.StructArray.from_arrays([begins, ends], ["begin", "end"]), bounds),
+        "spans": ragged.to_lists(spans, bounds),
         "kept": ragged.to_binary(kept, offsets - ragged.offsets_of(ends - begins)[bounds]),
     }

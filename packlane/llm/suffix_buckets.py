@@ -27,9 +27,10 @@ def repeated_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.
     suffixes = np.flatnonzero(room >= depth)
     grams = _q_grams(data, depth)[suffixes]
     order = np.argsort(grams)
+    suffixes, opens_bucket = suffixes[order], ragged.changes(grams[order])
     pointers = np.empty(len(data), np.int32)
     places = np.arange(len(suffixes), dtype=np.int32)
-    return _refine(suffixes[order], places, ragged.changes(grams[order]), depth, length, room, pointers)
+    return _refine(suffixes, places, opens_bucket, depth, length, room, pointers)
 
 
 def _q_grams(data: np.ndarray, q: int) -> np.ndarray:

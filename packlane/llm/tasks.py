@@ -41,11 +41,15 @@ def map_tasks(
     rows: DataFrame, function: TaskFunction, schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """As :func:`map_blocks`, for a ``function`` that takes all of a task's blocks in turn."""
-    return _map_batches(rows, lambda batches: function(cut_into_blocks(batches, block_bytes)), schema)
+    return _map_batches(rows, lambda read: function(cut_into_blocks(read, block_bytes)), schema)
 
 
 def map_groups(
-    rows: DataFrame, group: str, function: BlockFunction, schema: str, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    group: str,
+    function: BlockFunction,
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to blocks of whole groups, sorted by the integer column ``group``.
 

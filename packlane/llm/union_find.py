@@ -9,6 +9,7 @@ grouped by their root, so a huge component doesn't meet in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     tasks = links.count() // links_per_task + 1
 
     def unite_in_tasks(pointers: DataFrame) -> DataFrame:
-        united = map_tasks(pointers, lambda b: _unite(b, 2 * links_per_task), "node long, root long")
-        return stored(united)
+        unite = partial(_unite, most_links=2 * links_per_task)
+        return stored(map_tasks(pointers, unite, "node long, root long"))
 
     pointers = unite_in_tasks(links.coalesce(tasks))
     while not _is_flat(pointers):

@@ -22,7 +22,8 @@ _SYLLABLES = "ka lo mi ne su tra vé ön the of".split()
 
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, edits: int, seed: int) -> str:

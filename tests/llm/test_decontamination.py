@@ -19,8 +19,9 @@ from tests.llm.corpora import (
 
 
 def found_in(rows, items, *settings):
-    benchmark = with_clashing_columns(frame(rows.sparkSession, "item_id bigint, text string", items))
-    return by_id(find_contamination(rows, benchmark, *settings), "n_words", "n_hit", "spans", "item_ids")
+    benchmark = frame(rows.sparkSession, "item_id bigint, text string", items)
+    found = find_contamination(rows, with_clashing_columns(benchmark), *settings)
+    return by_id(found, "n_words", "n_hit", "spans", "item_ids")
 
 
 def test_odd_rows_odd_items_and_empty_tables(spark):
@@ -55,7 +56,8 @@ def test_texts_of_a_few_frequent_words(spark):
         return " ".join(chance.choices("aAbc", k=chance.randrange(most)))
 
     corpus, items = {n: text(40) for n in range(60)}, [(n, f"c c {text(9)}") for n in range(12)]
-    assert found_in(documents(spark, corpus), items, 6) == brute_force.contamination(corpus, items, 6)
+    expected = brute_force.contamination(corpus, items, 6)
+    assert found_in(documents(spark, corpus), items, 6) == expected
 
 
 def test_the_sample(spark, sample_dir):

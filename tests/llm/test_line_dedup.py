@@ -8,12 +8,21 @@ import pyarrow as pa
 from packlane.llm import linking, queries
 from packlane.llm.line_dedup import MinHash, remove_similar_lines
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, no_documents, odd_documents, prose
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    no_documents,
+    odd_documents,
+    prose,
+)
 
 
 def test_odd_rows_and_an_empty_table(spark):
     found = by_id(remove_similar_lines(odd_documents(spark)), "text", "n_lines", "removed")
-    assert {key: row[0] for key, row in found.items()} == brute_force.without_similar_lines(ODD_TEXTS)
+    remaining = {doc_id: text for doc_id, (text, *_) in found.items()}
+    assert remaining == brute_force.without_similar_lines(ODD_TEXTS)
     assert found[-5] == ("", 1, [])
     assert found[7][1:] == (3, [{"line": 0, "kept_doc_id": 5, "kept_line": 0}])
     assert remove_similar_lines(no_documents(spark)).isEmpty()

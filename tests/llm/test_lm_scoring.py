@@ -26,8 +26,8 @@ def plain_log_likelihood(network, symbols):
 
     state, total = np.zeros(5), 0.0
     for before, symbol in zip([gru.END, *symbols], symbols):
-        drive = np.split(network.input_weights @ network.embedding[before] + network.gate_bias[:, 0], 3)
-        recalled = np.split(network.state_weights @ state, 3)
+        driven = network.input_weights @ network.embedding[before] + network.gate_bias[:, 0]
+        drive, recalled = np.split(driven, 3), np.split(network.state_weights @ state, 3)
         update, reset = (1 / (1 + np.exp(-2 * (drive[n] + recalled[n]))) for n in range(2))
         state = (1 - update) * state + update * np.tanh(drive[2] + reset * recalled[2])
         group, member = divmod(symbol, 4)
@@ -69,7 +69,7 @@ def test_odd_rows_are_scored_with_exact_counts_of_listed_and_unlisted_words(spar
     monkeypatch.setattr(lm_scoring, "LISTED_WORDS", 20)
     docs = odd_documents(spark)
     scores = lm_scoring.train(docs.filter("doc_id < 6"), classes=4).score(docs).toArrow()
-    assert_counts_agree(scores, {key: text for key, text in ODD_TEXTS.items() if key < 6}, ODD_TEXTS)
+    assert_counts_agree(scores, {key: ODD_TEXTS[key] for key in ODD_TEXTS if key < 6}, ODD_TEXTS)
     score = by_id(scores, "score")
     assert all(math.isfinite(value) and value < 0 for value in score.values())
     assert [score[-5], score[2], score[5]] == pytest.approx([score[0], score[3], score[6]])
@@ -85,7 +85,8 @@ def test_the_model_learns_word_order_and_spends_no_more_probability_than_there_i
     sentences = ["red fox runs", "blue bird sings loudly"]
     model = lm_scoring.train(documents(spark, {n: sentences[n % 2] for n in range(6000)}))
     asked = [*sentences, "runs fox red", "red bird runs", "", "red fox", "unseen"]
-    chances = [10**s for _, s in sorted(by_id(model.score(documents(spark, enumerate(asked))), "score").items())]
+    scores = by_id(model.score(documents(spark, enumerate(asked))), "score")
+    chances = [10 ** scores[number] for number in range(len(asked))]
     assert min(chances[:2]) > 0.4 and max(chances[2:]) < 0.01
     assert sum(chances) <= 1
 

@@ -29,7 +29,7 @@ def targets(plan):
 
 def test_what_full_sources_cannot_give_is_shared_out_again_and_again(spark):
     docs = corpus_of(spark, {"tiny": 10, "small": 90, "large": 700, None: 150, "unwanted": 50})
-    listed = [("tiny", 1.0), ("small", 1.0), ("large", 1.0), (None, 0.5), (None, 0.5), ("gone", 9.0)]
+    listed = [("tiny", 1), ("small", 1), ("large", 1), (None, 0.5), (None, 0.5), ("gone", 9)]
     weights = frame(spark, WEIGHT_SCHEMA, listed)
     expected = {"tiny": 30, "small": 270, "large": 350, None: 350, "unwanted": 0}
     assert targets(plan_mix(docs, weights)) == pytest.approx(expected)
@@ -58,7 +58,8 @@ def test_odd_rows_and_an_empty_table(spark):
     }
     assert [found[doc_id][1] for doc_id in (-5, 0, 1, 6, 8)] == [0, 0, 0, 3, 3]
     mixed = apply_mix(docs.filter("doc_id IN (0, 6)"), plan)
-    assert rows_of(mixed) == 3 * rows_of(docs.filter("doc_id = 6")) and mixed.columns == docs.columns
+    assert rows_of(mixed) == 3 * rows_of(docs.filter("doc_id = 6"))
+    assert mixed.columns == docs.columns
 
     nothing = no_documents(spark).withColumn("source", source)
     assert plan_mix(nothing, queries.rotating_weights(nothing)).isEmpty()

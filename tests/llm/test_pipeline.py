@@ -55,7 +55,7 @@ def test_exactly_the_contaminated_documents_go(outputs, small_dir):
     assert by_id(outputs[3], "text").keys() == {key for key, row in hits.items() if not row[1]}
 
 
-def test_every_copy_of_the_mix_is_written_and_a_whole_run_agrees(spark, outputs, small_dir, tmp_path):
+def test_every_copy_is_written_and_a_whole_run_agrees(spark, outputs, small_dir, tmp_path):
     mixed, written = (Counter(table["doc_id"].to_pylist()) for table in outputs[-2:])
     assert written == mixed and max(mixed.values()) > 1
     assert_same_rows(corpus_pipeline.run(spark, small_dir, str(tmp_path / "tokens")), outputs[-1])
@@ -77,7 +77,7 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, name, s
         assert set() < by_id(result, "text").items() <= ODD_TEXTS.items()
 
 
-def test_the_operators_made_of_dataframe_functions_run_no_python(spark, small_dir, monkeypatch, capsys):
+def test_the_dataframe_operators_run_no_python(spark, small_dir, monkeypatch, capsys):
     def explain_and_write(rows, write=corpus.materialize):
         rows.explain()
         return write(rows)

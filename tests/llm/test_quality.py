@@ -62,8 +62,8 @@ def test_held_out_labels_are_predicted_without_having_been_seen(spark, sample_di
     assert ((tested.predicted == tested.quality).groupby(tested.quality).mean() >= 0.9).all()
 
     flipped = F.when(queries.in_fold(2, 4), 1 - F.col("quality")).otherwise(F.col("quality"))
-    misled = queries.score_quality(docs.drop("lang", "source"), labels.withColumn("quality", flipped))
-    assert_same_rows(misled, scores)
+    misleading = labels.withColumn("quality", flipped)
+    assert_same_rows(queries.score_quality(docs.drop("lang", "source"), misleading), scores)
 
 
 def test_the_examples_are_bounded(spark, sample_dir):

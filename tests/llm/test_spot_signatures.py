@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from packlane.llm import spot_signatures as spots
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, no_documents, odd_documents, prose
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    no_documents,
+    odd_documents,
+    prose,
+)
 
 
 def hashes_of(spark, *chains):
@@ -39,7 +47,8 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_the_pruned_search_finds_what_comparing_all_pairs_does(spark, threshold):
     corpus = {100 + n: edited(prose(n % 20, 30 + 5 * (n % 20)), n // 20, n) for n in range(200)}
     docs = documents(spark, corpus | ODD_TEXTS)
-    sets = {key: set(v) for key, v in by_id(spots.fingerprint_documents(docs), "signatures").items()}
+    signed = by_id(spots.fingerprint_documents(docs), "signatures")
+    sets = {doc_id: set(hashes) for doc_id, hashes in signed.items()}
     pairs = [(asked, other) for asked in sets if asked % 7 == 0 for other in sets]
     alike = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in sorted(pairs)]
     found = spots.find_matches(docs.filter("doc_id % 7 = 0"), docs, threshold)

@@ -13,14 +13,25 @@ from packlane.llm import queries, ragged, substring_dedup
 from packlane.llm.substring_dedup import remove_repeated_strings
 from packlane.llm.suffix_buckets import repeated_suffixes
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, no_documents, odd_documents, prose
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    no_documents,
+    odd_documents,
+    prose,
+)
 
 
 def removed(rows, *settings):
     return by_id(remove_repeated_strings(rows, *settings), "n_bytes", "spans", "kept")
 
 
-@given(st.lists(st.text("ab\0", max_size=12).map(lambda part: part * 5), max_size=5), st.integers(1, 40))
+STUTTERS = st.text("ab\0", max_size=12).map(lambda part: part * 5)
+
+
+@given(st.lists(STUTTERS, max_size=5), st.integers(1, 40))
 @settings(deadline=None, database=None)
 def test_refinement_finds_the_repeated_suffixes_in_sorted_order(texts, length):
     data, offsets = ragged.from_binary(pa.array(texts, pa.string()))

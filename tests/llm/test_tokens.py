@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from packlane.llm import encoding, queries, ragged, simple8b
+from packlane.llm.corpus import stored
 from packlane.llm.queries import END_ID, TOKENIZER_FILE
 from packlane.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from packlane.llm.token_files import read_tokens, token_slice, write_tokens
@@ -43,7 +44,7 @@ def test_ids_are_the_tokenizers_own_also_when_the_memo_overflows(file, monkeypat
 
 def test_the_histogram_answers_every_limit_and_quantile(spark):
     lengths = sorted(map(len, ids_of([text for _, text in ODD_ROWS])))
-    histogram = spark.createDataFrame(length_histogram(odd_documents(spark), TOKENIZER_FILE).toArrow())
+    histogram = stored(length_histogram(odd_documents(spark), TOKENIZER_FILE))
 
     def kept(limit):
         return sum(min(length, limit) for length in lengths)
