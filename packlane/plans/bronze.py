@@ -91,7 +91,7 @@ def _parse_once(
     records = stage.to_records(chosen(stage.content(batch)))
     if batch is None:
         # An empty file is judged like one with only a header.
-        headers = stage.empty_files().select("file_name", F.lit(HEADER_RECORD_NO).alias("record_no"))
+        headers = stage.empty_files().selectExpr("file_name", f"{HEADER_RECORD_NO} AS record_no")
         records = records.unionByName(chosen(headers), allowMissingColumns=True)
     return materialize(parse_records(records, entities), partition_by=["target_table"])
 

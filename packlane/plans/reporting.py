@@ -45,7 +45,7 @@ def _anomaly_ages(given: _Inputs) -> DataFrame:
 
 def _productivity(given: _Inputs) -> DataFrame:
     rated = workforce.with_productivity(*given.clean("employees", "events"))
-    return rated.select("employee_id", "hub_id", "total_events", "shift_hours", "productivity_index")
+    return rated.select("employee_id", "hub_id", *workforce.PRODUCTIVITY)
 
 
 def _sla_by_segment(given: _Inputs) -> DataFrame:

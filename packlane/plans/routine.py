@@ -47,7 +47,7 @@ def run_cycle(
             partial(silver.rebuild_validated, warehouse),
             partial(logs.detect_in_stored, warehouse, run_time),
             partial(logs.log_stored_exceptions, warehouse, run_time),
-            *(partial(dimensions.record_snapshot, warehouse, dim, day, label) for dim in DIMENSIONS),
+            *(partial(dimensions.record_snapshot, warehouse, d, day, label) for d in DIMENSIONS),
         ]
         run_together(spark, from_clean)
         logs.log_size(warehouse, ORDERS.clean_table, run_time)

@@ -70,7 +70,7 @@ def rebuild_all_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) ->
 def restate_clean(
     warehouse: Warehouse, entity: Entity, keys: KeySet, raw: DataFrame, label: str = ""
 ) -> None:
-    """Let the versions in ``raw`` alone decide the winners of ``keys``; other keys stay as they are.
+    """Let the versions in ``raw`` alone decide the winners of ``keys``, and keep the others.
 
     The table is replaced, as a later merge must not find the former winners among its old rows.
     """

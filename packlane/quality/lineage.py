@@ -41,10 +41,12 @@ def row_accounts(funnels: Mapping[str, Funnel]) -> DataFrame:
 
 
 def change_counts(
-    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+    before: Mapping[str, DataFrame],
+    after: Mapping[str, DataFrame],
+    keys: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    """Per table, the keys ``inserted``, ``updated`` and ``deleted``, and the later ``row_count``."""
-    effect = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    """Per table, the keys ``inserted``, ``updated`` and ``deleted``, and its ``row_count``."""
+    effect = "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated'))"
     tagged = {
         name: changed_pairs(before[name], after[name], key)
         .selectExpr(effect)

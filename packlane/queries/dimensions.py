@@ -149,10 +149,11 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both dimensions and the events that point to them, and read the star back."""
     folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
-    histories = [partial(update_history, warehouse, dim, folder.raw(dim.entity)) for dim in DIMENSIONS]
-    run_together(spark, histories)
+    updates = [partial(update_history, warehouse, d, folder.raw(d.entity)) for d in DIMENSIONS]
+    run_together(spark, updates)
     versions = warehouse.read(DIM_EMPLOYEES.table), warehouse.read(DIM_CUSTOMERS.table)
-    facts = history.event_facts(folder.final_scans(), folder.clean(ORDERS, "customer_id"), *versions)
+    orders = folder.clean(ORDERS, "customer_id")
+    facts = history.event_facts(folder.final_scans(), orders, *versions)
     return history.described_events(warehouse.store("fact_events", facts), *versions)
 
 

@@ -47,7 +47,7 @@ def unusual_order_flows(
     threshold: float = outliers.UNUSUAL_SCORE,
     with_kept_promises: bool = False,
 ) -> DataFrame:
-    """All orders that the anomaly rules miss, ranked by how unusual their steps, waits or value are.
+    """All orders that the anomaly rules miss, ranked by how odd their steps, waits or value are.
 
     See :func:`packlane.learning.outliers.unusual_orders` for the parameters.
     """

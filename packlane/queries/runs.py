@@ -38,7 +38,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the clean tables and anomalies, publish all views and return their headline figures."""
     folder, warehouse = RawFolder(spark, data_dir), Warehouse.temporary(spark)
-    silver.rebuild_all_clean(warehouse, {entity: folder.raw(entity) for entity in _BEHIND_THE_VIEWS})
+    silver.rebuild_all_clean(warehouse, {e: folder.raw(e) for e in _BEHIND_THE_VIEWS})
     logs.detect_in_stored(warehouse, run_time)
     gold.publish_gold(warehouse)
     return gold.headline_figures(spark)

@@ -32,8 +32,9 @@ def _sizes_after_cycle(day: date) -> str:
 
     def of_all_cycles(name: str, only: str = "TRUE") -> str:
         runs = (as_of(name, cycle, rows) for cycle, rows in zip(cycles, seen))
-        numbered = (f"SELECT {n} AS cycle, * FROM ({run}) WHERE {only}" for n, run in enumerate(runs))
-        return " UNION ALL ".join(numbered)
+        return " UNION ALL ".join(
+            f"SELECT {n} AS cycle, * FROM ({run}) WHERE {only}" for n, run in enumerate(runs)
+        )
 
     def versions(who: str, tracked: str) -> str:
         states = of_all_cycles(f"{who}_states", f"as_of = '9999-12-31' AND {who}_id IS NOT NULL")
@@ -48,7 +49,8 @@ def _sizes_after_cycle(day: date) -> str:
         "dim_employees": versions("employee", "role, shift_start, shift_end, hub_id"),
     }
     return " UNION ALL ".join(
-        f"SELECT DATE '{day}' AS run_date, '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
+        f"SELECT DATE '{day}' AS run_date, '{name}' AS table_name, count(*) AS row_count "
+        f"FROM ({rows})"
         for name, rows in contents.items()
     )
 

@@ -14,6 +14,8 @@ from packlane.operators.ordered import position, with_next
 from packlane.operators.ranking import first_per_group, top_per_group
 from packlane.reports.shipping import is_shipment, keeps_promise
 
+PRODUCTIVITY = ("total_events", "shift_hours", "productivity_index")
+
 
 def hourly_throughput(employees: DataFrame, events: DataFrame) -> DataFrame:
     """The events of known employees per hub and hour. Hours without events are absent.
@@ -66,7 +68,7 @@ def with_productivity(employees: DataFrame, events: DataFrame) -> DataFrame:
 def employee_productivity(employees: DataFrame, events: DataFrame) -> DataFrame:
     """Each employee's events per hour of shift length."""
     rated = with_productivity(employees, events)
-    return rated.select("employee_id", "total_events", "shift_hours", "productivity_index")
+    return rated.select("employee_id", *PRODUCTIVITY)
 
 
 def top_employees(employees: DataFrame, events: DataFrame, places: int = 3) -> DataFrame:

@@ -48,7 +48,7 @@ class Stage(ABC):
         return self.to_records(self.content())
 
     def listing(self) -> DataFrame:
-        """Each staged ``file_name`` with its ``size_bytes`` and the time it was ``last_modified``."""
+        """Each staged ``file_name`` with its ``size_bytes`` and when it was ``last_modified``."""
         return list_files(self.records()).drop("record_count")
 
     def empty_files(self) -> DataFrame:
@@ -91,8 +91,8 @@ class FileStage(Stage):
         # Nearly all records are one line. Only the others are shuffled to be put together.
         whole, parts = lines.filter("is_whole"), lines.filter("NOT is_whole")
         limit = F.when(F.bool_and("is_open"), MAX_UNCLOSED_BYTES).otherwise(MAX_RECORD_BYTES)
-        sizes = parts.groupBy(*record).agg((F.sum(F.octet_length("line") + 1) <= limit).alias("fits"))
-        parts = lookup_null_safe(parts, sizes, record)
+        fits = (F.sum(F.octet_length("line") + 1) <= limit).alias("fits")
+        parts = lookup_null_safe(parts, parts.groupBy(*record).agg(fits), record)
         apart = F.when(~F.col("fits"), F.struct("block", "line_order")).alias("apart")
         in_order = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
         joined = parts.groupBy(*record, apart).agg(

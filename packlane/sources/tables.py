@@ -147,7 +147,7 @@ class Table:
         self._write_once(rows, REPLACE, label)
 
     def keep_only(self, condition: Column) -> None:
-        """Drop the rows that fail ``condition``. The last write still counts as having been made."""
+        """Drop the rows that fail ``condition``. The last write keeps counting as done."""
         self._write(self.read().filter(condition), REPLACE, self.last_label())
 
     def append(self, rows: DataFrame, label: str = "") -> None:

@@ -99,7 +99,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = {
-            name: Table(spark, f"{self.root}/{layer}/{name}", *traits, sorted_by=SORTED_BY.get(name))
+            name: Table(spark, f"{self.root}/{layer}/{name}", *traits, SORTED_BY.get(name))
             for name, (layer, *traits) in TABLES.items()
         }
 

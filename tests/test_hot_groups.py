@@ -70,7 +70,8 @@ def test_a_hot_group_is_cut_into_small_slices_even_if_all_its_times_are_equal(sp
 
 def test_ordinary_groups_do_not_use_up_the_cuts_of_a_hot_one(spark, monkeypatch):
     monkeypatch.setattr(ordered, "_MAX_CUTS", 63)
-    rows = spark.range(2_000_000).selectExpr("IF(id % 50 = 0, 0, id DIV 4) AS flow", "1 AS time", "id")
+    flow = "IF(id % 50 = 0, 0, id DIV 4) AS flow"
+    rows = spark.range(2_000_000).selectExpr(flow, "1 AS time", "id")
     hot = in_slices(rows, "flow", ORDER, rows_per_slice=1000).filter("flow = 0")
     assert rows_of(hot.groupBy("slice").count().selectExpr("avg(count) < 2000")) == [(True,)]
 

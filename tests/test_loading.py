@@ -103,7 +103,7 @@ def test_files_load_wholly_and_once_and_mended_ones_get_another_try(warehouse, s
     assert ("raw_events", 2, 0, 3, 2) in rows_of(load_summary(warehouse))
 
 
-def test_an_unclosed_quote_refuses_its_file_without_gathering_the_rest(warehouse, stage, monkeypatch):
+def test_an_unclosed_quote_refuses_its_file_without_gathering_it(warehouse, stage, monkeypatch):
     monkeypatch.setattr(stages, "MAX_UNCLOSED_BYTES", 1000)
     lines = ["header", scan(0, '"stray'), *map(scan, range(1, 100))]
     remarks = "long\n" * 400
@@ -120,7 +120,8 @@ def test_empty_files_are_listed_and_loaded(warehouse, stage):
     put(stage, "ü %/events_master.csv", "header")
     sizes = [("a+b %41/orders_master.csv", 0), ("ü %/events_master.csv", 7)]
     assert rows_of(stage.listing().dropna().drop("last_modified")) == sizes
-    assert rows_of(load_stage(warehouse, stage).select("status", "rows_loaded")) == [("LOADED", 0)] * 2
+    verdicts = load_stage(warehouse, stage)
+    assert rows_of(verdicts.select("status", "rows_loaded")) == [("LOADED", 0)] * 2
     assert load_stage(warehouse, stage).isEmpty()
 
 

@@ -108,7 +108,8 @@ def test_orders_wait_after_each_step_until_their_first_shipment(spark):
 def test_a_shortage_lasts_through_silent_loads_until_it_is_covered_or_dropped(spark):
     reserved = {1: 12, 3: 15, 4: 2, 5: 11, 6: -1, 7: 13}
     reports = ({"load_date": day(n), "reserved_qty": units} for n, units in reserved.items())
-    spells = stock.shortage_spells(raw(spark, INVENTORY, *reports, {"sku_id": 2, "load_date": day(2)}))
+    elsewhere = {"sku_id": 2, "load_date": day(2)}
+    spells = stock.shortage_spells(raw(spark, INVENTORY, *reports, elsewhere))
     assert rows_of(spells.drop("warehouse_id", "sku_id")) == [
         (day(1), day(4), 3, 5, "COVERED"),
         (day(5), day(6), 1, 1, "DROPPED"),

@@ -191,7 +191,7 @@ def test_a_load_that_comes_in_two_batches_gives_what_it_would_whole(warehouse):
         (1, day(2), None, "Staff"),
         (2, day(1), None, "Retail"),
     ]
-    assert {row[:2] for row in first_keys} < set(rows_of(versions.select("customer_sk", "customer_id")))
+    assert {row[:2] for row in first_keys} < {row[:2] for row in rows_of(versions)}
     whole = changes_by_load(warehouse.read("raw_customers"), CUSTOMERS)
     assert_same_rows(warehouse.read("customers_changes"), whole)
 
