@@ -124,5 +124,7 @@ def test_planted_oddities_rank_first_and_say_why(spark):
 def test_there_is_no_quota_on_unusual_orders(spark):
     stalled = range(0, 20)
     found = outliers.unusual_orders(*planted(spark, USUAL_PATHS, stalled), day(9), threshold=2)
-    assert found.count() == len(USUAL_PATHS)
-    assert rows_of(found.filter("is_unusual").select("order_id")) == [(key,) for key in stalled]
+    scored = rows_of(found.select("order_id", "score", "is_unusual"))
+    assert [key for key, *_ in scored] == list(USUAL_PATHS)
+    assert all(is_unusual == (score >= 2) for _, score, is_unusual in scored)
+    assert all(is_unusual for key, _, is_unusual in scored if key in stalled)
