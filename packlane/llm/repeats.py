@@ -63,7 +63,8 @@ def repeated_places(
         doc_ids, places = doc_ids[repeated], places[repeated]
         return shards.pack(shards.by_hash(ragged.mix(doc_ids)), docs=doc_ids, places=places)
 
-    texts = docs.select("doc_id", "text")
+    # A task that runs again must form the same blocks, or it would send records elsewhere.
+    texts = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
     dealt = map_blocks(texts, deal, packed_schema("tags", "docs", "places"), _BLOCK_BYTES)
     sifted = shards.apply(dealt, sift, packed_schema("docs", "places"))
     return shards.apply(sifted, _by_document, "doc_id long, places array<long>, counts array<int>")

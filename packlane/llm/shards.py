@@ -58,7 +58,7 @@ class Shards:
         """The ``packed`` rows by the shard that they are meant for."""
         if self.per_relay > 1:
             # Several relays share each address, so that each gets about one shard's worth.
-            sender = F.pmod(F.xxhash64(*packed.columns), F.lit(self.per_relay))
+            sender = F.spark_partition_id() % self.per_relay
             addressed = packed.withColumn("relay", F.col("shard") * self.per_relay + sender)
             packed = map_groups(addressed, "relay", self._pass_on, packed.schema.toDDL())
         return packed.groupBy("shard")
