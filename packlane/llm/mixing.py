@@ -17,7 +17,7 @@ from packlane.llm.running import prefix_sum
 from packlane.operators.joins import broadcast_if_small, lookup_null_safe
 
 # Expected copies are counted in these parts of one, so that their sums are exact.
-_PARTS = 2**26
+_PARTS = 2**52
 
 # Documents of one size are put in random order by a hash of so many bits.
 _SHUFFLE_BITS = 28
@@ -49,12 +49,13 @@ def plan_mix(
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     place = F.shiftleft("size", _SHUFFLE_BITS) + random_below(2**_SHUFFLE_BITS, "doc_id")
-    lined_up = rated.withColumns({"expected": F.rint(rate * _PARTS).cast("long"), "place": place})
+    lined_up = rated.withColumns({"expected": (rate * _PARTS).cast("decimal(28)"), "place": place})
     summed = prefix_sum(lined_up, "expected", "place", within=["source"], ties=["doc_id"])
 
     past_boundary = F.pmod(F.col("before") + random_below(_PARTS, "source"), F.lit(_PARTS))
-    copies = F.floor((past_boundary + F.col("expected")) / _PARTS).alias("copies")
-    return summed.select("doc_id", "source", "size", "source_size", "target", copies)
+    return summed.withColumn("reach", past_boundary + F.col("expected")).selectExpr(
+        "doc_id", "source", "size", "source_size", "target", f"reach DIV {_PARTS} AS copies"
+    )
 
 
 def _source_targets(
