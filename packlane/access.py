@@ -7,13 +7,13 @@ readers who are served through this module, not those who can open the warehouse
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlane.operators.joins import lookup
-from packlane.plans.gold import VIEWS, current_view
+from packlane.plans.gold import VIEWS, current_view, serve_views
 from packlane.sources.warehouse import Warehouse
 
 # The one role that sees emails, and what all others see in their place.
@@ -83,8 +83,9 @@ def open_views(warehouse: Warehouse, role: str) -> list[str]:
     withheld = () if role == ADMIN_ROLE else ADMIN_ONLY_TABLES
     for name in withheld:
         warehouse.spark.catalog.dropTempView(name)
-    stored = [name for name, table in warehouse.tables.items() if name in VIEWS or table.exists()]
-    names = [name for name in stored if name not in withheld]
+    stored = [name for name, table in warehouse.tables.items() if table.exists()]
+    names = [name for name in stored if name not in (*withheld, *VIEWS)]
     for name in names:
         read_as(warehouse, name, role).createOrReplaceTempView(name)
-    return names
+    serve_views(warehouse, partial(read_as, role=role))
+    return [*names, *VIEWS]

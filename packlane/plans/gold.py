@@ -13,6 +13,7 @@ from packlane.plans.labels import state_label
 from packlane.quality.anomalies import anomaly_rate
 from packlane.reports import flows, shipping, stock, workforce
 from packlane.session import cached, run_together
+from packlane.sources.tables import after_every_write
 from packlane.sources.warehouse import TABLES, Warehouse
 
 VIEWS = tuple(name for name in TABLES if name.startswith(("kpi_", "vw_")))
@@ -73,25 +74,25 @@ def current_view(warehouse: Warehouse, name: str) -> DataFrame:
 def serve_views(
     warehouse: Warehouse, read: Callable[[Warehouse, str], DataFrame] = current_view
 ) -> None:
-    """Make the views readable by name, and let them follow every write through ``warehouse``.
+    """Make the views readable by name, and let them follow every write that this process makes.
 
-    Nothing is computed until a view is read. ``read`` may apply a role's policies.
+    Nothing is computed until a view is read. ``read`` may apply a role's policies. Serving again
+    takes the place of the earlier views, and picks up what other processes have written.
     """
     one_at_a_time = Lock()
 
-    def point_at_present_tables(names: list[str]) -> None:
-        with one_at_a_time:
-            for name in names:
-                read(warehouse, name).createOrReplaceTempView(name)
+    def point_at_present_tables(written: str | None = None) -> None:
+        for name in VIEWS:
+            if written in (None, *(warehouse[source].path for source in _sources(name))):
+                with one_at_a_time:
+                    read(warehouse, name).createOrReplaceTempView(name)
 
-    point_at_present_tables(list(VIEWS))
-    for table in {source for name in VIEWS for source in _sources(name)}:
-        readers = [name for name in VIEWS if table in _sources(name)]
-        warehouse[table].listeners.append(partial(point_at_present_tables, readers))
+    after_every_write("views", point_at_present_tables)
+    point_at_present_tables()
 
 
 def publish_gold(warehouse: Warehouse) -> None:
-    """Store all views for the present state of the tables, and make them readable by name.
+    """Store all views for the present state of the tables, and serve them.
 
     Until its tables change, a dashboard then reads a few rows instead of joining the events again.
     A view whose copy is still current is skipped.
@@ -102,8 +103,7 @@ def publish_gold(warehouse: Warehouse) -> None:
 
     with cached(_shipped(warehouse)) as shipped:
         run_together(warehouse.spark, [partial(store, name, shipped) for name in VIEWS])
-    for name in VIEWS:
-        warehouse.read(name).createOrReplaceTempView(name)
+    serve_views(warehouse)
 
 
 def headline_figures(spark: SparkSession) -> DataFrame:

@@ -36,6 +36,13 @@ SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Files of this size need no count: by default, Spark broadcasts them of its own accord.
 _PLAINLY_SMALL_BYTES = 10 * 2**20
 
+_listeners: dict[str, Callable[[str], None]] = {}
+
+
+def after_every_write(purpose: str, listener: Callable[[str], None]) -> None:
+    """Tell ``listener`` the path of each table that this process writes; one listener a purpose."""
+    _listeners[purpose] = listener
+
 
 class Table:
     """A stored table. With a ``key`` it holds one row per key and takes upserts.
@@ -46,7 +53,6 @@ class Table:
 
     If the table ``is_streamed``, a write is made in a hidden folder and renamed when it is
     complete. Like Spark's own stream checkpoints, that needs storage with an atomic rename.
-    Each of the ``listeners`` is called after every write.
     """
 
     def __init__(
@@ -63,7 +69,6 @@ class Table:
         self.key = list(key)
         self.schema = schema
         self.is_streamed = is_streamed
-        self.listeners: list[Callable[[], None]] = []
         self._sort_order = [sorted_by] if sorted_by else self.key[:1]
         self._folders = WriteFolders(spark, path)
         self._written_schemas: dict[Write, StructType] = {}
@@ -222,8 +227,8 @@ class Table:
         else:
             self._save(rows, write.folder)
         logger.info("Wrote %s", write.folder)
-        for listener in self.listeners:
-            listener()
+        for listener in list(_listeners.values()):
+            listener(self.path)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)

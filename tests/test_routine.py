@@ -69,15 +69,12 @@ def test_a_stopped_withdrawal_is_finished_once_and_the_load_never_wins_again(war
 
 
 def test_views_use_their_published_copy_only_while_it_is_current(spark, warehouse):
-    def take_order(number):
-        deliver(warehouse, ORDERS, {"order_id": number, "load_date": day(number)})
-        silver.take_in(warehouse, ORDERS, warehouse.read("raw_orders"))
-
-    take_order(1)
+    deliver(warehouse, ORDERS, {})
+    silver.take_in(warehouse, ORDERS, warehouse.read("raw_orders"))
     gold.publish_gold(warehouse)
-    gold.serve_views(warehouse)
     assert all("/gold/" in file for file in spark.table("vw_sla_breakdown").inputFiles())
-    take_order(2)
+    deliver(warehouse, ORDERS, {"order_id": 2, "load_date": day(2)})
+    routine.run_cycle(spark, warehouse.root, at(2))
     assert rows_of(spark.sql("SELECT total_orders FROM vw_sla_breakdown")) == [(2,)]
 
 
