@@ -16,9 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def plain_text() -> Column:
-    """Column ``text`` with null as empty, and with U+FFFD for bytes that aren't UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+def plain_text(name: str = "text") -> Column:
+    """A column of texts with null as empty, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def texts(docs: DataFrame, *others: str) -> DataFrame:

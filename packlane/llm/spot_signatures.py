@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.llm.corpus import identified_texts, let, stored
+from packlane.llm.corpus import identified_texts, let, plain_text, stored
 from packlane.operators.joins import broadcast_if_small, lookup
 
 # Articles, auxiliary verbs, prepositions and conjunctions of English, German, French and Spanish.
@@ -105,6 +105,32 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return identified_texts(docs).select("doc_id", signatures(F.col("text")).alias("signatures"))
 
 
+def compare_versions(rows: DataFrame, versions: Sequence[str], threshold: float = 0.8) -> DataFrame:
+    """Hold each row's ``text`` against the texts in its columns ``versions``, such as revisions.
+
+    Returns ``doc_id``, ``text`` with its ``fingerprint`` and ``length_partition``, and each version
+    with ``<version>_fingerprint``, the exact ``<version>_likeness`` and ``<version>_is_duplicate``.
+    That says whether the likeness reaches ``threshold``. Asked for alone, it intersects only sets
+    of neighbouring partitions whose lengths leave the threshold within reach.
+
+    A null text or version is an empty one, and two empty texts are alike. Every row is compared,
+    also repeated ones and those without an id. Other columns are ignored, and an empty table gives
+    no rows.
+    """
+    texts = rows.select("doc_id", *map(plain_text, ("text", *versions)))
+    signed = texts.withColumns({f"_{name}": signatures(F.col(name)) for name in texts.columns[1:]})
+    own = F.col("_text")
+    partition = length_partition(own, threshold)
+    findings = {"fingerprint": fingerprint(own), "length_partition": partition}
+    for name in versions:
+        other = F.col(f"_{name}")
+        is_near = F.abs(length_partition(other, threshold) - partition) <= 1
+        findings[f"{name}_fingerprint"] = fingerprint(other)
+        findings[f"{name}_likeness"] = likeness(own, other)
+        findings[f"{name}_is_duplicate"] = is_near & (likeness(own, other, threshold) > 0)
+    return signed.select(*texts.columns, *(value.alias(name) for name, value in findings.items()))
+
+
 def find_matches(queries: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For a set of query documents, all of ``docs`` whose likeness reaches ``threshold``.
 

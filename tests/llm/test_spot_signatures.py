@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlane.llm import spot_signatures as spots
+from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -13,6 +14,7 @@ from tests.llm.corpora import (
     no_documents,
     odd_documents,
     prose,
+    with_clashing_columns,
 )
 
 
@@ -53,3 +55,17 @@ def test_the_pruned_search_finds_what_comparing_all_pairs_does(spark, threshold)
     alike = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in sorted(pairs)]
     found = spots.find_matches(docs.filter("doc_id % 7 = 0"), docs, threshold)
     assert rows_of(found) == [pair for pair in alike if pair[2] >= threshold]
+
+
+def test_versions_are_compared_exactly_and_pruning_loses_no_duplicate(spark):
+    pairs = [(prose(n, 20 + 9 * n), edited(prose(n, 20 + 9 * n), n % 12, n)) for n in range(40)]
+    pairs += [(text, other) for text in ODD_TEXTS.values() for other in (text, None, prose(2, 80))]
+    rows = frame(spark, "doc_id bigint, text string, draft string", [(None, *p) for p in pairs])
+    compared = spots.compare_versions(with_clashing_columns(rows), ["draft"]).collect()
+    assert len(compared) == len(pairs)
+    for row in compared:
+        own, other = set(row.fingerprint.split()), set(row.draft_fingerprint.split())
+        assert row.draft_likeness == len(own & other) / len(own | other)
+        assert row.draft_is_duplicate == (row.draft_likeness >= 0.8)
+        assert row.text != row.draft or row.fingerprint == row.draft_fingerprint
+    assert spots.compare_versions(rows.limit(0), ["draft"]).isEmpty()
