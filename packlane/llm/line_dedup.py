@@ -21,7 +21,6 @@ from packlane.llm import linking, ragged, repeats
 from packlane.llm.corpus import attach, identified_texts, let, stored
 from packlane.llm.tasks import Columns, map_blocks
 from packlane.operators.joins import lookup
-from packlane.operators.ranking import unique_number
 
 # Each hash function passes over all shingles, so they should fit the processor's cache.
 _TEXT_BYTES = 2**17
@@ -112,7 +111,8 @@ def remove_similar_lines(
 
     first = F.min(F.struct("doc_id", "line")).alias("first")
     distinct = suspects.groupBy("digest").agg(first, F.first("text").alias("text"))
-    distinct = stored(distinct.withColumn("id", unique_number(["digest"])))
+    # The ids only name the lines. Storing them keeps them fixed if a later task runs again.
+    distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()))
     members = map_blocks(
         distinct.select("id", "text"), minhash.members, linking.MEMBER_SCHEMA, _TEXT_BYTES
     )
