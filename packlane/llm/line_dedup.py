@@ -42,24 +42,22 @@ class MinHash:
 
     def shingle_hashes(self, lines: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each shingle of the lines, and each line's offset in them."""
-        padded = pc.utf8_rpad(lines, self.width, "\n")
-        lengths = pc.utf8_length(padded).to_numpy()
-        joined = ragged.from_binary(padded)[0].tobytes().decode()
-        points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
-        counts = lengths - self.width + 1
-        inside_line = ragged.ranges(ragged.offsets_of(lengths)[:-1], counts)
-        hashes = ragged.mix(ragged.window_hashes(points, self.width)[inside_line])
-        return hashes, ragged.offsets_of(counts)
+        points, starts, counts = self._code_points(lines)
+        windows = ragged.window_hashes(points.astype(np.uint64), self.width)
+        return ragged.mix(windows[ragged.ranges(starts, counts)]), ragged.offsets_of(counts)
 
-    def band_keys(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def band_keys(self, lines: pa.StringArray) -> np.ndarray:
         """One row per line, with a hash of each band of its signature."""
-        values = hashes.astype(np.uint32)
+        points, starts, _ = self._code_points(lines)
+        values = ragged.mix_narrow(ragged.window_hashes(points, self.width))
+        # A window that runs into the next line repeats its line's first, which moves no minimum.
+        values[starts[1:, None] - np.arange(1, self.width)] = values[starts[:-1], None]
         permuted = np.empty_like(values)
         multipliers = ragged.mix(np.arange(self.bands * self.rows)).astype(np.uint32) | 1
-        least = np.empty((len(multipliers), len(offsets) - 1), np.uint32)
+        least = np.empty((len(multipliers), len(starts)), np.uint32)
         for multiplier, row in zip(multipliers, least):
             np.multiply(values, multiplier, out=permuted)
-            np.minimum.reduceat(permuted, offsets[:-1], out=row)
+            np.minimum.reduceat(permuted, starts, out=row)
         keys = ragged.mix(np.arange(self.bands))[:, None]
         for one_of_each_band in np.split(least, self.rows):
             keys = ragged.mix(keys + one_of_each_band)
@@ -71,14 +69,14 @@ class MinHash:
         lines, counts = split.flatten(), np.diff(split.offsets.to_numpy())
         filled = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
         return repeats.Keys(
-            self.band_keys(*self.shingle_hashes(lines.filter(filled))).ravel(),
+            self.band_keys(lines.filter(filled)).ravel(),
             np.repeat(ragged.owners(counts)[filled], self.bands),
             np.repeat(ragged.ranges(0, counts)[filled], self.bands),
         )
 
     def members(self, lines: pa.RecordBatch) -> Columns:
         hashes, offsets = ragged.sorted_sets(*self.shingle_hashes(lines["text"]))
-        keys = self.band_keys(hashes, offsets).ravel().view(np.int64)
+        keys = self.band_keys(lines["text"]).ravel().view(np.int64)
         roles = np.full(len(keys), linking.LISTED | linking.PROBES, np.int8)
         bounds = np.arange(len(lines) + 1) * self.bands
         return {
@@ -90,6 +88,14 @@ class MinHash:
             "roles": ragged.to_lists(roles, bounds),
         }
 
+    def _code_points(self, lines: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of all lines end to end, where each line starts, and how many shingles it has."""
+        padded = pc.utf8_rpad(lines, self.width, "\n")
+        lengths = pc.utf8_length(padded).to_numpy()
+        joined = ragged.from_binary(padded)[0].tobytes().decode()
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        return points, ragged.offsets_of(lengths)[:-1], lengths - self.width + 1
+
 
 def remove_similar_lines(
     docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()

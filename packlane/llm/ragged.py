@@ -10,6 +10,9 @@ from numpy.typing import DTypeLike
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# The two multipliers of MurmurHash3's 32-bit finalizer.
+_NARROW_MIXERS = (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
@@ -99,6 +102,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def mix_narrow(values: np.ndarray) -> np.ndarray:
+    """Scramble 32-bit integers one to one, at a fraction of the cost of :func:`mix`."""
+    mixed = values ^ (values >> np.uint32(16))
+    for multiplier, shift in zip(_NARROW_MIXERS, (13, 16)):
+        mixed *= multiplier
+        mixed ^= mixed >> np.uint32(shift)
+    return mixed
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive unsigned ``values``, in log(width) passes."""
     covered, modulus = 1, 2 ** (8 * values.itemsize)

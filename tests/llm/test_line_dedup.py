@@ -49,12 +49,19 @@ def test_the_bands_catch_nearly_all_pairs_just_above_the_threshold():
         first, second = map(minhash.shingle_set, pair)
         if 0.8 <= len(first & second) / len(first | second) < 0.83:
             pairs.append(pair)
-    first, second = (minhash.band_keys(*minhash.shingle_hashes(pa.array(s))) for s in zip(*pairs))
+    first, second = (minhash.band_keys(pa.array(lines)) for lines in zip(*pairs))
     assert len(pairs) > 500
     assert (first == second).any(axis=1).mean() > 0.99
     assert not (first == np.roll(second, 1, axis=0)).any()
 
 
+def test_a_signature_does_not_depend_on_the_neighbouring_lines():
+    lines = ["a", prose(1, 30), "é\U0001f4e6", "12345678", prose(2, 3)]
+    for minhash in (MinHash(), MinHash(width=1)):
+        alone = np.vstack([minhash.band_keys(pa.array([line])) for line in lines])
+        assert (minhash.band_keys(pa.array(lines)) == alone).all()
+
+
 def test_no_line_is_left_twice_in_the_sample_and_most_stay(spark, sample_dir, sample):
     found = by_id(queries.deduplicated_lines(spark, sample_dir), "text", "n_lines", "n_removed")
     kept = [line for text, *_ in found.values() for line in text.split("\n") if line.strip()]
