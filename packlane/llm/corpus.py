@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packlane.operators.joins import fits_broadcast
 from packlane.operators.ranking import first_per_group
 from packlane.session import materialize
 
@@ -70,6 +71,17 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFram
     return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
 
 
+def among(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents that have a row in the stored ``findings``.
+
+    While the counted ids fit a broadcast, the other documents are dropped as they are read.
+    Beyond that all are shuffled by id, and an :func:`attach` that follows reuses that shuffle.
+    """
+    ids = findings.select("doc_id")
+    strategy = "broadcast" if fits_broadcast(ids.count()) else "shuffle_hash"
+    return docs.join(ids.hint(strategy), "doc_id", "left_semi")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

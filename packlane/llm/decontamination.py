@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlane.llm.corpus import attach, identified_texts, let, stored
+from packlane.llm.corpus import among, attach, identified_texts, let, stored
 from packlane.operators.joins import broadcast_if_small, lookup
 from packlane.operators.ranking import first_per_group
 
@@ -42,15 +42,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     docs = identified_texts(docs)
     item_windows = stored(_item_windows(benchmark, window_words))
     shingles = stored(_window_shingles(item_windows.select("window").distinct()))
-    count, text_bytes, widths = shingles.agg(
-        F.count("*"), F.sum(F.octet_length("window")), F.collect_set("width")
-    ).first()
+    count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
 
     wanted = broadcast_if_small(shingles.select("shingle").distinct(), count)
     sightings = stored(_sightings(docs, wanted, widths or [_SHINGLE_WORDS]))
     found = sightings.filter("shingle IS NOT NULL")
-    prefixes = broadcast_if_small(_rarest_shingles(shingles, found), count, text_bytes or 0)
-    occurrences = stored(_verified(_candidates(found, prefixes), docs))
+    prefixes = stored(_rarest_shingles(shingles, found))
+    candidates = stored(_candidates(found, prefixes))
+    occurrences = stored(_verified(candidates, among(docs, candidates)))
 
     lengths = sightings.filter("position = 0").select("doc_id", "n_words").distinct()
     return (
@@ -139,6 +138,9 @@ def _rarest_shingles(shingles: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _candidates(found: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Where each document would hold a window, going by the stored ``prefixes`` that it has."""
+    count, text_bytes = prefixes.agg(F.count("*"), F.sum(F.octet_length("window"))).first()
+    prefixes = broadcast_if_small(prefixes, count, text_bytes or 0)
     begin = F.col("position") - F.col("offset")
     fits = (begin >= 0) & (begin + F.col("length") <= F.col("n_words"))
     candidate = F.struct(begin.alias("begin"), "length", "window")

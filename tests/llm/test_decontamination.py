@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 
-from packlane.llm import queries
+import pytest
+
+from packlane.llm import decontamination, queries
 from packlane.llm.decontamination import find_contamination
-from tests.building import frame
+from packlane.operators import joins
+from tests.building import frame, settings
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -60,6 +64,27 @@ def test_texts_of_a_few_frequent_words(spark):
     assert found_in(documents(spark, corpus), items, 6) == expected
 
 
+@pytest.mark.parametrize(("room", "strategy"), [(2**15, "BroadcastHash"), (0, "ShuffledHash")])
+def test_the_corpus_is_only_shuffled_when_the_counted_side_does_not_fit(
+    spark, monkeypatch, capsys, room, strategy
+):
+    def explain_and_store(rows, store=decontamination.stored):
+        rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(decontamination, "stored", explain_and_store)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    # The item's 200 shingles fit the larger room, but not once for each window that has them.
+    items = [(1, prose(7, 202))]
+    corpus = {n: f"{prose(100 + n, 30)} {prose(7, n)}" for n in range(30)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert found_in(documents(spark, corpus), items) == brute_force.contamination(corpus, items)
+
+    plans = capsys.readouterr().out
+    assert re.findall(r"(\w+)Join \[doc_id.*LeftSemi", plans) == [strategy]
+    assert ("BroadcastHashJoin [greatest(seen" in plans) == (room > 0)
+
+
 def test_the_sample(spark, sample_dir):
     report = queries.benchmark_contamination(spark, sample_dir).toArrow()
     assert_same_rows(report, run_sql(queries.BENCHMARK_CONTAMINATION_SQL, sample_dir))
