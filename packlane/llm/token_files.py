@@ -39,8 +39,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     """Encode every ``text``, append ``end_id``, and write the ids to the new folder ``path``.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too: rows with
-    one id lie in the order of their texts, and rows without an id come first. Other columns are
-    ignored, and an empty table gives a folder without rows. An existing ``path`` is an error.
+    one id lie in the order of their texts' hashes, and rows without an id come first. Other columns
+    are ignored, and an empty table gives a folder without rows. An existing ``path`` is an error.
     """
     definition = encoding.read_tokenizer(tokenizer_file)
 
@@ -60,12 +60,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
             written += len(ids)
 
     # The texts are ordered before they are encoded, because choosing the ranges reads them twice.
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    sharded = ordered.withColumn("shard", F.spark_partition_id().cast("long"))
+    sharded = _in_order(texts(docs)).withColumn("shard", F.spark_partition_id().cast("long"))
     packed = map_tasks(sharded, pack_shard, FILE_SCHEMA, encoding.BLOCK_BYTES)
     packed.write.parquet(path, compression="none")
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The rows in sorted ranges of ids.
+
+    A range may end between the rows of one id, and even between equal rows that were read by
+    different tasks. So a hot id, or the rows without one, are spread like any others.
+    """
+    keyed = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = keyed.repartitionByRange("doc_id", "digest", "origin")
+    return ranges.sortWithinPartitions("doc_id", "digest").select(*rows.columns)
+
+
 def _pack(ids: np.ndarray, lengths: np.ndarray) -> Columns:
     block_counts = -(-lengths // BLOCK_IDS)
     first_block = ragged.offsets_of(block_counts)

@@ -16,14 +16,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from packlane.llm import encoding, queries, ragged, simple8b
 from packlane.llm.corpus import stored
 from packlane.llm.queries import END_ID, TOKENIZER_FILE
 from packlane.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from packlane.llm.token_files import read_tokens, token_slice, write_tokens
+from tests import building
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, SURPLUS_ROWS, by_id, no_documents, odd_documents, prose
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SURPLUS_ROWS,
+    by_id,
+    documents,
+    no_documents,
+    odd_documents,
+    prose,
+)
 
 ODD_ROWS = [(doc_id, text or "") for doc_id, text in [*ODD_TEXTS.items(), *SURPLUS_ROWS]]
 
@@ -94,10 +104,16 @@ def test_each_selector_fills_one_word(selector, slots):
     assert words.tolist() == [selector << 60 | payload]
 
 
+def place_in_files(row):
+    """Rows lie by id, and then by Spark's xxhash64 of their text, which is signed and seeded."""
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+
 def test_files_hold_every_row_in_id_order_and_read_back_exactly(spark, tmp_path):
     path = str(tmp_path / "tokens")
     write_tokens(odd_documents(spark), path, TOKENIZER_FILE, END_ID)
-    rows = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row))
+    rows = sorted(ODD_ROWS, key=place_in_files)
     tokens = [[*ids, END_ID] for ids in ids_of([text for _, text in rows])]
     starts = accumulate(map(len, tokens), initial=0)
     assert rows_of(read_tokens(spark, path).select("start", "doc_id", "n_tokens", "ids")) == [
@@ -116,6 +132,21 @@ def test_files_hold_every_row_in_id_order_and_read_back_exactly(spark, tmp_path)
         write_tokens(no_documents(spark), path, TOKENIZER_FILE, END_ID)
 
 
+@pytest.mark.parametrize("hot", [[(None, f"text {n}") for n in range(540)], [(7, "again")] * 540])
+def test_a_hot_id_is_spread_over_the_shards_and_stays_in_order(spark, tmp_path, hot):
+    path = str(tmp_path / "tokens")
+    rows = sorted([*hot, *((n, f"text {n}") for n in range(60))], key=place_in_files)
+    with building.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_tokens(documents(spark, rows, parts=12), path, TOKENIZER_FILE, END_ID)
+    assert max(Counter(pq.read_table(path)["shard"].to_pylist()).values()) < len(rows) / 2
+
+    tokens = [[*ids, END_ID] for ids in ids_of([text for _, text in rows])]
+    assert rows_of(read_tokens(spark, path).select("start", "doc_id", "ids")) == [
+        (start, doc_id, np.array(ids, "<u4").tobytes())
+        for start, (doc_id, _), ids in zip(accumulate(map(len, tokens), initial=0), rows, tokens)
+    ]
+
+
 def test_the_sample_is_indexed_and_counted_alike(spark, sample_dir, sample):
     tokens = [[*ids, END_ID] for ids in ids_of([sample[doc_id] for doc_id in sorted(sample)])]
     index = by_id(queries.token_file_index(spark, sample_dir), "start", "n_tokens", "ids_crc32")
