@@ -34,10 +34,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     ``spans`` (their maximal runs, as word numbers ``begin`` to before ``end``, from 0) and
     ``item_ids`` (the items found, as sorted strings).
 
-    A null or empty text has no words. A repeated item is listed once, and an item without an id
-    hits words but isn't listed. Rows that share a ``doc_id`` are one document and rows without one
-    are left out. Other columns are ignored. An empty benchmark hits nothing, and an empty corpus
-    gives no rows.
+    A null or empty text has no words, and a very long one is searched to its end. Items that share
+    a window are all listed, a repeated item once, and an item without an id hits words but isn't
+    listed. Rows that share a ``doc_id`` are one document, with the greatest text, and rows without
+    one are left out. Other columns are ignored. An empty benchmark hits nothing, and an empty
+    corpus gives no rows.
     """
     docs = identified_texts(docs)
     item_windows = stored(_item_windows(benchmark, window_words))

@@ -55,9 +55,9 @@ def near_duplicate_components(
     are linked if the Jaccard similarity of their sets is ``threshold`` or more. ``component_id`` is
     the smallest id that links lead to, and no link is missed.
 
-    A null, empty or blank text has no shingles and is linked with nothing. Rows that share an id
-    are one document and rows without one are left out. Other columns are ignored, and an empty
-    table gives no rows.
+    A null, empty or blank text has no shingles and is linked with nothing, and a very long one is
+    compared by all its shingles. Rows that share an id are one document, with the greatest text,
+    and rows without one are left out. Other columns are ignored, and an empty table gives no rows.
     """
     join = _Join.of(shingle_words, threshold)
     members, index = join.prepare(docs)

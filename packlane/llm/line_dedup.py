@@ -108,8 +108,9 @@ def remove_similar_lines(
     ``kept_line`` of the line that stays in its stead.
 
     Blank lines always stay, and a null or empty text is one blank line. Lines of one document are
-    compared too. Rows that share an id are one document and rows without one are left out. Other
-    columns are ignored, and an empty table gives no rows.
+    compared too, and very long lines are compared whole. Rows that share an id are one document,
+    with the greatest text, and rows without one are left out. Other columns are ignored, and an
+    empty table gives no rows.
     """
     measure = linking.Jaccard(Fraction(str(threshold)), minhash.shingle_set)
     docs = identified_texts(docs)

@@ -87,8 +87,9 @@ class LanguageModel:
         model's log10 probability of the text), ``perplexity`` (per token), and ``base_score``,
         the log10 probability by smoothed token counts alone.
 
-        A null or empty text is the end token alone. Rows that share an id are one document and
-        rows without one are left out. Other columns are ignored, and an empty table gives no rows.
+        A null or empty text is the end token alone, and the state is carried to the end of a very
+        long one. Rows that share an id are one document, with the greatest text, and rows without
+        one are left out. Other columns are ignored, and an empty table gives no rows.
         """
         network, vocabulary = self.network, self.vocabulary
         schema = (

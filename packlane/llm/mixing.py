@@ -35,8 +35,9 @@ def plan_mix(
     Returns ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``,
     and ``copies``. A null or empty text has size 0, and a source without words gets no copies. Null
     is a source like any other. A source without a positive weight gets target 0, and one that is
-    listed twice gets the sum. Rows that share an id are one document and rows without one are left
-    out. Other columns are ignored, and an empty table gives no rows.
+    listed twice gets the sum. Even a very long text is only taken whole, and texts of one size are
+    laid out by a hash of their id. Rows that share an id are one document, with the greatest text,
+    and rows without one are left out. Other columns are ignored, and an empty table gives no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
     sizes = stored(identified_texts(docs, "source").select("doc_id", "source", size))

@@ -99,8 +99,9 @@ def likeness(first: Column, second: Column, threshold: float = 0.0) -> Column:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id`` and ``signatures``.
 
-    A null text is an empty one. Rows that share an id are one document and rows without one are
-    left out. Other columns are ignored, and an empty table gives no rows.
+    A null text is an empty one, and a very long one keeps all its signatures. Rows that share an
+    id are one document, with the greatest text, and rows without one are left out. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return identified_texts(docs).select("doc_id", signatures(F.col("text")).alias("signatures"))
 

@@ -43,9 +43,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     ``spans`` (the maximal removed runs, from byte ``begin`` to before ``end``) and ``kept``, the
     remaining bytes. These are binary, because a run may end inside a character.
 
-    A null text is an empty one, and texts shorter than ``length`` stay whole. Rows that share an
-    id are one document and rows without one are left out. Other columns are ignored, and an empty
-    table gives no rows.
+    A null text is an empty one, texts shorter than ``length`` stay whole, and very long ones are
+    searched to their end. Rows that share an id are one document, with the greatest text, and rows
+    without one are left out. Other columns are ignored, and an empty table gives no rows.
     """
     docs, anchors = identified_texts(docs), Anchors(length)
     shared = stored(repeated_places(docs, anchors.pieces, BLOCK_BYTES).drop("counts"))

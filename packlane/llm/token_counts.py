@@ -28,8 +28,9 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     - ``share_at_most``: the share of documents that are no longer;
     - ``truncated_tokens``: the tokens left if every document is cut off at that length.
 
-    Every row counts, repeated ones too. A null or empty text has length 0, other columns are
-    ignored, and an empty table gives no rows.
+    Every row counts, repeated ones too. A null or empty text has length 0, a very long one is
+    encoded whole, and texts of one length share a row. Other columns are ignored, and an empty
+    table gives no rows.
     """
     definition = encoding.read_tokenizer(tokenizer_file)
 

@@ -38,9 +38,10 @@ _IDS_PER_CALL = 2**17
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every ``text``, append ``end_id``, and write the ids to the new folder ``path``.
 
-    A null or empty text is the end id alone. Every row is written, repeated ones too: rows with
-    one id lie in the order of their texts' hashes, and rows without an id come first. Other columns
-    are ignored, and an empty table gives a folder without rows. An existing ``path`` is an error.
+    A null or empty text is the end id alone, and a very long one is written whole. Every row is
+    written, repeated ones too: rows with one id lie in the order of their texts' hashes, and rows
+    without an id come first. Other columns are ignored, and an empty table gives a folder without
+    rows. An existing ``path`` is an error.
     """
     definition = encoding.read_tokenizer(tokenizer_file)
 
