@@ -25,8 +25,9 @@ from packlane.session import build_session, scratch_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels it rejects none.
 
-    In this stage and the next three, a null text counts as an empty one, rows that share an id are
-    one document, rows without an id go, and an empty table stays empty.
+    In this stage and the next three, a null text counts as an empty one and a very long one is
+    judged whole. Rows that share an id are one document, with the greatest text, and rows without
+    an id go. Other columns pass through, whatever their names, and an empty table stays empty.
     """
     docs = whole_documents(docs)
     scores = queries.score_quality(docs, queries.read_table(spark, sf_dir, "labels"))
@@ -57,8 +58,9 @@ def write_token_files(
 ) -> DataFrame:
     """Write every row, repeats too, as token ids, and return where each lies in the files.
 
-    A null or empty text is the end id alone. Without ``output`` the files go to shared scratch
-    space, which lasts as long as the application.
+    A null or empty text is the end id alone, a very long one is written whole, and rows without an
+    id come first. Other columns are ignored, and an empty table gives no rows. Without ``output``
+    the files go to shared scratch space, which lasts as long as the application.
     """
     return queries.write_and_index_tokens(docs, output or f"{scratch_folder(spark)}/tokens")
 
