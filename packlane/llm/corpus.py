@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlane.operators.joins import fits_broadcast
@@ -32,13 +33,15 @@ def whole_documents(docs: DataFrame) -> DataFrame:
 
     Rows without an id are left out. Rows that share an id are one document, which has the
     greatest of their texts. If the ids are distinct, finding that out reads only their column.
+    Otherwise the documents are stored, so that later passes don't shuffle the texts again.
     """
     rows = docs.filter("doc_id IS NOT NULL")
     (most_rows,) = rows.groupBy("doc_id").count().agg(F.max("count")).first()
     if most_rows in (None, 1):
         return rows
     boxed = rows.select("doc_id", F.struct("*").alias("row"))
-    return first_per_group(boxed, ["doc_id"], ["row.text DESC", "to_json(row)"]).select("row.*")
+    chosen = first_per_group(boxed, ["doc_id"], ["row.text DESC", "to_json(row)"])
+    return stored(chosen.select("row.*"))
 
 
 def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
@@ -46,20 +49,26 @@ def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
     return whole_documents(texts(docs, *others))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space, free the shuffle files behind them, and read back.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write within the block free the shuffle files behind it once it is complete.
 
     Nothing can need those files again, and they would otherwise hold the executors' disks until
     a garbage collection happens to find them.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
         if before != "true":
-            settings.set(_FREE_SHUFFLES, before)
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared scratch space, free the shuffle files behind them, and read back."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
@@ -71,15 +80,27 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFram
     return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """Mark stored ``findings`` of a few numbers per document as the side that a join hashes.
+
+    While their counted rows fit a broadcast, the documents are joined as they are read. Beyond
+    that they are shuffled by id, but their texts are never sorted.
+    """
+    return findings.hint("broadcast" if fits_broadcast(findings.count()) else "shuffle_hash")
+
+
 def among(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents that have a row in the stored ``findings``.
 
-    While the counted ids fit a broadcast, the other documents are dropped as they are read.
-    Beyond that all are shuffled by id, and an :func:`attach` that follows reuses that shuffle.
+    If that takes a shuffle, an :func:`attach` that follows reuses it.
     """
-    ids = findings.select("doc_id")
-    strategy = "broadcast" if fits_broadcast(ids.count()) else "shuffle_hash"
-    return docs.join(ids.hint(strategy), "doc_id", "left_semi")
+    return docs.join(hashed(findings.select("doc_id")), "doc_id", "left_semi")
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that have no row in ``rejected``, with their columns in the same order."""
+    ids = stored(rejected.select("doc_id"))
+    return docs.join(hashed(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

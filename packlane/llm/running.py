@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packlane.llm.corpus import stored
 from packlane.operators.joins import lookup_null_safe
 
 BLOCK_BITS = 16
@@ -28,6 +29,13 @@ def prefix_sum(
     return _running(rows, F.sum, add, value, key, within, ties, _span(rows, key))
 
 
+def count_before(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add ``before``: the number of earlier rows in an ``order`` by values of any type."""
+    # The places ascend, with gaps. Storing them keeps them fixed if a later task runs again.
+    placed = stored(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    return prefix_sum(placed.withColumn("_one", F.lit(1)), "_one", "_place").drop("_one", "_place")
+
+
 def previous_key(rows: DataFrame, key: str) -> DataFrame:
     """Add ``before``: the next smaller of the distinct keys, or null for the smallest."""
     return _running(rows, F.max, F.coalesce, key, key, (), (), _span(rows, key))

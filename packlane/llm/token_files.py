@@ -1,7 +1,7 @@
 """A corpus as token ids in Simple-8b words, for a trainer to read.
 
 The files are Parquet, so that Spark commits them safely on any storage. Taken in the order of
-their names, they hold one row per document in ascending ``doc_id`` order:
+the numbers in their names, they hold one row per document in ascending ``doc_id`` order:
 
 - ``doc_id``;
 - ``shard``: the number of the writing task, and ``position``: the ids before this row in it;

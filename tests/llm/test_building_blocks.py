@@ -9,14 +9,16 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from packlane.llm import ragged, repeats, shards
-from packlane.llm.corpus import stored, texts, whole_documents
-from packlane.llm.running import prefix_sum, previous_key
+from packlane.llm.corpus import stored, texts, whole_documents, without
+from packlane.llm.running import count_before, prefix_sum, previous_key
 from packlane.llm.tasks import map_groups
 from packlane.llm.union_find import find_roots
 from packlane.llm.words import Words
-from tests.building import frame
+from packlane.operators import joins
+from tests.building import frame, settings
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents
@@ -28,6 +30,25 @@ def test_rows_that_share_an_id_are_one_document_and_keep_their_columns(spark):
     assert by_id(whole_documents(rows), "text") == ODD_TEXTS
 
 
+def test_rows_that_share_an_id_are_not_shuffled_again_by_each_pass(spark, capsys):
+    whole_documents(odd_documents(spark)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("room", "strategy"), [(2**15, "BroadcastHash"), (0, "ShuffledHash")])
+def test_rejected_documents_go_without_a_sort_of_the_texts(
+    spark, monkeypatch, capsys, room, strategy
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    docs = documents(spark, ODD_TEXTS).select("text", "doc_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without(docs, docs.filter("doc_id > 0"))
+        kept.explain()
+    assert f"{strategy}Join" in capsys.readouterr().out
+    assert kept.columns == docs.columns
+    assert by_id(kept, "text") == {key: text for key, text in ODD_TEXTS.items() if key <= 0}
+
+
 def test_broken_bytes_become_replacement_characters(spark):
     garbled = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
     assert by_id(texts(garbled), "text") == {1: "a\ufffdb"}
@@ -54,6 +75,14 @@ def test_prefix_sums_hold_for_keys_of_any_spread(spark, spread):
         assert all(found[tie] == total for (_, tie, _), total in zip(in_order, sums))
 
 
+def test_rows_are_counted_in_text_order_across_tasks(spark):
+    names = [*sorted(f"{letter}{n}" for letter in "aZ\uffee\U0001f4e6" for n in range(20)), None]
+    rows = frame(spark, "name string", [(name,) for name in reversed(names)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = count_before(rows, F.asc_nulls_last("name"))
+    assert rows_of(counted.select("before", "name")) == list(enumerate(names))
+
+
 def test_previous_keys_cross_empty_blocks(spark):
     keys = [-(2**20), -1, 0, 3, 2**17, 2**30]
     found = previous_key(frame(spark, "key bigint", [(key,) for key in keys]), "key")
