@@ -9,10 +9,10 @@ less than its longest document has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlane.llm.corpus import WORD, identified_texts, stored
+from packlane.llm.corpus import WORD, hashed, identified_texts, stored, whole_documents
 from packlane.llm.running import prefix_sum
 from packlane.operators.joins import broadcast_if_small, lookup_null_safe
 
@@ -34,14 +34,15 @@ def plan_mix(
 
     Returns ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``,
     and ``copies``. A null or empty text has size 0, and a source without words gets no copies. Null
-    is a source like any other. A source without a positive weight gets target 0, and one that is
-    listed twice gets the sum. Even a very long text is only taken whole, and texts of one size are
-    laid out by a hash of their id. Rows that share an id are one document, with the greatest text,
-    and rows without one are left out. Other columns are ignored, and an empty table gives no rows.
+    is a source like any other. Weights count to 18 decimal places. A source without a positive,
+    finite one gets target 0, and one that is listed twice gets the sum. Even a very long text is
+    only taken whole, and texts of one size are laid out by a hash of their id. Rows that share an
+    id are one document, with the greatest text, and rows without one are left out. Other columns
+    are ignored, and an empty table gives no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
     sizes = stored(identified_texts(docs, "source").select("doc_id", "source", size))
-    targets = stored(_source_targets(sizes, weights, share, max_copies))
+    targets = _source_targets(sizes, weights, share, max_copies)
     count, text_bytes = targets.agg(F.count("*"), F.sum(F.octet_length("source"))).first()
     rated = lookup_null_safe(sizes, broadcast_if_small(targets, count, text_bytes or 0), ["source"])
 
@@ -62,32 +63,38 @@ def plan_mix(
 def _source_targets(
     sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
 ) -> DataFrame:
-    """Split the words by weight, up to each source's capacity. Works on one row per source.
+    """Split the words by weight, up to each source's capacity.
 
-    Sources fill up in the order of capacity over weight. Supposing that just the first k are full
-    gives a level of words per weight for the rest, and the true level is the highest of these.
+    A level of words per weight fills some sources. What is left over for the others gives a higher
+    level, until no further source fills up. Each pass is one aggregate over the sources, so they
+    never meet in one task, and its sums are exact, so it doesn't depend on their order.
     """
-    weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    exact_weight = F.sum(F.col("weight").cast("decimal(38, 18)")).alias("weight")
+    weights = weights.groupBy("source").agg(exact_weight).filter("weight > 0")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = lookup_null_safe(sources, weights.filter("weight > 0"), ["source"], "left")
+    sources = stored(lookup_null_safe(sources, weights, ["source"], "left"))
+    capacity, weight = F.col("source_size") * max_copies, F.col("weight")
 
-    capacity = F.col("source_size") * max_copies
-    filling = Window.orderBy((capacity / F.col("weight")).asc_nulls_last(), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def level_after(level: float) -> float:
+        is_full = weight * level >= capacity
+        given = F.zeroifnull(F.sum(F.when(is_full, capacity)))
+        words_left = F.sum("source_size") * float(share) - given
+        weight_left = F.sum(F.when(~is_full, weight))
+        return sources.agg(F.try_divide(words_left, weight_left)).first()[0] or level
 
-    def of_earlier(value: Column) -> Column:
-        earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    words_left = F.sum("source_size").over(everything) * share - of_earlier(capacity)
-    weight_left = F.sum("weight").over(everything) - of_earlier(F.col("weight"))
-    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    wanted = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0))
-    return levels.select("source", "source_size", F.least(wanted, capacity).alias("target"))
+    level = 0.0
+    while (higher := level_after(level)) > level:
+        level = higher
+    target = F.least(F.zeroifnull(weight * level), capacity)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as many times as the ``plan`` says."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(plan.filter("copies > 0").select("doc_id", "copies"), "doc_id")
+    """The documents, with all their columns, each as many times as the ``plan`` says.
+
+    Rows are read as by :func:`plan_mix`, so a document that came twice isn't taken twice as often.
+    """
+    rows = whole_documents(docs).select("doc_id", F.struct("*").alias("row"))
+    copies = stored(plan.filter("copies > 0").select("doc_id", "copies"))
+    taken = rows.join(hashed(copies), "doc_id")
     return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))

@@ -6,7 +6,7 @@ queries that need them. Long results, such as texts and token ids, are reported
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlane.llm import lm_scoring, quality
@@ -14,6 +14,7 @@ from packlane.llm.decontamination import find_contamination
 from packlane.llm.jaccard_join import near_duplicate_components
 from packlane.llm.line_dedup import remove_similar_lines
 from packlane.llm.mixing import plan_mix
+from packlane.llm.running import count_before
 from packlane.llm.substring_dedup import remove_repeated_strings
 from packlane.llm.token_counts import length_histogram
 from packlane.llm.token_files import read_tokens, write_tokens
@@ -35,8 +36,8 @@ def in_fold(remainder: int, folds: int) -> Column:
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", turn % 3 + 1)
+    sources = count_before(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    return sources.selectExpr("source", "before % 3 + 1 AS weight")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,28 @@ def test_what_full_sources_cannot_give_is_shared_out_again_and_again(spark):
     assert targets(plan_mix(docs, weights, share=5, max_copies=2)) == capacities
 
 
+def test_many_sources_get_the_targets_of_sharing_out_the_excess_by_hand(spark):
+    words = {f"site{number:03}": 10 * (1 + number**3 // 9000) for number in range(90)} | {None: 10}
+    weights = {source: turn % 3 + 1 for turn, source in enumerate(words)}
+    expected, excess = dict.fromkeys(words, 0), sum(words.values())
+    while excess > 1e-9:
+        unfilled = [source for source in words if expected[source] < 3 * words[source]]
+        for source in unfilled:
+            raised = expected[source] + excess * weights[source] / sum(map(weights.get, unfilled))
+            expected[source] = min(raised, 3 * words[source])
+        excess = sum(words.values()) - sum(expected.values())
+
+    docs = corpus_of(spark, words)
+    assert targets(plan_mix(docs, queries.rotating_weights(docs))) == pytest.approx(expected)
+
+
+def test_weights_that_are_no_positive_number_take_nothing(spark):
+    listed = {"good": 0.25, "zero": 0, "negative": -1, "unset": None, "nan": math.nan}
+    docs = corpus_of(spark, dict.fromkeys([*listed, "endless"], 10) | {"good": 100})
+    weights = frame(spark, WEIGHT_SCHEMA, [*listed.items(), ("endless", math.inf)])
+    assert +Counter(targets(plan_mix(docs, weights))) == {"good": 150}
+
+
 def test_the_seed_alone_decides_which_documents_are_taken(spark):
     docs = corpus_of(spark, {"only": 3000})
     weights = frame(spark, WEIGHT_SCHEMA, [("only", 1.0)])
@@ -60,6 +82,9 @@ def test_odd_rows_and_an_empty_table(spark):
     mixed = apply_mix(docs.filter("doc_id IN (0, 6)"), plan)
     assert rows_of(mixed) == 3 * rows_of(docs.filter("doc_id = 6"))
     assert mixed.columns == docs.columns
+    assert Counter(apply_mix(docs, plan).toArrow()["doc_id"].to_pylist()) == Counter(
+        {doc_id: copies for doc_id, (_, copies) in found.items()}
+    )
 
     nothing = no_documents(spark).withColumn("source", source)
     assert plan_mix(nothing, queries.rotating_weights(nothing)).isEmpty()
