@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. All stages but
 the last return rows of ``docs`` unchanged. To keep the token files, name a new folder for them:
 
-    spark-submit corpus_pipeline.py /data/corpus /data/tokens
+    spark-submit corpus_pipeline.py /data/corpus /data/tokens --work-dir /data/stages
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from packlane.llm import queries
-from packlane.llm.corpus import stored, whole_documents
+from packlane.llm.corpus import freeing_shuffles, whole_documents, without
 from packlane.llm.decontamination import find_contamination
 from packlane.llm.jaccard_join import near_duplicate_components
 from packlane.llm.mixing import apply_mix, plan_mix
-from packlane.operators.joins import broadcast_if_small
 from packlane.session import build_session, scratch_folder
+from packlane.sources.tables import Table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,20 +31,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     docs = whole_documents(docs)
     scores = queries.score_quality(docs, queries.read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.filter("predicted = 0"))
+    return without(docs, scores.filter("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words all stay."""
     docs = whole_documents(docs)
-    return _without(docs, near_duplicate_components(docs).filter("component_id != doc_id"))
+    return without(docs, near_duplicate_components(docs).filter("component_id != doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
     docs = whole_documents(docs)
     found = find_contamination(docs, queries.read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.filter("n_hit > 0"))
+    return without(docs, found.filter("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,27 +74,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the documents, writing each one's result as Parquet for the next."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Apply all stages to the documents, writing each one's result as Parquet for the next.
+
+    With a ``work_dir`` those results stay there, under the stages' names. If the run is stopped,
+    another with the same ``work_dir`` goes on after the last finished stage. So other input needs
+    another ``work_dir``. ``output`` must always be a new folder.
+    """
+    work_dir = work_dir or scratch_folder(spark)
     docs = queries.read_table(spark, sf_dir)
     *selecting, (_, writing) = STAGES
-    for _, stage in selecting:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in selecting:
+        kept = Table(spark, f"{work_dir}/{name}")
+        if not kept.exists():
+            rows = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                kept.replace(rows)
+        docs = kept.read_with_bookkeeping()
     return writing(spark, docs, sf_dir, output)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = stored(rejected.select("doc_id"))
-    is_rejected = docs["doc_id"] == ids["doc_id"]
-    return docs.join(broadcast_if_small(ids, ids.count()), is_rejected, "left_anti")
-
-
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--work-dir", help="folder for the stages' results, to resume a run from")
     arguments = parser.parse_args()
-    index = run(build_session(), arguments.corpus, arguments.output)
+    index = run(build_session(), arguments.corpus, arguments.output, arguments.work_dir)
     index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
