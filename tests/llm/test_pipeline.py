@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,6 +63,22 @@ def test_every_copy_is_written_and_a_whole_run_agrees(spark, outputs, small_dir,
     assert pq.read_table(tmp_path / "tokens").num_rows == mixed.total()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, outputs, small_dir, tmp_path, monkeypatch
+):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    def run_failing_at(*names, stages=corpus_pipeline.STAGES):
+        broken = [(name, fail_while_writing if name in names else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+        return corpus_pipeline.run(spark, small_dir, work_dir=str(tmp_path))
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_failing_at("decontamination")
+    assert_same_rows(run_failing_at("quality", "near_duplicates"), outputs[-1])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, name, stage):
     odd, empty = (
