@@ -12,8 +12,8 @@ from packlane.operators.joins import fits_broadcast
 from packlane.operators.ranking import first_per_group
 from packlane.session import materialize
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is exactly Java's \S.
+WORD = r"\S+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

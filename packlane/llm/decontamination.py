@@ -19,7 +19,8 @@ from packlane.operators.joins import broadcast_if_small, lookup
 from packlane.operators.ranking import first_per_group
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tries the ranges in turn, so the most frequent characters come first.
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 _SHINGLE_WORDS = 3
 

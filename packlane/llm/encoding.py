@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from packlane.llm import ragged
 from packlane.llm.words import Words
@@ -20,6 +23,11 @@ _MEMO_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two,\tthree's\n\n4\x0b5\x0cé.\r\nsix "
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+_PLAIN_PROBE = [_LETTERS, _LETTERS[::-1], *_LETTERS, *(f"twoWords{mark}" for mark in _MARKS)]
+
 
 def read_tokenizer(path: str) -> str:
     """The definition in a tokenizer file. A bare file name is looked up in ``$TOKENIZER_DIR``.
@@ -40,6 +48,36 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(Tokenizer.from_str(definition))
 
 
+class _PlainEncoder:
+    """Hands words of Latin letters, with at most one closing mark, straight to the model.
+
+    Normalizing and splitting cost more than the model does, and for such words they come down to
+    respelling each character. The model must mark the last token of each piece with ``suffix``.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str):
+        def respelled(sign: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(sign)
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            return (" " if sign in _MARKS else "") + "".join(piece for piece, _ in pieces)
+
+        self._spelling = {ord(sign): respelled(sign) for sign in _LETTERS + _MARKS} | {32: " "}
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        vocabulary = tokenizer.get_vocab()
+        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_piece[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, and how many each has."""
+        text = " ".join(words).translate(self._spelling)
+        (encoded,) = self._model.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        piece_offsets = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
+        first_pieces = ragged.offsets_of([1 + (word[-1] in _MARKS) for word in words])
+        return ids, np.diff(piece_offsets.take(first_pieces, mode="clip"))
+
+
 class _Encoder:
     """Encodes each distinct word only once if the tokenizer drops the white space between words.
 
@@ -53,6 +91,7 @@ class _Encoder:
         self._tokenizer = tokenizer
         by_word = chain.from_iterable(map(self._ids_of, _SPACING_PROBE.split()))
         self._drops_spacing = list(by_word) == self._ids_of(_SPACING_PROBE)
+        self._encode_plain = self._fastest_for_plain_words()
         self._words = pa.array([], pa.string())
         self._ids = np.empty(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
@@ -72,6 +111,23 @@ class _Encoder:
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return np.array(encoded.ids, np.uint32), lengths
+
+    def _fastest_for_plain_words(self) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+        """A :class:`_PlainEncoder`, if the tokenizer is of its kind and agrees with it."""
+        tokenizer = self._tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = tokenizer.get_added_tokens_decoder().values()
+        hides_in_words = any(set(token.content) <= set(_LETTERS + _MARKS) for token in added)
+        if not suffix or hides_in_words or None in (tokenizer.normalizer, tokenizer.pre_tokenizer):
+            return self._encode_any
+        direct = _PlainEncoder(tokenizer, suffix).encode
+        agrees = all(map(np.array_equal, direct(_PLAIN_PROBE), self._encode_any(_PLAIN_PROBE)))
+        return direct if agrees else self._encode_any
+
     def _entries_of(self, words: Words) -> np.ndarray:
         """The place of each distinct word in the memo, to which new ones are added."""
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
@@ -81,18 +137,22 @@ class _Encoder:
             self._ids = self._ids[: self._offsets[-1]]
         entries = words.places_in(self._words)
         new = np.flatnonzero(entries < 0)
+        matches = pc.match_substring_regex(words.distinct.take(new), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False)
+        new = np.concatenate([new[is_plain], new[~is_plain]])
         entries[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.distinct.take(new))
+        self._remember(words.distinct.take(new), is_plain.sum())
         return entries
 
-    def _remember(self, words: pa.StringArray) -> None:
+    def _remember(self, words: pa.StringArray, plain: int) -> None:
+        """Add ``words`` to the memo; the first ``plain`` of them are plain words."""
         listed = words.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [self._ids], [self._offsets[-1:]]
-        for start in range(0, len(listed), _WORDS_PER_CALL):
-            some = listed[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        for kind, way in ((listed[:plain], self._encode_plain), (listed[plain:], self._encode_any)):
+            for start in range(0, len(kind), _WORDS_PER_CALL):
+                some_ids, some_lengths = way(kind[start : start + _WORDS_PER_CALL])
+                ids.append(some_ids)
+                lengths.append(some_lengths)
         self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
         self._ids = np.concatenate(ids)
         self._offsets = np.concatenate([self._offsets[:-1], np.cumsum(np.concatenate(lengths))])

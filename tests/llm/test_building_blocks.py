@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -11,8 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from packlane.llm import ragged, repeats, shards
-from packlane.llm.corpus import stored, texts, whole_documents, without
+from packlane.llm import decontamination, ragged, repeats, shards
+from packlane.llm.corpus import WORD, stored, texts, whole_documents, without
 from packlane.llm.running import count_before, prefix_sum, previous_key
 from packlane.llm.tasks import map_groups
 from packlane.llm.union_find import find_roots
@@ -127,3 +128,16 @@ def test_union_find_spans_chains_hubs_and_cycles_over_many_tasks(spark, links_pe
     roots = brute_force.smallest_connected([*chain, *hub, *cycle], links)
     expected = sorted(pair for pair in roots.items() if pair[0] != pair[1])
     assert rows_of(find_roots(table, links_per_task)) == expected
+
+
+@pytest.mark.parametrize(
+    ("pattern", "meant"),
+    [
+        (WORD, r"[^\x20\x09-\x0D]+"),
+        (decontamination._WORD, r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"),
+    ],
+)
+def test_words_end_at_the_same_characters_in_any_script(spark, pattern, meant):
+    text = "x".join(map(chr, [*range(0x3100), 0xFEFF, 0x1F600, 0x10FFFF]))
+    words = F.regexp_extract_all("text", F.lit(pattern), 0)
+    assert frame(spark, "text string", [(text,)]).select(words).first()[0] == re.findall(meant, text)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,17 @@ def test_ids_are_the_tokenizers_own_also_when_the_memo_overflows(file, monkeypat
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == ids_of(texts, file)
 
 
+def test_only_unusual_words_go_through_the_whole_tokenizer(monkeypatch):
+    encoder = encoding._Encoder(Tokenizer.from_str(encoding.read_tokenizer(TOKENIZER_FILE)))
+    watched = mock.Mock(wraps=encoder._tokenizer)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    unusual = ["it's", "so!!", "a1", "J\u030c", "<|endoftext|>", ".", "a×b"]
+    texts = ["Größe, VOILÀ día. Unheardofly?", " plain ".join(unusual)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == ids_of(texts)
+    assert [call.args[0] for call in watched.encode.call_args_list] == [unusual]
+
+
 def test_the_histogram_answers_every_limit_and_quantile(spark):
     lengths = sorted(map(len, ids_of([text for _, text in ODD_ROWS])))
     histogram = stored(length_histogram(odd_documents(spark), TOKENIZER_FILE))
