@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlane.operators.joins import fits_broadcast, lookup_null_safe
+from packlane.session import materialize
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,23 @@ class KeySet:
         first = F.col(self.keys.columns[0])
         return first.isNull() | first.between(*self.span)
 
+    def found_in(self, rows: DataFrame, times: int = 1) -> KeySet:
+        """These keys, cut down to those in at least ``times`` rows if too many to broadcast.
+
+        That shuffles key columns alone. Where few keys are found, as when most arriving ids are
+        new, the whole rows can then be picked without a shuffle.
+        """
+        if fits_broadcast(self.at_most):
+            return self
+        names = self.keys.columns
+        held = rows.filter(self.in_span()).select(*names, F.lit(1).alias("_held"))
+        tallies = (
+            held.union(self.keys.select(*names, F.lit(0)))
+            .groupBy(*names)
+            .agg(F.expr(f"min(_held) = 0 AND sum(_held) >= {times} AS _is_found"))
+        )
+        return KeySet.measured(materialize(tallies.filter("_is_found").select(*names)))
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that agree with a key in all of its columns, null matching null."""
         return self._join(rows.filter(self.in_span()), "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from packlane.functions.times import day_literal
 from packlane.model import DIMENSIONS, ENTITIES, LOAD_DATE, ORDERS, Entity
 from packlane.operators.arrivals import all_at_once
+from packlane.operators.key_sets import KeySet
 from packlane.operators.versions import loaded_on
 from packlane.plans import dimensions, logs, silver
 from packlane.plans.elt import DERIVED_TABLES
@@ -89,23 +90,32 @@ def withdraw_load(warehouse: Warehouse, day: date) -> DataFrame:
     """
     spark, before = warehouse.spark, {name: warehouse.read(name) for name in silver.KEYS}
     stays = F.col(LOAD_DATE) != day_literal(day)
+    is_validated = warehouse["events_final"].has(silver.validation_label(warehouse))
+    is_validated &= warehouse["events_valid"].has(silver.validation_label(warehouse))
+    restated: dict[str, KeySet] = {}
 
     def restate(entity: Entity) -> bool:
         raw = warehouse[entity.raw_table]
         load = all_at_once(loaded_on(raw.read(), day), entity)
+        keys = load.keys()
         if load.count:
             label = f"without-{day}.raw-{raw.version()}"
             warehouse[entity.withdrawn_table].append(load.rows, label)
-            silver.restate_clean(warehouse, entity, load.keys(), raw.read().filter(stays), label)
+            keys = silver.restate_clean(warehouse, entity, day, raw.read().filter(stays), label)
+        restated[entity.clean_table] = keys
         return load.count > 0
 
     had_rows = run_together(spark, [partial(restate, entity) for entity in ENTITIES])
+    # Validated rows are copies of clean ones, unless they were out of date to begin with.
+    if is_validated:
+        for table, source in silver.VALIDATED_FROM.items():
+            restated[table] = restated[source]
     if affected := [entity for entity, had in zip(ENTITIES, had_rows) if had]:
         silver.rebuild_validated(warehouse)
         # The raw tables go last: as long as they hold the load, a repeat finds what is still owed.
         run_together(spark, [partial(warehouse[e.raw_table].keep_only, stays) for e in affected])
     after = {name: warehouse.read(name) for name in silver.KEYS}
-    return change_counts(before, after, silver.KEYS)
+    return change_counts(before, after, silver.KEYS, restated)
 
 
 def compact_tables(warehouse: Warehouse, names: Sequence[str] = COMPACTED_TABLES) -> None:

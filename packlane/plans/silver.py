@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlane.functions.times import days_literal
+from packlane.functions.times import day_literal, days_literal
 from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, LOAD_DATE, ORDERS, Entity
 from packlane.operators.arrivals import Arrivals, all_at_once, load_by_load
 from packlane.operators.key_sets import KeySet
@@ -68,15 +68,24 @@ def rebuild_all_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) ->
 
 
 def restate_clean(
-    warehouse: Warehouse, entity: Entity, keys: KeySet, raw: DataFrame, label: str = ""
-) -> None:
-    """Let the versions in ``raw`` alone decide the winners of ``keys``, and keep the others.
+    warehouse: Warehouse, entity: Entity, day: date, remaining: DataFrame, label: str = ""
+) -> KeySet:
+    """Let the ``remaining`` raw rows decide the keys that the load of ``day`` had won.
 
     The table is replaced, as a later merge must not find the former winners among its old rows.
+    Returns a set that holds every key which stays with another row.
     """
-    others = keys.leave_out(stored_winners(warehouse, entity))
-    latest = others.unionByName(winners(keys.pick(raw), entity))
+    stored = stored_winners(warehouse, entity)
+    is_withdrawn = F.col(LOAD_DATE).eqNullSafe(day_literal(day))
+    keys = KeySet.measured(stored.filter(is_withdrawn).select(*entity.key)).found_in(remaining)
+    latest = stored.filter(~is_withdrawn).unionByName(winners(keys.pick(remaining), entity))
     warehouse[entity.clean_table].replace(_as_stored(latest, entity), label)
+    return keys
+
+
+def validation_label(warehouse: Warehouse) -> str:
+    """The label of validated tables that were made from the clean tables as they now stand."""
+    return state_label(warehouse[entity.clean_table] for entity in VALIDATION_READS)
 
 
 def rebuild_validated(warehouse: Warehouse, label: str = "") -> None:
@@ -85,11 +94,13 @@ def rebuild_validated(warehouse: Warehouse, label: str = "") -> None:
     Without a ``label``, that is done once for each state of the clean tables.
     """
     read = warehouse.read
-    label = label or state_label(warehouse[entity.clean_table] for entity in VALIDATION_READS)
-    orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
-    warehouse["orders_valid"].replace(orders, label)
-    events = cleaning.valid_events(*map(read, ("events_clean", "orders_valid", "employees_clean")))
-    warehouse["events_valid"].replace(events, label)
+    label = label or validation_label(warehouse)
+    if not warehouse["orders_valid"].has(label):
+        orders = cleaning.valid_stored_orders(read("orders_clean"), read("customers_clean"))
+        warehouse["orders_valid"].replace(orders, label)
+    if not warehouse["events_valid"].has(label):
+        sources = map(read, ("events_clean", "orders_valid", "employees_clean"))
+        warehouse["events_valid"].replace(cleaning.valid_stored_events(*sources), label)
     dated = warehouse["events_valid"].read_with_bookkeeping()
     warehouse["events_final"].replace(cleaning.timely_events(dated), label)
 

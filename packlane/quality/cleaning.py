@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from packlane.functions.times import midnight
 from packlane.model import EVENTS, ORDERS, Entity
-from packlane.operators.joins import lookup
+from packlane.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from packlane.operators.versions import winners
+from packlane.session import materialize
 
 _ORDER_DATE = "_order_date"
 
@@ -38,7 +39,47 @@ def valid_events(events: DataFrame, orders: DataFrame, employees: DataFrame) ->
 
 def timely_events(valid: DataFrame) -> DataFrame:
     """Those of the :func:`valid_events` that have a time, and none before their order's date."""
-    return valid.filter(~_precedes_order()).drop(_ORDER_DATE)
+    return valid.filter(_is_timely()).drop(_ORDER_DATE)
+
+
+def valid_stored_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The :func:`valid_orders` of tables that are cheap to read twice. Only ids are shuffled."""
+    return _with_known(orders, customers, "customer_id").filter("is_known").drop("is_known")
+
+
+def valid_stored_events(events: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
+    """The :func:`valid_events` of tables that are cheap to read twice.
+
+    The references that fail are found from their ids. While those fit a broadcast, the events are
+    not shuffled. An order's date is carried only if one of its events precedes it.
+    """
+    return _with_references(events, orders, employees).filter("is_known").drop("is_known")
+
+
+def _with_references(events: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
+    first_days = events.groupBy("order_id").agg(F.expr("min(date(event_time)) AS first_day"))
+    doubtful = materialize(
+        first_days.join(_order_dates(orders), "order_id", "left")
+        .filter(f"{_ORDER_DATE} IS NULL OR first_day < {_ORDER_DATE}")
+        .selectExpr("order_id", _ORDER_DATE, f"{_ORDER_DATE} IS NULL AS lacks_order")
+    )
+    staffed = _with_known(events, employees, "employee_id")
+    checked = lookup(staffed, broadcast_if_small(doubtful, doubtful.count()), "order_id", "left")
+    is_known = F.expr("is_known AND order_id IS NOT NULL AND lacks_order IS NOT TRUE")
+    return checked.select(*events.columns, _ORDER_DATE, is_known.alias("is_known"))
+
+
+def _with_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add ``is_known``: whether the row refers to one of the distinct keys of ``table``."""
+    ids = table.select(key)
+    if fits_broadcast(ids.count()):
+        listed, otherwise = F.broadcast(ids.withColumn("is_known", F.lit(True))), F.lit(False)
+    else:
+        unknown = materialize(rows.select(key).distinct().join(ids, key, "left_anti"))
+        listed = broadcast_if_small(unknown.withColumn("is_known", F.lit(False)), unknown.count())
+        otherwise = F.isnotnull(key)
+    checked = lookup(rows, listed, key, "left")
+    return checked.withColumn("is_known", F.coalesce("is_known", otherwise))
 
 
 def rejected_orders(latest: DataFrame, customers: DataFrame) -> DataFrame:
@@ -76,3 +117,7 @@ def _order_dates(orders: DataFrame) -> DataFrame:
 
 def _precedes_order() -> Column:
     return F.col("event_time") < midnight(F.col(_ORDER_DATE))
+
+
+def _is_timely() -> Column:
+    return F.coalesce(~_precedes_order(), F.isnotnull("event_time"))

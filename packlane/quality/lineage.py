@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from packlane.functions.times import midnight, time_literal
 from packlane.model import LOAD_DATE, Entity
 from packlane.operators.changes import changed_pairs
+from packlane.operators.key_sets import KeySet
+from packlane.operators.spreading import spread
 from packlane.operators.versions import timeline
 
 
@@ -44,15 +46,27 @@ def change_counts(
     before: Mapping[str, DataFrame],
     after: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],
+    restated: Mapping[str, KeySet] | None = None,
 ) -> DataFrame:
-    """Per table, the keys ``inserted``, ``updated`` and ``deleted``, and its ``row_count``."""
-    effect = "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated'))"
-    tagged = {
-        name: changed_pairs(before[name], after[name], key)
-        .selectExpr(effect)
-        .union(after[name].select(F.lit("row_count")))
-        for name, key in keys.items()
-    }
+    """Per table, the keys ``inserted``, ``updated`` and ``deleted``, and its ``row_count``.
+
+    Where ``restated`` has all the keys of a table whose values may differ, only their rows are
+    compared. Of the other rows, the key alone is shuffled.
+    """
+
+    def effects(name: str) -> DataFrame:
+        old, new, key = before[name], after[name], keys[name]
+        if name not in (restated or {}):
+            effect = "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated'))"
+            return changed_pairs(old, new, key).selectExpr(effect)
+        pairs = changed_pairs(restated[name].pick(old), restated[name].pick(new), key)
+        updated = pairs.filter("old IS NOT NULL AND new IS NOT NULL").select(F.lit("updated"))
+        sides = old.select(*key, F.lit(-1).alias("gain")).union(new.select(*key, F.lit(1)))
+        gains = spread(sides, sides.count(), *key).groupBy(*key).agg(F.sum("gain").alias("gain"))
+        moved = gains.filter("gain != 0").selectExpr("IF(gain > 0, 'inserted', 'deleted')")
+        return updated.union(moved)
+
+    tagged = {name: effects(name).union(after[name].select(F.lit("row_count"))) for name in keys}
     return _tally(tagged, ["inserted", "updated", "deleted", "row_count"])
 
 

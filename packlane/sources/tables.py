@@ -237,7 +237,7 @@ class Table:
         return rows.to(StructType([field for field in self._declared if field.name in given]))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(folder)
+        rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(folder, compression="zstd")
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         if not writes:
