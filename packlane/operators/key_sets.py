@@ -64,6 +64,12 @@ class KeySet:
         """All rows but those that :meth:`pick` takes."""
         return self._join(rows, "left_anti")
 
+    def mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a ``column`` that is true in the rows that :meth:`pick` takes, and null in others."""
+        members = self.keys.distinct().withColumn(column, F.lit(True))
+        members = F.broadcast(members) if fits_broadcast(self.at_most) else members
+        return lookup_null_safe(rows, members, self.keys.columns, "left")
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.keys) if fits_broadcast(self.at_most) else self.keys.distinct()
         return lookup_null_safe(rows, keys, keys.columns, how)
@@ -74,7 +80,5 @@ def pick_any(rows: DataFrame, *key_sets: KeySet) -> DataFrame:
     marked = rows.filter(reduce(or_, (keys.in_span() for keys in key_sets)))
     marks = [f"_in_set_{number}" for number in range(len(key_sets))]
     for keys, mark in zip(key_sets, marks):
-        members = keys.keys.distinct().withColumn(mark, F.lit(True))
-        members = F.broadcast(members) if fits_broadcast(keys.at_most) else members
-        marked = lookup_null_safe(marked, members, keys.keys.columns, "left")
+        marked = keys.mark(marked, mark)
     return marked.filter(F.coalesce(*marks, F.lit(False))).drop(*marks)

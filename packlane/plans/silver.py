@@ -140,7 +140,9 @@ def merge_raw(
     table = warehouse[entity.clean_table]
     if arrivals.count and not table.has(label):
         # A replaced version loses against its successor anyway, so it need not be sorted out.
-        held = _as_raw(arrivals.keys().pick(table.read_with_replaced()), entity)
+        stored = table.read_with_replaced()
+        keys = arrivals.keys().found_in(stored) if table.exists() else arrivals.keys()
+        held = _as_raw(keys.pick(stored), entity)
         taken = _as_stored(takeovers(held, arrivals.rows, entity), entity)
         table.upsert(taken, label, more_to_come=more_to_come)
 

@@ -56,6 +56,12 @@ def valid_stored_events(events: DataFrame, orders: DataFrame, employees: DataFra
     return _with_references(events, orders, employees).filter("is_known").drop("is_known")
 
 
+def with_is_final(events: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add ``is_final``: whether an event is a timely one of the :func:`valid_stored_events`."""
+    is_final = (F.col("is_known") & _is_timely()).alias("is_final")
+    return _with_references(events, orders, employees).select(*events.columns, is_final)
+
+
 def _with_references(events: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
     first_days = events.groupBy("order_id").agg(F.expr("min(date(event_time)) AS first_day"))
     doubtful = materialize(

@@ -133,6 +133,13 @@ class Table:
             return None
         return self._scan(writes) if writes else self.read_with_replaced().limit(0)
 
+    def is_written_after(self, version: int) -> Column | None:
+        """Whether a stored row came after a :meth:`version`; None if a rewrite has hidden that."""
+        writes = self._folders.changes_after(version)
+        if writes is None or writes and writes[0] not in self._folders.current():
+            return None
+        return F.col(WRITE_NO) >= writes[0].number if writes else F.lit(False)
+
     def greatest(self, column: str) -> object:
         """The greatest value of a column, also among rows that upserts have since replaced."""
         return self.read_with_replaced().agg(F.max(column)).first()[0] if self.exists() else None

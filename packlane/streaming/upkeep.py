@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from packlane.functions.times import cut_to_hour
 from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS, Entity
 from packlane.operators.changes import net_counts, takeover_changes
-from packlane.operators.joins import lookup
+from packlane.operators.joins import fits_broadcast, lookup
 from packlane.operators.key_sets import KeySet, pick_any
 from packlane.operators.ranking import first_per_group
 from packlane.plans.labels import state_label, versions_in
@@ -26,18 +26,19 @@ from packlane.quality import cleaning
 from packlane.quality.flow_checks import broken_flows
 from packlane.reports import shipping, workforce
 from packlane.session import cached
-from packlane.sources.tables import DELETED, NEW_KEY, WRITE_NO, Table
+from packlane.sources.tables import DELETED, NEW_KEY, WRITE_NO, Table, without_bookkeeping
 from packlane.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """The rows ``written`` to each source since ``table`` last saw it, and the label to write."""
+    """The rows ``written`` to each source since the version that ``table`` has ``seen``."""
 
     warehouse: Warehouse
     table: Table
     label: str
     written: Mapping[Entity, DataFrame]
+    seen: Mapping[Entity, int]
 
     def changes(self, entity: Entity) -> DataFrame:
         """The change feeds of those writes, together."""
@@ -67,7 +68,8 @@ class Derived:
         if len(written) != len(sources) or any(rows is None for rows in written):
             table.replace(self.compute(warehouse), label)
         else:
-            self.update(Backlog(warehouse, table, label, dict(zip(self.reads, written))))
+            versions = dict(zip(self.reads, versions_in(seen)))
+            self.update(Backlog(warehouse, table, label, dict(zip(self.reads, written)), versions))
 
 
 def _sla_status(warehouse: Warehouse, ids: KeySet | None = None) -> DataFrame:
@@ -92,35 +94,63 @@ def _update_broken_flows(backlog: Backlog) -> None:
     backlog.table.restate(affected, _broken_flows(backlog.warehouse, affected), backlog.label)
 
 
-def _final_events(warehouse: Warehouse) -> DataFrame:
+def _references(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The valid orders and the employees."""
     read = warehouse.read
-    orders = cleaning.valid_orders(read("orders_clean"), read("customers_clean"))
-    valid = cleaning.valid_events(read("events_clean"), orders, read("employees_clean"))
+    orders = cleaning.valid_stored_orders(read("orders_clean"), read("customers_clean"))
+    return orders, read("employees_clean")
+
+
+def _final_events(warehouse: Warehouse) -> DataFrame:
+    valid = cleaning.valid_stored_events(warehouse.read("events_clean"), *_references(warehouse))
     return cleaning.timely_events(valid)
 
 
 def _update_final_events(backlog: Backlog) -> None:
     """Validate the events that changed, and those whose order, customer or employee did."""
-    unchanged = {DELETED: F.lit(False), NEW_KEY: F.lit(False), WRITE_NO: F.lit(0)}
-    again = _events_to_check_again(backlog).withColumns(unchanged)
-    versions = backlog.written[EVENTS].select(*again.columns).union(again)
-    with cached(first_per_group(versions, EVENTS.key, [f"{WRITE_NO} DESC"])) as events:
-        outcomes = (
-            _with_reasons(backlog.warehouse, events)
-            .withColumn(DELETED, F.expr(f"{DELETED} OR reason IS NOT NULL"))
-            .filter(f"NOT ({DELETED} AND {NEW_KEY})")
-        )
-        backlog.table.upsert(outcomes.drop("reason"), backlog.label)
-
-
-def _events_to_check_again(backlog: Backlog) -> DataFrame:
+    with cached(_events_to_check(backlog)) as events:
+        judged = (_judge_few if fits_broadcast(events.count()) else _judge_many)(backlog, events)
+        outcomes = judged.withColumn(DELETED, F.expr(f"{DELETED} OR NOT is_final")).drop("is_final")
+        backlog.table.upsert(outcomes.filter(f"NOT ({DELETED} AND {NEW_KEY})"), backlog.label)
+
+
+def _judge_few(backlog: Backlog, events: DataFrame) -> DataFrame:
+    checked = _with_reasons(backlog.warehouse, events)
+    return checked.selectExpr(*events.columns, "reason IS NULL AS is_final")
+
+
+def _judge_many(backlog: Backlog, events: DataFrame) -> DataFrame:
+    """Also mark the events that have only waited as new, so that they force no compaction."""
+    older = KeySet.measured(events.filter(f"NOT {NEW_KEY}").select(*EVENTS.key))
+    held = older.found_in(backlog.table.read_with_replaced())
+    judged = held.mark(cleaning.with_is_final(events, *_references(backlog.warehouse)), "is_held")
+    return judged.withColumn(NEW_KEY, F.isnull("is_held")).drop("is_held")
+
+
+def _events_to_check(backlog: Backlog) -> DataFrame:
+    """The last version of each written event, and the other events whose references changed."""
+
+    def with_others(written: DataFrame, others: DataFrame) -> DataFrame:
+        unchanged = {DELETED: F.lit(False), NEW_KEY: F.lit(False), WRITE_NO: F.lit(0)}
+        again = _events_to_check_again(backlog, without_bookkeeping(others)).withColumns(unchanged)
+        return written.select(*again.columns).union(again)
+
+    table = backlog.warehouse["events_clean"]
+    stored, is_written = table.read_with_bookkeeping(), table.is_written_after(backlog.seen[EVENTS])
+    if is_written is not None:
+        return with_others(stored.filter(is_written), stored.filter(~is_written))
+    versions = with_others(backlog.written[EVENTS], stored)
+    return first_per_group(versions, EVENTS.key, [f"{WRITE_NO} DESC"])
+
+
+def _events_to_check_again(backlog: Backlog, events: DataFrame) -> DataFrame:
     """The events whose order has another buyer or date, or whose customer or employee is new."""
     buyers = KeySet.measured(backlog.ids(CUSTOMERS, "customer_id", "NOT is_update"))
     their_orders = backlog.warehouse["orders_clean"].read(buyers).select("order_id")
     changed = net_counts(backlog.changes(ORDERS), "order_id", "customer_id", "order_date")
     orders = KeySet.measured(changed.select("order_id").union(their_orders))
     staff = KeySet.measured(backlog.ids(EMPLOYEES, "employee_id", "NOT is_update"))
-    return pick_any(backlog.warehouse.read("events_clean"), orders, staff)
+    return pick_any(events, orders.found_in(events), staff.found_in(events))
 
 
 def _with_reasons(warehouse: Warehouse, events: DataFrame) -> DataFrame:

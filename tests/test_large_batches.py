@@ -10,6 +10,8 @@ from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS
 from packlane.operators import joins, spreading
 from packlane.plans import routine, silver
 from packlane.sources import tables
+from packlane.streaming import jobs
+from packlane.streaming.runner import start_jobs
 from tests.building import at, day, raw, settings
 from tests.comparing import rows_of
 
@@ -65,3 +67,16 @@ def test_a_withdrawal_shuffles_only_the_events_that_get_another_winner(warehouse
     assert counts["events_valid"] == [0, 1, 11, 12]
     assert counts["events_final"] == [0, 1, 11, 10]
     assert len(nodes_behind("events_clean")) == 1 and not nodes_behind("events_valid")
+
+
+def test_waiting_events_become_final_without_a_shuffle_or_a_compaction(
+    warehouse, nodes_behind, monkeypatch
+):
+    monkeypatch.setattr(tables, "_PLAINLY_SMALL_BYTES", 0)
+    deliver(warehouse, FIRST, {}, *({"event_id": -n, "order_id": 11} for n in FIRST))
+    start_jobs(warehouse, jobs.final_events()).awaitTermination()
+    deliver(warehouse, SECOND, LATER, CORRECTION, LATER | {"event_id": 2, "order_id": 99})
+    start_jobs(warehouse, jobs.final_events()).awaitTermination()
+    final = rows_of(warehouse.read("events_final").select("event_id", "event_type"))
+    assert final == [(n, "pack" if n == 1 else "pick") for n in range(-10, 21) if n not in (0, 2)]
+    assert not nodes_behind("events_final") and not warehouse["events_final"].is_compacted()
