@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packlane.functions.differences import differs_beyond_blanks, differs_where_known
 from packlane.functions.times import day_literal
 from packlane.model import DIM_CUSTOMERS, Dimension
-from packlane.operators.joins import lookup
+from packlane.operators.joins import fits_broadcast, lookup
 from packlane.operators.key_sets import KeySet
 from packlane.operators.scd2 import (
     MergePolicy,
@@ -23,7 +23,7 @@ from packlane.operators.scd2 import (
     with_surrogate_keys,
 )
 from packlane.operators.versions import loaded_since
-from packlane.plans.labels import due_loads
+from packlane.plans.labels import due_loads, run_label, state_label, versions_in
 from packlane.sources.tables import DELETED, NEW_KEY, Table
 from packlane.sources.warehouse import Warehouse
 
@@ -108,6 +108,25 @@ def record_snapshot(warehouse: Warehouse, dimension: Dimension, day: date, label
     record_states(warehouse, dimension, states, label=label)
 
 
+def record_changes(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> None:
+    """As :func:`record_snapshot`, once per run, for just the ids written since the run before.
+
+    The label holds the version of the clean table that a run has seen. Without that, or with too
+    many ids to broadcast, all are looked at.
+    """
+    table, clean = warehouse[dimension.table], warehouse[dimension.entity.clean_table]
+    run = run_label(run_time)
+    if any(label.partition("_")[0] == run for label in table.labels()):
+        return
+    last_run, _, seen = table.last_label().partition("_")
+    follows = versions_in(seen) and last_run < run
+    written = clean.written_after(*versions_in(seen)) if follows else None
+    ids = None if written is None else KeySet.measured(written.select(dimension.key))
+    ids = ids if ids and fits_broadcast(ids.at_most) else None
+    states = snapshot_states(clean.read(ids), dimension, run_time.date())
+    record_states(warehouse, dimension, states, label=f"{run}_{state_label([clean])}", ids=ids)
+
+
 def update_history(warehouse: Warehouse, dimension: Dimension, raw: DataFrame) -> None:
     """Bring a dimension up to the last load in ``raw``, with one version per tracked change.
 

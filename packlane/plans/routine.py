@@ -16,7 +16,7 @@ from packlane.operators.key_sets import KeySet
 from packlane.operators.versions import loaded_on
 from packlane.plans import dimensions, logs, silver
 from packlane.plans.elt import DERIVED_TABLES
-from packlane.plans.labels import run_label, state_label
+from packlane.plans.labels import state_label
 from packlane.quality.lineage import change_counts, row_counts
 from packlane.session import run_together
 from packlane.sources.warehouse import BRONZE, TABLES, Warehouse
@@ -42,13 +42,13 @@ def run_cycle(
     raw = raw or {entity: warehouse.read(entity.raw_table) for entity in ENTITIES}
     # The lineage row is written last, so it marks a finished cycle.
     if not logs.is_logged(warehouse["data_lineage"], run_time):
-        run_together(spark, [partial(silver.take_in, warehouse, *new) for new in raw.items()])
-        day, label = run_time.date(), run_label(run_time)
+        merges = [partial(silver.take_in, warehouse, *new, compact=False) for new in raw.items()]
+        run_together(spark, merges)
         from_clean = [
             partial(silver.rebuild_validated, warehouse),
             partial(logs.detect_in_stored, warehouse, run_time),
             partial(logs.log_stored_exceptions, warehouse, run_time),
-            *(partial(dimensions.record_snapshot, warehouse, d, day, label) for d in DIMENSIONS),
+            *(partial(dimensions.record_changes, warehouse, d, run_time) for d in DIMENSIONS),
         ]
         run_together(spark, from_clean)
         logs.log_size(warehouse, ORDERS.clean_table, run_time)

@@ -147,13 +147,17 @@ def merge_raw(
         table.upsert(taken, label, more_to_come=more_to_come)
 
 
-def take_in(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:
-    """Merge all unapplied loads of ``raw`` in one step, and leave the table as a plain scan."""
+def take_in(warehouse: Warehouse, entity: Entity, raw: DataFrame, *, compact: bool = True) -> None:
+    """Merge all unapplied loads of ``raw`` in one step, and leave the table as a plain scan.
+
+    Without ``compact``, the table is rewritten only once its corrections call for it.
+    """
     table = warehouse[entity.clean_table]
     if due := due_loads(raw, table):
         arrivals = all_at_once(loaded_since(raw, min(due)), entity)
-        merge_raw(warehouse, arrivals, due[max(due)], more_to_come=True)
-    table.compact()
+        merge_raw(warehouse, arrivals, due[max(due)], more_to_come=compact)
+    if compact:
+        table.compact()
 
 
 def refresh_clean(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataFrame:

@@ -80,3 +80,15 @@ def test_waiting_events_become_final_without_a_shuffle_or_a_compaction(
     final = rows_of(warehouse.read("events_final").select("event_id", "event_type"))
     assert final == [(n, "pack" if n == 1 else "pick") for n in range(-10, 21) if n not in (0, 2)]
     assert not nodes_behind("events_final") and not warehouse["events_final"].is_compacted()
+
+
+def test_a_cycle_neither_rewrites_nor_compares_what_has_not_changed(spark, warehouse, nodes_behind):
+    deliver(warehouse, FIRST, {})
+    routine.run_cycle(spark, warehouse.root, at(1))
+    moved = LATER | {"customer_id": 7, "segment": "Trade"}
+    warehouse["raw_customers"].append(raw(spark, CUSTOMERS, moved))
+    sizes = dict(rows_of(routine.run_cycle(spark, warehouse.root, at(2))))
+    assert (sizes["customers_clean"], sizes["dim_customers"], sizes["events_final"]) == (10, 11, 10)
+    assert not warehouse["customers_clean"].is_compacted()
+    scans = nodes_behind("dim_customers", "ReadSchema: struct<customer_sk")
+    assert scans and all("GreaterThanOrEqual(customer_id,7)" in scan for scan in scans)
