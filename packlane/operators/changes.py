@@ -59,6 +59,12 @@ def changes_by_load(raw: DataFrame, entity: Entity) -> DataFrame:
     return _feed(successive_winners(raw, entity), F.lag(row).over(by_load), row, LOAD_DATE)
 
 
+def sole_version_changes(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The :func:`changes_by_load` of keys that have one raw row each, without a shuffle."""
+    inserted = (f"'{INSERT}' AS action", "FALSE AS is_update")
+    return raw.filter(entity.is_clean()).selectExpr(LOAD_DATE, *entity.columns, *inserted)
+
+
 def takeover_changes(taken: DataFrame, entity: Entity) -> DataFrame:
     """The feed that :func:`~packlane.operators.versions.takeovers` cause in the clean table."""
     return _feed(taken, F.col(PREVIOUS), entity.row_if_clean())

@@ -147,6 +147,13 @@ def merge_raw(
         table.upsert(taken, label, more_to_come=more_to_come)
 
 
+def is_refreshed(warehouse: Warehouse, entity: Entity) -> bool:
+    """Whether the last write to a clean table was a refresh that left none of its raw rows out."""
+    table = warehouse[entity.clean_table]
+    by_refresh = table.last_label().startswith("load-")
+    return by_refresh and not due_loads(warehouse.read(entity.raw_table), table)
+
+
 def take_in(warehouse: Warehouse, entity: Entity, raw: DataFrame, *, compact: bool = True) -> None:
     """Merge all unapplied loads of ``raw`` in one step, and leave the table as a plain scan.
 

@@ -184,13 +184,21 @@ class Table:
             if len(writes) > UPSERTS_BEFORE_COMPACTION or not self._has_few_corrections(writes):
                 self.compact()
 
-    def restate(self, keys: KeySet, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` all that the table holds for ``keys``, writing only what differs."""
+    def restate(
+        self, keys: KeySet, rows: DataFrame, label: str = "", added: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` all that the table holds for ``keys``, writing only what differs.
+
+        The same write stores the ``added`` rows, whose keys the table must never have held.
+        """
         outcomes = changed_pairs(self.read(keys), rows, self.key).select(
             F.inline(F.array(F.coalesce("new", "old"))),
             F.isnull("new").alias(DELETED),
             F.isnull("old").alias(NEW_KEY),
         )
+        if added is not None:
+            flags = {DELETED: F.lit(False), NEW_KEY: F.lit(True)}
+            outcomes = outcomes.unionByName(added.withColumns(flags))
         self.upsert(outcomes, label)
 
     def compact(self) -> None:

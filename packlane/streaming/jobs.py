@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from packlane.model import DIM_CUSTOMERS, EVENTS, INVENTORY, ORDERS, Dimension, Entity
-from packlane.operators.changes import changes_by_load
+from packlane.operators.changes import changes_by_load, sole_version_changes
 from packlane.operators.scd2 import MergePolicy, load_states
 from packlane.plans.dimensions import FULL_HISTORY, SEGMENT_MOVES, record_states
 from packlane.quality.anomalies import find_anomalies
@@ -59,9 +59,13 @@ def change_feed(entity: Entity) -> Job:
 
     def add_changes(batch: Batch) -> None:
         if entity in batch.arrivals:
-            keys = batch.arrivals[entity].keys()
-            changes = changes_by_load(batch.warehouse[entity.raw_table].read(keys), entity)
-            batch.warehouse[entity.feed_table].restate(keys, changes, batch.label)
+            new, feed = batch.arrivals[entity], batch.warehouse[entity.feed_table]
+            raw = batch.warehouse.read(entity.raw_table)
+            # A key that only its arriving row mentions has no history to go through.
+            mentions = raw.select(*entity.key).union(feed.read_with_replaced().select(*entity.key))
+            keys = new.keys().found_in(mentions, times=2)
+            added = sole_version_changes(keys.leave_out(new.rows), entity)
+            feed.restate(keys, changes_by_load(keys.pick(raw), entity), batch.label, added)
 
     return Job(entity.feed_table, (entity,), add_changes)
 

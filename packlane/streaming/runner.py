@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from packlane.model import ENTITIES, LOAD_DATE, Entity
 from packlane.operators.arrivals import Arrivals, all_at_once
-from packlane.plans.silver import merge_raw
+from packlane.plans.silver import is_refreshed, merge_raw
 from packlane.session import cached, run_together
 from packlane.sources.warehouse import Warehouse
 
@@ -130,7 +130,9 @@ def _apply_batch(
 ) -> None:
     def merge(entity: Entity) -> Arrivals:
         own = rows.filter(F.isnotnull(entity.name)).select(f"{entity.name}.*")
-        merge_raw(warehouse, arrivals := all_at_once(own, entity), label)
+        arrivals = all_at_once(own, entity)
+        if arrivals.count and not is_refreshed(warehouse, entity):
+            merge_raw(warehouse, arrivals, label)
         return arrivals
 
     # Spark can't push a filter into a batch, so each entity would read the files of all.

@@ -8,12 +8,13 @@ import pytest
 
 from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS
 from packlane.operators import joins, spreading
+from packlane.operators.changes import changes_by_load
 from packlane.plans import routine, silver
 from packlane.sources import tables
 from packlane.streaming import jobs
 from packlane.streaming.runner import start_jobs
 from tests.building import at, day, raw, settings
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 FIRST, SECOND = range(1, 11), range(11, 21)
 LATER = {"load_date": day(2)}
@@ -92,3 +93,16 @@ def test_a_cycle_neither_rewrites_nor_compares_what_has_not_changed(spark, wareh
     assert not warehouse["customers_clean"].is_compacted()
     scans = nodes_behind("dim_customers", "ReadSchema: struct<customer_sk")
     assert scans and all("GreaterThanOrEqual(customer_id,7)" in scan for scan in scans)
+
+
+def test_a_feed_does_not_merge_again_what_a_refresh_has_merged(warehouse, nodes_behind):
+    deliver(warehouse, FIRST, {}, {"event_id": None}, {"event_id": -1, "event_type": "hold"})
+    start_jobs(warehouse, jobs.change_feed(EVENTS)).awaitTermination()
+    deliver(warehouse, SECOND, LATER, CORRECTION, {"event_id": None, "event_time": at(1, 11)})
+    silver.take_in(warehouse, EVENTS, warehouse.read("raw_events"))
+    refreshed = warehouse["events_clean"].version()
+    start_jobs(warehouse, jobs.change_feed(EVENTS)).awaitTermination()
+    whole = changes_by_load(warehouse.read("raw_events"), EVENTS)
+    assert_same_rows(warehouse.read("events_changes"), whole)
+    assert warehouse["events_clean"].version() == refreshed
+    assert not nodes_behind("events_changes", r"(?s)\) SortMergeJoin.*Join type: LeftSemi")
