@@ -73,10 +73,11 @@ def detect_after_each_load(
     run_times = (datetime.combine(day, time()) for day in days)
     due = [run_time for run_time in run_times if not is_logged(warehouse["anomaly_log"], run_time)]
     if due:
+        events = timeline(raw_events, EVENTS.narrowed("event_type"))
         timelines = (
             timeline(raw_orders, ORDERS.narrowed("promised_ship_date")),
             timeline(raw_inventory, INVENTORY.narrowed("inventory_id", "reserved_qty")),
-            broken_flow_timeline(timeline(raw_events, EVENTS.narrowed("event_type")), days),
+            broken_flow_timeline(events, days, raw_events.count()),
         )
         stored = run_together(warehouse.spark, [partial(materialize, rows) for rows in timelines])
         for run_time in due:

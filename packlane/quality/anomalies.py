@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from packlane.functions.ratios import percentage
 from packlane.functions.times import day_literal, days_literal, time_literal
+from packlane.operators.spreading import spread
 
 SLA_BREACH = "SLA_BREACH"
 INVENTORY_MISMATCH = "INVENTORY_MISMATCH"
@@ -92,7 +93,7 @@ def finding_ages(log: DataFrame, last_run: datetime) -> DataFrame:
     """
     first, last = (extreme("created_at").cast("date") for extreme in (F.min, F.max))
     return (
-        log.filter("id IS NOT NULL")
+        spread(log.filter("id IS NOT NULL"), log.count(), "anomaly_type", "id")
         .groupBy("anomaly_type", "id")
         .agg(
             first.alias("first_logged"),

@@ -9,7 +9,8 @@ import pytest
 from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS
 from packlane.operators import joins, spreading
 from packlane.operators.changes import changes_by_load
-from packlane.plans import routine, silver
+from packlane.plans import logs, routine, silver
+from packlane.quality import anomalies
 from packlane.sources import tables
 from packlane.streaming import jobs
 from packlane.streaming.runner import start_jobs
@@ -106,3 +107,19 @@ def test_a_feed_does_not_merge_again_what_a_refresh_has_merged(warehouse, nodes_
     assert_same_rows(warehouse.read("events_changes"), whole)
     assert warehouse["events_clean"].version() == refreshed
     assert not nodes_behind("events_changes", r"(?s)\) SortMergeJoin.*Join type: LeftSemi")
+
+
+def test_the_tasks_that_judge_flows_and_age_findings_follow_the_rows(
+    spark, warehouse, monkeypatch, capsys
+):
+    def explain_and_store(rows, store=logs.materialize):
+        rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(logs, "materialize", explain_and_store)
+    events = raw(spark, EVENTS, *({"event_id": n, "order_id": n} for n in range(110)))
+    others = map(warehouse.read, ("raw_orders", "raw_inventory"))
+    logs.detect_after_each_load(warehouse, *others, events)
+    assert re.search(r"hashpartitioning\(order_id#\w+, slice#\w+, 11\)", capsys.readouterr().out)
+    ages = anomalies.finding_ages(warehouse.read("anomaly_log"), at(1))
+    assert (ages.count(), ages.rdd.getNumPartitions()) == (110, 11)
