@@ -108,7 +108,7 @@ def log_growth(log: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Per run date and type: the rows appended, the ids new to the log, and the log's size."""
     entries = log.select("id", "anomaly_type", F.col("created_at").cast("date").alias("run_date"))
     first_entries = (
-        entries.filter("id IS NOT NULL")
+        spread(entries.filter("id IS NOT NULL"), log.count(), "id", "anomaly_type")
         .groupBy("id", "anomaly_type")
         .agg(F.min("run_date").alias("run_date"))
     )

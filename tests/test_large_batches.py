@@ -123,3 +123,12 @@ def test_the_tasks_that_judge_flows_and_age_findings_follow_the_rows(
     assert re.search(r"hashpartitioning\(order_id#\w+, slice#\w+, 11\)", capsys.readouterr().out)
     ages = anomalies.finding_ages(warehouse.read("anomaly_log"), at(1))
     assert (ages.count(), ages.rdd.getNumPartitions()) == (110, 11)
+
+
+def test_the_tasks_that_find_new_ids_follow_the_size_of_the_log(spark, capsys):
+    hits = anomalies.sequence_errors(spark.range(110).selectExpr("id DIV 2 AS order_id"))
+    log = hits.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01' AS created_at")
+    growth = anomalies.log_growth(log, [day(1)])
+    growth.explain()
+    assert re.search(r"hashpartitioning\(id#\w+, \S+, 11\)", capsys.readouterr().out)
+    assert (day(1), "SEQUENCE_ERROR", 110, 55, 110) in rows_of(growth)
