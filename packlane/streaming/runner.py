@@ -11,7 +11,7 @@ nothing. So streams may take turns with each other and with batch runs, and may
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -128,15 +128,20 @@ def _apply_batch(
     rows: DataFrame,
     label: str,
 ) -> None:
+    own = {e: rows.filter(F.isnotnull(e.name)).select(f"{e.name}.*") for e in entities}
+
     def merge(entity: Entity) -> Arrivals:
-        own = rows.filter(F.isnotnull(entity.name)).select(f"{entity.name}.*")
-        arrivals = all_at_once(own, entity)
+        arrivals = all_at_once(own[entity], entity)
         if arrivals.count and not is_refreshed(warehouse, entity):
             merge_raw(warehouse, arrivals, label)
         return arrivals
 
-    # Spark can't push a filter into a batch, so each entity would read the files of all.
-    with cached(rows) if len(entities) > 1 else nullcontext():
+    # Spark can't push a filter into a batch, so every pass would read the files of all entities.
+    # Each is cached as plain columns, which unlike structs are compressed and can be read singly.
+    with ExitStack() as caches:
+        if len(entities) > 1:
+            for entity_rows in own.values():
+                caches.enter_context(cached(entity_rows))
         merged = run_together(warehouse.spark, [partial(merge, entity) for entity in entities])
         batch = Batch(warehouse, label, {new.entity: new for new in merged if new.count}, is_tick)
         run_together(warehouse.spark, [partial(job.apply, batch) for job in jobs if job.apply])

@@ -13,7 +13,7 @@ from packlane.plans import logs, routine, silver
 from packlane.quality import anomalies
 from packlane.sources import tables
 from packlane.streaming import jobs
-from packlane.streaming.runner import start_jobs
+from packlane.streaming.runner import Job, start_jobs
 from tests.building import at, day, raw, settings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -132,3 +132,13 @@ def test_the_tasks_that_find_new_ids_follow_the_size_of_the_log(spark, capsys):
     growth.explain()
     assert re.search(r"hashpartitioning\(id#\w+, \S+, 11\)", capsys.readouterr().out)
     assert (day(1), "SEQUENCE_ERROR", 110, 55, 110) in rows_of(growth)
+
+
+def test_a_pass_over_a_batch_reads_only_the_columns_of_its_own_entity(warehouse, capsys):
+    def explain(batch):
+        batch.arrivals[ORDERS].keys().keys.explain()
+
+    deliver(warehouse, [1], {})
+    job = Job("explaining", (ORDERS, EVENTS), explain, on_timer=True)
+    start_jobs(warehouse, job, as_tick=True).awaitTermination()
+    assert re.search(r"InMemoryTableScan \[order_id#\w+\]", capsys.readouterr().out)
