@@ -12,7 +12,7 @@ from packlane.operators.changes import changes_by_load
 from packlane.plans import logs, routine, silver
 from packlane.quality import anomalies
 from packlane.sources import tables
-from packlane.streaming import jobs
+from packlane.streaming import jobs, runner
 from packlane.streaming.runner import Job, start_jobs
 from tests.building import at, day, raw, settings
 from tests.comparing import assert_same_rows, rows_of
@@ -142,3 +142,14 @@ def test_a_pass_over_a_batch_reads_only_the_columns_of_its_own_entity(warehouse,
     job = Job("explaining", (ORDERS, EVENTS), explain, on_timer=True)
     start_jobs(warehouse, job, as_tick=True).awaitTermination()
     assert re.search(r"InMemoryTableScan \[order_id#\w+\]", capsys.readouterr().out)
+
+
+def test_anomaly_detection_caches_each_entity_apart_and_only_for_its_batch(warehouse, monkeypatch):
+    kept, keep = [], runner.cached
+    monkeypatch.setattr(runner, "cached", lambda rows: kept.append(rows) or keep(rows))
+    deliver(warehouse, [1], {})
+    start_jobs(warehouse, jobs.anomaly_detection(day(9))).awaitTermination()
+    assert [rows.columns[0] for rows in kept] == ["order_id", "inventory_id", "event_id"]
+    assert not any(rows.storageLevel.useMemory for rows in kept)
+    logged = warehouse.read("anomaly_log").select("id", "anomaly_type")
+    assert rows_of(logged) == [("1", "SEQUENCE_ERROR"), ("1", "SLA_BREACH")]
