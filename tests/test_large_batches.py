@@ -153,3 +153,11 @@ def test_anomaly_detection_caches_each_entity_apart_and_only_for_its_batch(wareh
     assert not any(rows.storageLevel.useMemory for rows in kept)
     logged = warehouse.read("anomaly_log").select("id", "anomaly_type")
     assert rows_of(logged) == [("1", "SEQUENCE_ERROR"), ("1", "SLA_BREACH")]
+
+
+def test_a_refresh_shuffles_only_the_stored_rows_that_a_load_corrects(warehouse, nodes_behind):
+    deliver(warehouse, FIRST, {}, {"event_id": None})
+    deliver(warehouse, SECOND, LATER, CORRECTION, LATER | {"event_id": None, "event_type": "hold"})
+    report = silver.refresh_clean(warehouse, {EVENTS: warehouse.read("raw_events")})
+    assert [row[1:] for row in rows_of(report)] == [(day(1), 11, 0, 0, 11), (day(2), 10, 1, 1, 20)]
+    assert not nodes_behind("events_clean", r"(?s)\) SortMergeJoin.*Join type: LeftSemi")
