@@ -13,6 +13,16 @@ from packlane.operators.joins import fits_broadcast, lookup_null_safe
 from packlane.session import materialize
 
 
+@dataclass(frozen=True)
+class KeyRange:
+    """All keys that meet a ``condition``, such as lying in the span of a :class:`KeySet`."""
+
+    condition: Column
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(self.condition)
+
+
 @dataclass(frozen=True)
 class KeySet:
     """``keys`` may repeat, and must have the types that their columns have in the table.
@@ -56,6 +66,14 @@ class KeySet:
         )
         return KeySet.measured(materialize(tallies.filter("_is_found").select(*names)))
 
+    def widened(self) -> KeySet | KeyRange:
+        """These keys, or all in their span if they are too many to broadcast.
+
+        Either way, rows are picked without a shuffle. Use it for work that shuffles the picked
+        rows anyway, and that gives the same result when it is done for further keys.
+        """
+        return self if fits_broadcast(self.at_most) else KeyRange(self.in_span())
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that agree with a key in all of its columns, null matching null."""
         return self._join(rows.filter(self.in_span()), "left_semi")

@@ -23,20 +23,22 @@ from packlane.operators.versions import covers
 _CHECKS = {"is_sound": ["qc"], "is_checked": ["qc", "qc_failed"]}
 
 
-def flow_verdicts(events: DataFrame, failing: str | None = None) -> DataFrame:
+def flow_verdicts(events: DataFrame, failing: str | None = None, at_most: int = 0) -> DataFrame:
     """One row per order id, null included, that describes its flow.
 
     ``has_<step>`` tells which required steps occur. ``is_sound`` is true if all occur in order,
     with anything in between. ``is_checked`` is the same, but accepts a failed check for the qc.
-    Name one of these two as ``failing`` to get only the flows that fail it.
+    Name one of these two as ``failing`` to get only the flows that fail it. ``at_most``, a bound
+    on the number of events, sizes the tasks.
     """
     steps = events.select("order_id", *EVENT_ORDER, "event_type")
-    return _judge(in_slices(steps, "order_id", EVENT_ORDER), ["order_id"], failing)
+    sliced = spread(in_slices(steps, "order_id", EVENT_ORDER), at_most, "order_id", "slice")
+    return _judge(sliced, ["order_id"], failing)
 
 
-def broken_flows(events: DataFrame) -> DataFrame:
+def broken_flows(events: DataFrame, at_most: int = 0) -> DataFrame:
     """The ids of the orders for which the anomaly log gets a sequence error."""
-    return flow_verdicts(events, failing="is_checked").select("order_id")
+    return flow_verdicts(events, failing="is_checked", at_most=at_most).select("order_id")
 
 
 def broken_flow_timeline(events: DataFrame, loads: Sequence[date], at_most: int = 0) -> DataFrame:

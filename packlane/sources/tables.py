@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from packlane.operators.changes import changed_pairs
 from packlane.operators.joins import fits_broadcast, lookup_null_safe
-from packlane.operators.key_sets import KeySet
+from packlane.operators.key_sets import KeyRange, KeySet
 from packlane.sources import files
 from packlane.sources.write_folders import APPEND, COMPACT, REPLACE, UPSERT, Write, WriteFolders
 
@@ -93,7 +93,7 @@ class Table:
     def has(self, label: str) -> bool:
         return bool(label) and any(self._folders.newest_first(lambda write: write.label == label))
 
-    def read(self, keys: KeySet | None = None) -> DataFrame:
+    def read(self, keys: KeySet | KeyRange | None = None) -> DataFrame:
         """The table's rows, or only those of ``keys``."""
         rows = without_bookkeeping(self.read_with_bookkeeping())
         return keys.pick(rows) if keys else rows
@@ -185,7 +185,11 @@ class Table:
                 self.compact()
 
     def restate(
-        self, keys: KeySet, rows: DataFrame, label: str = "", added: DataFrame | None = None
+        self,
+        keys: KeySet | KeyRange,
+        rows: DataFrame,
+        label: str = "",
+        added: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` all that the table holds for ``keys``, writing only what differs.
 

@@ -18,7 +18,7 @@ from packlane.functions.times import cut_to_hour
 from packlane.model import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS, Entity
 from packlane.operators.changes import net_counts, takeover_changes
 from packlane.operators.joins import fits_broadcast, lookup
-from packlane.operators.key_sets import KeySet, pick_any
+from packlane.operators.key_sets import KeyRange, KeySet, pick_any
 from packlane.operators.ranking import first_per_group
 from packlane.plans.labels import state_label, versions_in
 from packlane.plans.silver import VALIDATION_READS
@@ -84,13 +84,18 @@ def _update_sla_status(backlog: Backlog) -> None:
     backlog.table.restate(affected, _sla_status(backlog.warehouse, affected), backlog.label)
 
 
-def _broken_flows(warehouse: Warehouse, ids: KeySet | None = None) -> DataFrame:
-    return broken_flows(warehouse["events_clean"].read(ids))
+def _broken_flows(warehouse: Warehouse, ids: KeySet | KeyRange | None = None) -> DataFrame:
+    events = warehouse["events_clean"]
+    versions = events.read_with_replaced()
+    return broken_flows(events.read(ids), (ids.pick(versions) if ids else versions).count())
 
 
 def _update_broken_flows(backlog: Backlog) -> None:
-    """Check the flow of each order that gained or lost an event."""
-    affected = KeySet.measured(backlog.ids(EVENTS, "order_id"))
+    """Check the flow of each order that gained or lost an event.
+
+    Any other order that is checked with them gets the verdict it had, so nothing is written for it.
+    """
+    affected = KeySet.measured(backlog.ids(EVENTS, "order_id")).widened()
     backlog.table.restate(affected, _broken_flows(backlog.warehouse, affected), backlog.label)
 
 

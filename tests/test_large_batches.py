@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS
+from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS, REQUIRED_STEPS
 from packlane.operators import joins, spreading
 from packlane.operators.changes import changes_by_load
 from packlane.plans import logs, routine, silver
@@ -161,3 +162,25 @@ def test_a_refresh_shuffles_only_the_stored_rows_that_a_load_corrects(warehouse,
     report = silver.refresh_clean(warehouse, {EVENTS: warehouse.read("raw_events")})
     assert [row[1:] for row in rows_of(report)] == [(day(1), 11, 0, 0, 11), (day(2), 10, 1, 1, 20)]
     assert not nodes_behind("events_clean", r"(?s)\) SortMergeJoin.*Join type: LeftSemi")
+
+
+def test_a_large_batch_finds_the_events_of_its_orders_without_a_shuffle(
+    spark, warehouse, nodes_behind
+):
+    def scan(order, step):
+        kind = REQUIRED_STEPS[step]
+        ids = {"event_id": (order or 0) * 10 + step, "order_id": order}
+        return ids | {"event_type": kind, "event_time": at(1, step)}
+
+    def detect(*events):
+        warehouse["raw_events"].append(raw(spark, EVENTS, *events))
+        start_jobs(warehouse, jobs.anomaly_detection(day(9))).awaitTermination()
+
+    orders, shipped_later = range(1, 201), range(1, 201, 4)
+    detect(*(scan(order, step) for order in orders for step in range(4 - order % 2)))
+    detect(*(scan(order, 3) for order in shipped_later), scan(2, 3) | LATER | {"order_id": None})
+    flows = warehouse["broken_flows"]
+    assert Counter(rows_of(flows.read())) == Counter((n,) for n in [None, 2, *range(3, 201, 4)])
+    assert flows.written_by(flows.last_label()).count() == len(shipped_later) + 2
+    assert not nodes_behind("broken_flows", r"(?s)\) SortMergeJoin.*Join type: LeftSemi")
+    assert nodes_behind("broken_flows", r"hashpartitioning\(order_id#\w+, slice#\w+, 74\)")
