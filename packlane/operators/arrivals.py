@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from packlane.model import LOAD_DATE, Entity
+from packlane.operators.joins import fits_broadcast
 from packlane.operators.key_sets import KeySet
-from packlane.operators.versions import loaded_on
+from packlane.operators.versions import IS_NEW, loaded_on, takeovers
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,20 @@ class Arrivals:
     def keys(self) -> KeySet:
         return KeySet(self.rows.select(*self.entity.key), self.count, self.span)
 
+    def winning_against(self, held: DataFrame) -> DataFrame:
+        """The :func:`~packlane.operators.versions.takeovers` among these rows.
+
+        In a large batch, a row whose key is new and comes once wins without being shuffled.
+        """
+        if fits_broadcast(self.count):
+            return takeovers(self.keys().pick(held), self.rows, self.entity)
+        contested = self.keys().contested_in(held)
+        if not fits_broadcast(contested.at_most):
+            return takeovers(contested.pick_in_passes(held), self.rows, self.entity)
+        taken = takeovers(contested.pick(held), contested.pick(self.rows), self.entity)
+        sole = contested.leave_out(self.rows).select(*self.entity.columns, LOAD_DATE)
+        return taken.unionByName(sole.withColumn(IS_NEW, F.lit(True)), allowMissingColumns=True)
+
 
 def all_at_once(raw: DataFrame, entity: Entity) -> Arrivals:
     return _arrivals(raw, entity, raw.agg(*_measures(entity)).first())

@@ -53,6 +53,11 @@ def lookup_null_safe(
     return joined.drop(*renamed.values())
 
 
+def max_broadcast_rows() -> int:
+    """The most narrow rows that are small enough to broadcast."""
+    return MAX_BROADCAST_BYTES // _BYTES_PER_ROW
+
+
 def fits_broadcast(at_most: int, text_bytes: int = 0) -> bool:
     """Whether so many narrow rows, with so much text in all, are small enough to broadcast."""
     return at_most * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES

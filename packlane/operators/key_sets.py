@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlane.operators.joins import fits_broadcast, lookup_null_safe
+from packlane.operators.joins import fits_broadcast, lookup_null_safe, max_broadcast_rows
 from packlane.session import materialize
 
+MAX_PASSES = 8
+
 
 @dataclass(frozen=True)
 class KeyRange:
@@ -57,14 +60,11 @@ class KeySet:
         """
         if fits_broadcast(self.at_most):
             return self
-        names = self.keys.columns
-        held = rows.filter(self.in_span()).select(*names, F.lit(1).alias("_held"))
-        tallies = (
-            held.union(self.keys.select(*names, F.lit(0)))
-            .groupBy(*names)
-            .agg(F.expr(f"min(_held) = 0 AND sum(_held) >= {times} AS _is_found"))
-        )
-        return KeySet.measured(materialize(tallies.filter("_is_found").select(*names)))
+        return self._having(rows, f"sum(_held) >= {times}")
+
+    def contested_in(self, rows: DataFrame) -> KeySet:
+        """Those of these keys that repeat or occur in ``rows``. Only key columns are shuffled."""
+        return self._having(rows, "count(*) > 1")
 
     def widened(self) -> KeySet | KeyRange:
         """These keys, or all in their span if they are too many to broadcast.
@@ -78,6 +78,20 @@ class KeySet:
         """Exactly the rows that agree with a key in all of its columns, null matching null."""
         return self._join(rows.filter(self.in_span()), "left_semi")
 
+    def pick_in_passes(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`pick`, for distinct keys that are too many for one broadcast.
+
+        Each pass broadcasts a share of the keys and stores the rows that it finds, so ``rows`` are
+        scanned a few times and not shuffled. If that takes more than ``MAX_PASSES``, they are.
+        """
+        # Hashing makes the shares slightly uneven, so they are left a fifth empty.
+        passes = ceil(self.at_most / (0.8 * max_broadcast_rows()))
+        if not 1 < passes <= MAX_PASSES:
+            return self.pick(rows)
+        turn = F.pmod(F.xxhash64(*self.keys.columns), F.lit(passes))
+        shares = (KeySet.measured(self.keys.filter(turn == number)) for number in range(passes))
+        return reduce(DataFrame.union, (materialize(share.pick(rows)) for share in shares))
+
     def leave_out(self, rows: DataFrame) -> DataFrame:
         """All rows but those that :meth:`pick` takes."""
         return self._join(rows, "left_anti")
@@ -88,6 +102,16 @@ class KeySet:
         members = F.broadcast(members) if fits_broadcast(self.at_most) else members
         return lookup_null_safe(rows, members, self.keys.columns, "left")
 
+    def _having(self, rows: DataFrame, condition: str) -> KeySet:
+        names = self.keys.columns
+        held = rows.filter(self.in_span()).select(*names, F.lit(1).alias("_held"))
+        tallies = (
+            held.union(self.keys.select(*names, F.lit(0)))
+            .groupBy(*names)
+            .agg(F.expr(f"min(_held) = 0 AND {condition} AS _is_found"))
+        )
+        return KeySet.measured(materialize(tallies.filter("_is_found").select(*names)))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.keys) if fits_broadcast(self.at_most) else self.keys.distinct()
         return lookup_null_safe(rows, keys, keys.columns, how)

@@ -17,7 +17,7 @@ from packlane.functions.times import day_literal, days_literal
 from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, LOAD_DATE, ORDERS, Entity
 from packlane.operators.arrivals import Arrivals, all_at_once, load_by_load
 from packlane.operators.key_sets import KeySet
-from packlane.operators.versions import IS_NEW, PREVIOUS, loaded_since, takeovers, winners
+from packlane.operators.versions import IS_NEW, PREVIOUS, loaded_since, winners
 from packlane.plans.labels import due_loads, state_label
 from packlane.quality import cleaning
 from packlane.quality.lineage import Funnel, row_accounts
@@ -140,10 +140,8 @@ def merge_raw(
     table = warehouse[entity.clean_table]
     if arrivals.count and not table.has(label):
         # A replaced version loses against its successor anyway, so it need not be sorted out.
-        stored = table.read_with_replaced()
-        keys = arrivals.keys().found_in(stored) if table.exists() else arrivals.keys()
-        held = _as_raw(keys.pick(stored), entity)
-        taken = _as_stored(takeovers(held, arrivals.rows, entity), entity)
+        held = _as_raw(table.read_with_replaced(), entity)
+        taken = _as_stored(arrivals.winning_against(held), entity)
         table.upsert(taken, label, more_to_come=more_to_come)
 
 

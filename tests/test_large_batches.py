@@ -11,7 +11,7 @@ from packlane.model import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS, REQUI
 from packlane.operators import joins, spreading
 from packlane.operators.changes import changes_by_load
 from packlane.plans import logs, routine, silver
-from packlane.quality import anomalies
+from packlane.quality import anomalies, cleaning
 from packlane.sources import tables
 from packlane.streaming import jobs, runner
 from packlane.streaming.runner import Job, start_jobs
@@ -50,6 +50,32 @@ def nodes_behind(monkeypatch, capsys):
     return nodes
 
 
+@pytest.fixture
+def events_shuffled(spark, monkeypatch):
+    """Gives the number of whole events that the last upsert shuffles."""
+    upserts, upsert = [], tables.Table.upsert
+
+    def note_and_upsert(table, rows, *args, **options):
+        upserts.append(rows)
+        upsert(table, rows, *args, **options)
+
+    def shuffled_by(node):
+        children = node.children()
+        below = sum(shuffled_by(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() == "Exchange" and "remarks" in node.output().toString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    def count():
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows = upserts[-1].select("*")
+            rows.collect()
+            return shuffled_by(rows._jdf.queryExecution().executedPlan())
+
+    monkeypatch.setattr(tables.Table, "upsert", note_and_upsert)
+    return count
+
+
 def deliver(warehouse, ids, load, *other_events):
     """For each id a customer, an employee, an order and an event that refer to each other."""
     for entity in (CUSTOMERS, EMPLOYEES, ORDERS, EVENTS):
@@ -184,3 +210,24 @@ def test_a_large_batch_finds_the_events_of_its_orders_without_a_shuffle(
     assert flows.written_by(flows.last_label()).count() == len(shipped_later) + 2
     assert not nodes_behind("broken_flows", r"(?s)\) SortMergeJoin.*Join type: LeftSemi")
     assert nodes_behind("broken_flows", r"hashpartitioning\(order_id#\w+, slice#\w+, 74\)")
+
+
+@pytest.mark.parametrize(
+    ("corrected", "most_shuffled"),
+    [(1, 10), (60, 530), (390, 1200)],
+    ids=["one broadcast", "several broadcasts", "too many for broadcasts"],
+)
+def test_the_events_that_a_load_shuffles_follow_its_corrections(
+    spark, warehouse, events_shuffled, monkeypatch, corrected, most_shuffled
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 50 * joins._BYTES_PER_ROW)
+    first = [{"event_id": n} for n in [None, *range(400)]]
+    second = [LATER | {"event_id": n} for n in [*range(400, 800), 500]]
+    second += [CORRECTION | {"event_id": n} for n in range(corrected)]
+    second += [CORRECTION | {"event_id": None, "event_type": "hold"}]
+    second += [CORRECTION | {"event_id": 399, "event_time": at(0)}]
+    events = raw(spark, EVENTS, *first, *second)
+    report = [row[1:] for row in rows_of(silver.refresh_clean(warehouse, {EVENTS: events}))]
+    assert report == [(day(1), 401, 0, 0, 401), (day(2), 400, corrected, 1, 800)]
+    assert_same_rows(warehouse.read("events_clean"), cleaning.clean(events, EVENTS))
+    assert 0 < events_shuffled() <= most_shuffled
